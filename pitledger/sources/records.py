@@ -1,0 +1,18 @@
+"""A few records, such as log lines or model parameters, as a DataFrame."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable, Mapping
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def from_records(
+    spark: SparkSession, records: Iterable[Mapping[str, Any]], fields: str
+) -> DataFrame:
+    """One partition of rows with the given DDL fields. Writing it starts no Python worker."""
+    parsed = F.from_json(F.lit(json.dumps(list(records))), f"array<struct<{fields}>>")
+    return spark.range(0, 1, numPartitions=1).select(F.inline(parsed))
