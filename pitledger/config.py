@@ -74,6 +74,10 @@ class Rules:
     # The longest shot text that the staging table takes.
     max_shot_length: int = 50
 
+    # When a delivery counts as late, and the longest pause within a truck's spell of work.
+    late_after_minutes: int = 60
+    session_gap_minutes: int = 45
+
     @property
     def classes(self) -> tuple[MovementClass, ...]:
         """The movement classes. Should type lists overlap, the first class that fits wins."""

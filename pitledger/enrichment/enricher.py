@@ -2,30 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitledger.config import DEFAULT_RULES, Rules
-from pitledger.enrichment import (
-    classes,
-    equipment,
-    locations,
-    material,
-    scope,
-    shifts,
-    spotting,
-    units,
-    zones,
-)
+from pitledger.enrichment import classes, equipment, locations, material, scope, shifts, spotting, zones
+from pitledger.enrichment.lookups import Lookups
 from pitledger.functions.measures import is_flagged, is_standing
-from pitledger.sources.schemas import SCHEMAS
+from pitledger.operators.lookup import split_method
+from pitledger.sources.schemas import SCHEMAS, WRITTEN_COLUMNS
 from pitledger.sources.tables import Tables
 
-# The struct in which `Enricher.enrich` can hand back each movement as it was stored.
-STORED = "_stored"
+
+def stored_name(column: str) -> str:
+    """The name under which a column's stored value travels, out of reach of every step."""
+    return f"_stored_{column}"
 
 
 class Enricher:
@@ -38,8 +31,7 @@ class Enricher:
     def __init__(self, tables: Tables, rules: Rules = DEFAULT_RULES) -> None:
         self.tables = tables
         self.rules = rules
-        self._lookups: dict[Hashable, DataFrame] = {}
-        self._caching = False
+        self.lookups = Lookups(tables, rules)
 
     @classmethod
     def from_folder(
@@ -47,22 +39,6 @@ class Enricher:
     ) -> Enricher:
         return cls(Tables.from_folder(spark, data_dir), rules)
 
-    @contextmanager
-    def caching(self) -> Iterator[Enricher]:
-        """An enricher that keeps its lookup tables cached, for use over many micro-batches."""
-        cached = Enricher(self.tables, self.rules)
-        cached._caching = True
-        try:
-            yield cached
-        finally:
-            for table in cached._lookups.values():
-                table.unpersist()
-
-    def _lookup(self, name: Hashable, build: Callable[[], DataFrame]) -> DataFrame:
-        if name not in self._lookups:
-            self._lookups[name] = build().persist() if self._caching else build()
-        return self._lookups[name]
-
     def flagged(self) -> DataFrame:
         """The movements flagged for recomputing, without their stored derived columns."""
         return scope.select_flagged(self.tables.movements.select(SCHEMAS["movements"].names))
@@ -71,42 +47,13 @@ class Enricher:
         """The flagged movements that dispatch has not voided."""
         return self.flagged().where(is_standing())
 
-    def _original_codes(self) -> DataFrame:
-        return self._lookup(
-            "codes", lambda: spotting.original_codes(self.tables.spotting_matrix, self.rules)
-        )
-
-    def _shift_segments(self) -> DataFrame:
-        return self._lookup("shifts", lambda: shifts.shift_segments(self.tables.shift_calendar))
-
-    def _categories(self, family_name: str) -> DataFrame:
-        return units.categories(self.tables.unit_attrs, self.tables.vocab, family_name, self.rules)
-
-    def zone_ranges(self) -> DataFrame:
-        """The shot ranges that planners have laid down."""
-        tables = self.tables
-        return zones.zone_ranges(
-            tables.line_items, tables.item_measures, tables.measure_attrs, self.rules
-        )
-
-    def dump_verdicts(self, movements: DataFrame | None = None) -> DataFrame:
-        """What was spotted per dump, in the given movements or else in the whole table."""
-        evidence = self._lookup(
-            "evidence",
-            lambda: material.code_evidence(
-                self.tables.spotting_matrix, self.tables.vocab, self.rules
-            ),
-        )
-        movements = self.tables.movements if movements is None else movements
-        return material.dump_verdicts(movements, self._original_codes(), evidence, self.rules)
-
     def shift(self, rows: DataFrame) -> DataFrame:
         """Add `shift_id`, `shift_date`, `shift_name` and `in_shift`."""
-        return shifts.with_shift(rows, self._shift_segments())
+        return shifts.with_shift(rows, self.lookups.shift_segments())
 
     def spotted_name(self, rows: DataFrame) -> DataFrame:
         """Add `spotted_name`."""
-        return spotting.with_spotted_name(rows, self._original_codes(), self.rules)
+        return spotting.with_spotted_name(rows, self.lookups.original_codes(), self.rules)
 
     def source(self, rows: DataFrame, *, category: bool = False, pit: bool = False) -> DataFrame:
         """Add `spotted_name`, `source_unit_id`, `source_type` and `source_tier`.
@@ -114,17 +61,10 @@ class Enricher:
         `category` adds `source_category_id` and `source_description`; `pit` adds `pit_id` and
         `operation_id`.
         """
-
-        def build() -> DataFrame:
-            details = []
-            if category:
-                details.append(self._categories(self.rules.source_category_family_name))
-            if pit:
-                details.append(units.ancestors(self.tables.units).drop("bench_id"))
-            return locations.location_directory(self.tables.units, self.tables.aliases, *details)
-
-        directory = self._lookup(("source", category, pit), build)
-        return locations.with_source(self.spotted_name(rows), directory, self.rules)
+        directory = self.lookups.source_directory()
+        profiles = self.lookups.source_profiles(category=category, pit=pit)
+        spotted = self.spotted_name(rows)
+        return split_method(locations.with_source(spotted, directory, profiles, self.rules))
 
     def destination(
         self, rows: DataFrame, *, category: bool = False, crusher: bool = False
@@ -133,19 +73,9 @@ class Enricher:
 
         `category` adds `dest_category_id`; `crusher` adds `crusher_unit_id`.
         """
-
-        def build() -> DataFrame:
-            details = []
-            if category:
-                family_name = self.rules.dest_category_family_name
-                details.append(self._categories(family_name).drop("description"))
-            if crusher:
-                details.append(units.hopper_crushers(self.tables.units, self.rules))
-            allowed = units.of_types(self.tables.units, self.rules.destination_types)
-            return locations.location_directory(allowed, self.tables.aliases, *details)
-
-        directory = self._lookup(("destination", category, crusher), build)
-        return locations.with_destination(rows, directory, self.rules)
+        directory = self.lookups.dest_directory()
+        profiles = self.lookups.dest_profiles(category=category, crusher=crusher)
+        return split_method(locations.with_destination(rows, directory, profiles, self.rules))
 
     def equipment(
         self, rows: DataFrame, roles: Sequence[str] = equipment.ROLES, *, attributes: bool = False
@@ -154,13 +84,7 @@ class Enricher:
 
         `attributes` adds the loader's `load_attr_id` and `smex_attr_id`.
         """
-        directory = self._lookup(
-            ("machines", attributes),
-            lambda: equipment.machine_directory(
-                self.tables.equipment, self.rules, self.tables.vocab if attributes else None
-            ),
-        )
-        return equipment.with_equipment(rows, directory, roles)
+        return equipment.with_equipment(rows, self.lookups.machines(attributes=attributes), roles)
 
     def truck(self, rows: DataFrame) -> DataFrame:
         """Add `haul_equip_id` and `haul_type_id`."""
@@ -171,24 +95,16 @@ class Enricher:
 
         `entry` adds `zone_attr_id`.
         """
-
-        def build() -> DataFrame:
-            segments = zones.zone_segments(self.zone_ranges(), self.rules)
-            if not entry:
-                return segments
-            tables = self.tables
-            return zones.with_zone_entry(segments, tables.measure_attrs, tables.vocab, self.rules)
-
-        return zones.with_zone(rows, self._lookup(("zones", entry), build), self.rules)
+        return zones.with_zone(rows, self.lookups.zone_segments(entries=entry), self.rules)
 
     def ore_waste(self, rows: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
         """Add `ore_waste` after `source(category=True)`, by default on the table's own evidence."""
-        verdicts = self.dump_verdicts() if verdicts is None else verdicts
+        verdicts = self.lookups.dump_verdicts() if verdicts is None else verdicts
         return material.with_ore_waste(rows, verdicts, self.rules)
 
     def ore_waste_entry(self, rows: DataFrame) -> DataFrame:
         """Add `ore_waste_id` after `ore_waste`."""
-        return material.with_ore_waste_entry(rows, self.tables.vocab, self.rules)
+        return material.with_ore_waste_entry(rows, self.lookups.ore_waste_entries())
 
     def route(self, rows: DataFrame) -> DataFrame:
         """Resolve both ends."""
@@ -201,7 +117,7 @@ class Enricher:
     def validate(self, rows: DataFrame) -> DataFrame:
         """Add class, equipment, shift and `is_valid` to rows whose ends are resolved."""
         complete = self.shift(self.equipment(self.classify(rows), attributes=True))
-        return classes.with_validity(complete, self.rules)
+        return split_method(classes.with_validity(complete, self.rules))
 
     def recompute(self, flagged: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
         """Run every step on flagged movements."""
@@ -213,6 +129,7 @@ class Enricher:
             .transform(self.zone, entry=True)
             .transform(self.ore_waste, verdicts)
             .transform(self.ore_waste_entry)
+            .transform(split_method)
             .transform(scope.with_scenario_and_key, self.rules)
             .transform(classes.with_class_flags, self.rules)
             .transform(classes.with_validity_flags, self.rules)
@@ -221,17 +138,18 @@ class Enricher:
     def enrich(self, *, keep_stored: bool = False) -> DataFrame:
         """The staging table after a run, with all its columns, undeclared ones included.
 
-        Only flagged movements go through the lookups. The others get a missing shift date or
-        name and are never shuffled. `keep_stored` adds the old row as the struct `STORED`.
+        Prepares the lookup tables first. Only flagged movements go through them; the others get a
+        missing shift date or name and are never shuffled. `keep_stored` adds the old value of
+        each written column under its `stored_name`.
         """
         movements = self.tables.movements
-        declared = SCHEMAS["movements"].names
-        # Undeclared columns travel inside the struct, where no step's column can displace them.
-        rows = movements.select(*declared, F.struct("*").alias(STORED))
-        columns = [
-            name if name in declared else F.col(STORED)[name].alias(name)
-            for name in movements.columns
-        ] + ([STORED] if keep_stored else [])
+        self.lookups.prepare()
+        undeclared = [name for name in movements.columns if name not in SCHEMAS["movements"].names]
+        rows = movements.withColumnsRenamed({name: stored_name(name) for name in undeclared})
+        if keep_stored:
+            rows = rows.selectExpr("*", *(f"{n} AS {stored_name(n)}" for n in WRITTEN_COLUMNS))
         recomputed = self.recompute(scope.select_flagged(rows))
-        settled = shifts.update_shift(rows.where(~is_flagged()), self._shift_segments())
-        return recomputed.select(*columns).union(settled.select(*columns))
+        settled = shifts.update_shift(rows.where(~is_flagged()), self.lookups.shift_segments())
+        working_columns = set(recomputed.columns) - set(rows.columns)
+        enriched = settled.unionByName(recomputed.drop(*working_columns))
+        return enriched.withColumnsRenamed({stored_name(name): name for name in undeclared})

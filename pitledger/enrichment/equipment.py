@@ -11,9 +11,10 @@ from pitledger.config import Rules
 from pitledger.enrichment.vocabulary import family_by_code, with_entry
 from pitledger.functions.numbers import whole_number
 from pitledger.functions.text import fold
-from pitledger.operators.lookup import lookup_each, smallest_per_key
+from pitledger.operators.lookup import derive, lookup, smallest_per_key
 
 ROLES = ("haul", "load")
+_KEY = ("name_key", "ext_id")
 _LOADER_ATTRIBUTES = ("load_attr_id", "smex_attr_id")
 
 
@@ -30,10 +31,15 @@ def external_ids(equipment: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
+def smex_labels(rules: Rules) -> Column:
+    """The SMEX labels of a machine's model, as an array."""
+    return F.filter("type_attrs", lambda attr: attr["attr_code"] == rules.smex_type_attr)["label"]
+
+
 def machine_directory(
     equipment: DataFrame, rules: Rules, vocab: DataFrame | None = None
 ) -> DataFrame:
-    """The lookup table from name and external id to a `machine`.
+    """The lookup table from name and external id to `equip_id` and `type_id`.
 
     Given the vocabulary, a machine also carries the entries for its name, from any family, and
     for its model's SMEX label.
@@ -41,29 +47,30 @@ def machine_directory(
     machines = external_ids(equipment, rules)
     fields = ["equip_id", "type_id"]
     if vocab is not None:
-        smex = F.filter("type_attrs", lambda attr: attr["attr_code"] == rules.smex_type_attr)
-        machines = machines.withColumn("smex_label", F.explode_outer(smex["label"]))
+        machines = machines.withColumn("smex_label", F.explode_outer(smex_labels(rules)))
         smex_family = family_by_code(vocab, rules.smex_family)
         machines = with_entry(machines, smex_family, "smex_label", "smex_attr_id")
         machines = with_entry(machines, vocab, "equip_name", "load_attr_id")
         # A machine now has a row per label; labels without an entry must sort last.
         fields += [F.isnull("smex_attr_id").alias("lacks_smex"), *_LOADER_ATTRIBUTES]
-    return smallest_per_key(machines, ["name_key", "ext_id"], F.struct(*fields), "machine")
+    first = smallest_per_key(machines, _KEY, F.struct(*fields), "machine")
+    return first.select(*_KEY, "machine.*").drop("lacks_smex")
 
 
 def with_equipment(
     rows: DataFrame, directory: DataFrame, roles: Sequence[str] = ROLES
 ) -> DataFrame:
     """Set `<role>_equip_id` and `<role>_type_id`, and the loader attributes if there are any."""
-    probes = {
-        f"_{role}": {"name_key": fold(f"{role}_name"), "ext_id": F.col(f"{role}_ext_id")}
-        for role in roles
-    }
-    values = {
-        f"{role}_{field}": F.col(f"_{role}.{field}")
-        for role in roles
-        for field in ("equip_id", "type_id")
-    }
-    carried = directory.schema["machine"].dataType.names if "load" in roles else []
-    values |= {name: F.col(f"_load.{name}") for name in _LOADER_ATTRIBUTES if name in carried}
-    return lookup_each(rows, directory, "machine", probes).withColumns(values).drop(*probes)
+    inputs, machines = {}, {}
+    for role in roles:
+        inputs |= {f"_{role}_key": fold(f"{role}_name"), f"_{role}_id": F.col(f"{role}_ext_id")}
+        own = directory if role == "load" else directory.drop(*_LOADER_ATTRIBUTES)
+        machines[role] = own.withColumnsRenamed({n: f"{role}_{n}" for n in ("equip_id", "type_id")})
+
+    def identify(named: DataFrame) -> DataFrame:
+        for role, table in machines.items():
+            named = lookup(named, table, {"name_key": f"_{role}_key", "ext_id": f"_{role}_id"})
+        return named
+
+    outputs = [name for table in machines.values() for name in table.columns if name not in _KEY]
+    return derive(rows, inputs, identify, outputs, [directory])

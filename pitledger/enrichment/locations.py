@@ -1,8 +1,4 @@
-"""Resolving free-text locations to units.
-
-Everything that later steps need to know about a unit is joined on the master data's side and
-travels with the unit's id, so the movements meet the location tables once per end.
-"""
+"""Resolving free-text locations to units."""
 
 from __future__ import annotations
 
@@ -13,30 +9,34 @@ from pyspark.sql import functions as F
 
 from pitledger.config import Rules
 from pitledger.functions.text import before_marker, fold
-from pitledger.operators.lookup import lookup, lookup_each, smallest_per_key
+from pitledger.operators.lookup import derive, lookup, smallest_per_key
 
 
-def location_directory(units: DataFrame, aliases: DataFrame, *details: DataFrame) -> DataFrame:
-    """The lookup table from a folded name to the unit it finds `by_alias` and `by_name`.
+def units_by_name(units: DataFrame) -> DataFrame:
+    """The smallest `unit_id` for each folded name, `name_key`."""
+    return smallest_per_key(units, {"name_key": fold("unit_name")}, "unit_id", "unit_id")
 
-    Each of `details` has one row per `unit_id`; its columns are carried along with the unit.
-    """
-    profiles = units.select("unit_name", "unit_id", F.col("type_code").alias("type"))
-    for detail in details:
-        profiles = lookup(profiles, detail, "unit_id")
-    unit = F.struct(*profiles.columns[1:])
-    named = smallest_per_key(profiles, {"name_key": fold("unit_name")}, unit, "by_name")
-    targets = lookup(aliases, named, {"name_key": fold("unit_name")}, how="inner")
-    aliased = targets.select(fold("alias_name").alias("name_key"), F.col("by_name").alias("by_alias"))
+
+def location_directory(units: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The lookup table from a folded name to the unit that it finds `by_alias` and `by_name`."""
+    targets = lookup(aliases, units_by_name(units), {"name_key": fold("unit_name")}, how="inner")
+    aliased = targets.select(fold("alias_name"), "unit_id", F.lit(None))
+    named = units.select(fold("unit_name"), F.lit(None), "unit_id")
     return (
-        named.unionByName(aliased, allowMissingColumns=True)
+        aliased.union(named)
+        .toDF("name_key", "by_alias", "by_name")
         .groupBy("name_key")
-        .agg(F.expr("struct(min(by_alias) AS by_alias, min(by_name) AS by_name) AS entry"))
+        .agg(F.min("by_alias").alias("by_alias"), F.min("by_name").alias("by_name"))
     )
 
 
 def _resolve(
-    rows: DataFrame, directory: DataFrame, end: str, rules: Rules, fallbacks: Mapping[str, Column]
+    rows: DataFrame,
+    end: str,
+    fallbacks: Mapping[str, Column],
+    directory: DataFrame,
+    profiles: DataFrame,
+    rules: Rules,
 ) -> DataFrame:
     """Try the alias, the name itself and then each fallback name; the first unit found wins.
 
@@ -44,38 +44,42 @@ def _resolve(
     """
     name = F.col(f"{end}_name")
     names = {"written": name, "stem": before_marker(name, rules.alias_marker), **fallbacks}
-    probes = {f"_{probe}": {"name_key": fold(text)} for probe, text in names.items()}
+    inputs = {f"_{probe}": fold(text) for probe, text in names.items()}
     tiers = {
-        "alias": F.least("_written.by_alias", "_stem.by_name"),
-        "direct": F.col("_written.by_name"),
-        **{tier: F.col(f"_{tier}.by_name") for tier in fallbacks},
+        "alias": F.least("_written_by_alias", "_stem_by_name"),
+        "direct": F.col("_written_by_name"),
+        **{tier: F.col(f"_{tier}_by_name") for tier in fallbacks},
+    }
+    winner = {
+        f"{end}_unit_id": F.coalesce(*tiers.values()),
+        f"{end}_tier": F.coalesce(*(F.when(tiers[tier].isNotNull(), tier) for tier in tiers)),
     }
-    tier = F.coalesce(*(F.when(F.isnotnull(unit), label) for label, unit in tiers.items()))
-    unit_fields = directory.schema["entry"].dataType["by_name"].dataType.names
-    return (
-        lookup_each(rows, directory, "entry", probes)
-        .withColumns({"_unit": F.coalesce(*tiers.values()), f"{end}_tier": tier})
-        .withColumns({_column_for(end, field): F.col(f"_unit.{field}") for field in unit_fields})
-        .drop("_unit", *probes)
-    )
 
+    def find_unit(named: DataFrame) -> DataFrame:
+        for probe in inputs:
+            found = directory.toDF("name_key", f"{probe}_by_alias", f"{probe}_by_name")
+            named = lookup(named, found, {"name_key": probe})
+        return lookup(named.withColumns(winner), profiles, {"unit_id": f"{end}_unit_id"})
 
-def _column_for(end: str, field: str) -> str:
-    """Fields that either end can have are named after the end."""
-    return f"{end}_{field}" if field in ("unit_id", "type", "category_id", "description") else field
+    outputs = [*winner, *profiles.drop("unit_id").columns]
+    return derive(rows, inputs, find_unit, outputs, [directory, profiles])
 
 
-def with_source(rows: DataFrame, directory: DataFrame, rules: Rules) -> DataFrame:
-    """Set `source_unit_id`, `source_type`, `source_tier` and the directory's details.
+def with_source(
+    rows: DataFrame, directory: DataFrame, profiles: DataFrame, rules: Rules
+) -> DataFrame:
+    """Set `source_unit_id`, `source_tier` and the columns that `profiles` has for that unit.
 
     The rows need a `spotted_name`, which is tried last.
     """
-    return _resolve(rows, directory, "source", rules, {"spotted": F.col("spotted_name")})
+    return _resolve(rows, "source", {"spotted": F.col("spotted_name")}, directory, profiles, rules)
 
 
-def with_destination(rows: DataFrame, directory: DataFrame, rules: Rules) -> DataFrame:
-    """Set `dest_unit_id`, `dest_type`, `dest_tier` and the directory's details.
+def with_destination(
+    rows: DataFrame, directory: DataFrame, profiles: DataFrame, rules: Rules
+) -> DataFrame:
+    """Set `dest_unit_id`, `dest_tier` and the columns that `profiles` has for that unit.
 
     The directory should hold only units that may receive material.
     """
-    return _resolve(rows, directory, "dest", rules, {})
+    return _resolve(rows, "dest", {}, directory, profiles, rules)

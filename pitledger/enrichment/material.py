@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitledger.config import Rules
 from pitledger.enrichment.spotting import material_code, site_matrix, with_spotted_name
-from pitledger.enrichment.vocabulary import family_by_code, with_entry
+from pitledger.enrichment.vocabulary import entries_by_label, family_by_code
 from pitledger.functions.measures import is_flagged
 from pitledger.functions.text import fold, matches, mentions, starts_with
 from pitledger.operators.lookup import lookup
@@ -72,7 +72,11 @@ def with_ore_waste(rows: DataFrame, verdicts: DataFrame, rules: Rules) -> DataFr
     return judged.withColumn("ore_waste", F.when(known, label)).drop("spotted_as_waste")
 
 
-def with_ore_waste_entry(rows: DataFrame, vocab: DataFrame, rules: Rules) -> DataFrame:
-    """Set `ore_waste_id`, the vocabulary entry of the `ore_waste` label."""
-    family = family_by_code(vocab, rules.ore_waste_family)
-    return with_entry(rows, family, "ore_waste", "ore_waste_id")
+def ore_waste_entries(vocab: DataFrame, rules: Rules) -> DataFrame:
+    """The lookup table from a folded ore or waste label to its vocabulary entry."""
+    return entries_by_label(family_by_code(vocab, rules.ore_waste_family), "ore_waste_id")
+
+
+def with_ore_waste_entry(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """Set `ore_waste_id` from the `ore_waste` label."""
+    return lookup(rows, entries, {"label_key": fold("ore_waste")})

@@ -135,7 +135,7 @@ def build_zone_ranges(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The shot ranges per operation and pit, each with its dig zone."""
-    return Enricher.from_folder(spark, data_dir, rules).zone_ranges()
+    return Enricher.from_folder(spark, data_dir, rules).lookups.zone_ranges()
 
 
 def assign_dig_zones(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -150,7 +150,7 @@ def spotted_dump_verdicts(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Whether the material spotted for each dump was ore or waste, and how many rows testify."""
-    verdicts = Enricher.from_folder(spark, data_dir, rules).dump_verdicts()
+    verdicts = Enricher.from_folder(spark, data_dir, rules).lookups.dump_verdicts()
     verdict = material_label(F.col("spotted_as_waste"), rules)
     return verdicts.select("dump_id", verdict.alias("verdict"), "witnesses")
 

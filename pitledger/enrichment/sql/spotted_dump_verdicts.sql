@@ -1,4 +1,4 @@
--- uses: apply_ore_spotting
+-- uses: apply_ore_spotting, spotted_meanings
 WITH sightings AS (
     SELECT m.movement_id, m.dump_id, lower(rtrim(x.spotted, ' ')) AS code
     FROM movements m
@@ -8,15 +8,8 @@ WITH sightings AS (
     WHERE m.dump_id IS NOT NULL
         AND starts_with(lower(m.source_site), 'cinder crag')
         AND lower(rtrim(x.site, ' ')) = 'cc'
-), meanings AS (
-    SELECT unnest(['ws', 'su']) AS code, true AS is_waste
-    UNION
-    SELECT lower(rtrim(label, ' ')), contains(lower(description), 'waste')
-    FROM vocab
-    WHERE family_code = 1 AND description IS NOT NULL
 )
 SELECT dump_id, if(bool_or(is_waste), 'Waste', 'Ore') AS verdict,
     count(DISTINCT movement_id) AS witnesses
-FROM sightings JOIN meanings USING (code)
-WHERE is_waste OR NOT contains(code, 'waste')
+FROM sightings JOIN spotted_meanings USING (code)
 GROUP BY dump_id

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitledger.config import Rules
@@ -40,15 +40,26 @@ def designated_labels(unit_attrs: DataFrame, rules: Rules) -> DataFrame:
     return unit_attrs.where(matches("attr_name", rules.category_attr_name)).select("unit_id", "label")
 
 
-def categories(
-    unit_attrs: DataFrame, vocab: DataFrame, family_name: str, rules: Rules
-) -> DataFrame:
-    """Each unit's `category_id` in the named family.
+def _categories(unit_attrs: DataFrame, family: DataFrame, entry: Column, rules: Rules) -> DataFrame:
+    labelled = with_entry(designated_labels(unit_attrs, rules), family, "label", "entry", entry)
+    return smallest_per_key(labelled, "unit_id", "entry", "entry")
+
+
+def source_categories(unit_attrs: DataFrame, vocab: DataFrame, rules: Rules) -> DataFrame:
+    """Each unit's `source_category_id`, from the family of that name.
 
-    `description` is set only if that entry also belongs to the material family by its code.
+    `source_description` is set only if that entry is also in the material family by its code.
     """
     description = F.when(F.col("family_code") == rules.material_family, F.col("description"))
-    entry = F.struct(F.col("entry_id").alias("category_id"), description.alias("description"))
-    family = family_by_name(vocab, family_name)
-    labelled = with_entry(designated_labels(unit_attrs, rules), family, "label", "entry", entry)
-    return smallest_per_key(labelled, "unit_id", "entry", "entry").select("unit_id", "entry.*")
+    entry = F.struct(
+        F.col("entry_id").alias("source_category_id"), description.alias("source_description")
+    )
+    family = family_by_name(vocab, rules.source_category_family_name)
+    return _categories(unit_attrs, family, entry, rules).select("unit_id", "entry.*")
+
+
+def dest_categories(unit_attrs: DataFrame, vocab: DataFrame, rules: Rules) -> DataFrame:
+    """Each unit's `dest_category_id`, from the family of that name."""
+    family = family_by_name(vocab, rules.dest_category_family_name)
+    categories = _categories(unit_attrs, family, F.col("entry_id"), rules)
+    return categories.withColumnRenamed("entry", "dest_category_id")

@@ -17,9 +17,13 @@ def family_by_name(vocab: DataFrame, name: str) -> DataFrame:
     return vocab.where(matches("family_name", name))
 
 
+def entries_by_label(entries: DataFrame, name: str, value: Column | str = "entry_id") -> DataFrame:
+    """The lookup table from a folded label, `label_key`, to its first entry, as `name`."""
+    return smallest_per_key(entries, {"label_key": fold("label")}, value, name)
+
+
 def with_entry(
     rows: DataFrame, entries: DataFrame, label: str, name: str, value: Column | str = "entry_id"
 ) -> DataFrame:
     """Add, as `name`, the first vocabulary entry whose label matches the rows' `label` column."""
-    by_label = smallest_per_key(entries, {"label_key": fold("label")}, value, name)
-    return lookup(rows, by_label, {"label_key": fold(label)})
+    return lookup(rows, entries_by_label(entries, name, value), {"label_key": fold(label)})

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitledger.config import DEFAULT_RULES, Rules
-from pitledger.enrichment.enricher import Enricher
+from pitledger.enrichment.lookups import Lookups
 from pitledger.enrichment.units import ancestors
-from pitledger.enrichment.zones import SHOTS_PER_CELL, zone_segments
+from pitledger.enrichment.zones import SHOTS_PER_CELL
 from pitledger.functions.numbers import WHOLE_NUMBER
 from pitledger.functions.text import fold
 from pitledger.operators.lookup import skew_join
@@ -42,7 +42,7 @@ def install_dig_zone(tables: Tables, rules: Rules = DEFAULT_RULES, name: str = "
     """
     if not name.isidentifier():
         raise ValueError(f"{name!r} is not a valid function name")
-    segments = zone_segments(Enricher(tables, rules).zone_ranges(), rules)
+    segments = Lookups(tables, rules).zone_segments(entries=False)
     segments.createOrReplaceTempView(f"{name}_segments")
     ancestors(tables.units).createOrReplaceTempView(f"{name}_ancestors")
     segments.sparkSession.sql(

@@ -34,6 +34,11 @@ def sum_tonnes(name: str = "tonnes", where: Column | None = None) -> Column:
     return F.coalesce(F.sum(tonnes), F.lit(0)).cast(TONNES_TOTAL).alias(name)
 
 
+def first_and_last_seen() -> tuple[Column, Column]:
+    """The earliest and the latest time of tipping in a group."""
+    return F.min("recorded_at").alias("first_seen"), F.max("recorded_at").alias("last_seen")
+
+
 def ratio(part: Column, whole: Column) -> Column:
     """`part / whole` as a double, or null unless the whole is positive."""
     return F.when(whole > 0, part.cast("double") / whole.cast("double"))

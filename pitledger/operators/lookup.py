@@ -6,7 +6,7 @@ by a shuffle otherwise, in a shape that lets adaptive execution split hot keys o
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,28 +93,25 @@ def lookup(
     return skew_join(rows, table, keys, how=how, where=where)
 
 
-def lookup_each(
-    rows: DataFrame, table: DataFrame, value: str, probes: Mapping[str, Mapping[str, Column]]
+def derive(
+    rows: DataFrame,
+    inputs: Mapping[str, Column],
+    lookups: Callable[[DataFrame], DataFrame],
+    outputs: Sequence[str],
+    tables: Sequence[DataFrame],
 ) -> DataFrame:
-    """Look up `value` under several keys of each row; every probe adds a column of its name.
+    """Add `outputs` that a chain of `lookups` in `tables` derives from the named `inputs` alone.
 
-    With a table too large to broadcast, only the distinct combinations of keys are looked up.
-    The rows are then shuffled once instead of once per probe.
+    If a table is too large to broadcast, the chain runs on the distinct inputs only. Hot keys
+    then collapse to one row, and the rows are shuffled once instead of once per lookup.
     """
-
-    def probe_all(frame: DataFrame, keys: Mapping[str, Mapping[str, Column]]) -> DataFrame:
-        for name, on in keys.items():
-            frame = lookup(frame, table.withColumnRenamed(value, name), on)
-        return frame
-
-    if len(probes) == 1 or rows.isStreaming or fits_broadcast(table):
-        return probe_all(rows, probes)
-    packed = F.struct(
-        *(key.alias(f"{name}_{k}") for name, on in probes.items() for k, key in on.items())
-    )
-    unpacked = {name: {k: F.col(f"_keys.{name}_{k}") for k in on} for name, on in probes.items()}
-    found = probe_all(rows.select(packed.alias("_keys")).distinct(), unpacked)
-    return skew_join(rows, found, {"_keys": packed}, how="left")
+    if rows.isStreaming or all(map(fits_broadcast, tables)):
+        derived = lookups(rows.withColumns(dict(inputs)))
+        return derived.drop(*(set(derived.columns) - {*rows.columns, *outputs}))
+    packed = F.struct(*(value.alias(name) for name, value in inputs.items()))
+    distinct = rows.select(packed.alias("_inputs")).distinct().select("_inputs", "_inputs.*")
+    derived = lookups(distinct).select("_inputs", *outputs)
+    return skew_join(rows.drop(*outputs), derived, {"_inputs": packed}, how="left")
 
 
 def restrict_to(rows: DataFrame, ids: DataFrame) -> DataFrame:
@@ -126,3 +123,12 @@ def restrict_to(rows: DataFrame, ids: DataFrame) -> DataFrame:
     lowest, highest = ids.agg(F.min(column), F.max(column)).first()
     in_range = rows.where(F.col(column).between(lowest, highest))
     return lookup(in_range, ids.distinct(), column, how="left_semi")
+
+
+def split_method(rows: DataFrame) -> DataFrame:
+    """The same rows, with the following steps generated into a Java method of their own.
+
+    Spark fuses a chain of broadcast joins into one method, and the JVM only interprets methods
+    above 8,000 bytes, several times slower. Spark starts a new method at every `explode`.
+    """
+    return rows.selectExpr("*", "explode(array(0)) AS _once").drop("_once")

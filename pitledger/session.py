@@ -17,6 +17,10 @@ RECOMMENDED_SETTINGS = {
     "spark.checkpoint.compress": "true",
     # Recording a Python call site for every column expression dominates plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A full run generates more classes than the default cache holds; a stream reuses them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes the whole plan anew after every finished stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 

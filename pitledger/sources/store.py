@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitledger.operators.lookup import restrict_to
+from pitledger.operators.lookup import lookup, restrict_to
 from pitledger.sources.files import TextFolder
 from pitledger.sources.schemas import check_schema
 from pitledger.sources.scratch import new_work_folder
@@ -59,31 +59,38 @@ class _TableSet:
         if not self.has(name):
             raise LookupError(f"no table {name!r} has been published in {self.root}")
         table = self._tables[name]
+        schema = StructType.fromJson(table.schema).add(_REMOVED, "boolean")
         parts = [
-            self._read_folder(table, folder).withColumn(_FOLDER_NO, F.lit(number))
+            self._read_folder(folder, schema).selectExpr("*", f"{number} AS {_FOLDER_NO}")
             for number, folder in enumerate(table.folders)
         ]
-        rows = reduce(DataFrame.unionByName, parts)
+        rows = reduce(DataFrame.union, parts)
         if among is not None:
             rows = restrict_to(rows, among)
         if table.key and len(parts) > 1:
-            key = F.struct(*table.key)
-            changes = reduce(DataFrame.unionByName, parts[1:]).select(
-                key.alias("_changed_key"), F.col(_FOLDER_NO).alias("_changed_in")
+            changes = reduce(DataFrame.union, parts[1:]).select(
+                F.struct(*table.key).alias("key"), F.col(_FOLDER_NO).alias("_changed_in")
+            )
+            rows = lookup(
+                rows.where(F.isnull(_REMOVED)),
+                changes,
+                {"key": F.struct(*table.key)},
+                how="left_anti",
+                where=F.col(_FOLDER_NO) < F.col("_changed_in"),
             )
-            outdated = (key == F.col("_changed_key")) & (F.col(_FOLDER_NO) < F.col("_changed_in"))
-            rows = rows.where(F.isnull(_REMOVED)).join(changes, outdated, "left_anti")
-        return rows.to(StructType.fromJson(table.schema))
+        return rows.drop(_REMOVED, _FOLDER_NO)
 
-    def _read_folder(self, table: _Table, folder: str) -> DataFrame:
-        schema = StructType.fromJson(table.schema).add(_REMOVED, "boolean")
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
+    def _read_folder(self, folder: str, schema: StructType) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
+        # Spark moves partition columns to the end.
+        return rows if rows.columns == schema.names else rows.to(schema)
 
 
 class Draft(_TableSet):
     """The tables as they will stand if the run succeeds. Obtained from `Store.publish`.
 
-    `writes` lists the table and the number of rows of every write so far.
+    Each write returns its own rows as read back from the files, and is listed in `writes` with
+    its table and number of rows.
     """
 
     def __init__(self, published: _TableSet, run_id: str) -> None:
@@ -91,13 +98,15 @@ class Draft(_TableSet):
         self.run_id = run_id
         self.writes: list[tuple[str, int]] = []
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Let the rows be the whole table."""
-        self._add(name, rows, [], [], partition_by)
+    def replace(self, name: str, rows: DataFrame, *, private: Sequence[str] = ()) -> DataFrame:
+        """Let the rows be the whole table. `private` columns are written, but not published."""
+        folder, written = self._write(name, rows, ())
+        self._tables[name] = _Table(written.drop(*private).schema.jsonValue(), [], [folder])
+        return written
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be."""
-        self._add(name, rows, [], self._folders_to_extend(name, rows, ()), ())
+        return self._extend(name, rows, (), ())
 
     def upsert(
         self,
@@ -108,52 +117,44 @@ class Draft(_TableSet):
         remove: DataFrame | None = None,
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
-        """Insert or replace rows by key, drop the keys in `remove`, and return the rows as written.
+        """Insert or replace rows by key, and drop the keys in `remove`.
 
         No key may occur twice in `rows` and `remove` together. Null is a key value like any other.
         """
-        folders = self._folders_to_extend(name, rows, partition_by)
-        if folders and remove is not None:
-            markers = remove.select(*key, F.lit(True).alias(_REMOVED))
-            rows = rows.unionByName(markers, allowMissingColumns=True)
-        self._add(name, rows, key, folders, partition_by)
-        table = self._tables[name]
-        return self._read_folder(table, table.folders[-1]).where(F.isnull(_REMOVED)).drop(_REMOVED)
+        if remove is None or not self.has(name):
+            return self._extend(name, rows, key, partition_by)
+        markers = remove.select(*key, F.lit(True).alias(_REMOVED))
+        changes = rows.unionByName(markers, allowMissingColumns=True)
+        written = self._extend(name, changes, key, partition_by)
+        return written.where(F.isnull(_REMOVED)).drop(_REMOVED)
 
     def manifest(self) -> str:
         tables = {name: asdict(table) for name, table in self._tables.items()}
         return json.dumps({"run_id": self.run_id, "tables": tables})
 
-    def _folders_to_extend(
+    def _extend(
+        self, name: str, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str]
+    ) -> DataFrame:
+        folders = []
+        if self.has(name):
+            check_schema(name, rows.schema, StructType.fromJson(self._tables[name].schema))
+            folders = self._tables[name].folders
+        if len(folders) >= MAX_FOLDERS:
+            folders = [self._write(name, self.read(name), partition_by)[0]]
+        folder, written = self._write(name, rows, partition_by)
+        schema = written.drop(_REMOVED).schema
+        self._tables[name] = _Table(schema.jsonValue(), list(key), [*folders, folder])
+        return written
+
+    def _write(
         self, name: str, rows: DataFrame, partition_by: Sequence[str]
-    ) -> list[str]:
-        if not self.has(name):
-            return []
-        table = self._tables[name]
-        check_schema(name, rows.schema, StructType.fromJson(table.schema))
-        if len(table.folders) < MAX_FOLDERS:
-            return table.folders
-        return [self._write(name, self.read(name), partition_by)]
-
-    def _add(
-        self,
-        name: str,
-        rows: DataFrame,
-        key: Sequence[str],
-        folders: list[str],
-        partition_by: Sequence[str],
-    ) -> None:
-        written = Observation()
-        counted = rows.observe(written, F.count(F.lit(1)).alias("rows"))
-        folder = self._write(name, counted, partition_by)
-        self.writes.append((name, written.get["rows"]))
-        schema = rows.drop(_REMOVED).schema.toNullable().jsonValue()
-        self._tables[name] = _Table(schema, list(key), [*folders, folder])
-
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
+    ) -> tuple[str, DataFrame]:
         folder = f"data/{name}/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
-        return folder
+        counter = Observation()
+        counted = rows.observe(counter, F.count(F.lit(1)).alias("rows"))
+        counted.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
+        self.writes.append((name, counter.get["rows"]))
+        return folder, self._read_folder(folder, rows.schema.toNullable())
 
 
 class Store:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +33,8 @@ class Tables:
 
     def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
         self._open_table = open_table
+        self._opened: dict[str, DataFrame] = {}
+        self._locks = {name: Lock() for name in SCHEMAS}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> Tables:
@@ -52,7 +55,9 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
-        table = self._open_table(name)
-        check_schema(name, table.schema, SCHEMAS[name])
-        setattr(self, name, table)
-        return table
+        with self._locks[name]:
+            if name not in self._opened:
+                table = self._open_table(name)
+                check_schema(name, table.schema, SCHEMAS[name])
+                self._opened[name] = table
+        return self._opened[name]

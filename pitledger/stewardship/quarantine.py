@@ -12,7 +12,7 @@ from pitledger.config import DEFAULT_RULES, Rules
 from pitledger.enrichment.classes import class_label, defects, with_validity
 from pitledger.enrichment.enricher import Enricher
 from pitledger.enrichment.scope import select_flagged
-from pitledger.functions.measures import count_loads, differs, sum_tonnes
+from pitledger.functions.measures import count_loads, differs, first_and_last_seen, sum_tonnes
 from pitledger.functions.text import fold
 from pitledger.sources.schemas import DERIVED_IDS, SCHEMAS
 
@@ -53,6 +53,7 @@ def enrichment_change_log(
 ) -> DataFrame:
     """The stored ids that a run would replace or clear; bookings made on them need correcting."""
     enricher = Enricher.from_folder(spark, data_dir, rules)
+    enricher.lookups.prepare()
     booked = enricher.tables.movements.where(F.isnotnull(F.coalesce(*DERIVED_IDS))).select(
         *SCHEMAS["movements"].names, F.struct(*DERIVED_IDS).alias("old")
     )
@@ -95,3 +96,24 @@ def destination_rule_impact(
         F.count_if("was_valid").alias("old_valid"),
         F.count_if("is_valid").alias("new_valid"),
     )
+
+
+def missing_shift_worklist(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Per day, the flagged movements that get no shift, and the stretch of time they span.
+
+    The `cause` is 'no_time', 'no_calendar_row', or 'no_shift_id' for a calendar row without one.
+    """
+    enricher = Enricher.from_folder(spark, data_dir, rules)
+    cause = (
+        F.when(F.isnull("recorded_at"), "no_time")
+        .when(~F.col("in_shift"), "no_calendar_row")
+        .otherwise("no_shift_id")
+    )
+    return (
+        enricher.shift(enricher.flagged())
+        .where("shift_id IS NULL")
+        .groupBy(F.col("recorded_at").cast("date").alias("recorded_date"), cause.alias("cause"))
+        .agg(count_loads(), sum_tonnes(), *first_and_last_seen())
+    )

@@ -24,7 +24,7 @@ def dig_zone_miss_reasons(
     mined = enricher.source(flagged, pit=True).where(
         F.col("source_type").isin(*rules.ore_block_types)
     )
-    planned_pits = enricher.zone_ranges().select(*PIT_KEY, F.lit(True).alias("has_ranges"))
+    planned_pits = enricher.lookups.zone_ranges().select(*PIT_KEY, F.lit(True).alias("has_ranges"))
     missed = lookup(enricher.zone(mined).where("zone_id IS NULL"), planned_pits.distinct(), PIT_KEY)
     needed = {
         "sent_shot": "no_shot",
@@ -65,4 +65,4 @@ def zone_range_overlaps(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Where the plan puts the same shots into two zones, and which zone enrichment picks."""
-    return range_conflicts(work_table(Enricher.from_folder(spark, data_dir, rules).zone_ranges()))
+    return range_conflicts(work_table(Enricher.from_folder(spark, data_dir, rules).lookups.zone_ranges()))

@@ -19,11 +19,8 @@ from pitledger.plans.landing import DELIVERY_ORDER, delivery_verdict, is_accepte
 from pitledger.sources.schemas import FEED_COLUMNS
 from pitledger.sources.scratch import checkpoint
 from pitledger.sources.store import Draft, Store
-from pitledger.sources.tables import Tables
 from pitledger.streaming.runtime import publish_batches, replay
 
-LATE_AFTER = timedelta(minutes=60)
-
 _SHIFT_GROUP = ("site_key", "shift_date", "shift_id")
 
 
@@ -40,9 +37,10 @@ def _upsert_newer(draft: Draft, table: str, versions: DataFrame) -> tuple[DataFr
 
 
 def start_upsert(
-    deliveries: DataFrame, store: Store, rules: Rules = DEFAULT_RULES, every: str | None = None
+    deliveries: DataFrame, enricher: Enricher, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep `current`, each movement's newest accepted delivery, and `rejected` up to date."""
+    rules = enricher.rules
 
     def write(batch: DataFrame, draft: Draft) -> None:
         _upsert_newer(draft, "current", latest_deliveries(batch, rules))
@@ -56,19 +54,15 @@ def stream_upsert_deliveries(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Stream the landing table, and return the current version of each movement."""
-    store = Store(spark)
-    start_upsert(replay(spark, data_dir, "raw_movements"), store, rules).awaitTermination()
+    store = replay(start_upsert, spark, data_dir, "raw_movements", rules)
     return store.read("current").select("movement_id", "delivery_id", "landed_at", *FEED_COLUMNS)
 
 
 def start_alias_learning(
-    deliveries: DataFrame,
-    tables: Tables,
-    store: Store,
-    rules: Rules = DEFAULT_RULES,
-    every: str | None = None,
+    deliveries: DataFrame, enricher: Enricher, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Append each new alias to `learned_aliases` once. The state holds the aliases learned."""
+    tables, rules = enricher.tables, enricher.rules
     learned = (
         accept_proposals(proposed_aliases(deliveries, rules), tables.aliases, tables.units, rules)
         .select("alias_key", fold("unit_name").alias("unit_key"), "unit_id")
@@ -85,9 +79,7 @@ def stream_learn_aliases(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Stream the landing table, and return the aliases it teaches, folded, with their units."""
-    deliveries, store = replay(spark, data_dir, "raw_movements"), Store(spark)
-    tables = Tables.from_folder(spark, data_dir)
-    start_alias_learning(deliveries, tables, store, rules).awaitTermination()
+    store = replay(start_alias_learning, spark, data_dir, "raw_movements", rules)
     return store.read("learned_aliases")
 
 
@@ -138,22 +130,18 @@ def stream_shift_tonnage(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Stream the landing table, and return the standing tonnes per site and shift."""
-    deliveries, store = replay(spark, data_dir, "raw_movements"), Store(spark)
-    enricher = Enricher.from_folder(spark, data_dir, rules)
-    start_shift_tonnage(deliveries, enricher, store).awaitTermination()
+    store = replay(start_shift_tonnage, spark, data_dir, "raw_movements", rules)
     return store.read("shift_tonnage")
 
 
 def start_lateness(
-    deliveries: DataFrame,
-    store: Store,
-    late_after: timedelta = LATE_AFTER,
-    every: str | None = None,
+    deliveries: DataFrame, enricher: Enricher, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep `lateness` up to date: how late each site's deliveries land, per landing date.
 
     The state holds every delivery id, since a repeat may come at any time.
     """
+    late_after = timedelta(minutes=enricher.rules.late_after_minutes)
     delay = micros_between(F.col("recorded_at"), F.col("landed_at"))
     counts = (
         deliveries.dropDuplicates(["delivery_id"])
@@ -177,9 +165,7 @@ def start_lateness(
 
 
 def stream_landing_lateness(
-    spark: SparkSession, data_dir: str, late_after: timedelta = LATE_AFTER
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Stream the landing table, and return its late, early and untimed deliveries per site."""
-    store = Store(spark)
-    start_lateness(replay(spark, data_dir, "raw_movements"), store, late_after).awaitTermination()
-    return store.read("lateness")
+    return replay(start_lateness, spark, data_dir, "raw_movements", rules).read("lateness")

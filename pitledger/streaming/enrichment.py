@@ -46,9 +46,10 @@ def start_enrichment(
 
     Only the ore or waste label depends on other rows, so only it is ever revised.
     """
+    enricher.lookups.prepare(skip=["dump_verdicts"])
 
     def write(batch: DataFrame, draft: Draft) -> None:
-        verdicts = _new_verdicts(enricher.dump_verdicts(batch).drop("witnesses"), draft)
+        verdicts = _new_verdicts(enricher.lookups.verdicts_in(batch).drop("witnesses"), draft)
         verdicts = draft.upsert("dump_verdicts", verdicts, ["dump_id"])
         enriched = enricher.recompute(select_flagged(batch), draft.read("dump_verdicts"))
         rows = enriched.select(*_COLUMNS)
@@ -66,9 +67,7 @@ def stream_enrich_movements(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Stream the staging table, and return the class, validity and ids of its flagged movements."""
-    store = Store(spark)
-    with Enricher.from_folder(spark, data_dir, rules).caching() as enricher:
-        start_enrichment(replay(spark, data_dir, "movements"), enricher, store).awaitTermination()
+    store = replay(start_enrichment, spark, data_dir, "movements", rules)
     return store.read("movements").select(
         "movement_id", "movement_class", "is_valid", "shift_date", *DERIVED_IDS
     )

@@ -19,7 +19,6 @@ from pitledger.sources.store import Draft, Store
 from pitledger.streaming.runtime import publish_batches, replay
 
 FEED_WINDOW, FEED_SLIDE = "60 minutes", "15 minutes"
-SESSION_GAP = timedelta(minutes=45)
 
 _TRUCK = "haul_equip_id"
 
@@ -47,10 +46,7 @@ def stream_hopper_feed_rate(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Stream the staging table, and return each hopper's hourly feed for every quarter hour."""
-    movements, store = replay(spark, data_dir, "movements"), Store(spark)
-    enricher = Enricher.from_folder(spark, data_dir, rules)
-    start_hopper_feed(movements, enricher, store).awaitTermination()
-    return store.read("hopper_feed")
+    return replay(start_hopper_feed, spark, data_dir, "movements", rules).read("hopper_feed")
 
 
 def _sessions_near(draft: Draft, spans: DataFrame, gap: timedelta) -> DataFrame:
@@ -65,17 +61,14 @@ def _sessions_near(draft: Draft, spans: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def start_truck_sessions(
-    movements: DataFrame,
-    enricher: Enricher,
-    store: Store,
-    gap: timedelta = SESSION_GAP,
-    every: str | None = None,
+    movements: DataFrame, enricher: Enricher, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `truck_sessions` up to date: each truck's spells of work without a pause over `gap`.
+    """Keep `truck_sessions` up to date: each truck's spells of work without a long pause.
 
     Spark's session windows cannot update their output without dropping late rows, so the stored
     sessions serve as the state. Sessions that a late row joins together are replaced by one.
     """
+    gap = timedelta(minutes=enricher.rules.session_gap_minutes)
 
     def write(batch: DataFrame, draft: Draft) -> None:
         spans = slot_spans(batch, [_TRUCK], "recorded_at", gap, count_loads(), sum_tonnes())
@@ -95,10 +88,7 @@ def start_truck_sessions(
 
 
 def stream_truck_sessions(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, gap: timedelta = SESSION_GAP
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Stream the staging table, and return each truck's sessions of continuous work."""
-    movements, store = replay(spark, data_dir, "movements"), Store(spark)
-    enricher = Enricher.from_folder(spark, data_dir, rules)
-    start_truck_sessions(movements, enricher, store, gap).awaitTermination()
-    return store.read("truck_sessions")
+    return replay(start_truck_sessions, spark, data_dir, "movements", rules).read("truck_sessions")

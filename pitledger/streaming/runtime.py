@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pitledger.config import Rules
+from pitledger.enrichment.enricher import Enricher
 from pitledger.sources.schemas import SCHEMAS
 from pitledger.sources.scratch import write_work_files
 from pitledger.sources.store import Draft, Store
@@ -26,7 +28,7 @@ def read_stream(
     return reader.parquet(folder).select(SCHEMAS[table].names)
 
 
-def replay(
+def stream_stored(
     spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Stream a stored table in about `batches` micro-batches.
@@ -70,3 +72,16 @@ def publish_batches(
         .trigger(**trigger)
         .start()
     )
+
+
+def replay(
+    start: Callable[[DataFrame, Enricher, Store], StreamingQuery],
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    rules: Rules,
+) -> Store:
+    """Run a streaming job over a whole stored table, and return the new store that it filled."""
+    store, enricher = Store(spark), Enricher.from_folder(spark, data_dir, rules)
+    start(stream_stored(spark, data_dir, table), enricher, store).awaitTermination()
+    return store
