@@ -27,6 +27,10 @@ def _with_prerequisites(name: str) -> list[str]:
     return [*dict.fromkeys(step for other in used for step in _with_prerequisites(other)), name]
 
 
+def defined_names() -> set[str]:
+    return set(_statements())
+
+
 def expand(statement: str) -> str:
     """Put the definition of each `$name` in its place."""
     return re.sub(r"\$(\w+)", lambda embedded: sql_definition(embedded[1]), statement)

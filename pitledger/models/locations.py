@@ -35,18 +35,23 @@ _STINT = timedelta(hours=2)
 _FEATURE_STEPS = 20
 # One in this many example names is held out.
 _HOLDOUT_EVERY = 5
-_SEPARATORS = r"[^\p{L}\p{N}]+"
 
 
 def _spelling(name: str) -> Column:
     """A folded name's letters and digits."""
-    return F.regexp_replace(name, _SEPARATORS, "")
+    return F.regexp_replace(name, r"[^\p{L}\p{N}]+", "")
 
 
-def _core(name: str) -> Column:
-    """The spelling without the first word, which is a site code or a prefix such as 'old'."""
-    first_word = r"\A[^\p{L}\p{N}]*[\p{L}\p{N}]+"
-    return F.nullif(F.regexp_replace(name, f"{first_word}|{_SEPARATORS}", ""), F.lit(""))
+def _with_outlines(names: DataFrame, name: str) -> DataFrame:
+    """A row for each `outline` of a name: all its words and numbers, or all but one of them."""
+    parts = F.regexp_extract_all(name, F.lit(r"\p{L}+|\p{N}+"), 0)
+    return (
+        names.withColumn("parts", parts)
+        .withColumn("omitted", F.explode(F.sequence(F.lit(0), F.array_size("parts"))))
+        .withColumn("outline", F.expr("array_join(filter(parts, (part, i) -> i <> omitted), '')"))
+        .where("outline <> ''")
+        .drop("parts", "omitted")
+    )
 
 
 def _trigram_overlap(left: Column, right: Column) -> Column:
@@ -82,24 +87,25 @@ def proposals_by_work(mentions: DataFrame) -> DataFrame:
 
 
 def proposals_by_spelling(names: DataFrame, units: DataFrame, rules: Rules) -> DataFrame:
-    """The units one typing error away, and the unit that alone shares a name's core."""
+    """The units one typing error away, and those that alone share an outline with the name."""
     named = units.groupBy(fold("unit_name").alias("unit_key"), "type_code").agg(
         F.min("unit_id").alias("candidate_id")
     )
-    cores = (
-        named.groupBy(_core("unit_key").alias("core"))
+    telling = (
+        _with_outlines(named, "unit_key")
+        .groupBy("outline")
         .agg(
             F.min(F.struct("candidate_id", "type_code")).alias("unit"),
-            (F.min("unit_key") == F.max("unit_key")).alias("is_telling"),
+            (F.min("unit_key") == F.max("unit_key")).alias("has_one_name"),
         )
-        .where("is_telling")
-        .select("core", "unit.*")
+        .where("has_one_name")
+        .select("outline", "unit.*")
     )
     names = names.select(*_NAME)
     mistyped = one_edit_join(names, "name_key", named, "unit_key").drop("unit_key")
-    renamed = lookup(names, cores, {"core": _core("name_key")}, how="inner")
+    renamed = lookup(_with_outlines(names, "name_key"), telling, "outline", how="inner")
     return (
-        mistyped.unionByName(renamed)
+        mistyped.unionByName(renamed.drop("outline"))
         .where(suits_side(rules))
         .selectExpr(*_NAME, "candidate_id", "'spelling' AS evidence")
     )

@@ -110,7 +110,9 @@ def derive(
         return derived.drop(*(set(derived.columns) - {*rows.columns, *outputs}))
     packed = F.struct(*(value.alias(name) for name, value in inputs.items()))
     distinct = rows.select(packed.alias("_inputs")).distinct().select("_inputs", "_inputs.*")
-    derived = lookups(distinct).select("_inputs", *outputs)
+    # There are no duplicates. Dropping them proves it, so that Spark can leave this join out of
+    # the next `derive`'s search for distinct inputs.
+    derived = lookups(distinct).select("_inputs", *outputs).dropDuplicates(["_inputs"])
     return skew_join(rows.drop(*outputs), derived, {"_inputs": packed}, how="left")
 
 

@@ -101,6 +101,7 @@ def approx_frequent_locations(
     cut = share - tolerance
     tracked = math.ceil(_FREQUENT_ITEMS_ERROR / tolerance)
     names = F.explode(F.array(fold("source_name"), fold("dest_name"))).alias("name_key")
+    total = F.sum("loads").alias("total")
     return (
         Tables.from_folder(spark, data_dir)
         .movements.select(names)
@@ -108,7 +109,9 @@ def approx_frequent_locations(
         .select("name_key", _merge_group())
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(name_key, {tracked}) AS sketch"), count_loads())
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(loads) AS total")
+        # Without a group, Spark would try to combine nothing for an empty partition, and fail.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), total)
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / cut)}))", "total")
         .where(F.col("count") >= cut * F.col("total"))
         .selectExpr("item AS name_key", "count AS mentions")
