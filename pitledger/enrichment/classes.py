@@ -10,7 +10,7 @@ from pitledger.config import Rules
 
 def _class_flags(prefix: str, movement_class: Column, rules: Rules) -> dict[str, Column]:
     """A flag per class that is 1 or null, never 0, as the booking system expects."""
-    return {f"{prefix}{kind.name}": F.when(movement_class == kind.name, 1) for kind in rules.classes}
+    return {prefix + kind.name: F.when(movement_class == kind.name, 1) for kind in rules.classes}
 
 
 def with_class(rows: DataFrame, rules: Rules) -> DataFrame:

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitledger.config import DEFAULT_RULES, Rules
-from pitledger.enrichment import classes, equipment, locations, material, scope, shifts, spotting, zones
+from pitledger.enrichment import classes, equipment, material, scope, shifts, spotting, zones
+from pitledger.enrichment.locations import Places, with_destination, with_source
 from pitledger.enrichment.lookups import Lookups
 from pitledger.functions.measures import is_flagged, is_standing
 from pitledger.operators.lookup import split_method
-from pitledger.sources.schemas import SCHEMAS, WRITTEN_COLUMNS
+from pitledger.sources.schemas import FEED_COLUMNS, SCHEMAS, WRITTEN_COLUMNS
 from pitledger.sources.tables import Tables
 
 
@@ -39,9 +39,13 @@ class Enricher:
     ) -> Enricher:
         return cls(Tables.from_folder(spark, data_dir), rules)
 
+    def feed(self) -> DataFrame:
+        """All movements, flagged or not, as dispatch sent them."""
+        return self.tables.movements.select("movement_id", *FEED_COLUMNS)
+
     def flagged(self) -> DataFrame:
         """The movements flagged for recomputing, without their stored derived columns."""
-        return scope.select_flagged(self.tables.movements.select(SCHEMAS["movements"].names))
+        return scope.select_flagged(self.tables.movements.drop(*self._undeclared_columns()))
 
     def standing(self) -> DataFrame:
         """The flagged movements that dispatch has not voided."""
@@ -61,10 +65,12 @@ class Enricher:
         `category` adds `source_category_id` and `source_description`; `pit` adds `pit_id` and
         `operation_id`.
         """
-        directory = self.lookups.source_directory()
-        profiles = self.lookups.source_profiles(category=category, pit=pit)
-        spotted = self.spotted_name(rows)
-        return split_method(locations.with_source(spotted, directory, profiles, self.rules))
+        places = Places(
+            self.lookups.source_aliases(),
+            self.lookups.source_names(),
+            self.lookups.source_profiles(category=category, pit=pit),
+        )
+        return split_method(with_source(self.spotted_name(rows), places, self.rules))
 
     def destination(
         self, rows: DataFrame, *, category: bool = False, crusher: bool = False
@@ -73,9 +79,12 @@ class Enricher:
 
         `category` adds `dest_category_id`; `crusher` adds `crusher_unit_id`.
         """
-        directory = self.lookups.dest_directory()
-        profiles = self.lookups.dest_profiles(category=category, crusher=crusher)
-        return split_method(locations.with_destination(rows, directory, profiles, self.rules))
+        places = Places(
+            self.lookups.dest_aliases(),
+            self.lookups.dest_names(),
+            self.lookups.dest_profiles(category=category, crusher=crusher),
+        )
+        return split_method(with_destination(rows, places, self.rules))
 
     def equipment(
         self, rows: DataFrame, roles: Sequence[str] = equipment.ROLES, *, attributes: bool = False
@@ -144,7 +153,7 @@ class Enricher:
         """
         movements = self.tables.movements
         self.lookups.prepare()
-        undeclared = [name for name in movements.columns if name not in SCHEMAS["movements"].names]
+        undeclared = self._undeclared_columns()
         rows = movements.withColumnsRenamed({name: stored_name(name) for name in undeclared})
         if keep_stored:
             rows = rows.selectExpr("*", *(f"{n} AS {stored_name(n)}" for n in WRITTEN_COLUMNS))
@@ -153,3 +162,7 @@ class Enricher:
         working_columns = set(recomputed.columns) - set(rows.columns)
         enriched = settled.unionByName(recomputed.drop(*working_columns))
         return enriched.withColumnsRenamed({stored_name(name): name for name in undeclared})
+
+    def _undeclared_columns(self) -> list[str]:
+        declared = SCHEMAS["movements"].names
+        return [name for name in self.tables.movements.columns if name not in declared]

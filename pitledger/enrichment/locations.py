@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,69 +18,57 @@ def units_by_name(units: DataFrame) -> DataFrame:
     return smallest_per_key(units, {"name_key": fold("unit_name")}, "unit_id", "unit_id")
 
 
-def location_directory(units: DataFrame, aliases: DataFrame) -> DataFrame:
-    """The lookup table from a folded name to the unit that it finds `by_alias` and `by_name`."""
-    targets = lookup(aliases, units_by_name(units), {"name_key": fold("unit_name")}, how="inner")
-    aliased = targets.select(fold("alias_name"), "unit_id", F.lit(None))
-    named = units.select(fold("unit_name"), F.lit(None), "unit_id")
-    return (
-        aliased.union(named)
-        .toDF("name_key", "by_alias", "by_name")
-        .groupBy("name_key")
-        .agg(F.min("by_alias").alias("by_alias"), F.min("by_name").alias("by_name"))
-    )
+def units_by_alias(aliases: DataFrame, named_units: DataFrame) -> DataFrame:
+    """The smallest `unit_id` that each folded alias, `name_key`, stands for."""
+    targets = lookup(aliases, named_units, {"name_key": fold("unit_name")}, how="inner")
+    return smallest_per_key(targets, {"name_key": fold("alias_name")}, "unit_id", "unit_id")
+
+
+class Places(NamedTuple):
+    """The lookup tables of the units that may stand at one end of a movement."""
+
+    by_alias: DataFrame
+    by_name: DataFrame
+    profiles: DataFrame
 
 
 def _resolve(
-    rows: DataFrame,
-    end: str,
-    fallbacks: Mapping[str, Column],
-    directory: DataFrame,
-    profiles: DataFrame,
-    rules: Rules,
+    rows: DataFrame, end: str, fallbacks: Mapping[str, Column], places: Places, rules: Rules
 ) -> DataFrame:
     """Try the alias, the name itself and then each fallback name; the first unit found wins.
 
     A marked name is an alias of its stem, so it resolves before any run has stored that alias.
     """
     name = F.col(f"{end}_name")
-    names = {"written": name, "stem": before_marker(name, rules.alias_marker), **fallbacks}
-    inputs = {f"_{probe}": fold(text) for probe, text in names.items()}
+    names = {"direct": name, "stem": before_marker(name, rules.alias_marker), **fallbacks}
     tiers = {
-        "alias": F.least("_written_by_alias", "_stem_by_name"),
-        "direct": F.col("_written_by_name"),
-        **{tier: F.col(f"_{tier}_by_name") for tier in fallbacks},
+        "alias": F.least("_alias_id", "_stem_id"),
+        **{tier: F.col(f"_{tier}_id") for tier in ("direct", *fallbacks)},
     }
     winner = {
         f"{end}_unit_id": F.coalesce(*tiers.values()),
-        f"{end}_tier": F.coalesce(*(F.when(tiers[tier].isNotNull(), tier) for tier in tiers)),
+        f"{end}_tier": F.coalesce(*(F.when(F.isnotnull(tiers[tier]), tier) for tier in tiers)),
     }
 
-    def find_unit(named: DataFrame) -> DataFrame:
-        for probe in inputs:
-            found = directory.toDF("name_key", f"{probe}_by_alias", f"{probe}_by_name")
-            named = lookup(named, found, {"name_key": probe})
-        return lookup(named.withColumns(winner), profiles, {"unit_id": f"{end}_unit_id"})
+    def find_unit(keys: DataFrame) -> DataFrame:
+        keys = lookup(keys, places.by_alias.toDF("_direct_key", "_alias_id"), "_direct_key")
+        for kind in names:
+            keys = lookup(keys, places.by_name.toDF(f"_{kind}_key", f"_{kind}_id"), f"_{kind}_key")
+        return lookup(keys.withColumns(winner), places.profiles, {"unit_id": f"{end}_unit_id"})
 
-    outputs = [*winner, *profiles.drop("unit_id").columns]
-    return derive(rows, inputs, find_unit, outputs, [directory, profiles])
+    inputs = {f"_{kind}_key": fold(text) for kind, text in names.items()}
+    details = [column for column in places.profiles.columns if column != "unit_id"]
+    return derive(rows, inputs, find_unit, [*winner, *details], places)
 
 
-def with_source(
-    rows: DataFrame, directory: DataFrame, profiles: DataFrame, rules: Rules
-) -> DataFrame:
-    """Set `source_unit_id`, `source_tier` and the columns that `profiles` has for that unit.
+def with_source(rows: DataFrame, places: Places, rules: Rules) -> DataFrame:
+    """Set `source_unit_id`, `source_tier` and the columns of that unit's profile.
 
     The rows need a `spotted_name`, which is tried last.
     """
-    return _resolve(rows, "source", {"spotted": F.col("spotted_name")}, directory, profiles, rules)
+    return _resolve(rows, "source", {"spotted": F.col("spotted_name")}, places, rules)
 
 
-def with_destination(
-    rows: DataFrame, directory: DataFrame, profiles: DataFrame, rules: Rules
-) -> DataFrame:
-    """Set `dest_unit_id`, `dest_tier` and the columns that `profiles` has for that unit.
-
-    The directory should hold only units that may receive material.
-    """
-    return _resolve(rows, "dest", {}, directory, profiles, rules)
+def with_destination(rows: DataFrame, places: Places, rules: Rules) -> DataFrame:
+    """Set `dest_unit_id`, `dest_tier` and the columns of that unit's profile."""
+    return _resolve(rows, "dest", {}, places, rules)

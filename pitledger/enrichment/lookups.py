@@ -23,19 +23,24 @@ def _preparable(build: _Builder) -> _Builder:
 
     @wraps(build)
     def table(self: Lookups, **options: bool) -> DataFrame:
-        prepared = self._prepared.get(build.__name__)
-        return build(self, **options) if prepared is None else prepared
+        if build.__name__ in self._prepared:
+            return self._prepared[build.__name__]
+        variant = (build.__name__, *options.items())
+        if variant not in self._plans:
+            self._plans[variant] = build(self, **options)
+        return self._plans[variant]
 
     table.is_preparable = True
     return table
 
 
 class Lookups:
-    """Builds each lookup table as a lazy plan. Switching an option off spares the tables behind it."""
+    """Builds each lookup table as a lazy plan. An option that is off spares the tables it needs."""
 
     def __init__(self, tables: Tables, rules: Rules) -> None:
         self._tables = tables
         self._rules = rules
+        self._plans: dict[tuple, DataFrame] = {}
         self._prepared: dict[str, DataFrame] = {}
 
     def prepare(self, *, skip: Collection[str] = ()) -> None:
@@ -51,8 +56,8 @@ class Lookups:
         def write(name: str) -> DataFrame:
             return work_table(getattr(self, name)())
 
-        with ThreadPoolExecutor() as pool:
-            self._prepared.update(zip(names, pool.map(write, names), strict=True))
+        with ThreadPoolExecutor(max(len(names), 1)) as pool:
+            self._prepared |= dict(zip(names, pool.map(write, names), strict=True))
 
     @_preparable
     def shift_segments(self) -> DataFrame:
@@ -63,12 +68,20 @@ class Lookups:
         return spotting.original_codes(self._tables.spotting_matrix, self._rules)
 
     @_preparable
-    def source_directory(self) -> DataFrame:
-        return locations.location_directory(self._tables.units, self._tables.aliases)
+    def source_names(self) -> DataFrame:
+        return locations.units_by_name(self._tables.units)
 
     @_preparable
-    def dest_directory(self) -> DataFrame:
-        return locations.location_directory(self._destinations(), self._tables.aliases)
+    def source_aliases(self) -> DataFrame:
+        return locations.units_by_alias(self._tables.aliases, self.source_names())
+
+    @_preparable
+    def dest_names(self) -> DataFrame:
+        return locations.units_by_name(self._destinations())
+
+    @_preparable
+    def dest_aliases(self) -> DataFrame:
+        return locations.units_by_alias(self._tables.aliases, self.dest_names())
 
     @_preparable
     def source_profiles(self, *, category: bool = True, pit: bool = True) -> DataFrame:

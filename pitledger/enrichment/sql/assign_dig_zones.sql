@@ -14,7 +14,8 @@ WITH numbered AS (
 )
 SELECT *, (
     SELECT min(v.entry_id)
-    FROM measure_attrs a JOIN vocab v ON lower(rtrim(v.label, ' ')) = lower(rtrim(a.zone_label, ' '))
+    FROM measure_attrs a
+    JOIN vocab v ON lower(rtrim(v.label, ' ')) = lower(rtrim(a.zone_label, ' '))
     WHERE a.zone_id = zoned.zone_id AND v.family_code = 14
 ) AS zone_attr_id
 FROM zoned

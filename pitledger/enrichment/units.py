@@ -37,7 +37,8 @@ def hopper_crushers(units: DataFrame, rules: Rules) -> DataFrame:
 
 def designated_labels(unit_attrs: DataFrame, rules: Rules) -> DataFrame:
     """The attribute rows that designate a unit's material category. A unit may have several."""
-    return unit_attrs.where(matches("attr_name", rules.category_attr_name)).select("unit_id", "label")
+    designations = unit_attrs.where(matches("attr_name", rules.category_attr_name))
+    return designations.select("unit_id", "label")
 
 
 def _categories(unit_attrs: DataFrame, family: DataFrame, entry: Column, rules: Rules) -> DataFrame:

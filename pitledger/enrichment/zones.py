@@ -35,11 +35,14 @@ def zone_ranges(
     ends = item_measures.where(kind == rules.end_shot_kind)
     zones = measure_attrs.where(F.col("attr_code") == rules.zone_measure_attr)
 
-    ranges = starts.selectExpr("measure_id", "item_id", "unit_id AS pit_id", "quantity AS start_shot")
+    ranges = starts.selectExpr(
+        "measure_id", "item_id", "unit_id AS pit_id", "quantity AS start_shot"
+    )
     ranges = lookup(ranges, items, "item_id", how="inner")
     last_ends = ends.groupBy("item_id").agg(F.max("quantity").alias("end_shot"))
     ranges = lookup(ranges, last_ends.where("end_shot IS NOT NULL"), "item_id", how="inner")
-    ranges = lookup(ranges, smallest_per_key(zones, "measure_id", "zone_id", "zone_id"), "measure_id")
+    first_zones = smallest_per_key(zones, "measure_id", "zone_id", "zone_id")
+    ranges = lookup(ranges, first_zones, "measure_id")
     return ranges.select("measure_id", "item_id", *PIT_KEY, "start_shot", "end_shot", "zone_id")
 
 

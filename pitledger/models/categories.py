@@ -52,12 +52,11 @@ def own_clues(units: DataFrame, rules: Rules) -> DataFrame:
 
 def haul_clues(enricher: Enricher, training: DataFrame) -> DataFrame:
     """Clues from the hauls: the category of training unit that a unit mostly feeds or is fed by."""
-    names = enricher.tables.movements.select("source_site", "source_name", "dest_name")
     both_ways = """stack(2,
         source_unit_id, 'mostly feeds ', dest_unit_id,
         dest_unit_id, 'mostly fed by ', source_unit_id) AS (unit_id, relation, partner_id)"""
     partners = (
-        enricher.route(names)
+        enricher.route(enricher.feed())
         .where("source_unit_id <> dest_unit_id")
         .groupBy("source_unit_id", "dest_unit_id")
         .count()

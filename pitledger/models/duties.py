@@ -50,7 +50,8 @@ def _nearest(centres: Sequence[Profile]) -> Column:
     """The squared `distance` and the `index` of the centre that is nearest to a row."""
     options = []
     for index, centre in enumerate(centres):
-        gaps = (f"power({name} - {value!r}D, 2)" for name, value in zip(_SHARES, centre, strict=True))
+        shares = zip(_SHARES, centre, strict=True)
+        gaps = (f"power({name} - {value!r}D, 2)" for name, value in shares)
         options.append(f"struct({' + '.join(gaps)} AS distance, {index} AS index)")
     return F.expr(f"array_min(array({', '.join(options)}))")
 
@@ -70,7 +71,8 @@ def with_duty_group(profiles: DataFrame, groups: int = DUTY_GROUPS) -> DataFrame
         centres = [mean[1:] for mean in sorted(means)]
         if len(centres) < groups:
             # An empty group starts anew from the truck that fits worst.
-            worst = profiles.agg(F.max(F.struct(_nearest(centres)["distance"], *_SHARES))).first()[0]
+            misfit = F.struct(_nearest(centres)["distance"], *_SHARES)
+            (worst,) = profiles.agg(F.max(misfit)).first()
             if worst[0] > _SAME_PROFILE:
                 centres.append(worst[1:])
         group = _nearest(centres)["index"]

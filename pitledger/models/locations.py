@@ -21,7 +21,6 @@ from pitledger.models.training import logistic_score, model_path, train_logistic
 from pitledger.operators.lookup import lookup, smallest_per_key
 from pitledger.operators.similarity import one_edit_join
 from pitledger.plans.job import new_run_id
-from pitledger.sources.schemas import FEED_COLUMNS
 from pitledger.sources.scratch import work_table
 from pitledger.sources.store import Store
 from pitledger.stewardship.locations import location_mentions, suits_side
@@ -56,15 +55,15 @@ def _with_outlines(names: DataFrame, name: str) -> DataFrame:
 
 def _trigram_overlap(left: Column, right: Column) -> Column:
     ours, theirs = (F.regexp_extract_all(text, F.lit("(?=(...))"), 1) for text in (left, right))
-    shared = F.try_divide(F.size(F.array_intersect(ours, theirs)), F.size(F.array_union(ours, theirs)))
+    both, either = F.array_intersect(ours, theirs), F.array_union(ours, theirs)
+    shared = F.try_divide(F.size(both), F.size(either))
     return F.coalesce(shared, F.lit(0.0))
 
 
 def sightings(enricher: Enricher) -> DataFrame:
     """Each mention of a location, with its unit, its machines and its time `slot`."""
-    movements = enricher.tables.movements.select("movement_id", *FEED_COLUMNS)
     return (
-        location_mentions(enricher.equipment(enricher.route(movements)))
+        location_mentions(enricher.equipment(enricher.route(enricher.feed())))
         .dropna(subset="name_key")
         .select(
             *(*_NAME, "unit_id", "load_equip_id", "haul_equip_id"),
@@ -160,7 +159,8 @@ def learn_location_matcher(
         labelled = examples.withColumn("label", F.expr("candidate_id = known_id"))
         train_logistic(labelled, FEATURES, model_path(draft))
         scored = candidates.withColumn("probability", logistic_score(model_path(draft), FEATURES))
-        likeliest_first = F.struct(-F.col("probability"), "candidate_id", "unit_name", "probability")
+        match = ("candidate_id", "unit_name", "probability")
+        likeliest_first = F.struct(-F.col("probability"), *match)
         best = smallest_per_key(scored, _NAME, likeliest_first, "best")
         scores = lookup(names, best, _NAME).selectExpr(
             *_NAME,

@@ -23,7 +23,6 @@ from pitledger.models.training import TRAIN_BEFORE, is_training
 from pitledger.operators.lookup import lookup, smallest_per_key
 from pitledger.operators.quantiles import with_lower_median
 from pitledger.plans.job import new_run_id
-from pitledger.sources.schemas import FEED_COLUMNS
 from pitledger.sources.scratch import work_table
 from pitledger.sources.store import Draft, Store
 
@@ -39,7 +38,7 @@ _STEPS, _BASE_TONNES = 1000, MAX_TONNES / 2
 def payload_features(enricher: Enricher) -> DataFrame:
     """Every movement with its level of each factor; what is unknown is null."""
     tables, rules = enricher.tables, enricher.rules
-    rows = enricher.equipment(enricher.source(tables.movements.select("movement_id", *FEED_COLUMNS)))
+    rows = enricher.equipment(enricher.source(enricher.feed()))
     labels = designated_labels(tables.unit_attrs, rules)
     materials = smallest_per_key(labels, "unit_id", fold("label"), "material")
     rows = lookup(rows, materials, {"unit_id": "source_unit_id"})

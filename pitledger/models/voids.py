@@ -21,7 +21,6 @@ from pitledger.models.training import (
 from pitledger.operators.lookup import lookup
 from pitledger.operators.quantiles import with_lower_median
 from pitledger.plans.job import new_run_id
-from pitledger.sources.schemas import FEED_COLUMNS
 from pitledger.sources.scratch import work_table
 from pitledger.sources.store import Store
 from pitledger.stewardship.feed import repeated_entries
@@ -50,7 +49,7 @@ def _as_columns(signs: dict[str, str]) -> list[str]:
 
 def entry_signs(enricher: Enricher) -> DataFrame:
     """Every movement with its label, its payload and the signs that need no training."""
-    movements = enricher.tables.movements.select("movement_id", *FEED_COLUMNS)
+    movements = enricher.feed()
     repeats = repeated_entries(movements).select("movement_id", "kept_movement_id")
     return lookup(enricher.truck(movements), repeats, "movement_id").selectExpr(
         *("movement_id", "recorded_at", "haul_type_id", "tonnes"),
@@ -68,7 +67,9 @@ def usual_payloads(training: DataFrame) -> DataFrame:
 
 def _holdout_quality(scores: DataFrame) -> DataFrame:
     holdout = scores.where("is_holdout").selectExpr("double(label) AS label", "void_probability")
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="void_probability", weightCol="count")
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol="void_probability", weightCol="count"
+    )
     area = evaluator.evaluate(holdout.groupBy("label", "void_probability").count())
     return holdout.agg(
         F.count("label").alias("holdout_rows"),

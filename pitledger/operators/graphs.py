@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from pitledger.operators.lookup import lookup, smallest_per_key
 from pitledger.sources.scratch import checkpoint
 
+# Jumping over a fork doubles a route, so nodes with more open routes than this wait instead.
+# Either way is exact.
+_FEW_EXITS = 8
+
 
 def climb(links: DataFrame, *, around_loops: bool = False) -> DataFrame:
     """Follow `parent` upward from every `node`, doubling the distance covered in each pass.
@@ -21,7 +25,10 @@ def climb(links: DataFrame, *, around_loops: bool = False) -> DataFrame:
     complete only with `around_loops`.
     """
     walks = links.selectExpr(
-        "node", "array(node) AS path", "parent AS next", "if(parent IS NULL, 'rooted', NULL) AS ending"
+        "node",
+        "array(node) AS path",
+        "parent AS next",
+        "if(parent IS NULL, 'rooted', NULL) AS ending",
     )
     while True:
         onward = walks.select("node", F.struct("path", "next", "ending").alias("onward"))
@@ -76,32 +83,35 @@ def _shortest_routes(routes: DataFrame) -> DataFrame:
 
 
 def _extend_routes(routes: DataFrame) -> DataFrame:
-    """Let open routes arrive where their `via` has, and skip a `via` that has one way on."""
-    nodes = routes.groupBy("node").agg(
-        F.expr(
-            """struct(
-                min(if(via IS NULL, struct(hops, target), NULL)) AS arrival,
-                min(if(via IS NULL, NULL, struct(hops, via))) AS exit,
-                count(via) AS exits) AS own"""
-        )
+    """Let open routes arrive where their `via` has, and jump over a `via` with few ways on."""
+    step, is_open = F.struct("hops", "target", "via"), F.isnotnull("via")
+    summary = F.struct(
+        F.min(F.when(~is_open, step)).alias("arrival"),
+        F.min(F.when(is_open, step)).alias("first_exit"),
+        F.max(F.when(is_open, step)).alias("last_exit"),
+        F.count("via").alias("exits"),
     )
+    nodes = routes.groupBy("node").agg(summary.alias("own"))
     known = lookup(routes, nodes, "node")
     known = lookup(known, nodes.withColumnRenamed("own", "ahead"), {"node": "via"})
-    promising = known.where("via IS NULL OR own.arrival IS NULL OR hops < own.arrival.hops")
-    successors = """
-        inline(array(
-            if(ahead.arrival IS NULL, NULL, named_struct(
-                'via', NULL, 'hops', hops + ahead.arrival.hops,
-                'target', ahead.arrival.target, 'improved', true)),
-            CASE
-                WHEN via IS NULL OR ahead.exits > 1 THEN named_struct(
-                    'via', via, 'hops', hops, 'target', target, 'improved', false)
-                WHEN ahead.exits = 1 THEN named_struct(
-                    'via', ahead.exit.via, 'hops', hops + ahead.exit.hops,
-                    'target', target, 'improved', false)
-            END))
-    """
-    return promising.selectExpr("node", successors).where("hops IS NOT NULL")
+
+    jumps = is_open & F.expr(
+        f"ahead IS NULL OR ahead.exits < 2 OR (ahead.exits = 2 AND own.exits <= {_FEW_EXITS})"
+    )
+    jump = F.array("ahead.arrival", "ahead.first_exit", "ahead.last_exit")
+    wait = F.array("ahead.arrival", F.struct(F.lit(0).alias("hops"), "target", "via"))
+    return (
+        known.where("via IS NULL OR own.arrival IS NULL OR hops < own.arrival.hops")
+        .withColumn("step", F.explode(F.when(jumps, jump).otherwise(wait)))
+        .where("step IS NOT NULL")
+        .selectExpr(
+            "node",
+            "step.via",
+            "hops + step.hops AS hops",
+            "step.target",
+            "via IS NOT NULL AND step.via IS NULL AS improved",
+        )
+    )
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -121,7 +131,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
         )
         small_star = with_lowest(large_star, "high").selectExpr(
-            "if(low = lowest, high, low) AS high", "lowest AS low", "moved OR low <> lowest AS moved"
+            "if(low = lowest, high, low) AS high",
+            "lowest AS low",
+            "moved OR low <> lowest AS moved",
         )
         edges = checkpoint(small_star.groupBy("high", "low").agg(F.max("moved").alias("moved")))
         if edges.where("moved").isEmpty():

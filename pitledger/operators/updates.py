@@ -34,4 +34,5 @@ def update_from(
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key. Spark discards the losers before the shuffle as well as after."""
     newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
-    return rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
+    ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
+    return ranked.where("_rank = 1").drop("_rank")

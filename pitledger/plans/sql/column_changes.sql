@@ -1,7 +1,9 @@
 -- uses: enrich_movements
 WITH old_cells AS (
     FROM (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM movements)
-    UNPIVOT INCLUDE NULLS (old_value FOR column_name IN (COLUMNS(* EXCLUDE (movement_id, is_required))))
+    UNPIVOT INCLUDE NULLS (
+        old_value FOR column_name IN (COLUMNS(* EXCLUDE (movement_id, is_required)))
+    )
 ), new_cells AS (
     FROM (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM enrich_movements)
     UNPIVOT INCLUDE NULLS (new_value FOR column_name IN (COLUMNS(* EXCLUDE (movement_id))))

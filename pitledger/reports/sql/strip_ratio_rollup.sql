@@ -10,7 +10,8 @@ WITH counted AS (
 SELECT tree_level, unit_id,
     CAST(coalesce(sum(tonnes) FILTER (ore_waste = 'Ore'), 0) AS DECIMAL(18, 2)) AS ore_tonnes,
     CAST(coalesce(sum(tonnes) FILTER (ore_waste = 'Waste'), 0) AS DECIMAL(18, 2)) AS waste_tonnes,
-    CAST(coalesce(sum(tonnes) FILTER (ore_waste IS NULL), 0) AS DECIMAL(18, 2)) AS unlabelled_tonnes,
+    CAST(coalesce(sum(tonnes) FILTER (ore_waste IS NULL), 0) AS DECIMAL(18, 2))
+        AS unlabelled_tonnes,
     if(ore_tonnes > 0, waste_tonnes::DOUBLE / ore_tonnes::DOUBLE, NULL) AS strip_ratio
 FROM counted
 GROUP BY tree_level, unit_id

@@ -35,15 +35,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_work_files(rows: DataFrame, **options: int | str) -> str:
-    """Write rows as Parquet into a new work folder, which is removed when the application ends."""
-    folder = new_work_folder(rows.sparkSession)
-    rows.write.options(**options).parquet(folder)
-    fs, path = file_system(rows.sparkSession, folder)
-    fs.deleteOnExit(path)
-    return folder
-
-
 def work_table(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: later joins are then planned on the rows' true size."""
-    return rows.sparkSession.read.schema(rows.schema).parquet(write_work_files(rows))
+    """Like `checkpoint`, but as Parquet: later joins are then planned on the rows' true size.
+
+    The folder is new, and is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = new_work_folder(spark)
+    rows.write.parquet(folder)
+    fs, path = file_system(spark, folder)
+    fs.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder)

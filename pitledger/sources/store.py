@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -31,6 +32,9 @@ from pitledger.sources.scratch import new_work_folder
 # Appends and upserts write only their own rows. A table of this many folders is rewritten as one.
 MAX_FOLDERS = 32
 
+# How many of the latest runs a store recognises when they are started again.
+REMEMBERED_RUNS = 1000
+
 _REMOVED, _FOLDER_NO = "_removed", "_folder_no"
 
 
@@ -49,16 +53,16 @@ class _TableSet:
     def __init__(self, spark: SparkSession, root: str, tables: dict[str, _Table]) -> None:
         self.spark = spark
         self.root = root
-        self._tables = tables
+        self.tables = tables
 
     def has(self, name: str) -> bool:
-        return name in self._tables
+        return name in self.tables
 
     def read(self, name: str, among: DataFrame | None = None) -> DataFrame:
         """The table's rows; with `among`, only those whose id occurs in that one-column frame."""
         if not self.has(name):
             raise LookupError(f"no table {name!r} has been published in {self.root}")
-        table = self._tables[name]
+        table = self.tables[name]
         schema = StructType.fromJson(table.schema).add(_REMOVED, "boolean")
         parts = [
             self._read_folder(folder, schema).selectExpr("*", f"{number} AS {_FOLDER_NO}")
@@ -94,14 +98,19 @@ class Draft(_TableSet):
     """
 
     def __init__(self, published: _TableSet, run_id: str) -> None:
-        super().__init__(published.spark, published.root, dict(published._tables))
+        super().__init__(published.spark, published.root, dict(published.tables))
         self.run_id = run_id
         self.writes: list[tuple[str, int]] = []
 
-    def replace(self, name: str, rows: DataFrame, *, private: Sequence[str] = ()) -> DataFrame:
-        """Let the rows be the whole table. `private` columns are written, but not published."""
-        folder, written = self._write(name, rows, ())
-        self._tables[name] = _Table(written.drop(*private).schema.jsonValue(), [], [folder])
+    def replace(
+        self, name: str, rows: DataFrame, *, private: Sequence[str] = (), **options: int | str
+    ) -> DataFrame:
+        """Let the rows be the whole table, written with the given Parquet options.
+
+        `private` columns are written and returned, but not published.
+        """
+        folder, written = self._write(name, rows, (), **options)
+        self.tables[name] = _Table(written.drop(*private).schema.jsonValue(), [], [folder])
         return written
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -128,31 +137,27 @@ class Draft(_TableSet):
         written = self._extend(name, changes, key, partition_by)
         return written.where(F.isnull(_REMOVED)).drop(_REMOVED)
 
-    def manifest(self) -> str:
-        tables = {name: asdict(table) for name, table in self._tables.items()}
-        return json.dumps({"run_id": self.run_id, "tables": tables})
-
     def _extend(
         self, name: str, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str]
     ) -> DataFrame:
         folders = []
         if self.has(name):
-            check_schema(name, rows.schema, StructType.fromJson(self._tables[name].schema))
-            folders = self._tables[name].folders
+            check_schema(name, rows.schema, StructType.fromJson(self.tables[name].schema))
+            folders = self.tables[name].folders
         if len(folders) >= MAX_FOLDERS:
             folders = [self._write(name, self.read(name), partition_by)[0]]
         folder, written = self._write(name, rows, partition_by)
         schema = written.drop(_REMOVED).schema
-        self._tables[name] = _Table(schema.jsonValue(), list(key), [*folders, folder])
+        self.tables[name] = _Table(schema.jsonValue(), list(key), [*folders, folder])
         return written
 
     def _write(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str]
+        self, name: str, rows: DataFrame, partition_by: Sequence[str], **options: int | str
     ) -> tuple[str, DataFrame]:
         folder = f"data/{name}/{uuid.uuid4().hex}"
         counter = Observation()
         counted = rows.observe(counter, F.count(F.lit(1)).alias("rows"))
-        counted.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
+        counted.write.options(**options).partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
         self.writes.append((name, counter.get["rows"]))
         return folder, self._read_folder(folder, rows.schema.toNullable())
 
@@ -166,7 +171,7 @@ class Store:
         self.root = (root or new_work_folder(spark)).rstrip("/")
         self._manifests = TextFolder(spark, f"{self.root}/manifests")
         self._version = 0
-        self._run_ids: set[str] = set()
+        self._run_ids: list[str] = []
         self._published = _TableSet(spark, self.root, {})
 
     def has(self, name: str) -> bool:
@@ -177,6 +182,11 @@ class Store:
         """A table as last published. The frame keeps that state whatever is published later."""
         return self._latest().read(name, among)
 
+    def folders(self) -> dict[str, list[str]]:
+        """The folders in use, by table. Others hold earlier states or runs that never finished."""
+        tables = self._latest().tables
+        return {name: [f"{self.root}/{part}" for part in tables[name].folders] for name in tables}
+
     def has_run(self, run_id: str) -> bool:
         """Whether a run of that id has been published, so that it must not be repeated."""
         self._latest()
@@ -189,18 +199,24 @@ class Store:
         Raises `FileExistsError` if another writer has published in the meantime.
         """
         draft = Draft(self._latest(), run_id)
-        name = self._next_manifest()
+        name, run_ids = _manifest_name(self._version + 1), [*self._run_ids, run_id]
         yield draft
-        self._manifests.create(name, draft.manifest())
-
-    def _next_manifest(self) -> str:
-        return f"{self._version + 1:010d}.json"
+        manifest = {"run_ids": run_ids[-REMEMBERED_RUNS:], "tables": draft.tables}
+        self._manifests.create(name, json.dumps(manifest, default=asdict))
 
     def _latest(self) -> _TableSet:
-        while self._manifests.exists(self._next_manifest()):
-            manifest = json.loads(self._manifests.read(self._next_manifest()))
+        def is_unused(version: int) -> bool:
+            return not self._manifests.exists(_manifest_name(version))
+
+        if not is_unused(self._version + 1):
+            # Versions have no gaps, so the newest is found without listing a long history.
+            self._version = bisect_left(range(10**10), True, self._version + 2, key=is_unused) - 1
+            manifest = json.loads(self._manifests.read(_manifest_name(self._version)))
             tables = {name: _Table(**entry) for name, entry in manifest["tables"].items()}
             self._published = _TableSet(self.spark, self.root, tables)
-            self._run_ids.add(manifest["run_id"])
-            self._version += 1
+            self._run_ids = manifest["run_ids"]
         return self._published
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"

@@ -41,7 +41,8 @@ def unresolved_equipment_worklist(
     rows = lookup(mentioned, known.select(pair).distinct(), pair, how="left_anti")
     names = equipment.select(fold("equip_name").alias("name_key"), F.lit(True).alias("known_name"))
     rows = lookup(rows, names.distinct(), "name_key")
-    rows = lookup(rows, smallest_per_key(known, "ext_id", "equip_id", "suggested_equip_id"), "ext_id")
+    owners = smallest_per_key(known, "ext_id", "equip_id", "suggested_equip_id")
+    rows = lookup(rows, owners, "ext_id")
     cause = (
         F.when(F.isnull("name_key") | F.isnull("ext_id"), "incomplete")
         .when(F.isnull("known_name"), "unknown_name")

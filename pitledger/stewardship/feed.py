@@ -30,7 +30,9 @@ def shared_dump_conflicts(
 ) -> DataFrame:
     """The dumps of several flagged movements, and whether these disagree on place or material."""
     enricher = Enricher.from_folder(spark, data_dir, rules)
-    dumped = enricher.flagged().dropna(subset="dump_id")
+    shared = enricher.flagged().groupBy("dump_id").count().where("count > 1")
+    dumped = lookup(enricher.flagged(), shared, "dump_id", how="left_semi")
+    conflicting = F.expr("destinations > 1 OR (ore_loads > 0 AND waste_loads > 0)")
     return (
         enricher.ore_waste(enricher.destination(enricher.source(dumped, category=True)))
         .groupBy("dump_id")
@@ -41,8 +43,7 @@ def shared_dump_conflicts(
             F.count_if(F.col("ore_waste") == rules.ore_label).alias("ore_loads"),
             F.count_if(F.col("ore_waste") == rules.waste_label).alias("waste_loads"),
         )
-        .where("loads > 1")
-        .withColumn("conflicting", F.expr("destinations > 1 OR (ore_loads > 0 AND waste_loads > 0)"))
+        .withColumn("conflicting", conflicting)
     )
 
 

@@ -31,7 +31,10 @@ def vocabulary_gaps(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_R
     zones = tables.measure_attrs.where(F.col("attr_code") == rules.zone_measure_attr)
     uses = {
         "loader": (tables.equipment.where(F.size(smex) > 0).select("equip_name"), vocab),
-        "smex": (tables.equipment.select(F.explode(smex)), family_by_code(vocab, rules.smex_family)),
+        "smex": (
+            tables.equipment.select(F.explode(smex)),
+            family_by_code(vocab, rules.smex_family),
+        ),
         "category": (
             designated_labels(tables.unit_attrs, rules).select("label"),
             family_by_name(vocab, rules.source_category_family_name),
@@ -69,7 +72,8 @@ def spotting_rule_audit(
     evidence = enricher.lookups.code_evidence()
     verdict = material_label(F.col("is_waste"), rules)
     for name, code in (("stated_verdict", "code_key"), ("applied_verdict", "original")):
-        codes = lookup(codes, evidence.select("code_key", verdict.alias(name)), {"code_key": fold(code)})
+        verdicts = evidence.select("code_key", verdict.alias(name))
+        codes = lookup(codes, verdicts, {"code_key": fold(code)})
     uses = (
         enricher.flagged()
         .where(matches("source_site", rules.spotting_site))

@@ -41,10 +41,11 @@ def ambiguous_master_keys(
     def joined(first: Column | str, second: Column | str) -> Column:
         return F.concat(first, F.lit("#"), second)
 
+    crushers = of_types(tables.units, rules.crusher_types)
     machines = external_ids(tables.equipment, rules)
     records = (
         keyed("unit", tables.units, fold("unit_name"), "unit_id"),
-        keyed("crusher", of_types(tables.units, rules.crusher_types), F.col("parent_id"), "unit_id"),
+        keyed("crusher", crushers, F.col("parent_id"), "unit_id"),
         keyed("equipment", machines, joined("name_key", "ext_id"), "equip_id"),
         keyed("vocab", tables.vocab, joined("family_code", fold("label")), "entry_id"),
     )

@@ -7,10 +7,12 @@ WITH explained AS (
             WHEN shot_number IS NULL THEN 'not_whole'
             WHEN a.operation_id IS NULL THEN 'no_ancestry'
             WHEN NOT EXISTS (
-                FROM build_zone_ranges r WHERE r.operation_id = a.operation_id AND r.pit_id = a.pit_id
+                FROM build_zone_ranges r
+                WHERE r.operation_id = a.operation_id AND r.pit_id = a.pit_id
             ) THEN 'no_ranges'
             WHEN NOT EXISTS (
-                FROM build_zone_ranges r WHERE r.operation_id = a.operation_id AND r.pit_id = a.pit_id
+                FROM build_zone_ranges r
+                WHERE r.operation_id = a.operation_id AND r.pit_id = a.pit_id
                     AND shot_number BETWEEN r.start_shot AND r.end_shot
             ) THEN 'outside_ranges'
             ELSE 'range_without_zone'

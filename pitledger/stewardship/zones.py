@@ -65,4 +65,5 @@ def zone_range_overlaps(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Where the plan puts the same shots into two zones, and which zone enrichment picks."""
-    return range_conflicts(work_table(Enricher.from_folder(spark, data_dir, rules).lookups.zone_ranges()))
+    ranges = Enricher.from_folder(spark, data_dir, rules).lookups.zone_ranges()
+    return range_conflicts(work_table(ranges))

@@ -27,7 +27,7 @@ _SHIFT_GROUP = ("site_key", "shift_date", "shift_id")
 def _upsert_newer(draft: Draft, table: str, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Store the versions that are newer than the stored ones. Returns them and those they oust."""
     if not draft.has(table):
-        return draft.upsert(table, versions, ["movement_id"]), versions.limit(0)
+        return draft.upsert(table, versions, ["movement_id"]), versions.where(F.lit(False))
     stored = draft.read(table, among=versions.select("movement_id"))
     age = F.struct(*DELIVERY_ORDER)
     ages = stored.select("movement_id", age.alias("stored_age"))
@@ -51,10 +51,10 @@ def start_upsert(
 
 
 def stream_upsert_deliveries(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Stream the landing table, and return the current version of each movement."""
-    store = replay(start_upsert, spark, data_dir, "raw_movements", rules)
+    store = replay(start_upsert, "raw_movements", data_dir, Store(spark, output_dir), rules)
     return store.read("current").select("movement_id", "delivery_id", "landed_at", *FEED_COLUMNS)
 
 
@@ -76,10 +76,10 @@ def start_alias_learning(
 
 
 def stream_learn_aliases(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Stream the landing table, and return the aliases it teaches, folded, with their units."""
-    store = replay(start_alias_learning, spark, data_dir, "raw_movements", rules)
+    store = replay(start_alias_learning, "raw_movements", data_dir, Store(spark, output_dir), rules)
     return store.read("learned_aliases")
 
 
@@ -127,10 +127,10 @@ def start_shift_tonnage(
 
 
 def stream_shift_tonnage(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Stream the landing table, and return the standing tonnes per site and shift."""
-    store = replay(start_shift_tonnage, spark, data_dir, "raw_movements", rules)
+    store = replay(start_shift_tonnage, "raw_movements", data_dir, Store(spark, output_dir), rules)
     return store.read("shift_tonnage")
 
 
@@ -165,7 +165,8 @@ def start_lateness(
 
 
 def stream_landing_lateness(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Stream the landing table, and return its late, early and untimed deliveries per site."""
-    return replay(start_lateness, spark, data_dir, "raw_movements", rules).read("lateness")
+    store = replay(start_lateness, "raw_movements", data_dir, Store(spark, output_dir), rules)
+    return store.read("lateness")

@@ -10,24 +10,27 @@ from pitledger.config import DEFAULT_RULES, Rules
 from pitledger.enrichment.enricher import Enricher
 from pitledger.enrichment.material import material_label
 from pitledger.enrichment.scope import select_flagged
-from pitledger.operators.lookup import lookup
+from pitledger.functions.measures import differs
 from pitledger.operators.updates import update_from
 from pitledger.sources.schemas import DERIVED_COLUMNS, DERIVED_IDS, SCHEMAS
+from pitledger.sources.scratch import checkpoint
 from pitledger.sources.store import Draft, Store
 from pitledger.streaming.runtime import publish_batches, replay
 
 _COLUMNS = (*SCHEMAS["movements"].names, "movement_class", "is_valid", "ore_waste")
 
 
-def _new_verdicts(batch_verdicts: DataFrame, draft: Draft) -> DataFrame:
-    """The verdicts that change something. A dump only moves from none to ore, and on to waste."""
-    if not draft.has("dump_verdicts"):
-        return batch_verdicts
-    known = draft.read("dump_verdicts").withColumnRenamed("spotted_as_waste", "known_as_waste")
-    return (
-        lookup(batch_verdicts, known, "dump_id")
-        .where("known_as_waste IS NULL OR spotted_as_waste > known_as_waste")
-        .drop("known_as_waste")
+def _verdicts(batch: DataFrame, draft: Draft, enricher: Enricher) -> DataFrame:
+    """The verdicts of the batch's dumps on all evidence so far, and whether each `is_new`."""
+    verdicts = enricher.lookups.verdicts_in(batch).selectExpr(
+        "dump_id", "spotted_as_waste", "boolean(NULL) AS known_as_waste"
+    )
+    if draft.has("dump_verdicts"):
+        known = draft.read("dump_verdicts", among=batch.select("dump_id"))
+        verdicts = verdicts.union(known.withColumn("known_as_waste", F.col("spotted_as_waste")))
+    verdict = F.max("spotted_as_waste")
+    return verdicts.groupBy("dump_id").agg(
+        verdict.alias("spotted_as_waste"), differs(verdict, F.max("known_as_waste")).alias("is_new")
     )
 
 
@@ -49,12 +52,11 @@ def start_enrichment(
     enricher.lookups.prepare(skip=["dump_verdicts"])
 
     def write(batch: DataFrame, draft: Draft) -> None:
-        verdicts = _new_verdicts(enricher.lookups.verdicts_in(batch).drop("witnesses"), draft)
-        verdicts = draft.upsert("dump_verdicts", verdicts, ["dump_id"])
-        enriched = enricher.recompute(select_flagged(batch), draft.read("dump_verdicts"))
-        rows = enriched.select(*_COLUMNS)
+        verdicts = checkpoint(_verdicts(batch, draft, enricher))
+        news = draft.upsert("dump_verdicts", verdicts.where("is_new").drop("is_new"), ["dump_id"])
+        rows = enricher.recompute(select_flagged(batch), verdicts).select(*_COLUMNS)
         if draft.has("movements"):
-            revised = _revised(draft, verdicts, enricher)
+            revised = _revised(draft, news, enricher)
             restaged = select_flagged(batch).select("movement_id")
             rows = rows.unionByName(revised.join(restaged, "movement_id", "left_anti"))
         draft.upsert("movements", rows, ["movement_id"])
@@ -64,10 +66,10 @@ def start_enrichment(
 
 
 def stream_enrich_movements(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Stream the staging table, and return the class, validity and ids of its flagged movements."""
-    store = replay(start_enrichment, spark, data_dir, "movements", rules)
+    store = replay(start_enrichment, "movements", data_dir, Store(spark, output_dir), rules)
     return store.read("movements").select(
         "movement_id", "movement_class", "is_valid", "shift_date", *DERIVED_IDS
     )

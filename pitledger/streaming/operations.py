@@ -43,10 +43,11 @@ def start_hopper_feed(
 
 
 def stream_hopper_feed_rate(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Stream the staging table, and return each hopper's hourly feed for every quarter hour."""
-    return replay(start_hopper_feed, spark, data_dir, "movements", rules).read("hopper_feed")
+    store = replay(start_hopper_feed, "movements", data_dir, Store(spark, output_dir), rules)
+    return store.read("hopper_feed")
 
 
 def _sessions_near(draft: Draft, spans: DataFrame, gap: timedelta) -> DataFrame:
@@ -75,20 +76,25 @@ def start_truck_sessions(
         if draft.has("truck_sessions"):
             spans = checkpoint(spans)
             spans = spans.unionByName(_sessions_near(draft, spans, gap), allowMissingColumns=True)
+        # Stored sessions are the rows without a slot.
         joined = with_spell_start(spans, [_TRUCK], gap)
         sessions = joined.groupBy(_TRUCK, F.col("spell_start").alias("started_at")).agg(
-            F.max("ended_at").alias("ended_at"), F.sum("loads").alias("loads"), sum_tonnes()
+            F.max("ended_at").alias("ended_at"),
+            F.sum("loads").alias("loads"),
+            sum_tonnes(),
+            F.count("slot").alias("new_spans"),
         )
-        # Only stored sessions lack a slot.
+        changed = sessions.where("new_spans > 0").drop("new_spans")
         absorbed = joined.where("slot IS NULL AND started_at <> spell_start")
-        draft.upsert("truck_sessions", sessions, [_TRUCK, "started_at"], remove=absorbed)
+        draft.upsert("truck_sessions", changed, [_TRUCK, "started_at"], remove=absorbed)
 
     timed = enricher.truck(select_flagged(movements)).dropna(subset=[_TRUCK, "recorded_at"])
     return publish_batches(timed.select(_TRUCK, "recorded_at", "tonnes"), store, write, every)
 
 
 def stream_truck_sessions(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Stream the staging table, and return each truck's sessions of continuous work."""
-    return replay(start_truck_sessions, spark, data_dir, "movements", rules).read("truck_sessions")
+    store = replay(start_truck_sessions, "movements", data_dir, Store(spark, output_dir), rules)
+    return store.read("truck_sessions")

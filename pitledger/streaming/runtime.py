@@ -11,12 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pitledger.config import Rules
 from pitledger.enrichment.enricher import Enricher
 from pitledger.sources.schemas import SCHEMAS
-from pitledger.sources.scratch import write_work_files
 from pitledger.sources.store import Draft, Store
 from pitledger.sources.tables import Tables, table_path
 
 REPLAY_BATCHES = 3
 
+_PIECES = "replayed_input"
+
 
 def read_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -28,20 +29,21 @@ def read_stream(
     return reader.parquet(folder).select(SCHEMAS[table].names)
 
 
-def stream_stored(
-    spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES
-) -> DataFrame:
-    """Stream a stored table in about `batches` micro-batches.
+def stream_stored(store: Store, data_dir: str, table: str) -> DataFrame:
+    """Stream a stored table in about `REPLAY_BATCHES` micro-batches.
 
-    A file is the smallest unit that Spark streams. A table of enough files is read in place;
-    only one of fewer is first cut into pieces in the shared folder.
+    A file is the smallest unit that Spark streams. A table of enough files is read in place. One
+    of fewer is cut into pieces once, which the store keeps so that a restart finds the same files.
     """
+    spark = store.spark
     rows: DataFrame = getattr(Tables.from_folder(spark, data_dir), table)
-    folder, files = table_path(data_dir, table), len(rows.inputFiles())
-    if files <= batches:
-        folder = write_work_files(rows, maxRecordsPerFile=math.ceil(rows.count() / batches))
-        files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return read_stream(spark, folder, table, max(1, round(files / batches)))
+    folder = table_path(data_dir, table)
+    if len(rows.inputFiles()) <= REPLAY_BATCHES and not store.has(_PIECES):
+        with store.publish(_PIECES) as draft:
+            draft.replace(_PIECES, rows, maxRecordsPerFile=math.ceil(rows.count() / REPLAY_BATCHES))
+    if store.has(_PIECES):
+        rows, (folder,) = store.read(_PIECES), store.folders()[_PIECES]
+    return read_stream(spark, folder, table, max(1, round(len(rows.inputFiles()) / REPLAY_BATCHES)))
 
 
 def publish_batches(
@@ -76,12 +78,12 @@ def publish_batches(
 
 def replay(
     start: Callable[[DataFrame, Enricher, Store], StreamingQuery],
-    spark: SparkSession,
-    data_dir: str,
     table: str,
+    data_dir: str,
+    store: Store,
     rules: Rules,
 ) -> Store:
-    """Run a streaming job over a whole stored table, and return the new store that it filled."""
-    store, enricher = Store(spark), Enricher.from_folder(spark, data_dir, rules)
-    start(stream_stored(spark, data_dir, table), enricher, store).awaitTermination()
+    """Run a streaming job over a stored table, or over what an earlier replay left undone."""
+    enricher = Enricher.from_folder(store.spark, data_dir, rules)
+    start(stream_stored(store, data_dir, table), enricher, store).awaitTermination()
     return store

@@ -15,7 +15,8 @@ _BLOCKS = [f"CC_{pit}_1_{code}01" for pit in ("P", "ZH") for code in ("HG", "LG"
 _PLACES = [f"Dépôt{number}" for number in range(16)] + ["", "a_b_c_", "仮置き場", "pad😀"]
 _CONVERTED = ["CC_P_1_ZH01", "cc_zh_1_Zh01", "CC_P_1_ZL01", "CC_P_1_ZW01", "a_b_c_É", "a_b_c_.*1"]
 _TYPES = [6, 6, 6, 7, 7, 20, 20, 8, 8, 33, 33, 41, 12, 28, 5]
-_SHOTS = ["3", " 7 ", "0012", "+9", "-2", "1023", "1024", "102399", "12345x", "7.", "4e1", "7\n", ""]
+_SHOTS = ["3", " 7 ", "0012", "+9", "-2", "1023", "1024", "102399"]
+_SHOTS += ["12345x", "7.", "4e1", "7\n", ""]
 _BOUNDS = ["-5", "0.5", "3", "7", "7.0001", "12", "1023", "1024", "99999999999999.9999"]
 _EXTERNAL_IDS = ["1", " 2 ", "+3", "004", "-1", "2.0", "3\t", "9" * 25, ""]
 _MACHINES = ["T1", "t1 ", "T2", "EX020", "ex020"]
@@ -89,7 +90,8 @@ class _OddMine:
 
     def locations(self) -> dict[str, list]:
         pick = self.pick
-        units = [(-1, "op", 1, None), (-2, "pit", 2, -1), (-3, "bench", 3, -2), (-4, None, None, -4)]
+        units = [(-1, "op", 1, None), (-2, "pit", 2, -1), (-3, "bench", 3, -2)]
+        units.append((-4, None, None, -4))
         for name in (_BLOCKS + _PLACES) * 2:
             types, parents = ([4], [-3, -3, -4]) if name in _BLOCKS else (_TYPES, range(-70, -50))
             units.append((-len(units) - 1, pick([name]), pick(types), pick(parents)))

@@ -24,7 +24,8 @@ def test_stream_catches_up_with_a_folder(spark, store, tmp_path):
 
 def test_report_writes_csv(spark, small_mine, tmp_path):
     output = str(tmp_path / "report")
-    main(["report", "quarantine_reasons", "--input", small_mine, "--output", output, "--format=csv"])
+    folders = ["--input", small_mine, "--output", output]
+    main(["report", "quarantine_reasons", *folders, "--format", "csv"])
     assert tuples(spark.read.csv(output, header=True).select("movement_id", "reasons")) == [
         ("10", "destination"),
         ("12", "hauler"),

@@ -19,6 +19,7 @@ from tests.support.small_mine import SMALL_MINE, movement
 from tests.support.tables import NO_BROADCAST, by_key, physical_plan, settings, tuples, write_tables
 
 ORE, WASTE = 1501, 1502
+TWICE_CODED = movement(0, "xh_A_1_XH01", "SP1")
 
 
 @pytest.fixture(scope="module")
@@ -97,7 +98,7 @@ def test_source_key_is_set_only_once(enriched):
         ("units", (53, "CRU2", 8, 50, None), previews.assign_crushers, (2, 51, 52)),
         ("vocab", (250, 2, None, "ex1", None), previews.assign_loader_attributes, (1, 3, 250, 701)),
         ("item_measures", (10, 11, 1, 36, 150), previews.assign_dig_zones, (2, 100, 901, 1401)),
-        ("movements", movement(0, "xh_A_1_XH01", ""), previews.apply_ore_spotting, (0, "HG_A_1_HG01")),
+        ("movements", TWICE_CODED, previews.apply_ore_spotting, (0, "HG_A_1_HG01")),
     ],
     ids=[
         "alias beats name",
@@ -124,12 +125,14 @@ def test_aliases_are_learned_from_all_rows_and_only_once(enricher):
 def test_rules_are_settings(spark, small_mine):
     rules = replace(DEFAULT_RULES, destination_types=(6, 41), spotting_site="Elsewhere")
     rows = by_key(previews.classify_movements(spark, small_mine, rules))
-    assert [rows[n]["movement_class"] for n in (1, 3, 9, 10)] == ["mining", None, None, "ac_rehandle"]
+    classes = {n: rows[n]["movement_class"] for n in (1, 3, 9, 10)}
+    assert classes == {1: "mining", 3: None, 9: None, 10: "ac_rehandle"}
 
 
 def test_undeclared_columns_pass_through_whatever_their_names(enricher, enriched):
     extras = {"movement_class": "theirs", "pit_id": "P-7", "odd.name": "x", "_ingested": "y"}
-    movements = enricher.tables.movements.select(*(F.lit(v).alias(n) for n, v in extras.items()), "*")
+    added = (F.lit(value).alias(name) for name, value in extras.items())
+    movements = enricher.tables.movements.select(*added, "*")
     result = Enricher(enricher.tables.replace(movements=movements)).enrich()
     assert result.columns == movements.columns
     assert by_key(result) == {key: extras | row for key, row in enriched.items()}

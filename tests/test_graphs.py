@@ -24,7 +24,7 @@ def walk_up(parents: dict, node: int) -> tuple[list[int], str]:
 @pytest.fixture
 def parents() -> dict:
     dice = random.Random(3)
-    forest = {node: dice.choice([None, 999, node, *dice.sample(range(80), 9)]) for node in range(80)}
+    forest = {n: dice.choice([None, 999, n, *dice.sample(range(80), 9)]) for n in range(80)}
     chain = {100 + step: 101 + step for step in range(32)}
     long_loop = {200 + step: 200 + (step + 1) % 150 for step in range(150)}
     return forest | chain | long_loop
@@ -61,6 +61,7 @@ def test_nearest_targets(spark):
     links = [(dice.randrange(200), dice.randrange(200)) for _ in range(330)]
     links += [(1000 + step, 1001 + step) for step in range(3000)] + [(4000, 0)]
     links += [(5000 + step, 5000 + (step + 1) % 7) for step in range(7)]
+    links += [(6000 + n, 6000 + n + way) for n in range(1, 900) for way in (-1, 1)] + [(6000, 1)]
     targets = {node: 100 - node for node in range(12)}
     found = nearest_targets(
         frame(spark, links, "node bigint, next bigint"),

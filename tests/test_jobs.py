@@ -84,7 +84,8 @@ def test_a_second_run_on_the_written_tables_changes_nothing_but_the_audit(import
     before = state()
     run_job(imported, "import", import_steps(carry_over(tables, imported)), run_id="second")
     assert state() == before
-    audits = imported.read("audit").groupBy("run_id").agg(F.count("step"), F.sum("rows_changed") > 0)
+    runs = imported.read("audit").groupBy("run_id")
+    audits = runs.agg(F.count("step"), F.sum("rows_changed") > 0)
     assert tuples(audits) == [("first", 31, True), ("second", 31, False)]
 
 
@@ -106,7 +107,8 @@ def test_a_movement_leaves_the_ledger_only_if_it_turns_invalid(imported, store):
 def test_late_units_mend_and_displace_earlier_matches(spark, imported, tables, store):
     with store.publish("earlier") as draft:
         draft.replace("movements", imported.read("movements"))
-    late = frame(spark, [(5, "DUMP1", 6), (80, "NOPE", 6)], "unit_id long, unit_name string, type_code int")
+    fields = "unit_id bigint, unit_name string, type_code int"
+    late = frame(spark, [(5, "DUMP1", 6), (80, "NOPE", 6)], fields)
     units = tables.units.unionByName(late, allowMissingColumns=True)
     assert tuples(rerun_with_master_data(store, tables.replace(units=units))) == [
         (4, 32, 32, 42, 5, False, True),

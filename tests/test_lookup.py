@@ -16,7 +16,8 @@ def either_join(request, spark):
 
 @pytest.fixture
 def rows(spark):
-    return frame(spark, [(1, "a", 0), (2, "b", 0), (3, None, 0), (4, "a", 0)], "id int, k string, v int")
+    records = [(1, "a", 0), (2, "b", 0), (3, None, 0), (4, "a", 0)]
+    return frame(spark, records, "id int, k string, v int")
 
 
 @pytest.fixture
@@ -63,7 +64,8 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark):
 
 
 def test_restrict_to(spark, rows):
-    assert [row[0] for row in tuples(restrict_to(rows, frame(spark, [(4,), (2,), (2,)], "id int")))] == [2, 4]
+    ids = frame(spark, [(4,), (2,), (2,)], "id int")
+    assert tuples(restrict_to(rows, ids)) == [(2, "b", 0), (4, "a", 0)]
     assert tuples(restrict_to(rows, frame(spark, [], "id int"))) == []
 
 

@@ -85,7 +85,8 @@ def test_category_suggestions(spark, folder, tables, store, tmp_path):
     dated = (unit for unit in tables["units"] if unit["created_at"] is not None)
     early = {unit["unit_id"] for unit in dated if unit["created_at"] < CREATED_BEFORE}
     attrs = [row for row in tables["unit_attrs"] if row["unit_id"] in early]
-    again = suggest_unit_categories(spark, write_tables(tmp_path / "t", tables | {"unit_attrs": attrs}))
+    unlabelled = write_tables(tmp_path / "unlabelled", tables | {"unit_attrs": attrs})
+    again = suggest_unit_categories(spark, unlabelled)
     assert tuples(again.drop("known_label")) == tuples(scores.drop("known_label"))
 
 

@@ -26,7 +26,10 @@ from tests.support.tables import frame, settings, tuples
 def test_segment_lookup_finds_the_smallest_covering_value(spark):
     dice = random.Random(1)
     starts = [dice.randint(-60, 60) for _ in range(40)]
-    intervals = [(dice.randrange(3), s, s + dice.randint(-2, 25), dice.randrange(9)) for s in starts]
+    intervals = [
+        (dice.randrange(3), start, start + dice.randint(-2, 25), dice.randrange(9))
+        for start in starts
+    ]
     points = list(itertools.product(range(4), range(-70, 90)))
 
     table = frame(spark, intervals, "k int, start bigint, end bigint, value int")
@@ -42,7 +45,7 @@ def test_segment_lookup_finds_the_smallest_covering_value(spark):
 def test_conflicting_overlaps(spark, scale):
     dice = random.Random(scale)
     intervals = [
-        (dice.randrange(2), dice.randint(-scale, scale), dice.randint(-scale, scale), item % 3, item)
+        (dice.randrange(2), *(dice.randint(-scale, scale) for _ in range(2)), item % 3, item)
         for item in range(120)
     ]
     table = frame(spark, intervals, "k int, start bigint, end bigint, label int, item int")
@@ -95,7 +98,8 @@ def test_ordered_groups_equal_plain_windows_while_splitting_the_hot_group(spark)
 def test_a_pause_of_exactly_the_gap_does_not_end_a_spell(spark):
     seconds = [0, 0, 59, 119, 179, 239.000001, 250, 600]
     start, gap = datetime(1969, 12, 31, 23, 58, 30), timedelta(seconds=60)
-    events = frame(spark, [(1, start + timedelta(seconds=s)) for s in seconds], "k int, t timestamp_ntz")
+    times = [(1, start + timedelta(seconds=offset)) for offset in seconds]
+    events = frame(spark, times, "k int, t timestamp_ntz")
     spans = slot_spans(events, ["k"], "t", gap, F.count("t").alias("events"))
     spells = with_spell_start(spans, ["k"], gap).groupBy("spell_start").sum("events")
     assert [((t - start).total_seconds(), n) for t, n in tuples(spells)] == [

@@ -38,7 +38,8 @@ def test_active_sources(spark, odd_mine, movements):
     days = defaultdict(list)
     for row in movements:
         if None not in (row["source_site"], row["source_name"], row["recorded_at"]):
-            days[fold(row["source_site"]), row["recorded_at"].date()].append(fold(row["source_name"]))
+            site_day = fold(row["source_site"]), row["recorded_at"].date()
+            days[site_day].append(fold(row["source_name"]))
 
     def in_week(site, day) -> set:
         return {name for back in range(7) for name in days.get((site, day - timedelta(back)), [])}

@@ -90,7 +90,8 @@ def test_upserts_and_removals_with_and_without_compaction(spark, store, monkeypa
     ]
     for number, (rows, gone) in enumerate(changes):
         with store.publish(str(number)) as draft:
-            draft.upsert("t", pairs(spark, *rows), ["k"], remove=pairs(spark, *gone), partition_by=["v"])
+            removed = pairs(spark, *gone)
+            draft.upsert("t", pairs(spark, *rows), ["k"], remove=removed, partition_by=["v"])
     assert tuples(store.read("t")) == [(None, "b"), (1, "b"), (2, "c")]
     assert tuples(store.read("t").where("v = 'a'")) == []
     assert tuples(store.read("t", among=frame(spark, [(2,), (3,)], "k int"))) == [(2, "c")]

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from pitledger import Enricher, Store
 from pitledger.sources.files import TextFolder
+from pitledger.sources.store import Draft
 from pitledger.streaming import deliveries, enrichment, operations
 from pitledger.streaming.runtime import read_stream, stream_stored
 from tests.support.small_mine import MORNING, delivery, movement
@@ -122,11 +123,28 @@ def test_a_batch_published_just_before_a_stop_is_not_counted_again(feed, monkeyp
 
 
 @pytest.mark.parametrize("files", [1, 9])
-def test_a_stored_table_is_streamed_whole_in_several_batches(spark, tmp_path, files):
+def test_a_stored_table_is_streamed_whole_in_several_batches(store, tmp_path, files):
     rows = [tipped(number, 0) for number in range(18)]
     for part in range(files):
         write_rows(tmp_path / f"movements.parquet/{part}.parquet", "movements", rows[part::files])
-    stream = stream_stored(spark, str(tmp_path), "movements")
+    stream = stream_stored(store, str(tmp_path), "movements")
     query = stream.writeStream.format("noop").trigger(availableNow=True).start()
     query.awaitTermination()
     assert [progress.numInputRows for progress in query.recentProgress] == [6, 6, 6]
+
+
+def test_a_replay_that_stopped_midway_resumes(spark, small_mine, store, monkeypatch):
+    upsert = Draft.upsert
+
+    def stop_in_second_batch(draft: Draft, *args, **options):
+        written = upsert(draft, *args, **options)
+        if draft.run_id == "batch-1":
+            raise ConnectionError
+        return written
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Draft, "upsert", stop_in_second_batch)
+        operations.stream_truck_sessions(spark, small_mine, store.root)
+    assert tuples(store.read("truck_sessions")) == [(1, MORNING, MORNING, 5, 500)]
+    sessions = operations.stream_truck_sessions(spark, small_mine, store.root)
+    assert tuples(sessions) == [(1, MORNING, MORNING, 12, 1200), (2, MORNING, MORNING, 1, 100)]
