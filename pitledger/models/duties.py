@@ -25,6 +25,7 @@ _SHARES = {
 }
 # The grouping has settled when at most this share of trucks is nearer to another group's mean.
 _SETTLED = 0.002
+_MAX_PASSES = 300
 # Profiles within this squared distance differ by rounding only.
 _SAME_PROFILE = 1e-18
 
@@ -63,11 +64,11 @@ def with_duty_group(profiles: DataFrame, groups: int = DUTY_GROUPS) -> DataFrame
     and never worse than those bands.
     """
     group = F.least(F.floor(F.col("pit_share") * groups), F.lit(groups - 1)).cast("int")
-    while True:
+    for _ in range(_MAX_PASSES):
         grouped = profiles.withColumn("duty_group", group)
         means = grouped.groupBy("duty_group").agg(*_means()).collect()
         if not means:
-            return grouped
+            break
         centres = [mean[1:] for mean in sorted(means)]
         if len(centres) < groups:
             # An empty group starts anew from the truck that fits worst.
@@ -78,7 +79,8 @@ def with_duty_group(profiles: DataFrame, groups: int = DUTY_GROUPS) -> DataFrame
         group = _nearest(centres)["index"]
         moving = grouped.agg(F.avg((group != F.col("duty_group")).cast("int"))).first()[0]
         if moving <= _SETTLED:
-            return grouped
+            break
+    return grouped
 
 
 def cluster_truck_duties(

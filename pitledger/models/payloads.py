@@ -59,8 +59,8 @@ def payload_features(enricher: Enricher) -> DataFrame:
     )
 
 
-def _add_effect(rows: DataFrame, draft: Draft, factor: str) -> DataFrame:
-    matched = lookup(rows, draft.read(f"{factor}_effects"), factor)
+def _add_effect(rows: DataFrame, model: Draft | Store, factor: str) -> DataFrame:
+    matched = lookup(rows, model.read(f"{factor}_effects"), factor)
     return matched.withColumn("fitted", F.expr("fitted + coalesce(effect, 0)")).drop("effect")
 
 
@@ -82,11 +82,11 @@ def train_payloads(training: DataFrame, draft: Draft) -> None:
         rows = _add_effect(rows, draft, factor)
 
 
-def score_payloads(rows: DataFrame, draft: Draft) -> DataFrame:
+def score_payloads(rows: DataFrame, model: Draft | Store) -> DataFrame:
     """Add `estimated_tonnes` from the saved effects. An unknown level has no effect."""
     rows = rows.withColumn("fitted", F.lit(0))
     for factor in _FACTORS:
-        rows = _add_effect(rows, draft, factor)
+        rows = _add_effect(rows, model, factor)
     estimate = _BASE_TONNES * F.exp(F.col("fitted") / _STEPS)
     return rows.withColumn("estimated_tonnes", estimate).drop("fitted")
 

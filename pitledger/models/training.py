@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitledger.functions.times import local_time
-from pitledger.sources.store import Draft
+from pitledger.sources.store import Draft, Store
 
 TRAIN_BEFORE = datetime(2024, 3, 15)
 
@@ -21,9 +21,9 @@ def is_training(labelled: Column, time: str, before: datetime) -> Column:
     return F.coalesce(labelled & (F.col(time) < local_time(before)), F.lit(False))
 
 
-def model_path(draft: Draft) -> str:
-    """Where a run saves its Spark ML model."""
-    return f"{draft.root}/models/{draft.run_id}"
+def model_path(run: Draft | Store) -> str:
+    """Where a draft saves its Spark ML model, and where a store finds the latest one."""
+    return f"{run.root}/models/{run.run_id}"
 
 
 def train_logistic(examples: DataFrame, features: Sequence[str], path: str) -> None:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # A plain name stands for a column of that name on both sides.
 Keys = str | Sequence[str] | Mapping[str, Column | str]
 
+_SALTS = 16
+
 
 def _key_expressions(on: Keys) -> dict[str, Column]:
     if not isinstance(on, Mapping):
@@ -42,8 +44,13 @@ def skew_join(
     Adaptive execution splits a hot partition only if both sides are shuffled for that very join
     and no later step counts on its partitioning. A plain join to a table just grouped by the key
     fails this test. A redundant second copy of the key, which nothing else groups by, passes it.
+    Streams cannot count on adaptive execution, so their keys are salted instead.
     """
-    return _join(rows, table, on, how, where, splittable=True)
+    if not rows.isStreaming:
+        return _join(rows, table, on, how, where, splittable=True)
+    salted = {**_key_expressions(on), "salt": F.pmod(F.hash(*rows.columns), F.lit(_SALTS))}
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return _join(rows, copies, salted, how, where, splittable=False)
 
 
 def fits_broadcast(table: DataFrame, growth: int = 1) -> bool:

@@ -1,7 +1,6 @@
 """Widening tables that were created before dig zones were tracked.
 
-Only the catalog entry changes. Files written earlier stay as they are and read as null in the
-new columns.
+Only the schema changes. Files written earlier stay as they are and read as null in the new columns.
 """
 
 from __future__ import annotations
@@ -34,6 +33,13 @@ def widen_table(spark: SparkSession, table: str, additions: StructType) -> list[
     return missing.names
 
 
+def read_widened(spark: SparkSession, folder: str, additions: StructType) -> DataFrame:
+    """Read a Parquet folder outside any catalog, in which only newer files have the additions."""
+    sampled = spark.read.parquet(folder).schema
+    schema = StructType([*sampled, *_missing(folder, sampled, additions)])
+    return spark.read.schema(schema).parquet(folder)
+
+
 def widen_frame(rows: DataFrame, additions: StructType) -> DataFrame:
     """Add the columns that a DataFrame lacks, filled with nulls."""
     missing = _missing("in memory", rows.schema, additions)

@@ -20,7 +20,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -123,18 +123,19 @@ class Draft(_TableSet):
         rows: DataFrame,
         key: Sequence[str],
         *,
-        remove: DataFrame | None = None,
+        remove: Column | None = None,
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
-        """Insert or replace rows by key, and drop the keys in `remove`.
+        """Insert or replace rows by key. A row that meets `remove` deletes its key instead.
 
-        No key may occur twice in `rows` and `remove` together. Null is a key value like any other.
+        No key may occur twice in the rows. Null is a key value like any other.
         """
-        if remove is None or not self.has(name):
+        if remove is None:
             return self._extend(name, rows, key, partition_by)
-        markers = remove.select(*key, F.lit(True).alias(_REMOVED))
-        changes = rows.unionByName(markers, allowMissingColumns=True)
-        written = self._extend(name, changes, key, partition_by)
+        marked = rows.withColumn(_REMOVED, F.when(remove, True))
+        if not self.has(name):
+            marked = marked.where(F.isnull(_REMOVED))
+        written = self._extend(name, marked, key, partition_by)
         return written.where(F.isnull(_REMOVED)).drop(_REMOVED)
 
     def _extend(
@@ -187,6 +188,12 @@ class Store:
         tables = self._latest().tables
         return {name: [f"{self.root}/{part}" for part in tables[name].folders] for name in tables}
 
+    @property
+    def run_id(self) -> str | None:
+        """The id of the run that published last."""
+        self._latest()
+        return self._run_ids[-1] if self._run_ids else None
+
     def has_run(self, run_id: str) -> bool:
         """Whether a run of that id has been published, so that it must not be repeated."""
         self._latest()

@@ -86,9 +86,11 @@ def double_counted_trips(
 
 
 def version_history(deliveries: DataFrame) -> DataFrame:
-    """One row for each delivery that changed its movement. Copies change nothing and drop out."""
-    identified = deliveries.dropna(subset="movement_id").select(
-        "movement_id", *DELIVERY_ORDER, F.struct(*FEED_COLUMNS).alias("feed")
+    """One row for each delivery that changed its movement."""
+    identified = (
+        deliveries.dropna(subset="movement_id")
+        .select("movement_id", *DELIVERY_ORDER, F.struct(*FEED_COLUMNS).alias("feed"))
+        .distinct()
     )
     versions = (
         OrderedGroups.of(identified, ["movement_id"], DELIVERY_ORDER)

@@ -1,15 +1,20 @@
-"""Jobs on the stream of landed deliveries."""
+"""Jobs on the stream of landed deliveries.
+
+Their state is as large as the feed, so it lives in published tables rather than on executors.
+Each micro-batch is reduced on its own first, which also collapses heavily repeated deliveries.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitledger.config import DEFAULT_RULES, Rules
-from pitledger.enrichment.aliases import accept_proposals, proposed_aliases
+from pitledger.enrichment.aliases import new_aliases
 from pitledger.enrichment.enricher import Enricher
 from pitledger.functions.measures import is_standing, sum_tonnes
 from pitledger.functions.text import fold
@@ -22,18 +27,34 @@ from pitledger.sources.store import Draft, Store
 from pitledger.streaming.runtime import publish_batches, replay
 
 _SHIFT_GROUP = ("site_key", "shift_date", "shift_id")
+_LANDING_GROUP = ("site_key", "landed_date")
 
 
 def _upsert_newer(draft: Draft, table: str, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Store the versions that are newer than the stored ones. Returns them and those they oust."""
     if not draft.has(table):
-        return draft.upsert(table, versions, ["movement_id"]), versions.where(F.lit(False))
+        written = draft.upsert(table, versions, ["movement_id"])
+        return written, written.where(F.lit(False))
+    versions = checkpoint(versions)
     stored = draft.read(table, among=versions.select("movement_id"))
     age = F.struct(*DELIVERY_ORDER)
     ages = stored.select("movement_id", age.alias("stored_age"))
     newer = lookup(versions, ages, "movement_id", how="left_anti", where=age <= F.col("stored_age"))
     written = draft.upsert(table, newer, ["movement_id"])
-    return written, lookup(stored, written.select("movement_id"), "movement_id", how="left_semi")
+    return written, lookup(stored, written, "movement_id", how="left_semi")
+
+
+def _updated_totals(
+    draft: Draft, table: str, changes: DataFrame, keys: Sequence[str], *merges: Column
+) -> DataFrame:
+    """Merge changes with the stored totals of the groups that they touch."""
+    if draft.has(table):
+        # Packed into a struct, a null matches like any other value.
+        group = F.struct(*keys)
+        touched = changes.select(group.alias("group")).distinct()
+        stored = lookup(draft.read(table), touched, {"group": group}, how="left_semi")
+        changes = changes.unionByName(stored)
+    return changes.groupBy(*keys).agg(*merges)
 
 
 def start_upsert(
@@ -61,18 +82,17 @@ def stream_upsert_deliveries(
 def start_alias_learning(
     deliveries: DataFrame, enricher: Enricher, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Append each new alias to `learned_aliases` once. The state holds the aliases learned."""
-    tables, rules = enricher.tables, enricher.rules
-    learned = (
-        accept_proposals(proposed_aliases(deliveries, rules), tables.aliases, tables.units, rules)
-        .select("alias_key", fold("unit_name").alias("unit_key"), "unit_id")
-        .dropDuplicates(["alias_key"])
-    )
+    """Append each new alias to `learned_aliases` once."""
+    tables = enricher.tables
 
-    def write(new: DataFrame, draft: Draft) -> None:
-        draft.append("learned_aliases", new)
+    def write(batch: DataFrame, draft: Draft) -> None:
+        proposed = new_aliases(batch, tables.aliases, tables.units, enricher.rules)
+        aliases = proposed.select("alias_key", fold("unit_name").alias("unit_key"), "unit_id")
+        if draft.has("learned_aliases"):
+            aliases = lookup(aliases, draft.read("learned_aliases"), "alias_key", how="left_anti")
+        draft.append("learned_aliases", aliases)
 
-    return publish_batches(learned, store, write, every)
+    return publish_batches(deliveries.select("source_name", "dest_name"), store, write, every)
 
 
 def stream_learn_aliases(
@@ -91,37 +111,22 @@ def start_shift_tonnage(
     `contributions` remembers what each movement's current version added, to take it back when a
     newer version corrects or voids the movement.
     """
+    sums = (F.sum("loads").alias("loads"), sum_tonnes())
 
     def signed(versions: DataFrame, sign: int) -> DataFrame:
         return versions.where("counted").select(
             *_SHIFT_GROUP, F.lit(sign).alias("loads"), (sign * F.col("tonnes")).alias("tonnes")
         )
 
-    def total(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_SHIFT_GROUP).agg(F.sum("loads").alias("loads"), sum_tonnes())
-
     def write(batch: DataFrame, draft: Draft) -> None:
-        versions = enricher.shift(latest_deliveries(batch, enricher.rules)).select(
-            "movement_id",
-            *DELIVERY_ORDER,
-            fold("source_site").alias("site_key"),
-            *("shift_date", "shift_id", "tonnes"),
-            (is_standing() & F.col("in_shift")).alias("counted"),
+        versions = enricher.shift(latest_deliveries(batch, enricher.rules)).withColumns(
+            {"site_key": fold("source_site"), "counted": is_standing() & F.col("in_shift")}
         )
-        added, ousted = _upsert_newer(draft, "contributions", versions)
-        totals = total(signed(added, 1).union(signed(ousted, -1)))
-        if draft.has("shift_tonnage"):
-            group = F.struct(*_SHIFT_GROUP)
-            changes = checkpoint(totals)
-            touched = lookup(
-                draft.read("shift_tonnage"),
-                changes.select(group.alias("touched")),
-                {"touched": group},
-                how="left_semi",
-            )
-            totals = total(touched.unionByName(changes))
-        emptied = totals.where("loads = 0")
-        draft.upsert("shift_tonnage", totals.where("loads > 0"), _SHIFT_GROUP, remove=emptied)
+        kept = versions.select("movement_id", *DELIVERY_ORDER, *_SHIFT_GROUP, "tonnes", "counted")
+        added, ousted = _upsert_newer(draft, "contributions", kept)
+        changes = signed(added, 1).union(signed(ousted, -1))
+        totals = _updated_totals(draft, "shift_tonnage", changes, _SHIFT_GROUP, *sums)
+        draft.upsert("shift_tonnage", totals, _SHIFT_GROUP, remove=F.col("loads") == 0)
 
     return publish_batches(deliveries, store, write, every)
 
@@ -139,29 +144,38 @@ def start_lateness(
 ) -> StreamingQuery:
     """Keep `lateness` up to date: how late each site's deliveries land, per landing date.
 
-    The state holds every delivery id, since a repeat may come at any time.
+    `arrivals` holds every delivery once, since a repeat may come at any time.
     """
-    late_after = timedelta(minutes=enricher.rules.late_after_minutes)
-    delay = micros_between(F.col("recorded_at"), F.col("landed_at"))
-    counts = (
-        deliveries.dropDuplicates(["delivery_id"])
-        .groupBy(
-            fold("source_site").alias("site_key"),
-            F.col("landed_at").cast("date").alias("landed_date"),
-        )
-        .agg(
-            F.count(F.lit(1)).alias("deliveries"),
-            F.count_if(delay > micros(late_after)).alias("late"),
-            F.count_if(delay < 0).alias("early"),
-            F.count_if(F.isnull("recorded_at")).alias("untimed"),
-            as_minutes(F.max(delay)).alias("max_delay_minutes"),
+    delay = F.col("delay")
+    counted = {
+        "deliveries": F.lit(True),
+        "late": delay > micros(timedelta(minutes=enricher.rules.late_after_minutes)),
+        "early": delay < 0,
+        "untimed": delay.isNull(),
+    }
+    merges = [F.sum(name).alias(name) for name in counted]
+    merges.append(F.max("max_delay_minutes").alias("max_delay_minutes"))
+
+    def write(batch: DataFrame, draft: Draft) -> None:
+        new = batch.distinct()
+        if draft.has("arrivals"):
+            seen = draft.read("arrivals", among=batch.select("delivery_id"))
+            new = lookup(new, seen, "delivery_id", how="left_anti")
+        changes = draft.append("arrivals", new).select(
+            *_LANDING_GROUP,
+            *(F.when(holds, 1).otherwise(0).alias(name) for name, holds in counted.items()),
+            as_minutes(delay).alias("max_delay_minutes"),
         )
+        totals = _updated_totals(draft, "lateness", changes, _LANDING_GROUP, *merges)
+        draft.upsert("lateness", totals, _LANDING_GROUP)
+
+    arrivals = deliveries.select(
+        "delivery_id",
+        fold("source_site").alias("site_key"),
+        F.col("landed_at").cast("date").alias("landed_date"),
+        micros_between(F.col("recorded_at"), F.col("landed_at")).alias("delay"),
     )
-
-    def write(changed: DataFrame, draft: Draft) -> None:
-        draft.upsert("lateness", changed, ["site_key", "landed_date"])
-
-    return publish_batches(counts, store, write, every)
+    return publish_batches(arrivals, store, write, every)
 
 
 def stream_landing_lateness(

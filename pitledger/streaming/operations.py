@@ -61,6 +61,23 @@ def _sessions_near(draft: Draft, spans: DataFrame, gap: timedelta) -> DataFrame:
     return lookup(stored, reach, _TRUCK, how="left_semi", where=near)
 
 
+def _changed_sessions(spans: DataFrame, gap: timedelta) -> DataFrame:
+    """Join new spans and stored sessions, which have no `slot`, into the sessions that changed.
+
+    A stored session that now starts earlier leaves a row without `loads` under its old start.
+    """
+    joined = with_spell_start(spans, [_TRUCK], gap)
+    sessions = joined.groupBy(_TRUCK, F.col("spell_start").alias("started_at")).agg(
+        F.max("ended_at").alias("ended_at"),
+        F.sum("loads").alias("loads"),
+        sum_tonnes(),
+        F.count("slot").alias("new_spans"),
+    )
+    changed = sessions.where("new_spans > 0").drop("new_spans")
+    absorbed = joined.where("slot IS NULL AND started_at <> spell_start")
+    return changed.unionByName(absorbed.select(_TRUCK, "started_at"), allowMissingColumns=True)
+
+
 def start_truck_sessions(
     movements: DataFrame, enricher: Enricher, store: Store, every: str | None = None
 ) -> StreamingQuery:
@@ -76,17 +93,8 @@ def start_truck_sessions(
         if draft.has("truck_sessions"):
             spans = checkpoint(spans)
             spans = spans.unionByName(_sessions_near(draft, spans, gap), allowMissingColumns=True)
-        # Stored sessions are the rows without a slot.
-        joined = with_spell_start(spans, [_TRUCK], gap)
-        sessions = joined.groupBy(_TRUCK, F.col("spell_start").alias("started_at")).agg(
-            F.max("ended_at").alias("ended_at"),
-            F.sum("loads").alias("loads"),
-            sum_tonnes(),
-            F.count("slot").alias("new_spans"),
-        )
-        changed = sessions.where("new_spans > 0").drop("new_spans")
-        absorbed = joined.where("slot IS NULL AND started_at <> spell_start")
-        draft.upsert("truck_sessions", changed, [_TRUCK, "started_at"], remove=absorbed)
+        sessions = _changed_sessions(spans, gap)
+        draft.upsert("truck_sessions", sessions, [_TRUCK, "started_at"], remove=F.isnull("loads"))
 
     timed = enricher.truck(select_flagged(movements)).dropna(subset=[_TRUCK, "recorded_at"])
     return publish_batches(timed.select(_TRUCK, "recorded_at", "tonnes"), store, write, every)

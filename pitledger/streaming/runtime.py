@@ -15,6 +15,7 @@ from pitledger.sources.store import Draft, Store
 from pitledger.sources.tables import Tables, table_path
 
 REPLAY_BATCHES = 3
+MAX_FILES_PER_BATCH = 4000
 
 _PIECES = "replayed_input"
 
@@ -30,7 +31,7 @@ def read_stream(
 
 
 def stream_stored(store: Store, data_dir: str, table: str) -> DataFrame:
-    """Stream a stored table in about `REPLAY_BATCHES` micro-batches.
+    """Stream a stored table in about `REPLAY_BATCHES` micro-batches, or more if it is large.
 
     A file is the smallest unit that Spark streams. A table of enough files is read in place. One
     of fewer is cut into pieces once, which the store keeps so that a restart finds the same files.
@@ -43,7 +44,8 @@ def stream_stored(store: Store, data_dir: str, table: str) -> DataFrame:
             draft.replace(_PIECES, rows, maxRecordsPerFile=math.ceil(rows.count() / REPLAY_BATCHES))
     if store.has(_PIECES):
         rows, (folder,) = store.read(_PIECES), store.folders()[_PIECES]
-    return read_stream(spark, folder, table, max(1, round(len(rows.inputFiles()) / REPLAY_BATCHES)))
+    even_share = max(1, round(len(rows.inputFiles()) / REPLAY_BATCHES))
+    return read_stream(spark, folder, table, min(even_share, MAX_FILES_PER_BATCH))
 
 
 def publish_batches(

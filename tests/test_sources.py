@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitledger import Rules, SchemaError, Store, Tables
-from pitledger.plans.evolution import LANDING_ADDITIONS, append_to_table, widen_frame, widen_table
+from pitledger.plans.evolution import (
+    LANDING_ADDITIONS,
+    append_to_table,
+    read_widened,
+    widen_frame,
+    widen_table,
+)
 from pitledger.sources.scratch import new_work_folder, shared_folder, work_table
 from tests.support.tables import frame, tuples
 
@@ -83,15 +89,14 @@ def test_the_slower_of_two_writers_is_refused(spark, store):
 def test_upserts_and_removals_with_and_without_compaction(spark, store, monkeypatch, max_folders):
     monkeypatch.setattr("pitledger.sources.store.MAX_FOLDERS", max_folders)
     changes = [
-        ([(1, "a"), (2, "a"), (3, "a"), (None, "a")], []),
-        ([(1, "b"), (None, "b")], [(2, None)]),
-        ([], [(3, None), (9, None)]),
-        ([(2, "c")], []),
+        [(1, "a"), (2, "a"), (3, "a"), (4, None), (None, "a")],
+        [(1, "b"), (2, None), (None, "b")],
+        [(3, None), (9, None)],
+        [(2, "c")],
     ]
-    for number, (rows, gone) in enumerate(changes):
+    for number, rows in enumerate(changes):
         with store.publish(str(number)) as draft:
-            removed = pairs(spark, *gone)
-            draft.upsert("t", pairs(spark, *rows), ["k"], remove=removed, partition_by=["v"])
+            draft.upsert("t", pairs(spark, *rows), ["k"], remove=F.isnull("v"), partition_by=["v"])
     assert tuples(store.read("t")) == [(None, "b"), (1, "b"), (2, "c")]
     assert tuples(store.read("t").where("v = 'a'")) == []
     assert tuples(store.read("t", among=frame(spark, [(2,), (3,)], "k int"))) == [(2, "c")]
@@ -103,7 +108,9 @@ def test_widening_a_table_leaves_its_files_alone_and_can_be_repeated(spark, tmp_
     assert widen_table(spark, "widened", LANDING_ADDITIONS) == ["shot"]
     assert widen_table(spark, "widened", LANDING_ADDITIONS) == []
     append_to_table(frame(spark, [(" 17 ", "new", 2)], "shot string, v string, k int"), "widened")
-    assert tuples(spark.table("widened")) == [(1, "old", None), (2, "new", " 17 ")]
+    both_layouts = [(1, "old", None), (2, "new", " 17 ")]
+    assert tuples(spark.table("widened")) == both_layouts
+    assert tuples(read_widened(spark, str(tmp_path / "t"), LANDING_ADDITIONS)) == both_layouts
     assert files and all(path.read_bytes() == content for path, content in files.items())
 
 

@@ -16,7 +16,7 @@ from pitledger.sources.store import Draft
 from pitledger.streaming import deliveries, enrichment, operations
 from pitledger.streaming.runtime import read_stream, stream_stored
 from tests.support.small_mine import MORNING, delivery, movement
-from tests.support.tables import tuples, write_rows
+from tests.support.tables import NO_BROADCAST, settings, tuples, write_rows
 
 
 class Feed:
@@ -99,10 +99,11 @@ def test_a_late_row_joins_two_sessions(feed):
     ]
 
 
-def test_a_row_counts_in_its_windows_however_late_it_is(feed):
+def test_a_row_counts_in_its_windows_however_late_it_is(spark, feed):
     job = feed(operations.start_hopper_feed, "movements")
     job.land(tipped(1, 0), tipped(2, 60 * 24 * 30))
-    windows = tuples(job.land(tipped(3, 15)).read("hopper_feed"))
+    with settings(spark, NO_BROADCAST):
+        windows = tuples(job.land(tipped(3, 15)).read("hopper_feed"))
     assert [loads for _, _, loads, _ in windows] == [1, 2, 2, 2, 1, 1, 1, 1, 1]
 
 
@@ -113,11 +114,17 @@ def test_a_batch_published_just_before_a_stop_is_not_counted_again(feed, monkeyp
         create(self, name, text)
         raise ConnectionError
 
-    job = feed(deliveries.start_lateness, "raw_movements")
-    late, early = delivery(1, 2, tipped(1, 0)), delivery(2, -1, tipped(2, 0))
+    job = feed(operations.start_hopper_feed, "movements")
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(TextFolder, "create", create_then_stop)
-        job.land(late)
+        job.land(tipped(1, 0))
+    assert tuples(job.land(tipped(2, 0)).read("hopper_feed").select("loads")) == [(2,)] * 4
+
+
+def test_a_repeated_delivery_counts_once(feed):
+    job = feed(deliveries.start_lateness, "raw_movements")
+    late, early = delivery(1, 2, tipped(1, 0)), delivery(2, -1, tipped(2, 0))
+    job.land(late, late)
     counts = job.land(late, early).read("lateness").drop("site_key", "landed_date")
     assert tuples(counts) == [(2, 1, 1, 0, 120.0)]
 
