@@ -137,7 +137,7 @@ def restrict_to(rows: DataFrame, ids: DataFrame) -> DataFrame:
 def split_method(rows: DataFrame) -> DataFrame:
     """The same rows, with the following steps generated into a Java method of their own.
 
-    Spark fuses a chain of broadcast joins into one method, and the JVM only interprets methods
-    above 8,000 bytes, several times slower. Spark starts a new method at every `explode`.
+    Spark fuses a chain of broadcast joins into one method. Above 8,000 bytes the JVM refuses to
+    compile it, and it runs several times slower. An `explode` starts a new method.
     """
     return rows.selectExpr("*", "explode(array(0)) AS _once").drop("_once")

@@ -17,6 +17,7 @@ from pitledger.sources.tables import Tables, table_path
 REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 4000
 
+_ENOUGH_FILES = 3 * REPLAY_BATCHES
 _PIECES = "replayed_input"
 
 
@@ -31,7 +32,7 @@ def read_stream(
 
 
 def stream_stored(store: Store, data_dir: str, table: str) -> DataFrame:
-    """Stream a stored table in about `REPLAY_BATCHES` micro-batches, or more if it is large.
+    """Stream a stored table in `REPLAY_BATCHES` micro-batches, or more if it is large.
 
     A file is the smallest unit that Spark streams. A table of enough files is read in place. One
     of fewer is cut into pieces once, which the store keeps so that a restart finds the same files.
@@ -39,12 +40,12 @@ def stream_stored(store: Store, data_dir: str, table: str) -> DataFrame:
     spark = store.spark
     rows: DataFrame = getattr(Tables.from_folder(spark, data_dir), table)
     folder = table_path(data_dir, table)
-    if len(rows.inputFiles()) <= REPLAY_BATCHES and not store.has(_PIECES):
+    if len(rows.inputFiles()) < _ENOUGH_FILES and not store.has(_PIECES):
         with store.publish(_PIECES) as draft:
-            draft.replace(_PIECES, rows, maxRecordsPerFile=math.ceil(rows.count() / REPLAY_BATCHES))
+            draft.replace(_PIECES, rows, maxRecordsPerFile=math.ceil(rows.count() / _ENOUGH_FILES))
     if store.has(_PIECES):
         rows, (folder,) = store.read(_PIECES), store.folders()[_PIECES]
-    even_share = max(1, round(len(rows.inputFiles()) / REPLAY_BATCHES))
+    even_share = math.ceil(len(rows.inputFiles()) / REPLAY_BATCHES)
     return read_stream(spark, folder, table, min(even_share, MAX_FILES_PER_BATCH))
 
 

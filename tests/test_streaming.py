@@ -152,6 +152,6 @@ def test_a_replay_that_stopped_midway_resumes(spark, small_mine, store, monkeypa
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Draft, "upsert", stop_in_second_batch)
         operations.stream_truck_sessions(spark, small_mine, store.root)
-    assert tuples(store.read("truck_sessions")) == [(1, MORNING, MORNING, 5, 500)]
+    assert tuples(store.read("truck_sessions")) == [(1, MORNING, MORNING, 6, 600)]
     sessions = operations.stream_truck_sessions(spark, small_mine, store.root)
     assert tuples(sessions) == [(1, MORNING, MORNING, 12, 1200), (2, MORNING, MORNING, 1, 100)]
