@@ -5,8 +5,11 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pitledger.sources.records import from_records
 from pitledger.sources.store import Draft, Store
 
 logger = logging.getLogger(__name__)
@@ -14,13 +17,17 @@ logger = logging.getLogger(__name__)
 # The steps of a job by name, in order. Each writes tables into the run's draft.
 Steps = Mapping[str, Callable[[Draft], None]]
 
-_LOG_FIELDS = "run_id string, job string, step_no int, step string, table string, rows bigint"
-
 
 def new_run_id() -> str:
     return uuid.uuid4().hex
 
 
+def _log_entry(written: DataFrame, **labels: str | int) -> DataFrame:
+    """One row of labels and the number of `rows`, which Spark takes from the files' footers."""
+    columns = (F.lit(value).alias(name) for name, value in labels.items())
+    return written.agg(*columns, F.count(F.lit(1)).alias("rows"))
+
+
 def run_job(
     store: Store,
     job: str,
@@ -42,11 +49,12 @@ def run_job(
         log = []
         for step_no, (step, write) in enumerate(steps.items(), start=1):
             write(draft)
-            for table, rows in draft.writes[len(log) :]:
-                logger.info("%s: step %s wrote %d rows to %s", job, step, rows, table)
-                entry = {"step_no": step_no, "step": step, "table": table, "rows": rows}
-                log.append({"run_id": run_id, "job": job, **entry})
+            labels = {"run_id": run_id, "job": job, "step_no": step_no, "step": step}
+            for table, written in draft.writes[len(log) :]:
+                log.append(_log_entry(written, **labels, table=table))
+            logger.info("%s: finished step %d of %d, %s", job, step_no, len(steps), step)
             if after_step:
                 after_step(step)
-        draft.append("run_log", from_records(store.spark, log, _LOG_FIELDS))
+        draft.append("run_log", reduce(DataFrame.union, log))
+    logger.info("%s: published run %s in %s", job, run_id, store.root)
     return run_id

@@ -20,7 +20,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -93,14 +93,14 @@ class _TableSet:
 class Draft(_TableSet):
     """The tables as they will stand if the run succeeds. Obtained from `Store.publish`.
 
-    Each write returns its own rows as read back from the files, and is listed in `writes` with
-    its table and number of rows.
+    Each write returns its own rows as read back from the files, and lists them in `writes` with
+    the name of their table.
     """
 
     def __init__(self, published: _TableSet, run_id: str) -> None:
         super().__init__(published.spark, published.root, dict(published.tables))
         self.run_id = run_id
-        self.writes: list[tuple[str, int]] = []
+        self.writes: list[tuple[str, DataFrame]] = []
 
     def replace(
         self, name: str, rows: DataFrame, *, private: Sequence[str] = (), **options: int | str
@@ -156,11 +156,10 @@ class Draft(_TableSet):
         self, name: str, rows: DataFrame, partition_by: Sequence[str], **options: int | str
     ) -> tuple[str, DataFrame]:
         folder = f"data/{name}/{uuid.uuid4().hex}"
-        counter = Observation()
-        counted = rows.observe(counter, F.count(F.lit(1)).alias("rows"))
-        counted.write.options(**options).partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
-        self.writes.append((name, counter.get["rows"]))
-        return folder, self._read_folder(folder, rows.schema.toNullable())
+        rows.write.options(**options).partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
+        written = self._read_folder(folder, rows.schema.toNullable())
+        self.writes.append((name, written))
+        return folder, written
 
 
 class Store:
