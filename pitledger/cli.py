@@ -1,4 +1,4 @@
-"""The command line: run a batch job, follow a stream, or write a report."""
+"""The command line: run a batch job, follow a stream, train a model or write a report."""
 
 from __future__ import annotations
 
@@ -14,10 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pitledger.config import DEFAULT_RULES, Rules
 from pitledger.enrichment import previews
 from pitledger.enrichment.enricher import Enricher
-from pitledger.models import categories, duties, payloads, voids
-from pitledger.models import locations as location_matcher
+from pitledger.models.categories import suggest_unit_categories
+from pitledger.models.duties import cluster_truck_duties
+from pitledger.models.locations import learn_location_matcher
+from pitledger.models.payloads import estimate_missing_payloads
+from pitledger.models.voids import predict_voided_dumps
 from pitledger.plans.enrich import carry_over, enrichment_steps
 from pitledger.plans.job import run_job
+from pitledger.plans.master_updates import reflag_steps
 from pitledger.plans.release import import_steps, release_steps
 from pitledger.reports import fleet, flows, production, stockpiles
 from pitledger.session import build_session
@@ -37,7 +41,20 @@ from pitledger.stewardship import (
 from pitledger.streaming import deliveries, enrichment, operations
 from pitledger.streaming.runtime import read_stream
 
-JOBS = {"enrich": enrichment_steps, "release": release_steps, "import": import_steps}
+JOBS = {
+    "enrich": enrichment_steps,
+    "release": release_steps,
+    "import": import_steps,
+    "reflag": reflag_steps,
+}
+
+MODELS = {
+    "payloads": estimate_missing_payloads,
+    "voids": predict_voided_dumps,
+    "categories": suggest_unit_categories,
+    "duties": cluster_truck_duties,
+    "locations": learn_location_matcher,
+}
 
 # Each stream with the table that it follows.
 STREAMS = {
@@ -53,7 +70,6 @@ STREAMS = {
 _REPORT_MODULES = (
     *(previews, fleet, flows, production, stockpiles),
     *(aliases, equipment, feed, labels, locations, master_data, profiles, quarantine, zones),
-    *(categories, duties, location_matcher, payloads, voids),
 )
 
 # Every function of those modules that takes a session and a folder of tables.
@@ -79,6 +95,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     start(rows, enricher, Store(spark, args.output), every=args.every).awaitTermination()
 
 
+def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+    MODELS[args.name](spark, args.input, args.output, args.rules)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     report = REPORTS[args.name]
     options = {"rules": args.rules} if "rules" in inspect.signature(report).parameters else {}
@@ -113,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, STREAMS, "Keep published tables up to date as files land.")
     stream.add_argument("--every", help="such as '1 minute'; without it, catch up and end")
     stream.add_argument("--files-per-batch", type=int)
+    command("train", _train, MODELS, "Train a model and publish it with its scores.")
     report = command("report", _report, REPORTS, "Write one result into a new folder.")
     report.add_argument("--format", default="parquet", choices=["parquet", "orc", "csv", "json"])
     return parser

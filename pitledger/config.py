@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, fields
+from datetime import datetime
 from typing import Any
 
 
@@ -78,6 +79,11 @@ class Rules:
     late_after_minutes: int = 60
     session_gap_minutes: int = 45
 
+    # From when units count as newly registered, and before when rows may train the models.
+    new_units_since: datetime = datetime(2024, 3, 1)
+    train_movements_before: datetime = datetime(2024, 3, 15)
+    train_units_before: datetime = datetime(2024, 2, 10)
+
     @property
     def classes(self) -> tuple[MovementClass, ...]:
         """The movement classes. Should type lists overlap, the first class that fits wins."""

@@ -7,8 +7,6 @@ one reason that a steward can check.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +20,6 @@ from pitledger.plans.job import new_run_id
 from pitledger.sources.scratch import work_table
 from pitledger.sources.store import Store
 
-CREATED_BEFORE = datetime(2024, 2, 10)
-
 # Each clue is charged this many misses, so that a rare one is trusted less.
 _DOUBT = 2
 
@@ -87,11 +83,7 @@ def decision_list(clues: DataFrame, training: DataFrame) -> DataFrame:
 
 
 def suggest_unit_categories(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    rules: Rules = DEFAULT_RULES,
-    created_before: datetime = CREATED_BEFORE,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Learn from the earlier categorised units and suggest a category for all others.
 
@@ -99,7 +91,7 @@ def suggest_unit_categories(
     """
     enricher = Enricher.from_folder(spark, data_dir, rules)
     units = categorised_units(enricher)
-    trains = is_training(F.isnotnull("known_label"), "created_at", created_before)
+    trains = is_training(F.isnotnull("known_label"), "created_at", rules.train_units_before)
     training = units.where(trains).select("unit_id", "known_label")
     clues = work_table(own_clues(units, rules).union(haul_clues(enricher, training)))
 

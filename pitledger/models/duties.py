@@ -94,7 +94,8 @@ def cluster_truck_duties(
     enricher = Enricher.from_folder(spark, data_dir, rules)
     classified = enricher.truck(enricher.classify(enricher.route(enricher.flagged())))
     trucks = with_duty_group(work_table(duty_profiles(classified)), groups)
-    means = trucks.groupBy("duty_group").agg(F.count(F.lit(1)).alias("trucks"), *_means())
-    with Store(spark, output_dir).publish(new_run_id()) as draft:
-        draft.replace("duty_groups", means)
-    return trucks
+    store = Store(spark, output_dir)
+    with store.publish(new_run_id()) as draft:
+        members = draft.replace("scores", trucks).groupBy("duty_group")
+        draft.replace("duty_groups", members.agg(F.count(F.lit(1)).alias("trucks"), *_means()))
+    return store.read("scores")

@@ -34,6 +34,8 @@ _STINT = timedelta(hours=2)
 _FEATURE_STEPS = 20
 # One in this many example names is held out.
 _HOLDOUT_EVERY = 5
+# A word or a number. The first word stays whole, since a prefix such as "rev2" replaces the site.
+_NAME_PART = r"\A[\p{L}\p{N}]+|\p{L}+|\p{N}+"
 
 
 def _spelling(name: str) -> Column:
@@ -43,7 +45,7 @@ def _spelling(name: str) -> Column:
 
 def _with_outlines(names: DataFrame, name: str) -> DataFrame:
     """A row for each `outline` of a name: all its words and numbers, or all but one of them."""
-    parts = F.regexp_extract_all(name, F.lit(r"\p{L}+|\p{N}+"), 0)
+    parts = F.regexp_extract_all(name, F.lit(_NAME_PART), 0)
     return (
         names.withColumn("parts", parts)
         .withColumn("omitted", F.explode(F.sequence(F.lit(0), F.array_size("parts"))))

@@ -8,8 +8,6 @@ factors are a table, so the model may have as many of them as there are trucks.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from pitledger.enrichment.equipment import external_ids
 from pitledger.enrichment.units import designated_labels
 from pitledger.functions.measures import has_payload
 from pitledger.functions.text import fold
-from pitledger.models.training import TRAIN_BEFORE, is_training
+from pitledger.models.training import is_training
 from pitledger.operators.lookup import lookup, smallest_per_key
 from pitledger.operators.quantiles import with_lower_median
 from pitledger.plans.job import new_run_id
@@ -92,11 +90,7 @@ def score_payloads(rows: DataFrame, model: Draft | Store) -> DataFrame:
 
 
 def estimate_missing_payloads(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    rules: Rules = DEFAULT_RULES,
-    train_before: datetime = TRAIN_BEFORE,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Learn from the earlier weighed movements and estimate the tonnes of all others.
 
@@ -104,7 +98,7 @@ def estimate_missing_payloads(
     """
     features = work_table(payload_features(Enricher.from_folder(spark, data_dir, rules)))
     weighed = F.coalesce(has_payload() & (F.col("tonnes") <= MAX_TONNES), F.lit(False))
-    training = is_training(weighed, "recorded_at", train_before)
+    training = is_training(weighed, "recorded_at", rules.train_movements_before)
     store = Store(spark, output_dir)
     with store.publish(new_run_id()) as draft:
         train_payloads(features.where(training), draft)

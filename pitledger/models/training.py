@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from pitledger.functions.times import local_time
 from pitledger.sources.store import Draft, Store
 
-TRAIN_BEFORE = datetime(2024, 3, 15)
-
 
 def is_training(labelled: Column, time: str, before: datetime) -> Column:
     """Whether a row is labelled and older than the cut. Never null."""

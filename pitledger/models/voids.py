@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +9,7 @@ from pyspark.sql import functions as F
 from pitledger.config import DEFAULT_RULES, Rules
 from pitledger.enrichment.enricher import Enricher
 from pitledger.functions.measures import has_payload
-from pitledger.models.training import (
-    TRAIN_BEFORE,
-    is_training,
-    logistic_score,
-    model_path,
-    train_logistic,
-)
+from pitledger.models.training import is_training, logistic_score, model_path, train_logistic
 from pitledger.operators.lookup import lookup
 from pitledger.operators.quantiles import with_lower_median
 from pitledger.plans.job import new_run_id
@@ -80,11 +72,7 @@ def _holdout_quality(scores: DataFrame) -> DataFrame:
 
 
 def predict_voided_dumps(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    rules: Rules = DEFAULT_RULES,
-    train_before: datetime = TRAIN_BEFORE,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Learn from the earlier standing and voided movements and score all others.
 
@@ -92,7 +80,7 @@ def predict_voided_dumps(
     """
     entries = work_table(entry_signs(Enricher.from_folder(spark, data_dir, rules)))
     labelled = F.isnotnull("label")
-    training = is_training(labelled, "recorded_at", train_before)
+    training = is_training(labelled, "recorded_at", rules.train_movements_before)
     store = Store(spark, output_dir)
     with store.publish(new_run_id()) as draft:
         draft.replace("usual_payloads", usual_payloads(entries.where(training)))

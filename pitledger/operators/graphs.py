@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins.
 
 None has a depth limit. Each halves the length of a chain per pass, reduces a node's neighbours
-to an aggregate instead of gathering them, and checkpoints every pass in the shared folder.
+to an aggregate instead of gathering them, and saves every pass in the shared folder.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitledger.operators.lookup import lookup, smallest_per_key
-from pitledger.sources.scratch import checkpoint
+from pitledger.sources.scratch import checkpoint, work_table
 
 # Jumping over a fork doubles a route, so nodes with more open routes than this wait instead.
 # Either way is exact.
@@ -32,7 +32,8 @@ def climb(links: DataFrame, *, around_loops: bool = False) -> DataFrame:
     )
     while True:
         onward = walks.select("node", F.struct("path", "next", "ending").alias("onward"))
-        walks = checkpoint(
+        # A checkpoint would keep Spark's size estimate, which this self-join squares every pass.
+        walks = work_table(
             lookup(walks, onward, {"node": "next"})
             .selectExpr(
                 "node",

@@ -15,7 +15,7 @@ from pitledger.sources.store import Draft, Store
 logger = logging.getLogger(__name__)
 
 # The steps of a job by name, in order. Each writes tables into the run's draft.
-Steps = Mapping[str, Callable[[Draft], None]]
+Steps = Mapping[str, Callable[[Draft], object]]
 
 
 def new_run_id() -> str:

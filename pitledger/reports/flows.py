@@ -89,25 +89,21 @@ def branch_tonnage(routed: DataFrame, units: DataFrame) -> DataFrame:
     for end in ("source", "dest"):
         routes = lookup(routes, paths, {"node": f"{end}_unit_id"})
         routes = routes.withColumn(f"above_{end}", F.coalesce("path", F.array()))
-    crossings = routes.withColumn(
-        "unit_id", F.explode(F.array_union("above_source", "above_dest"))
-    ).selectExpr(
-        "unit_id",
-        "tonnes",
-        "array_contains(above_source, unit_id) AS holds_source",
-        "array_contains(above_dest, unit_id) AS holds_dest",
+    branches = {
+        "in": F.array_except("above_dest", "above_source"),
+        "out": F.array_except("above_source", "above_dest"),
+        "within": F.array_intersect("above_source", "above_dest"),
+    }
+    by_way = F.map_from_arrays(F.lit(list(branches)), F.array(*branches.values()))
+    crossings = routes.select("tonnes", F.explode(by_way).alias("way", "unit_ids")).select(
+        F.explode("unit_ids").alias("unit_id"), "way", "tonnes"
     )
     members = paths.select(F.explode("path").alias("unit_id"), F.lit(1).alias("member"))
-    source, dest = F.col("holds_source"), F.col("holds_dest")
+    totals = (sum_tonnes(f"tonnes_{way}", F.col("way") == way) for way in branches)
     return (
         members.unionByName(crossings, allowMissingColumns=True)
         .groupBy("unit_id")
-        .agg(
-            F.count("member").alias("branch_units"),
-            sum_tonnes("tonnes_in", dest & ~source),
-            sum_tonnes("tonnes_out", source & ~dest),
-            sum_tonnes("tonnes_within", source & dest),
-        )
+        .agg(F.count("member").alias("branch_units"), *totals)
     )
 
 

@@ -37,16 +37,15 @@ def stream_stored(store: Store, data_dir: str, table: str) -> DataFrame:
     A file is the smallest unit that Spark streams. A table of enough files is read in place. One
     of fewer is cut into pieces once, which the store keeps so that a restart finds the same files.
     """
-    spark = store.spark
-    rows: DataFrame = getattr(Tables.from_folder(spark, data_dir), table)
-    folder = table_path(data_dir, table)
-    if len(rows.inputFiles()) < _ENOUGH_FILES and not store.has(_PIECES):
+    rows: DataFrame = getattr(Tables.from_folder(store.spark, data_dir), table)
+    folder, files = table_path(data_dir, table), len(rows.inputFiles())
+    if files < _ENOUGH_FILES and not store.has(_PIECES):
         with store.publish(_PIECES) as draft:
             draft.replace(_PIECES, rows, maxRecordsPerFile=math.ceil(rows.count() / _ENOUGH_FILES))
     if store.has(_PIECES):
-        rows, (folder,) = store.read(_PIECES), store.folders()[_PIECES]
-    even_share = math.ceil(len(rows.inputFiles()) / REPLAY_BATCHES)
-    return read_stream(spark, folder, table, min(even_share, MAX_FILES_PER_BATCH))
+        (folder,), files = store.folders()[_PIECES], len(store.read(_PIECES).inputFiles())
+    files_per_batch = min(math.ceil(files / REPLAY_BATCHES), MAX_FILES_PER_BATCH)
+    return read_stream(store.spark, folder, table, files_per_batch)
 
 
 def publish_batches(

@@ -7,7 +7,8 @@ from tests.support.small_mine import SMALL_MINE
 from tests.support.tables import by_key, tuples, write_rows
 
 
-def test_run_takes_rules_from_a_file(spark, small_mine, store, tmp_path):
+@pytest.mark.usefixtures("spark")
+def test_run_takes_rules_from_a_file(small_mine, store, tmp_path):
     rules = tmp_path / "rules.toml"
     rules.write_text('source_key_prefix = "Haul "\ndestination_types = [33, 41]\n')
     main(["run", "release", "--input", small_mine, "--output", store.root, "--rules", str(rules)])
@@ -15,13 +16,21 @@ def test_run_takes_rules_from_a_file(spark, small_mine, store, tmp_path):
     assert keys == [("Haul 10",), ("Haul 9",)]
 
 
-def test_stream_catches_up_with_a_folder(spark, store, tmp_path):
+@pytest.mark.usefixtures("spark")
+def test_stream_catches_up_with_a_folder(store, tmp_path):
     landed = tmp_path / "raw_movements.parquet" / "1.parquet"
     write_rows(landed, "raw_movements", SMALL_MINE["raw_movements"])
     main(["stream", "upsert", "--input", str(tmp_path), "--output", store.root])
     assert sorted(by_key(store.read("current"))) == [1, 12, 16]
 
 
+@pytest.mark.usefixtures("spark")
+def test_train_publishes_scores(small_mine, store):
+    main(["train", "duties", "--input", small_mine, "--output", store.root])
+    trucks = by_key(store.read("scores"), "haul_equip_id")
+    assert trucks[1]["duty_group"] != trucks[2]["duty_group"]
+
+
 def test_report_writes_csv(spark, small_mine, tmp_path):
     output = str(tmp_path / "report")
     folders = ["--input", small_mine, "--output", output]

@@ -25,7 +25,7 @@ def walk_up(parents: dict, node: int) -> tuple[list[int], str]:
 def parents() -> dict:
     dice = random.Random(3)
     forest = {n: dice.choice([None, 999, n, *dice.sample(range(80), 9)]) for n in range(80)}
-    chain = {100 + step: 101 + step for step in range(32)}
+    chain = {1000 + step: 1001 + step for step in range(32)}
     long_loop = {200 + step: 200 + (step + 1) % 150 for step in range(150)}
     return forest | chain | long_loop
 
@@ -45,6 +45,12 @@ def test_climb_recognises_a_loop_without_going_around_it(spark, parents):
         assert path == whole_path or ending == "cyclic"
 
 
+def test_climb_has_no_depth_limit(spark):
+    chain = spark.range(2100).selectExpr("id AS node", "nullif(id - 1, -1) AS parent")
+    lengths = climb(chain).selectExpr("node", "size(path)", "ending")
+    assert tuples(lengths) == [(node, node + 1, "rooted") for node in range(2100)]
+
+
 def breadth_first(links: list[tuple[int, int]], targets: dict[int, int]) -> list[tuple]:
     best: dict[int, tuple[int, int]] = {}
     frontier, hops = targets, 1

@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from pitledger import DEFAULT_RULES, Store, Tables
+from pitledger import DEFAULT_RULES, Enricher, Store, Tables
+from pitledger.functions.times import local_time
 from pitledger.plans.enrich import carry_over
 from pitledger.plans.job import run_job
 from pitledger.plans.landing import merge_deliveries, validate_raw_landing
-from pitledger.plans.master_updates import rerun_with_master_data
+from pitledger.plans.master_updates import reflag, rerun_with_master_data
 from pitledger.plans.release import import_steps, write_release
 from tests.support.tables import by_key, frame, tuples
 
@@ -116,6 +117,15 @@ def test_late_units_mend_and_displace_earlier_matches(spark, imported, tables, s
     ]
 
 
+def test_a_settled_movement_is_reflagged_once_for_a_new_unit(tables):
+    registered = F.when(F.col("unit_id") == 41, local_time(DEFAULT_RULES.new_units_since))
+    tables = tables.replace(units=tables.units.withColumn("created_at", registered))
+    first = reflag(Enricher(tables))
+    assert tuples(first.where("reflagged").select("movement_id", "is_required")) == [(14, 1)]
+    second = reflag(Enricher(tables.replace(movements=first)))
+    assert tuples(second) == tuples(first.withColumn("reflagged", F.lit(False)))
+
+
 def test_merging_applies_the_newest_delivery_and_is_idempotent(tables):
     merged = merge_deliveries(tables.movements, tables.raw_movements, DEFAULT_RULES)
     changed = merged.where("merge_action <> 'unchanged'")

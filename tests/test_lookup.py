@@ -25,12 +25,14 @@ def entries(spark):
     return frame(spark, [("a", 9), ("a", 5), ("a", None), (None, 1), ("c", 2)], "k string, v int")
 
 
-def test_lookup_neither_drops_nor_doubles(either_join, rows, entries):
+@pytest.mark.usefixtures("either_join")
+def test_lookup_neither_drops_nor_doubles(rows, entries):
     found = lookup(rows, smallest_per_key(entries, "k", "v", "v"), "k")
     assert tuples(found) == [(1, "a", 5), (2, "b", None), (3, None, None), (4, "a", 5)]
 
 
-def test_derive_also_serves_rows_with_null_inputs(either_join, rows, entries):
+@pytest.mark.usefixtures("either_join")
+def test_derive_also_serves_rows_with_null_inputs(rows, entries):
     table = smallest_per_key(entries, "k", "v", "found")
 
     def lookups(keys):

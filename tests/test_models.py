@@ -6,16 +6,17 @@ import bisect
 import math
 import random
 from collections import defaultdict
+from datetime import datetime
 from decimal import Decimal
 from statistics import fmean
 
 import pytest
 
-from pitledger.models.categories import CREATED_BEFORE, suggest_unit_categories
+from pitledger import DEFAULT_RULES
+from pitledger.models.categories import suggest_unit_categories
 from pitledger.models.duties import cluster_truck_duties
 from pitledger.models.locations import learn_location_matcher
 from pitledger.models.payloads import estimate_missing_payloads
-from pitledger.models.training import TRAIN_BEFORE
 from pitledger.models.voids import predict_voided_dumps
 from tests.support.tables import by_key, read_tables, tuples, write_tables
 
@@ -31,7 +32,7 @@ def tables(folder) -> dict[str, list[dict]]:
 
 
 def is_early(row: dict) -> bool:
-    return row["recorded_at"] is not None and row["recorded_at"] < TRAIN_BEFORE
+    return (row["recorded_at"] or datetime.max) < DEFAULT_RULES.train_movements_before
 
 
 def with_later_movements_changed(tables: dict, tmp_path, **changes) -> str:
@@ -82,8 +83,8 @@ def test_category_suggestions(spark, folder, tables, store, tmp_path):
     assert len(hits) > 100 and fmean(hits) > 0.9
     assert tuples(store.read("holdout_quality")) == [(len(hits), pytest.approx(fmean(hits)))]
 
-    dated = (unit for unit in tables["units"] if unit["created_at"] is not None)
-    early = {unit["unit_id"] for unit in dated if unit["created_at"] < CREATED_BEFORE}
+    created = {unit["unit_id"]: unit["created_at"] or datetime.max for unit in tables["units"]}
+    early = {unit for unit, time in created.items() if time < DEFAULT_RULES.train_units_before}
     attrs = [row for row in tables["unit_attrs"] if row["unit_id"] in early]
     unlabelled = write_tables(tmp_path / "unlabelled", tables | {"unit_attrs": attrs})
     again = suggest_unit_categories(spark, unlabelled)
