@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from concurrent.futures import ThreadPoolExecutor
 from functools import wraps
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from pitledger.config import Rules
 from pitledger.enrichment import equipment, locations, material, shifts, spotting, units, zones
 from pitledger.operators.lookup import lookup
+from pitledger.session import side_by_side
 from pitledger.sources.scratch import work_table
 from pitledger.sources.tables import Tables
 
@@ -51,13 +50,8 @@ class Lookups:
         """
         marked = (name for name, item in vars(Lookups).items() if hasattr(item, "is_preparable"))
         names = [name for name in marked if name not in {*skip, *self._prepared}]
-
-        @inheritable_thread_target(self._tables.units.sparkSession)
-        def write(name: str) -> DataFrame:
-            return work_table(getattr(self, name)())
-
-        with ThreadPoolExecutor(max(len(names), 1)) as pool:
-            self._prepared |= dict(zip(names, pool.map(write, names), strict=True))
+        spark = self._tables.units.sparkSession
+        self._prepared |= side_by_side(spark, lambda name: work_table(getattr(self, name)()), names)
 
     @_preparable
     def shift_segments(self) -> DataFrame:

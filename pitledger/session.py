@@ -1,10 +1,12 @@
-"""Spark settings that suit these jobs."""
+"""Spark settings that suit these jobs, and running small jobs side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 # Results never depend on these settings; speed and disk use do.
 RECOMMENDED_SETTINGS = {
@@ -36,3 +38,13 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     """Start or join a session with the recommended settings, overridden by `settings`."""
     options = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+
+
+def side_by_side(
+    spark: SparkSession, make: Callable[[str], DataFrame], names: Sequence[str]
+) -> dict[str, DataFrame]:
+    """Make a table for each name, all at once. Their jobs keep the caller's job group and tags."""
+    with ThreadPoolExecutor(max(len(names), 1)) as pool:
+        # Each task is wrapped anew; threads that shared a wrapper would share its properties.
+        tasks = {name: pool.submit(inheritable_thread_target(spark)(make), name) for name in names}
+        return {name: task.result() for name, task in tasks.items()}

@@ -105,6 +105,8 @@ SCHEMAS = {
     ),
 }
 
+MASTER_TABLES = tuple(name for name in SCHEMAS if name not in ("movements", "raw_movements"))
+
 
 def check_schema(table: str, stored: StructType, declared: StructType) -> None:
     """Raise `SchemaError` naming every missing or mistyped column. Extra columns are fine."""

@@ -7,6 +7,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitledger.session import side_by_side
 from pitledger.sources.schemas import SCHEMAS, check_schema
 
 
@@ -52,6 +53,10 @@ class Tables:
             raise ValueError(f"unknown tables: {', '.join(unknown)}")
         return Tables(lambda name: frames[name] if name in frames else getattr(self, name))
 
+    def check(self, first: str, *others: str) -> None:
+        """Open the named tables now, so that a long job cannot fail on a schema halfway."""
+        side_by_side(getattr(self, first).sparkSession, lambda name: getattr(self, name), others)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)

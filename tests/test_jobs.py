@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from pitledger import DEFAULT_RULES, Enricher, Store, Tables
+from pitledger import DEFAULT_RULES, Enricher, SchemaError, Store, Tables
 from pitledger.functions.times import local_time
 from pitledger.plans.enrich import carry_over
 from pitledger.plans.job import run_job
@@ -56,6 +56,11 @@ def test_import_releases_or_holds_every_flagged_movement(imported):
     assert ("SP2~New", "SP2", True) in tuples(imported.read("aliases"))
 
 
+def test_faulty_master_data_stops_an_import_before_its_first_step(tables):
+    with pytest.raises(SchemaError, match="table vocab: label is missing"):
+        import_steps(tables.replace(vocab=tables.vocab.drop("label")))
+
+
 def test_the_ledger_is_divided_by_class(imported):
     assert all("/movement_class=" in file for file in imported.read("ledger").inputFiles())
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from threading import Barrier
 from unittest.mock import Mock
 
 import pytest
@@ -14,6 +15,7 @@ from pitledger.plans.evolution import (
     widen_frame,
     widen_table,
 )
+from pitledger.session import side_by_side
 from pitledger.sources.scratch import new_work_folder, shared_folder, work_table
 from tests.support.tables import frame, tuples
 
@@ -53,6 +55,20 @@ def test_a_cluster_must_name_its_shared_folder():
     assert new_work_folder(cluster).startswith("hdfs:///shared/pitledger-")
 
 
+def test_jobs_side_by_side_inherit_properties_without_sharing_them(spark):
+    context, both_have_set = spark.sparkContext, Barrier(2)
+
+    def make(name: str):
+        context.setLocalProperty("own", name)
+        both_have_set.wait(timeout=60)
+        seen = tuple(map(context.getLocalProperty, ("inherited", "own")))
+        return frame(spark, [seen], "inherited string, own string")
+
+    context.setLocalProperty("inherited", "yes")
+    for name, table in side_by_side(spark, make, ["a", "b"]).items():
+        assert tuples(table) == [("yes", name)]
+
+
 def pairs(spark, *rows):
     return frame(spark, rows, "k int, v string")
 
