@@ -1,7 +1,7 @@
 """Deliberately corrupt rows, made up for the tests.
 
 Values come from tiny pools, so that ties, repeats, loops and boundary cases are the rule. Any
-column that may be null sometimes is. All ids are negative or small, clear of the sample tables'.
+column that may be null sometimes is. No id occurs in the sample tables.
 """
 
 from __future__ import annotations
@@ -134,6 +134,9 @@ def odd_rows(seed: int) -> dict[str, list]:
     """Rows to add to each input table."""
     mine = _OddMine(seed)
     movements = [mine.movement(-number) for number in range(1500)]
+    movements[1] |= {"movement_id": 2**63 - 1, "recorded_at": datetime(9999, 12, 30)}
+    movements[2] |= {"movement_id": -(2**63), "recorded_at": datetime(1582, 10, 10)}
+    movements[3] |= {"is_required": 1, "source_name": "see note: " + "ramp closed, " * 80}
     return {
         "movements": movements,
         "raw_movements": mine.deliveries(movements),
