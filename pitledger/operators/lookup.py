@@ -54,7 +54,7 @@ def skew_join(
 
 
 def fits_broadcast(table: DataFrame, growth: int = 1) -> bool:
-    """Whether every input of the table is within `spark.sql.autoBroadcastJoinThreshold`.
+    """Whether all inputs of the table together are within `spark.sql.autoBroadcastJoinThreshold`.
 
     `growth` is the most rows that the table holds per row of its inputs. Spark's own estimate
     multiplies the sizes of joined inputs, and would have the large side shuffled for nothing.
@@ -62,7 +62,7 @@ def fits_broadcast(table: DataFrame, growth: int = 1) -> bool:
     limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     inputs = table._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return all(size * growth <= limit for size in sizes)
+    return sum(sizes) * growth <= limit
 
 
 def smallest_per_key(table: DataFrame, keys: Keys, value: Column | str, name: str) -> DataFrame:

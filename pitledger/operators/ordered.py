@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitledger.sources.scratch import checkpoint
+from pitledger.sources.scratch import checkpoint, work_table
 
 _SLICE = "_slice"
 
@@ -30,8 +30,9 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        # Range bounds come from a sample; the checkpoint makes every reader see the same slices.
-        ranged = rows.repartitionByRange(*keys, *order)
+        # Range bounds come from a sample, for which the rows are read a second time. The
+        # checkpoint makes every reader see the same slices.
+        ranged = work_table(rows).repartitionByRange(*keys, *order)
         sliced = checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
         group = F.struct(_SLICE, *keys)
         edge_groups = (

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +11,13 @@ from pitledger.sources.files import file_system
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may go without naming one."""
+    """The session's checkpoint folder. A local session may leave it to its warehouse folder."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="pitledger-")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/pitledger-work"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
