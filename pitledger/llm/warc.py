@@ -47,7 +47,7 @@ _RECORD_FIELDS = (
 
 
 def page_captures(pages: DataFrame, captured_at: Column) -> DataFrame:
-    """Pages of `page_id`, `url` and `html` as captures: the HTML in UTF-8 after a plain HTTP head."""
+    """Pages of `page_id`, `url` and `html` as captures: the HTML in UTF-8 after an HTTP head."""
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     head = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
     return pages.select(
@@ -187,7 +187,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """
 
     def lines(pattern: str, **options: object) -> DataFrame:
-        text = spark.read.options(pathGlobFilter=pattern, **options).text(folder)
+        text = spark.read.text(folder, pathGlobFilter=pattern, **options)
         return text.select("_metadata.file_path", F.col("value").cast("binary"))
 
     chunks = lines("*.warc.gz", lineSep=_RECORD_START).union(lines("*.warc", wholetext=True))
