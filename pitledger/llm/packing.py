@@ -1,11 +1,10 @@
 """Packing pieces of documents into training sequences by minimum bin slack.
 
-Each bin is opened with the longest piece left, and a subset-sum search over the lengths still
-available finds the combination that fills it most, which is then removed (Gupta and Ho, 1999;
-Fleszar and Hindi, 2002). Pieces of one length are interchangeable, so the search needs only how
-many there are of each, and a combination is repeated for as long as its lengths last. The plan is
-thus made for the whole corpus at once, yet its size depends on the capacity alone. Every piece
-then finds its place from its rank among the pieces of its length.
+For each bin, a subset-sum search over the lengths still available finds the combination that fills
+it most, which is then removed (Gupta and Ho, 1999). Pieces of one length are interchangeable, so
+the search needs only how many there are of each, and a combination is repeated for as long as its
+lengths last. The plan is thus made for the whole corpus at once, yet its size depends on the
+capacity alone. Every piece then finds its place from its rank among the pieces of its length.
 """
 
 from __future__ import annotations
@@ -21,46 +20,69 @@ from pitledger.operators.ordered import OrderedGroups
 
 _SLOT_FIELDS = ("size", "first_rank", "end_rank", "first_sequence", "first_offset", "per_sequence")
 
+# Combinations of lengths, each with the number of bins that hold it.
+Plan = list[tuple[Counter[int], int]]
+
 
 def fullest_combination(stock: Mapping[int, int], room: int) -> Counter[int]:
     """How many pieces of each length come closest to `room` without exceeding it.
 
-    `stock` counts the pieces by length. Lengths are tried in its order and only until the room is
-    filled exactly, so listing long ones first saves the short ones, which fit anywhere.
+    `stock` counts the pieces by length. Of equally full combinations, that with the longest pieces
+    wins, which saves the short ones that fit anywhere.
     """
-    # Bit n of `sums` says whether some of the bundles so far add up to n.
+    if stock.get(room):
+        return Counter([room])
+    # Bit n of `sums` says whether some pieces of the lengths so far add up to n.
     sums, within_room, steps = 1, (2 << room) - 1, []
-    for length, count in stock.items():
-        if sums >> room:
-            break
+    for length in sorted(length for length in stock if length <= room):
+        steps.append((length, sums))
         # Bundles of 1, 2, 4, ... pieces can make up any number of them.
-        left, bundle = min(count, room // length), 1
+        left, bundle = min(stock[length], room // length), 1
         while left:
-            steps.append((length, bundle, sums))
             sums = (sums | sums << length * bundle) & within_room
             left -= bundle
             bundle = min(2 * bundle, left)
     total, chosen = sums.bit_length() - 1, Counter()
-    for length, bundle, sums_without in reversed(steps):
-        if not sums_without >> total & 1:
-            chosen[length] += bundle
-            total -= length * bundle
-    return chosen
-
-
-def plan_bins(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter[int], int]]:
-    """Combinations of lengths, each with the number of bins that hold it, using up all pieces."""
-    stock = {length: counts[length] for length in sorted(counts, reverse=True) if counts[length]}
+    for length, sums_of_shorter in reversed(steps):
+        count = min(stock[length], total // length)
+        while not sums_of_shorter >> (total - count * length) & 1:
+            count -= 1
+        chosen[length] = count
+        total -= count * length
+    return +chosen
+
+
+def _fill_bins(counts: Mapping[int, int], capacity: int, opening: int) -> Plan:
+    """Open each bin with so many of the longest pieces that fit, and fill it to the least slack."""
+    stock, plan = +Counter(counts), []
     while stock:
-        longest = next(iter(stock))
-        others = {**stock, longest: stock[longest] - 1}
-        combination = Counter([longest]) + fullest_combination(others, capacity - longest)
+        left, combination, room = dict(stock), Counter(), capacity
+        for _ in range(opening):
+            if longest := max((size for size in left if left[size] and size <= room), default=0):
+                combination[longest] += 1
+                left[longest] -= 1
+                room -= longest
+        combination += fullest_combination(left, room)
         bins = min(stock[length] // count for length, count in combination.items())
-        for length, count in combination.items():
-            stock[length] -= bins * count
-            if not stock[length]:
-                del stock[length]
-        yield combination, bins
+        stock -= {length: bins * count for length, count in combination.items()}
+        plan.append((combination, bins))
+    return plan
+
+
+def plan_bins(counts: Mapping[int, int], capacity: int) -> Plan:
+    """A plan that uses up all pieces, given their `counts` by length.
+
+    Perfect fits early on can leave only long pieces for the last bins, which opening each bin with
+    a long piece prevents (Fleszar and Hindi, 2002). How many pay off depends on the lengths, so the
+    best of three plans is taken, unless an earlier one cannot be beaten.
+    """
+    fewest, plans = -(-sum(length * counts[length] for length in counts) // capacity), {}
+    for opening in (1, 0, 2):
+        plan = _fill_bins(counts, capacity, opening)
+        plans.setdefault(sum(bins for _, bins in plan), plan)
+        if fewest in plans:
+            break
+    return plans[min(plans)]
 
 
 def _slots(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
