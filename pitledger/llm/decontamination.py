@@ -248,11 +248,11 @@ def find_contamination(
     copies = _alignments(lookup(_candidates(passages, seeds), items, "item"), rules)
     names = items.select("item", "item_id", F.size("item_words").alias("size"))
     copies = work_table(lookup(copies, names, "item"))
-    best = F.expr("min(struct(-score AS loss, start + low AS first_word, start + high AS end_word))")
+    best = "min(struct(-score AS loss, start + low AS first_word, start + high AS end_word))"
     return (
         skew_join(found, copies, "passage")
         .groupBy("doc_id", "text_key", "item", "item_id", "size")
-        .agg(best.alias("best"))
+        .agg(F.expr(best).alias("best"))
         .selectExpr(
             "doc_id",
             "text_key",

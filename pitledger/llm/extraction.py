@@ -24,7 +24,7 @@ from pitledger.llm.markup import BLOCKS, CONTAINERS, HEADINGS, Element, Token, p
 # any word earns. A row of links thus loses points, and a table of single words gains.
 _TAG_COST, _LEAST_COST, _LEAST_GAIN = 8.0, 0.01, 0.001
 
-# Each feature's chance of being content before any page is seen, and how many tokens that counts as.
+# Each feature's chance of being content before any page is seen, and its worth in tokens seen.
 _TAGS = sorted(BLOCKS | {"a", "inline", "furniture"})
 _PRIORS = {
     "word": 0.95,

@@ -181,8 +181,9 @@ class ProjectionIndex:
 
         drawn = usable.select("vec_id").orderBy(F.xxhash64("vec_id")).limit(rules.sample_rows)
         sample = usable.join(F.broadcast(drawn), "vec_id").select("vec_id", "vector")
-        table = map_column(sample, "vector", project, "at array<double>").toArrow().sort_by("vec_id")
-        fitted = table["at"].combine_chunks().flatten().to_numpy().reshape(-1, rules.projections)
+        table = map_column(sample, "vector", project, "at array<double>").toArrow()
+        coordinates = table.sort_by("vec_id")["at"].combine_chunks().flatten()
+        fitted = coordinates.to_numpy().reshape(-1, rules.projections)
         if not count:
             fitted = np.zeros((1, rules.projections))
         top = KdTree.build(fitted, rules.cell_rows * len(fitted) / max(count, 1))
@@ -205,8 +206,8 @@ class ProjectionIndex:
         if k < 1:
             raise ValueError("k must be at least 1")
         # Components beyond those of the index add nothing to any inner product.
-        overlap = F.slice("vector", 1, len(self.space.directions) - 1)
-        queries = _usable(queries).select(F.col("vec_id").alias("query_id"), overlap.alias("vector"))
+        overlap = F.slice("vector", 1, len(self.space.directions) - 1).alias("vector")
+        queries = _usable(queries).select(F.col("vec_id").alias("query_id"), overlap)
         queries = work_table(queries.where(F.exists("vector", lambda x: x != 0)))
         best = queries.sparkSession.createDataFrame([], f"{_FOUND}, rank int")
         ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

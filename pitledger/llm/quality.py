@@ -235,7 +235,8 @@ def fit_grade_model(
 
 
 def _is_selected(tail_probability: Column, min_probability: float) -> Column:
-    return text_of("text").rlike(r"\S") & F.coalesce(tail_probability >= min_probability, F.lit(True))
+    is_likely = F.coalesce(tail_probability >= min_probability, F.lit(True))
+    return text_of("text").rlike(r"\S") & is_likely
 
 
 def grade_documents(
