@@ -42,14 +42,14 @@ class Lookups:
         self._plans: dict[tuple, DataFrame] = {}
         self._prepared: dict[str, DataFrame] = {}
 
-    def prepare(self, *, skip: Collection[str] = ()) -> None:
-        """Compute the tables now, side by side, and keep them in the shared folder.
+    def prepare(self, *only: str, skip: Collection[str] = ()) -> None:
+        """Compute the named tables, or all, side by side, and keep them in the shared folder.
 
         Worth it for a full run or a stream: each table is built once, its true size decides
         whether it is broadcast, and the plan over the movements stays small.
         """
         marked = (name for name, item in vars(Lookups).items() if hasattr(item, "is_preparable"))
-        names = [name for name in marked if name not in {*skip, *self._prepared}]
+        names = [name for name in only or marked if name not in {*skip, *self._prepared}]
         spark = self._tables.units.sparkSession
         self._prepared |= side_by_side(spark, lambda name: work_table(getattr(self, name)()), names)
 

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 # A plain name stands for a column of that name on both sides.
 Keys = str | Sequence[str] | Mapping[str, Column | str]
 
-_SALTS = 16
-
 
 def _key_expressions(on: Keys) -> dict[str, Column]:
     if not isinstance(on, Mapping):
@@ -44,13 +42,8 @@ def skew_join(
     Adaptive execution splits a hot partition only if both sides are shuffled for that very join
     and no later step counts on its partitioning. A plain join to a table just grouped by the key
     fails this test. A redundant second copy of the key, which nothing else groups by, passes it.
-    Streams cannot count on adaptive execution, so their keys are salted instead.
     """
-    if not rows.isStreaming:
-        return _join(rows, table, on, how, where, splittable=True)
-    salted = {**_key_expressions(on), "salt": F.pmod(F.hash(*rows.columns), F.lit(_SALTS))}
-    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return _join(rows, copies, salted, how, where, splittable=False)
+    return _join(rows, table, on, how, where, splittable=True)
 
 
 def fits_broadcast(table: DataFrame, growth: int = 1) -> bool:
@@ -112,7 +105,7 @@ def derive(
     If a table is too large to broadcast, the chain runs on the distinct inputs only. Hot keys
     then collapse to one row, and the rows are shuffled once instead of once per lookup.
     """
-    if rows.isStreaming or all(map(fits_broadcast, tables)):
+    if all(map(fits_broadcast, tables)):
         derived = lookups(rows.withColumns(dict(inputs)))
         return derived.drop(*(set(derived.columns) - {*rows.columns, *outputs}))
     packed = F.struct(*(value.alias(name) for name, value in inputs.items()))
@@ -123,17 +116,6 @@ def derive(
     return skew_join(rows.drop(*outputs), derived, {"_inputs": packed}, how="left")
 
 
-def restrict_to(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """Keep the rows whose id occurs in a one-column frame of the same column name.
-
-    The range of the ids is pushed down to the scan, which then skips unrelated row groups.
-    """
-    (column,) = ids.columns
-    lowest, highest = ids.agg(F.min(column), F.max(column)).first()
-    in_range = rows.where(F.col(column).between(lowest, highest))
-    return lookup(in_range, ids.distinct(), column, how="left_semi")
-
-
 def split_method(rows: DataFrame) -> DataFrame:
     """The same rows, with the following steps generated into a Java method of their own.
 

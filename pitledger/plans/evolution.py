@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitledger.sources.schemas import SCHEMAS, check_schema
+from pitledger.sources.schemas import ADDED_LATER, SCHEMAS, check_schema
 
 # The columns that dig zone tracking adds to the staging and the landing table.
-STAGING_ADDITIONS = StructType(
-    [SCHEMAS["movements"][name] for name in ("shot", "zone_id", "zone_attr_id", "ore_waste_id")]
+STAGING_ADDITIONS, LANDING_ADDITIONS = (
+    StructType([SCHEMAS[table][name] for name in ADDED_LATER[table]])
+    for table in ("movements", "raw_movements")
 )
-LANDING_ADDITIONS = StructType([SCHEMAS["raw_movements"]["shot"]])
 
 
 def _missing(table: str, stored: StructType, additions: StructType) -> StructType:

@@ -14,6 +14,12 @@ def file_system(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObj
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
+def size_in_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    fs, path = file_system(spark, location)
+    return fs.getContentSummary(path).getLength()
+
+
 class TextFolder:
     """A folder of small files that appear whole and are never changed."""
 

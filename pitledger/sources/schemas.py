@@ -105,6 +105,12 @@ SCHEMAS = {
     ),
 }
 
+# The columns that came with dig zone tracking. Files written before it lack them.
+ADDED_LATER = {
+    "movements": ("shot", "zone_id", "zone_attr_id", "ore_waste_id"),
+    "raw_movements": ("shot",),
+}
+
 MASTER_TABLES = tuple(name for name in SCHEMAS if name not in ("movements", "raw_movements"))
 
 

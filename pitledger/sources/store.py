@@ -3,8 +3,9 @@
 Parquet cannot be updated in place, and overwriting a folder that a job is reading destroys it.
 So a run writes new folders only, and then one manifest that names the folders of every table:
 
-    <root>/data/<table>/<unique id>/  Parquet, written once
-    <root>/manifests/<version>.json   the published state
+    <root>/data/<table>/store_write=<order and unique id>/  Parquet, written once
+    <root>/manifests/<version>.json                         the published state
+    <root>/runs/<hash of run id>-<attempt>                  the manifest that a run meant to write
 
 A run that stops early leaves folders that no manifest names, which readers never see. Nothing
 here deletes or overwrites a file.
@@ -12,30 +13,30 @@ here deletes or overwrites a file.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
-from functools import reduce
+from itertools import count, filterfalse, takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitledger.operators.lookup import lookup, restrict_to
-from pitledger.sources.files import TextFolder
+from pitledger.operators.lookup import lookup
+from pitledger.operators.pruning import restriction
+from pitledger.operators.updates import latest_per_key
+from pitledger.sources.files import TextFolder, size_in_bytes
 from pitledger.sources.schemas import check_schema
 from pitledger.sources.scratch import new_work_folder
 
-# Appends and upserts write only their own rows. A table of this many folders is rewritten as one.
+# Appends and upserts write only their own rows. At this many folders, the newest ones are merged.
 MAX_FOLDERS = 32
 
-# How many of the latest runs a store recognises when they are started again.
-REMEMBERED_RUNS = 1000
-
-_REMOVED, _FOLDER_NO = "_removed", "_folder_no"
+_REMOVED, _WRITE = "_removed", "store_write"
 
 
 @dataclass(frozen=True)
@@ -43,79 +44,86 @@ class _Table:
     """A manifest entry. Where a key occurs in several folders, the last one holds its row."""
 
     schema: dict
+    private: list[str]
     key: list[str]
-    folders: list[str]
+    # The size of each folder in bytes, oldest first.
+    folders: dict[str, int]
 
 
-class _TableSet:
-    """Reads the tables that one manifest describes."""
+class State:
+    """The tables as one run has left them."""
 
-    def __init__(self, spark: SparkSession, root: str, tables: dict[str, _Table]) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, run_id: str | None, tables: dict[str, _Table]
+    ) -> None:
         self.spark = spark
         self.root = root
+        self.run_id = run_id
         self.tables = tables
 
     def has(self, name: str) -> bool:
         return name in self.tables
 
-    def read(self, name: str, among: DataFrame | None = None) -> DataFrame:
-        """The table's rows; with `among`, only those whose id occurs in that one-column frame."""
+    def read(
+        self, name: str, among: DataFrame | None = None, *, private: bool = False
+    ) -> DataFrame:
+        """The table's rows, with its `private` columns if asked.
+
+        `among` keeps only the rows whose id occurs in that one-column frame, and reads little
+        else. In a table with a key, the id must be part of the key.
+        """
         if not self.has(name):
             raise LookupError(f"no table {name!r} has been published in {self.root}")
         table = self.tables[name]
-        schema = StructType.fromJson(table.schema).add(_REMOVED, "boolean")
-        parts = [
-            self._read_folder(folder, schema).selectExpr("*", f"{number} AS {_FOLDER_NO}")
-            for number, folder in enumerate(table.folders)
-        ]
-        rows = reduce(DataFrame.union, parts)
-        if among is not None:
-            rows = restrict_to(rows, among)
-        if table.key and len(parts) > 1:
-            changes = reduce(DataFrame.union, parts[1:]).select(
-                F.struct(*table.key).alias("key"), F.col(_FOLDER_NO).alias("_changed_in")
-            )
-            rows = lookup(
-                rows.where(F.isnull(_REMOVED)),
-                changes,
-                {"key": F.struct(*table.key)},
-                how="left_anti",
-                where=F.col(_FOLDER_NO) < F.col("_changed_in"),
-            )
-        return rows.drop(_REMOVED, _FOLDER_NO)
-
-    def _read_folder(self, folder: str, schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
+        if among is not None and table.key and among.columns[0] not in table.key:
+            raise ValueError(f"{among.columns[0]} is not in the key of table {name}")
+        restrict = (lambda rows: rows) if among is None else restriction(among)
+        first, *later = table.folders
+        rows = restrict(self._scan(name, [first]))
+        if later:
+            changes = restrict(self._scan(name, later))
+            if table.key:
+                # Packed into a struct, a null matches like any other value.
+                key = F.struct(*table.key)
+                rows = lookup(rows, changes.select(key.alias("key")), {"key": key}, how="left_anti")
+            if table.key and len(later) > 1:
+                changes = latest_per_key(changes, table.key, [_WRITE])
+            rows = rows.union(changes.where(F.isnull(_REMOVED)))
+        return rows.drop(_REMOVED, _WRITE, *(() if private else table.private))
+
+    def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
+        """One scan of some of a table's folders, in which `_WRITE` tells their order."""
+        schema = StructType.fromJson(self.tables[name].schema)
+        schema = schema.add(_REMOVED, "boolean").add(_WRITE, "string")
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/data/{name}")
+        rows = reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
         # Spark moves partition columns to the end.
         return rows if rows.columns == schema.names else rows.to(schema)
 
 
-class Draft(_TableSet):
+class Draft(State):
     """The tables as they will stand if the run succeeds. Obtained from `Store.publish`.
 
     Each write returns its own rows as read back from the files, and lists them in `writes` with
     the name of their table.
     """
 
-    def __init__(self, published: _TableSet, run_id: str) -> None:
-        super().__init__(published.spark, published.root, dict(published.tables))
-        self.run_id = run_id
+    def __init__(self, published: State, run_id: str, version: int) -> None:
+        super().__init__(published.spark, published.root, run_id, dict(published.tables))
         self.writes: list[tuple[str, DataFrame]] = []
+        self._write_order = (f"{version:010d}-{number:06d}" for number in count())
 
-    def replace(
-        self, name: str, rows: DataFrame, *, private: Sequence[str] = (), **options: int | str
-    ) -> DataFrame:
-        """Let the rows be the whole table, written with the given Parquet options.
+    def replace(self, name: str, rows: DataFrame, *, private: Sequence[str] = ()) -> DataFrame:
+        """Let the rows be the whole table.
 
-        `private` columns are written and returned, but not published.
+        `private` columns say what this run did to a row. Readers get them only if they ask.
         """
-        folder, written = self._write(name, rows, (), **options)
-        self.tables[name] = _Table(written.drop(*private).schema.jsonValue(), [], [folder])
-        return written
+        folders = self._write(name, rows, ())
+        return self._enter(name, _Table(_schema_of(rows), list(private), [], folders))
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, creating it if need be."""
-        return self._extend(name, rows, (), ())
+    def append(self, name: str, rows: DataFrame, *, order_by: Sequence[str] = ()) -> DataFrame:
+        """Add rows to a table, creating it if need be. Order them by what they are read `among`."""
+        return self._extend(name, rows, (), (), order_by)
 
     def upsert(
         self,
@@ -130,36 +138,59 @@ class Draft(_TableSet):
 
         No key may occur twice in the rows. Null is a key value like any other.
         """
-        if remove is None:
-            return self._extend(name, rows, key, partition_by)
-        marked = rows.withColumn(_REMOVED, F.when(remove, True))
-        if not self.has(name):
-            marked = marked.where(F.isnull(_REMOVED))
-        written = self._extend(name, marked, key, partition_by)
-        return written.where(F.isnull(_REMOVED)).drop(_REMOVED)
+        if remove is not None:
+            rows = rows.withColumn(_REMOVED, F.when(remove, True))
+            if not self.has(name):
+                rows = rows.where(F.isnull(_REMOVED))
+        return self._extend(name, rows, key, partition_by, [*partition_by, *key])
 
     def _extend(
-        self, name: str, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str]
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        partition_by: Sequence[str],
+        order: Sequence[str],
     ) -> DataFrame:
-        folders = []
+        folders = {}
         if self.has(name):
             check_schema(name, rows.schema, StructType.fromJson(self.tables[name].schema))
             folders = self.tables[name].folders
         if len(folders) >= MAX_FOLDERS:
-            folders = [self._write(name, self.read(name), partition_by)[0]]
-        folder, written = self._write(name, rows, partition_by)
-        schema = written.drop(_REMOVED).schema
-        self.tables[name] = _Table(schema.jsonValue(), list(key), [*folders, folder])
-        return written
-
-    def _write(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str], **options: int | str
-    ) -> tuple[str, DataFrame]:
-        folder = f"data/{name}/{uuid.uuid4().hex}"
-        rows.write.options(**options).partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
-        written = self._read_folder(folder, rows.schema.toNullable())
+            folders = self._merge_newest(name, partition_by, order)
+        rows = rows.sortWithinPartitions(*order) if order else rows
+        folders = folders | self._write(name, rows, partition_by)
+        return self._enter(name, _Table(_schema_of(rows), [], list(key), folders))
+
+    def _merge_newest(
+        self, name: str, partition_by: Sequence[str], order: Sequence[str]
+    ) -> dict[str, int]:
+        """Merge the newest folders into one that is laid out by ranges of `order`.
+
+        An older folder is left alone until those after it amount to half its size. A row is thus
+        rewritten a logarithmic number of times, and a large table not for a few changes.
+        """
+        kept, merged, key = dict(self.tables[name].folders), {}, self.tables[name].key
+        for folder, size in reversed(self.tables[name].folders.items()):
+            if len(merged) > 1 and size > 2 * sum(merged.values()):
+                break
+            merged[folder] = kept.pop(folder)
+        rows = self._scan(name, list(merged))
+        rows = latest_per_key(rows, key, [_WRITE]) if key else rows
+        rows = rows if kept else rows.where(F.isnull(_REMOVED))
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
+        return kept | self._write(name, rows.drop(_WRITE), partition_by)
+
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> dict[str, int]:
+        folder = f"data/{name}/{_WRITE}={next(self._write_order)}-{uuid.uuid4().hex}"
+        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
+        return {folder: size_in_bytes(self.spark, f"{self.root}/{folder}")}
+
+    def _enter(self, name: str, table: _Table) -> DataFrame:
+        self.tables[name] = table
+        written = self._scan(name, list(table.folders)[-1:])
         self.writes.append((name, written))
-        return folder, written
+        return written.where(F.isnull(_REMOVED)).drop(_REMOVED, _WRITE)
 
 
 class Store:
@@ -170,33 +201,46 @@ class Store:
         self.spark = spark
         self.root = (root or new_work_folder(spark)).rstrip("/")
         self._manifests = TextFolder(spark, f"{self.root}/manifests")
+        self._attempts = TextFolder(spark, f"{self.root}/runs")
         self._version = 0
-        self._run_ids: list[str] = []
-        self._published = _TableSet(spark, self.root, {})
+        self._published = State(spark, self.root, None, {})
 
     def has(self, name: str) -> bool:
         """Whether a table of that name has been published."""
-        return self._latest().has(name)
+        return self.latest().has(name)
 
-    def read(self, name: str, among: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, name: str, among: DataFrame | None = None, *, private: bool = False
+    ) -> DataFrame:
         """A table as last published. The frame keeps that state whatever is published later."""
-        return self._latest().read(name, among)
+        return self.latest().read(name, among, private=private)
 
     def folders(self) -> dict[str, list[str]]:
         """The folders in use, by table. Others hold earlier states or runs that never finished."""
-        tables = self._latest().tables
+        tables = self.latest().tables
         return {name: [f"{self.root}/{part}" for part in tables[name].folders] for name in tables}
 
-    @property
-    def run_id(self) -> str | None:
-        """The id of the run that published last."""
-        self._latest()
-        return self._run_ids[-1] if self._run_ids else None
+    def latest(self) -> State:
+        """The state that was published last."""
+
+        def is_unused(version: int) -> bool:
+            return not self._manifests.exists(_manifest_name(version))
+
+        if not is_unused(self._version + 1):
+            # Versions have no gaps, so the newest is found without listing a long history.
+            self._version = bisect_left(range(10**10), True, self._version + 2, key=is_unused) - 1
+            self._published = self._load(_manifest_name(self._version))
+        return self._published
 
     def has_run(self, run_id: str) -> bool:
-        """Whether a run of that id has been published, so that it must not be repeated."""
-        self._latest()
-        return run_id in self._run_ids
+        """Whether a run of that id has ever been published, so that it must not be repeated."""
+        return any(self._states_of(run_id))
+
+    def as_of(self, run_id: str) -> State:
+        """The state that a run published, however many have followed it."""
+        for state in self._states_of(run_id):
+            return state
+        raise LookupError(f"no run {run_id!r} has been published in {self.root}")
 
     @contextmanager
     def publish(self, run_id: str) -> Iterator[Draft]:
@@ -204,25 +248,36 @@ class Store:
 
         Raises `FileExistsError` if another writer has published in the meantime.
         """
-        draft = Draft(self._latest(), run_id)
-        name, run_ids = _manifest_name(self._version + 1), [*self._run_ids, run_id]
+        published = self.latest()
+        version = self._version + 1
+        draft = Draft(published, run_id, version)
         yield draft
-        manifest = {"run_ids": run_ids[-REMEMBERED_RUNS:], "tables": draft.tables}
-        self._manifests.create(name, json.dumps(manifest, default=asdict))
+        attempt = next(filterfalse(self._attempts.exists, _attempt_names(run_id)))
+        self._attempts.create(attempt, _manifest_name(version))
+        manifest = json.dumps({"run_id": run_id, "tables": draft.tables}, default=asdict)
+        self._manifests.create(_manifest_name(version), manifest)
+        self._version = version
+        self._published = State(self.spark, self.root, run_id, dict(draft.tables))
 
-    def _latest(self) -> _TableSet:
-        def is_unused(version: int) -> bool:
-            return not self._manifests.exists(_manifest_name(version))
+    def _states_of(self, run_id: str) -> Iterator[State]:
+        """An attempt counts if its manifest exists and was not written by another run instead."""
+        attempts = takewhile(self._attempts.exists, _attempt_names(run_id))
+        manifests = filter(self._manifests.exists, map(self._attempts.read, attempts))
+        return (state for state in map(self._load, manifests) if state.run_id == run_id)
 
-        if not is_unused(self._version + 1):
-            # Versions have no gaps, so the newest is found without listing a long history.
-            self._version = bisect_left(range(10**10), True, self._version + 2, key=is_unused) - 1
-            manifest = json.loads(self._manifests.read(_manifest_name(self._version)))
-            tables = {name: _Table(**entry) for name, entry in manifest["tables"].items()}
-            self._published = _TableSet(self.spark, self.root, tables)
-            self._run_ids = manifest["run_ids"]
-        return self._published
+    def _load(self, manifest_name: str) -> State:
+        manifest = json.loads(self._manifests.read(manifest_name))
+        tables = {name: _Table(**entry) for name, entry in manifest["tables"].items()}
+        return State(self.spark, self.root, manifest["run_id"], tables)
+
+
+def _schema_of(rows: DataFrame) -> dict:
+    return rows.drop(_REMOVED).schema.toNullable().jsonValue()
 
 
 def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"
+
+
+def _attempt_names(run_id: str) -> Iterator[str]:
+    return (f"{hashlib.sha256(run_id.encode()).hexdigest()}-{attempt}" for attempt in count())

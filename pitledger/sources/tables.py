@@ -8,6 +8,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from pitledger.session import side_by_side
+from pitledger.sources.checked import read_checked
 from pitledger.sources.schemas import SCHEMAS, check_schema
 
 
@@ -40,7 +41,11 @@ class Tables:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> Tables:
         """Tables stored as `<folder>/<name>.<format>`, in a typed format such as Parquet or ORC."""
-        return cls(lambda name: spark.read.load(table_path(folder, name, file_format), file_format))
+
+        def open_table(name: str) -> DataFrame:
+            return read_checked(spark, name, table_path(folder, name, file_format), file_format)
+
+        return cls(open_table)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str) -> Tables:

@@ -6,10 +6,9 @@ Each micro-batch is reduced on its own first, which also collapses heavily repea
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,7 +23,7 @@ from pitledger.plans.landing import DELIVERY_ORDER, delivery_verdict, is_accepte
 from pitledger.sources.schemas import FEED_COLUMNS
 from pitledger.sources.scratch import checkpoint
 from pitledger.sources.store import Draft, Store
-from pitledger.streaming.runtime import publish_batches, replay
+from pitledger.streaming.runtime import publish_batches, replay, updated_totals
 
 _SHIFT_GROUP = ("site_key", "shift_date", "shift_id")
 _LANDING_GROUP = ("site_key", "landed_date")
@@ -44,19 +43,6 @@ def _upsert_newer(draft: Draft, table: str, versions: DataFrame) -> tuple[DataFr
     return written, lookup(stored, written, "movement_id", how="left_semi")
 
 
-def _updated_totals(
-    draft: Draft, table: str, changes: DataFrame, keys: Sequence[str], *merges: Column
-) -> DataFrame:
-    """Merge changes with the stored totals of the groups that they touch."""
-    if draft.has(table):
-        # Packed into a struct, a null matches like any other value.
-        group = F.struct(*keys)
-        touched = changes.select(group.alias("group")).distinct()
-        stored = lookup(draft.read(table), touched, {"group": group}, how="left_semi")
-        changes = changes.unionByName(stored)
-    return changes.groupBy(*keys).agg(*merges)
-
-
 def start_upsert(
     deliveries: DataFrame, enricher: Enricher, store: Store, every: str | None = None
 ) -> StreamingQuery:
@@ -125,7 +111,7 @@ def start_shift_tonnage(
         kept = versions.select("movement_id", *DELIVERY_ORDER, *_SHIFT_GROUP, "tonnes", "counted")
         added, ousted = _upsert_newer(draft, "contributions", kept)
         changes = signed(added, 1).union(signed(ousted, -1))
-        totals = _updated_totals(draft, "shift_tonnage", changes, _SHIFT_GROUP, *sums)
+        totals = updated_totals(draft, "shift_tonnage", changes, _SHIFT_GROUP, *sums)
         draft.upsert("shift_tonnage", totals, _SHIFT_GROUP, remove=F.col("loads") == 0)
 
     return publish_batches(deliveries, store, write, every)
@@ -161,12 +147,12 @@ def start_lateness(
         if draft.has("arrivals"):
             seen = draft.read("arrivals", among=batch.select("delivery_id"))
             new = lookup(new, seen, "delivery_id", how="left_anti")
-        changes = draft.append("arrivals", new).select(
+        changes = draft.append("arrivals", new, order_by=["delivery_id"]).select(
             *_LANDING_GROUP,
             *(F.when(holds, 1).otherwise(0).alias(name) for name, holds in counted.items()),
             as_minutes(delay).alias("max_delay_minutes"),
         )
-        totals = _updated_totals(draft, "lateness", changes, _LANDING_GROUP, *merges)
+        totals = updated_totals(draft, "lateness", changes, _LANDING_GROUP, *merges)
         draft.upsert("lateness", totals, _LANDING_GROUP)
 
     arrivals = deliveries.select(

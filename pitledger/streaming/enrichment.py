@@ -38,8 +38,9 @@ def _revised(draft: Draft, verdicts: DataFrame, enricher: Enricher) -> DataFrame
     """The movements written earlier whose dumps have got a new verdict, relabelled."""
     label = material_label(F.col("spotted_as_waste"), enricher.rules)
     labels = enricher.ore_waste_entry(verdicts.select("dump_id", label.alias("ore_waste")))
-    earlier = draft.read("movements", among=verdicts.select("dump_id")).dropna(subset="ore_waste")
-    return update_from(earlier, labels, ["dump_id"])
+    members = checkpoint(draft.read("dump_members", among=verdicts.select("dump_id")))
+    earlier = draft.read("movements", among=members.select("movement_id"))
+    return update_from(earlier.dropna(subset="ore_waste"), labels, ["dump_id"])
 
 
 def start_enrichment(
@@ -47,7 +48,8 @@ def start_enrichment(
 ) -> StreamingQuery:
     """Keep `movements`, the enriched flagged movements, and `dump_verdicts` up to date.
 
-    Only the ore or waste label depends on other rows, so only it is ever revised.
+    Only the ore or waste label depends on other rows, so only it is ever revised. The narrow
+    table `dump_members` leads from a dump to the movements that its new evidence may relabel.
     """
     enricher.lookups.prepare(skip=["dump_verdicts"])
 
@@ -59,7 +61,9 @@ def start_enrichment(
             revised = _revised(draft, news, enricher)
             restaged = select_flagged(batch).select("movement_id")
             rows = rows.unionByName(revised.join(restaged, "movement_id", "left_anti"))
-        draft.upsert("movements", rows, ["movement_id"])
+        labelled = draft.upsert("movements", rows, ["movement_id"]).dropna(subset="ore_waste")
+        members = labelled.select("dump_id", "movement_id")
+        draft.append("dump_members", members, order_by=["dump_id"])
 
     unread = (name for name in DERIVED_COLUMNS if name != "spotted_name")
     return publish_batches(movements.drop(*unread), store, write, every)

@@ -10,36 +10,48 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitledger.config import DEFAULT_RULES, Rules
 from pitledger.enrichment.enricher import Enricher
+from pitledger.enrichment.equipment import with_equipment
 from pitledger.enrichment.scope import select_flagged
 from pitledger.functions.measures import count_loads, has_payload, is_standing, sum_tonnes
+from pitledger.functions.times import epoch_micros
 from pitledger.operators.lookup import lookup
 from pitledger.operators.spells import slot_spans, with_spell_start
-from pitledger.sources.scratch import checkpoint
+from pitledger.sources.scratch import checkpoint, work_table
 from pitledger.sources.store import Draft, Store
-from pitledger.streaming.runtime import publish_batches, replay
+from pitledger.streaming.runtime import publish_batches, replay, updated_totals
 
 FEED_WINDOW, FEED_SLIDE = "60 minutes", "15 minutes"
 
+_WINDOW_KEY = ("window_id", "dest_unit_id", "window_start")
 _TRUCK = "haul_equip_id"
 
 
 def start_hopper_feed(
     movements: DataFrame, enricher: Enricher, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `hopper_feed` up to date: what each hopper took in a sliding window."""
-    tipped = select_flagged(movements).where(is_standing() & has_payload())
-    windows = (
-        enricher.destination(tipped)
-        .where(F.col("dest_type").isin(*enricher.rules.hopper_types))
-        .groupBy("dest_unit_id", F.window("recorded_at", FEED_WINDOW, FEED_SLIDE))
-        .agg(count_loads(), sum_tonnes())
-        .selectExpr("dest_unit_id", "window.start AS window_start", "loads", "tonnes")
-    )
+    """Keep `hopper_feed` up to date: what each hopper took in a sliding window.
+
+    A row counts however late it comes, so the stored windows serve as the state. Their `window_id`
+    is their start as a number, by which a batch reads only the stretches of time that it touches.
+    """
+    enricher.lookups.prepare("dest_names", "dest_aliases")
+    sums = (F.sum("loads").alias("loads"), sum_tonnes())
 
-    def write(changed: DataFrame, draft: Draft) -> None:
-        draft.upsert("hopper_feed", changed, ["dest_unit_id", "window_start"])
+    def write(batch: DataFrame, draft: Draft) -> None:
+        added = checkpoint(
+            enricher.destination(batch)
+            .where(F.col("dest_type").isin(*enricher.rules.hopper_types))
+            .withColumn("window_start", F.window("recorded_at", FEED_WINDOW, FEED_SLIDE).start)
+            .groupBy("dest_unit_id", "window_start")
+            .agg(count_loads(), sum_tonnes())
+            .withColumn("window_id", epoch_micros(F.col("window_start")))
+        )
+        touched = added.select("window_id")
+        totals = updated_totals(draft, "hopper_feed", added, _WINDOW_KEY, *sums, among=touched)
+        draft.upsert("hopper_feed", totals, _WINDOW_KEY)
 
-    return publish_batches(windows, store, write, every)
+    tipped = select_flagged(movements).where(is_standing() & has_payload())
+    return publish_batches(tipped.select("dest_name", "recorded_at", "tonnes"), store, write, every)
 
 
 def stream_hopper_feed_rate(
@@ -47,7 +59,7 @@ def stream_hopper_feed_rate(
 ) -> DataFrame:
     """Stream the staging table, and return each hopper's hourly feed for every quarter hour."""
     store = replay(start_hopper_feed, "movements", data_dir, Store(spark, output_dir), rules)
-    return store.read("hopper_feed")
+    return store.read("hopper_feed").drop("window_id")
 
 
 def _sessions_near(draft: Draft, spans: DataFrame, gap: timedelta) -> DataFrame:
@@ -87,17 +99,19 @@ def start_truck_sessions(
     sessions serve as the state. Sessions that a late row joins together are replaced by one.
     """
     gap = timedelta(minutes=enricher.rules.session_gap_minutes)
+    machines = work_table(enricher.lookups.machines(attributes=False))
 
     def write(batch: DataFrame, draft: Draft) -> None:
-        spans = slot_spans(batch, [_TRUCK], "recorded_at", gap, count_loads(), sum_tonnes())
+        hauls = with_equipment(batch, machines, ["haul"]).dropna(subset=[_TRUCK, "recorded_at"])
+        spans = slot_spans(hauls, [_TRUCK], "recorded_at", gap, count_loads(), sum_tonnes())
         if draft.has("truck_sessions"):
             spans = checkpoint(spans)
             spans = spans.unionByName(_sessions_near(draft, spans, gap), allowMissingColumns=True)
         sessions = _changed_sessions(spans, gap)
         draft.upsert("truck_sessions", sessions, [_TRUCK, "started_at"], remove=F.isnull("loads"))
 
-    timed = enricher.truck(select_flagged(movements)).dropna(subset=[_TRUCK, "recorded_at"])
-    return publish_batches(timed.select(_TRUCK, "recorded_at", "tonnes"), store, write, every)
+    named = select_flagged(movements).select("haul_name", "haul_ext_id", "recorded_at", "tonnes")
+    return publish_batches(named, store, write, every)
 
 
 def stream_truck_sessions(

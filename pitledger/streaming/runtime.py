@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitledger.config import Rules
@@ -17,8 +18,8 @@ from pitledger.sources.tables import Tables, table_path
 REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 4000
 
-_ENOUGH_FILES = 3 * REPLAY_BATCHES
-_PIECES = "replayed_input"
+_PIECES = 3 * REPLAY_BATCHES
+_MAX_ROWS_PER_PIECE = 10_000_000
 
 
 def read_stream(
@@ -34,18 +35,23 @@ def read_stream(
 def stream_stored(store: Store, data_dir: str, table: str) -> DataFrame:
     """Stream a stored table in `REPLAY_BATCHES` micro-batches, or more if it is large.
 
-    A file is the smallest unit that Spark streams. A table of enough files is read in place. One
-    of fewer is cut into pieces once, which the store keeps so that a restart finds the same files.
+    A file is the smallest unit that Spark streams, so the table's files are first cut into even
+    pieces beside the store. That step is itself a stream: whenever a replay starts, it cuts exactly
+    the files that it has not seen.
     """
-    rows: DataFrame = getattr(Tables.from_folder(store.spark, data_dir), table)
-    folder, files = table_path(data_dir, table), len(rows.inputFiles())
-    if files < _ENOUGH_FILES and not store.has(_PIECES):
-        with store.publish(_PIECES) as draft:
-            draft.replace(_PIECES, rows, maxRecordsPerFile=math.ceil(rows.count() / _ENOUGH_FILES))
-    if store.has(_PIECES):
-        (folder,), files = store.folders()[_PIECES], len(store.read(_PIECES).inputFiles())
+    spark, pieces = store.spark, f"{store.root}/replay/pieces"
+    rows = getattr(Tables.from_folder(spark, data_dir), table).count()
+    # As a pattern, the path may name a single file as well as a folder.
+    source = read_stream(spark, table_path(data_dir, f"{{{table}}}"), table)
+    source.writeStream.trigger(availableNow=True).start(
+        pieces,
+        "parquet",
+        checkpointLocation=f"{store.root}/replay/checkpoint",
+        maxRecordsPerFile=min(math.ceil(rows / _PIECES), _MAX_ROWS_PER_PIECE),
+    ).awaitTermination()
+    files = len(spark.read.schema(SCHEMAS[table]).parquet(pieces).inputFiles())
     files_per_batch = min(math.ceil(files / REPLAY_BATCHES), MAX_FILES_PER_BATCH)
-    return read_stream(store.spark, folder, table, files_per_batch)
+    return read_stream(spark, pieces, table, files_per_batch)
 
 
 def publish_batches(
@@ -56,28 +62,44 @@ def publish_batches(
 ) -> StreamingQuery:
     """Start a query that passes each micro-batch to `write` and publishes the draft.
 
-    With `every`, such as "1 minute", it runs until stopped; without, until it has caught up.
+    With `every`, such as "1 minute", it runs until stopped; without, until it has caught up. Joins
+    and totals belong in `write`, where adaptive execution splits hot keys as in any batch job.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        run_id = f"batch-{batch_id}"
-        if store.has_run(run_id):
-            # Published just before a stop. Spark still needs it evaluated to commit its state.
-            batch.write.format("noop").mode("append").save()
-            return
-        with store.publish(run_id) as draft:
-            write(batch, draft)
+        # A batch comes again if it was published just before a stop.
+        if not store.has_run(run_id := f"batch-{batch_id}"):
+            with store.publish(run_id) as draft:
+                write(batch, draft)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(on_batch)
+        stream.writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", f"{store.root}/checkpoint")
         .trigger(**trigger)
         .start()
     )
 
 
+def updated_totals(
+    draft: Draft,
+    table: str,
+    changes: DataFrame,
+    keys: Sequence[str],
+    *merges: Column,
+    among: DataFrame | None = None,
+) -> DataFrame:
+    """Merge changes with the stored totals of the groups that they touch.
+
+    `among` narrows the stored totals that are read, as in `Store.read`.
+    """
+    rows = changes.withColumn("_touched", F.lit(True))
+    if draft.has(table):
+        rows = rows.unionByName(draft.read(table, among), allowMissingColumns=True)
+    totals = rows.groupBy(*keys).agg(*merges, F.max("_touched").alias("_touched"))
+    return totals.where("_touched").drop("_touched")
+
+
 def replay(
     start: Callable[[DataFrame, Enricher, Store], StreamingQuery],
     table: str,

@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from pitledger.operators.lookup import derive, fits_broadcast, lookup, restrict_to, smallest_per_key
+from pitledger.operators.lookup import derive, fits_broadcast, lookup, smallest_per_key
 from pitledger.operators.updates import latest_per_key, update_from, update_where
 from tests.support.tables import NO_BROADCAST, frame, physical_plan, settings, tuples
 
@@ -46,6 +46,7 @@ def test_a_table_is_broadcast_only_within_the_threshold(spark):
     small, large = spark.range(1000), spark.range(100_000)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
         assert fits_broadcast(small.join(small, "id"))
+        assert not fits_broadcast(small.union(small).union(small))
         assert not fits_broadcast(small, growth=3)
         assert not fits_broadcast(small.join(large, "id"))
 
@@ -65,12 +66,6 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark):
     assert "skew=true" in physical_plan(result)
 
 
-def test_restrict_to(spark, rows):
-    ids = frame(spark, [(4,), (2,), (2,)], "id int")
-    assert tuples(restrict_to(rows, ids)) == [(2, "b", 0), (4, "a", 0)]
-    assert tuples(restrict_to(rows, frame(spark, [], "id int"))) == []
-
-
 def test_update_where_reads_the_old_row_and_skips_null_conditions(rows):
     swapped = update_where(rows, F.col("k") == "a", {"id": F.col("v"), "v": F.col("id")})
     assert tuples(swapped) == [(0, "a", 1), (0, "a", 4), (2, "b", 0), (3, None, 0)]

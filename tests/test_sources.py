@@ -1,9 +1,12 @@
 from __future__ import annotations
 
+import re
+from decimal import Decimal
 from pathlib import Path
 from threading import Barrier
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,8 +19,12 @@ from pitledger.plans.evolution import (
     widen_table,
 )
 from pitledger.session import side_by_side
+from pitledger.sources.files import TextFolder
+from pitledger.sources.schemas import SCHEMAS
 from pitledger.sources.scratch import new_work_folder, shared_folder, work_table
-from tests.support.tables import frame, tuples
+from pitledger.sources.store import MAX_FOLDERS
+from tests.support.small_mine import SMALL_MINE, movement
+from tests.support.tables import frame, physical_plan, settings, to_arrow, tuples
 
 
 def test_every_missing_and_mistyped_column_is_reported(spark, small_mine):
@@ -27,6 +34,43 @@ def test_every_missing_and_mistyped_column_is_reported(spark, small_mine):
         tables.replace(units=broken).units.count()
 
 
+def table_of_files(spark, folder: Path, name: str, *files):
+    (folder / f"{name}.parquet").mkdir(parents=True)
+    for number, file in enumerate(files):
+        pq.write_table(file, folder / f"{name}.parquet/part {number}.parquet")
+    return getattr(Tables.from_folder(spark, str(folder)), name)
+
+
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [
+        *(("movements", n) for n in ("source_name", "dump_id", "is_active", "shift_date")),
+        *(("raw_movements", n) for n in ("tonnes", "recorded_at")),
+        ("equipment", "type_attrs"),
+    ],
+)
+def test_one_file_without_a_column_is_refused_in_either_order(spark, tmp_path, name, column):
+    sound = to_arrow(SMALL_MINE[name], SCHEMAS[name])
+    for order in (1, -1):
+        with pytest.raises(SchemaError, match=f"{column} is missing"):
+            table_of_files(spark, tmp_path / str(order), name, *[sound, sound.drop(column)][::order])
+
+
+def test_files_that_disagree_on_a_type_are_refused(spark, tmp_path):
+    sound = to_arrow(SMALL_MINE["units"], SCHEMAS["units"])
+    mistyped = sound.set_column(0, "unit_id", sound["unit_id"].cast("string"))
+    with pytest.raises(SchemaError, match="disagree on a column's type"):
+        table_of_files(spark, tmp_path, "units", sound, mistyped)
+
+
+def test_old_layouts_extra_columns_and_improbable_values_are_read(spark, tmp_path):
+    row = movement(1, "", "", shot="7", tonnes=Decimal("-999999.77"))
+    new = to_arrow([row], SCHEMAS["raw_movements"]).append_column("note", [["new"]])
+    table = table_of_files(spark, tmp_path, "raw_movements", new.drop(["shot", "note"]), new)
+    assert table.columns == new.column_names
+    assert tuples(table.select("shot", "note")) == [(None, None), ("7", "new")]
+
+
 def test_tables_from_orc_and_from_a_catalog(spark, small_mine, tmp_path):
     equipment = Tables.from_folder(spark, small_mine).equipment
     equipment.write.orc(str(tmp_path / "equipment.orc"))
@@ -118,6 +162,53 @@ def test_upserts_and_removals_with_and_without_compaction(spark, store, monkeypa
     assert tuples(store.read("t", among=frame(spark, [(2,), (3,)], "k int"))) == [(2, "c")]
 
 
+def test_a_run_is_remembered_however_many_follow(spark, store):
+    with store.publish("first") as draft:
+        draft.replace("a", pairs(spark, (1, "x")))
+    for number in range(1001):
+        with store.publish(str(number)) as draft:
+            draft.tables.clear()
+    assert tuples(Store(spark, store.root).as_of("first").read("a")) == [(1, "x")]
+    assert store.has_run("first") and not store.has("a")
+
+
+def test_a_run_that_stopped_just_before_its_manifest_does_not_count(store, monkeypatch):
+    create = TextFolder.create
+
+    def stop_at_manifest(self: TextFolder, name: str, text: str) -> None:
+        if name.endswith(".json"):
+            raise ConnectionError
+        create(self, name, text)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError), store.publish("stopped"):
+        patch.setattr(TextFolder, "create", stop_at_manifest)
+    for run_id in ("other", "stopped"):
+        assert not store.has_run("stopped")
+        with store.publish(run_id):
+            pass
+    assert store.has_run("stopped")
+
+
+def test_many_small_changes_neither_grow_the_plan_nor_rewrite_the_table(spark, store):
+    with store.publish("base") as draft:
+        draft.upsert("t", spark.range(100_000).selectExpr("int(id) k", "sha(string(id)) v"), ["k"])
+    (base,) = store.folders()["t"]
+    for number in range(MAX_FOLDERS + 1):
+        with store.publish(str(number)) as draft:
+            rows = pairs(spark, (0, str(number)), (number + 1, None))
+            draft.upsert("t", rows, ["k"], remove=F.isnull("v"))
+        if number in (2, MAX_FOLDERS - 2, MAX_FOLDERS):
+            found = store.read("t", among=frame(spark, [(0,), (1,)], "k int"))
+            with settings(spark, {"spark.sql.maxMetadataStringLength": "999"}):
+                scans = re.findall("FileScan.*", physical_plan(found))
+            assert len(scans) == 3 and all("LessThanOrEqual(k,1)" in scan for scan in scans)
+            assert tuples(found) == [(0, str(number))]
+    assert store.folders()["t"][0] == base and len(store.folders()["t"]) == 4
+    assert store.read("t").count() == 100_000 - MAX_FOLDERS - 1
+    with pytest.raises(ValueError, match="v is not in the key"):
+        store.read("t", among=rows.select("v"))
+
+
 def test_widening_a_table_leaves_its_files_alone_and_can_be_repeated(spark, tmp_path):
     pairs(spark, (1, "old")).write.saveAsTable("widened", path=str(tmp_path / "t"))
     files = {path: path.read_bytes() for path in Path(tmp_path, "t").glob("*.parquet")}

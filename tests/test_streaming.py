@@ -14,9 +14,9 @@ from pitledger import Enricher, Store
 from pitledger.sources.files import TextFolder
 from pitledger.sources.store import Draft
 from pitledger.streaming import deliveries, enrichment, operations
-from pitledger.streaming.runtime import read_stream, stream_stored
+from pitledger.streaming.runtime import publish_batches, read_stream, stream_stored
 from tests.support.small_mine import MORNING, delivery, movement
-from tests.support.tables import NO_BROADCAST, settings, tuples, write_rows
+from tests.support.tables import NO_BROADCAST, physical_plan, settings, tuples, write_rows
 
 
 class Feed:
@@ -103,7 +103,7 @@ def test_a_row_counts_in_its_windows_however_late_it_is(spark, feed):
     job = feed(operations.start_hopper_feed, "movements")
     job.land(tipped(1, 0), tipped(2, 60 * 24 * 30))
     with settings(spark, NO_BROADCAST):
-        windows = tuples(job.land(tipped(3, 15)).read("hopper_feed"))
+        windows = tuples(job.land(tipped(3, 15)).read("hopper_feed").drop("window_id"))
     assert [loads for _, _, loads, _ in windows] == [1, 2, 2, 2, 1, 1, 1, 1, 1]
 
 
@@ -112,7 +112,8 @@ def test_a_batch_published_just_before_a_stop_is_not_counted_again(feed, monkeyp
 
     def create_then_stop(self: TextFolder, name: str, text: str) -> None:
         create(self, name, text)
-        raise ConnectionError
+        if name.endswith(".json"):
+            raise ConnectionError
 
     job = feed(operations.start_hopper_feed, "movements")
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -155,3 +156,44 @@ def test_a_replay_that_stopped_midway_resumes(spark, small_mine, store, monkeypa
     assert tuples(store.read("truck_sessions")) == [(1, MORNING, MORNING, 6, 600)]
     sessions = operations.stream_truck_sessions(spark, small_mine, store.root)
     assert tuples(sessions) == [(1, MORNING, MORNING, 12, 1200), (2, MORNING, MORNING, 1, 100)]
+
+
+@pytest.mark.parametrize("files", [1, 8, 9])
+def test_a_replay_reads_the_files_that_landed_since_the_last(spark, store, tmp_path, files):
+    def land_and_replay(*numbers: int) -> list[tuple]:
+        for number in numbers:
+            file = tmp_path / f"raw_movements.parquet/{number}.parquet"
+            write_rows(file, "raw_movements", [delivery(number, 2, tipped(number, 0))])
+        return tuples(deliveries.stream_landing_lateness(spark, str(tmp_path), store.root))
+
+    for numbers, total in ((range(files), files), ([files], files + 1)):
+        assert land_and_replay(*numbers) == [("cinder crag", MORNING.date(), total, total, 0, 0, 120)]
+
+
+def test_a_movement_staged_again_in_another_dump_is_not_revised_with_the_old_one(feed):
+    job = feed(enrichment.start_enrichment, "movements")
+    job.land(movement(1, "CC_A_1_HG01", "SP1", dump_id=0))
+    job.land(movement(1, "CC_A_1_HG01", "SP1", dump_id=5))
+    store = job.land(movement(3, "", "", dump_id=0, is_required=0, spotted_name="CC_A_1_LG02"))
+    assert tuples(store.read("movements").select("dump_id", "ore_waste_id")) == [(5, 1501)]
+
+
+def test_hot_and_null_names_of_a_batch_are_spread_over_tasks(spark, small_mine, store, tmp_path):
+    names = "CASE WHEN id % 3 = 0 THEN 'HOP1' WHEN id % 3 = 1 THEN string(id % 999) END AS dest_name"
+    rows = spark.range(0, 300_000, numPartitions=8).selectExpr("xxhash64(id) AS load", names)
+    rows.write.parquet(str(tmp_path / "inbox"))
+    enricher, plans = Enricher.from_folder(spark, small_mine), []
+
+    def write(batch, draft) -> None:
+        resolved = enricher.destination(batch)
+        assert resolved.toArrow().num_rows == 300_000
+        plans.append(physical_plan(resolved))
+
+    tiny_partitions = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    }
+    with settings(spark, NO_BROADCAST | tiny_partitions):
+        stream = spark.readStream.schema(rows.schema).parquet(str(tmp_path / "inbox"))
+        publish_batches(stream, store, write).awaitTermination()
+    assert "skew=true" in plans[0]
