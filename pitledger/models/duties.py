@@ -23,9 +23,6 @@ _SHARES = {
     "reclaim_share": ("reclaim",),
     "ac_share": ("ac_rehandle", "ac_to_opf"),
 }
-# The grouping has settled when at most this share of trucks is nearer to another group's mean.
-_SETTLED = 0.002
-_MAX_PASSES = 300
 # Profiles within this squared distance differ by rounding only.
 _SAME_PROFILE = 1e-18
 
@@ -61,14 +58,15 @@ def with_duty_group(profiles: DataFrame, groups: int = DUTY_GROUPS) -> DataFrame
     """Add `duty_group` by Lloyd's algorithm. Each pass brings back one mean per group.
 
     Starting from equal bands of `pit_share` rather than at random makes the result reproducible,
-    and never worse than those bands.
+    and never worse than those bands. It ends when no truck is nearer to another group's mean.
     """
     group = F.least(F.floor(F.col("pit_share") * groups), F.lit(groups - 1)).cast("int")
-    for _ in range(_MAX_PASSES):
+    seen = []
+    while True:
         grouped = profiles.withColumn("duty_group", group)
         means = grouped.groupBy("duty_group").agg(*_means()).collect()
         if not means:
-            break
+            return grouped
         centres = [mean[1:] for mean in sorted(means)]
         if len(centres) < groups:
             # An empty group starts anew from the truck that fits worst.
@@ -76,11 +74,11 @@ def with_duty_group(profiles: DataFrame, groups: int = DUTY_GROUPS) -> DataFrame
             (worst,) = profiles.agg(F.max(misfit)).first()
             if worst[0] > _SAME_PROFILE:
                 centres.append(worst[1:])
+        # Groups that reproduce the means they were formed by have settled.
+        if centres in seen:
+            return grouped
+        seen.append(centres)
         group = _nearest(centres)["index"]
-        moving = grouped.agg(F.avg((group != F.col("duty_group")).cast("int"))).first()[0]
-        if moving <= _SETTLED:
-            break
-    return grouped
 
 
 def cluster_truck_duties(

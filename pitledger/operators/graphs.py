@@ -17,12 +17,12 @@ from pitledger.sources.scratch import checkpoint, work_table
 _FEW_EXITS = 8
 
 
-def climb(links: DataFrame, *, around_loops: bool = False) -> DataFrame:
+def climb(links: DataFrame) -> DataFrame:
     """Follow `parent` upward from every `node`, doubling the distance covered in each pass.
 
     Returns `node`, `path` (the node, then each ancestor once) and `ending`: 'rooted' at a null
-    parent, 'orphaned' at a parent without a row, or 'cyclic'. The path of a cyclic node is
-    complete only with `around_loops`.
+    parent, 'orphaned' at a parent without a row, or 'cyclic'. The path of a cyclic node may
+    end before it has gone around its loop.
     """
     walks = links.selectExpr(
         "node",
@@ -52,7 +52,7 @@ def climb(links: DataFrame, *, around_loops: bool = False) -> DataFrame:
         if walks.where("ending IS NULL").isEmpty():
             break
         # Every pass ends the shortest open walk that has an end. If none ended, all are cyclic.
-        if not around_loops and walks.where("was_open AND ending <> 'cyclic'").isEmpty():
+        if walks.where("was_open AND ending <> 'cyclic'").isEmpty():
             break
     return walks.selectExpr("node", "path", "coalesce(ending, 'cyclic') AS ending")
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pitledger.config import DEFAULT_RULES, Rules
 from pitledger.enrichment.enricher import Enricher
 from pitledger.enrichment.units import of_types
-from pitledger.functions.measures import count_loads, has_payload, ratio, sum_tonnes
+from pitledger.functions.measures import TONNES_TOTAL, count_loads, has_payload, ratio, sum_tonnes
 from pitledger.functions.text import fold
-from pitledger.operators.graphs import climb, nearest_targets
+from pitledger.operators.graphs import nearest_targets
 from pitledger.operators.lookup import lookup
+from pitledger.operators.trees import Forest
 from pitledger.sources.scratch import work_table
 
 TOP_ROUTES = 20
@@ -82,29 +83,22 @@ def top_haul_routes(
 
 
 def branch_tonnage(routed: DataFrame, units: DataFrame) -> DataFrame:
-    """Tonnes into, out of and within the branch under each unit."""
-    links = units.selectExpr("unit_id AS node", "parent_id AS parent")
-    paths = climb(links, around_loops=True).drop("ending")
+    """Tonnes into, out of and within the branch under each unit.
+
+    A route is booked at its two ends and at their lowest common ancestor. It lies within the
+    branches that hold that ancestor, and enters or leaves the others that hold one of its ends.
+    """
+    forest = Forest.of(units.selectExpr("unit_id AS node", "parent_id AS parent"))
     routes = routed.groupBy("source_unit_id", "dest_unit_id").agg(sum_tonnes())
-    for end in ("source", "dest"):
-        routes = lookup(routes, paths, {"node": f"{end}_unit_id"})
-        routes = routes.withColumn(f"above_{end}", F.coalesce("path", F.array()))
-    branches = {
-        "in": F.array_except("above_dest", "above_source"),
-        "out": F.array_except("above_source", "above_dest"),
-        "within": F.array_intersect("above_source", "above_dest"),
-    }
-    by_way = F.map_from_arrays(F.lit(list(branches)), F.array(*branches.values()))
-    crossings = routes.select("tonnes", F.explode(by_way).alias("way", "unit_ids")).select(
-        F.explode("unit_ids").alias("unit_id"), "way", "tonnes"
-    )
-    members = paths.select(F.explode("path").alias("unit_id"), F.lit(1).alias("member"))
-    totals = (sum_tonnes(f"tonnes_{way}", F.col("way") == way) for way in branches)
-    return (
-        members.unionByName(crossings, allowMissingColumns=True)
-        .groupBy("unit_id")
-        .agg(F.count("member").alias("branch_units"), *totals)
-    )
+    routes = forest.with_common_ancestor(routes, "source_unit_id", "dest_unit_id", "common")
+    bookings = routes.selectExpr("""stack(3,
+        dest_unit_id, tonnes, NULL, NULL,
+        source_unit_id, NULL, tonnes, NULL,
+        common, -tonnes, -tonnes, tonnes) AS (node, tonnes_in, tonnes_out, tonnes_within)""")
+    members = units.selectExpr("unit_id AS node", "1L AS branch_units")
+    sums = forest.branch_sums(members.unionByName(bookings, allowMissingColumns=True))
+    totals = (F.coalesce(n, F.lit(0)).cast(TONNES_TOTAL).alias(n) for n in bookings.columns[1:])
+    return sums.select(F.col("node").alias("unit_id"), "branch_units", *totals)
 
 
 def unit_subtree_tonnage(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitledger.config import DEFAULT_RULES, Rules
 from pitledger.enrichment.enricher import Enricher
 from pitledger.functions.measures import TONNES_TOTAL, differs, has_payload, sum_tonnes
-from pitledger.operators.lookup import lookup
+from pitledger.operators.lookup import lookup, skew_join
 from pitledger.operators.ordered import OrderedGroups
 from pitledger.sources.scratch import work_table
 
@@ -17,6 +17,14 @@ REHANDLE_PASSES = 10
 # The plan of the ore shares is cut after this many passes.
 _PASSES_PER_PLAN = 10
 
+# The tonnes from `low` to `high` within a load. Followed back through so many `deposits`, they
+# either came from an `origin`, or lay `shift` further on within the load `via`.
+_PART = {
+    **dict.fromkeys(("movement_id", "via", "origin"), "bigint"),
+    **dict.fromkeys(("low", "high", "shift"), TONNES_TOTAL),
+    "deposits": "int",
+}
+
 
 def pile_entries(routed: DataFrame, pile_types: tuple[int, ...]) -> DataFrame:
     """A row for each end of a movement that is a pile: its `unit_id`, and `is_deposit`."""
@@ -48,7 +56,8 @@ def first_in_first_out(entries: DataFrame) -> DataFrame:
     """Allocate each pile's withdrawals to its deposits in order of time.
 
     Either side is laid end to end on a line of tonnes. Two stretches overlap where the later one
-    starts, so merging both sides by their starts finds every pair without a join.
+    starts, so merging both sides by their starts finds every pair without a join. Returns each
+    overlap's `unit_id`, `start` and `end`, and its `deposit` and `withdrawal` with their own.
     """
     entries = entries.select("unit_id", "is_deposit", "recorded_at", "movement_id", "tonnes")
     stretches = (
@@ -58,7 +67,7 @@ def first_in_first_out(entries: DataFrame) -> DataFrame:
             "unit_id",
             "is_deposit",
             "end - tonnes AS start",
-            "struct(movement_id, recorded_at, end) AS own",
+            "struct(recorded_at, movement_id, end - tonnes AS start, end) AS own",
         )
     )
     merged = OrderedGroups.of(stretches, ["unit_id"], ["start", "is_deposit"]).scan(
@@ -75,16 +84,16 @@ def first_in_first_out(entries: DataFrame) -> DataFrame:
             "if(is_deposit, last_withdrawal, own) AS withdrawal",
         )
         .where("deposit.end > start AND withdrawal.end > start")
-        .selectExpr(
-            "withdrawal.movement_id AS withdrawal_id",
-            "deposit.movement_id AS deposit_id",
-            "unit_id",
-            f"CAST(least(deposit.end, withdrawal.end) - start AS {TONNES_TOTAL}) AS tonnes",
-            "deposit.recorded_at > withdrawal.recorded_at AS overdrawn",
-        )
+        .withColumn("end", F.least("deposit.end", "withdrawal.end"))
     )
 
 
+def _moved_loads(enricher: Enricher) -> DataFrame:
+    """The standing movements with a time and a weight that went from one place to another."""
+    timed = enricher.standing().where(has_payload()).dropna(subset="recorded_at")
+    return enricher.route(timed).where(differs("source_unit_id", "dest_unit_id"))
+
+
 def stockpile_fifo_provenance(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -92,10 +101,90 @@ def stockpile_fifo_provenance(
 
     `overdrawn` marks tonnes that were taken before they were tipped.
     """
-    enricher = Enricher.from_folder(spark, data_dir, rules)
-    timed = enricher.standing().where(has_payload()).dropna(subset="recorded_at")
-    moved = enricher.route(timed).where(differs("source_unit_id", "dest_unit_id"))
-    return first_in_first_out(pile_entries(moved, rules.stockpile_types))
+    moved = _moved_loads(Enricher.from_folder(spark, data_dir, rules))
+    return first_in_first_out(pile_entries(moved, rules.stockpile_types)).selectExpr(
+        "withdrawal.movement_id AS withdrawal_id",
+        "deposit.movement_id AS deposit_id",
+        "unit_id",
+        f"CAST(end - start AS {TONNES_TOTAL}) AS tonnes",
+        "deposit.recorded_at > withdrawal.recorded_at AS overdrawn",
+    )
+
+
+def _as_parts(rows: DataFrame, **values: str) -> DataFrame:
+    """Select the columns of `_PART`, each from the expression given or else by its name."""
+    return rows.selectExpr(*(f"CAST({values.get(n, n)} AS {_PART[n]}) AS {n}" for n in _PART))
+
+
+def trace_to_origins(moved: DataFrame, pile_types: tuple[int, ...]) -> DataFrame:
+    """Cut every load into parts by where they were dug, first in, first out through any piles.
+
+    Returns the columns of `_PART`, with no `via` left. Each pass replaces a part's carrier by what
+    is known of that carrier's own parts, and so doubles the rehandles that have been seen through.
+    """
+    overlaps = first_in_first_out(pile_entries(moved, pile_types))
+    supplied = work_table(
+        _as_parts(
+            overlaps.where("deposit < withdrawal"),
+            movement_id="withdrawal.movement_id",
+            low="start - withdrawal.start",
+            high="end - withdrawal.start",
+            via="deposit.movement_id",
+            shift="withdrawal.start - deposit.start",
+            origin="NULL",
+            deposits="1",
+        )
+    )
+    # Earlier deposits supply a load from its start. Whatever they leave comes from its source.
+    reach = supplied.groupBy("movement_id").agg(F.max("high").alias("reach"))
+    fresh = _as_parts(
+        lookup(moved, reach, "movement_id"),
+        low="coalesce(reach, 0)",
+        high="tonnes",
+        via="NULL",
+        shift="0",
+        origin="source_unit_id",
+        deposits="0",
+    )
+    traced, pending = work_table(fresh.where("low < high")), supplied
+    while not pending.isEmpty():
+        carriers = traced.union(pending).select("movement_id", F.struct("*").alias("was"))
+        overlap = F.expr("low + shift < was.high AND was.low < high + shift")
+        followed = work_table(
+            _as_parts(
+                skew_join(pending, carriers, {"movement_id": "via"}, where=overlap),
+                low="greatest(low, was.low - shift)",
+                high="least(high, was.high - shift)",
+                via="was.via",
+                shift="shift + was.shift",
+                origin="was.origin",
+                deposits="deposits + was.deposits",
+            )
+        )
+        traced = traced.union(followed.where("via IS NULL"))
+        pending = followed.where("via IS NOT NULL")
+    return traced
+
+
+def trace_hopper_feed_to_origin(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Split every load tipped into a hopper by where it was dug, through any number of rehandles.
+
+    Tonnes that no earlier deposit accounts for have the stockpile itself as their origin.
+    `max_deposits` is the most deposits that any of the tonnes went through.
+    """
+    ends = ("source_unit_id", "source_type", "dest_unit_id", "dest_type")
+    loads = _moved_loads(Enricher.from_folder(spark, data_dir, rules))
+    moved = work_table(loads.select("movement_id", "recorded_at", "tonnes", *ends))
+    fed = moved.where(F.col("dest_type").isin(*rules.hopper_types))
+    return (
+        trace_to_origins(moved, rules.stockpile_types)
+        .join(fed.select("movement_id", "dest_unit_id"), "movement_id")
+        .withColumn("tonnes", F.col("high") - F.col("low"))
+        .groupBy("movement_id", F.col("origin").alias("origin_unit_id"), "dest_unit_id")
+        .agg(sum_tonnes(), F.max("deposits").alias("max_deposits"))
+    )
 
 
 def blend_shares(inflows: DataFrame, passes: int) -> DataFrame:

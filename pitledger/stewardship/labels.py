@@ -12,33 +12,42 @@ from pitledger.enrichment.enricher import Enricher
 from pitledger.enrichment.equipment import smex_labels
 from pitledger.enrichment.material import material_label
 from pitledger.enrichment.spotting import material_code, site_matrix
-from pitledger.enrichment.units import designated_labels
+from pitledger.enrichment.units import designated_labels, of_types
 from pitledger.enrichment.vocabulary import family_by_code, family_by_name, with_entry
 from pitledger.functions.text import fold, matches
 from pitledger.operators.lookup import lookup
-from pitledger.sources.tables import Tables
 
 
 def vocabulary_gaps(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The labels in master data that the vocabulary lacks, with the `records` that use them.
 
     A gap of the kinds 'loader' and 'smex' holds movements in quarantine; one of the kinds
-    'category' and 'dig_zone' lets them be booked without that attribute. A machine counts as a
-    loader if its model has a SMEX label.
+    'source_category', 'dest_category' and 'dig_zone' lets them be booked without that attribute.
+    A machine counts as a loader if its model has a SMEX label or any movement names it as one.
+    Any unit may be a source, but only those that may receive material need a destination category.
     """
-    tables = Tables.from_folder(spark, data_dir)
-    vocab, smex = tables.vocab, smex_labels(rules)
+    enricher = Enricher.from_folder(spark, data_dir, rules)
+    tables, smex = enricher.tables, smex_labels(rules)
+    vocab, categories = tables.vocab, designated_labels(tables.unit_attrs, rules)
+    receivers = of_types(tables.units, rules.destination_types).select("unit_id")
     zones = tables.measure_attrs.where(F.col("attr_code") == rules.zone_measure_attr)
+    loading = enricher.equipment(enricher.feed(), ["load"]).groupBy("load_equip_id").count()
+    machines = lookup(tables.equipment, loading, {"load_equip_id": "equip_id"})
+    loaders = machines.where((F.size(smex) > 0) | F.isnotnull("count"))
     uses = {
-        "loader": (tables.equipment.where(F.size(smex) > 0).select("equip_name"), vocab),
+        "loader": (loaders.select("equip_name"), vocab),
         "smex": (
             tables.equipment.select(F.explode(smex)),
             family_by_code(vocab, rules.smex_family),
         ),
-        "category": (
-            designated_labels(tables.unit_attrs, rules).select("label"),
+        "source_category": (
+            categories.select("label"),
             family_by_name(vocab, rules.source_category_family_name),
         ),
+        "dest_category": (
+            lookup(categories, receivers, "unit_id", how="left_semi").select("label"),
+            family_by_name(vocab, rules.dest_category_family_name),
+        ),
         "dig_zone": (zones.select("zone_label"), family_by_code(vocab, rules.zone_family)),
     }
     looked_up = (

@@ -30,12 +30,6 @@ def parents() -> dict:
     return forest | chain | long_loop
 
 
-def test_climb_around_loops(spark, parents):
-    links = frame(spark, list(parents.items()), "node bigint, parent bigint")
-    wanted = [(node, *walk_up(parents, node)) for node in sorted(parents)]
-    assert tuples(climb(links, around_loops=True)) == wanted
-
-
 def test_climb_recognises_a_loop_without_going_around_it(spark, parents):
     walks = tuples(climb(frame(spark, list(parents.items()), "node bigint, parent bigint")))
     assert len(walks) == len(parents)
