@@ -19,10 +19,13 @@ from pitledger.models.duties import cluster_truck_duties
 from pitledger.models.locations import learn_location_matcher
 from pitledger.models.payloads import estimate_missing_payloads
 from pitledger.models.voids import predict_voided_dumps
+from pitledger.plans.archive import archive_steps
+from pitledger.plans.corrections import correct_ledger
 from pitledger.plans.enrich import carry_over, enrichment_steps
 from pitledger.plans.job import run_job
 from pitledger.plans.master_updates import reflag_steps
 from pitledger.plans.release import import_steps, release_steps
+from pitledger.plans.repair import repair_steps
 from pitledger.reports import fleet, flows, production, stockpiles
 from pitledger.session import build_session
 from pitledger.sources.store import Store
@@ -46,6 +49,8 @@ JOBS = {
     "release": release_steps,
     "import": import_steps,
     "reflag": reflag_steps,
+    "repair": repair_steps,
+    "archive": archive_steps,
 }
 
 MODELS = {
@@ -88,6 +93,11 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     run_job(store, args.name, JOBS[args.name](tables, args.rules), run_id=args.run_id)
 
 
+def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
+    store = Store(spark, args.output)
+    correct_ledger(store, store.as_of(args.old_run), store.as_of(args.new_run))
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     table, start = STREAMS[args.name]
     rows = read_stream(spark, table_path(args.input, table), table, args.files_per_batch)
@@ -136,6 +146,11 @@ def _parser() -> argparse.ArgumentParser:
     command("train", _train, MODELS, "Train a model and publish it with its scores.")
     report = command("report", _report, REPORTS, "Write one result into a new folder.")
     report.add_argument("--format", default="parquet", choices=["parquet", "orc", "csv", "json"])
+    correct = commands.add_parser("correct", help="Publish the ledger entries between two runs.")
+    correct.add_argument("old_run", help="the run whose ledger has been booked")
+    correct.add_argument("new_run", help="the run whose ledger is to stand")
+    correct.add_argument("--output", required=True, help="folder that both runs published to")
+    correct.set_defaults(action=_correct, name="correct")
     return parser
 
 

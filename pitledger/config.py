@@ -84,6 +84,9 @@ class Rules:
     train_movements_before: datetime = datetime(2024, 3, 15)
     train_units_before: datetime = datetime(2024, 2, 10)
 
+    # Settled movements recorded before this time leave the staging table for the archive.
+    archive_before: datetime = datetime(2024, 3, 1)
+
     @property
     def classes(self) -> tuple[MovementClass, ...]:
         """The movement classes. Should type lists overlap, the first class that fits wins."""

@@ -2,17 +2,40 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import date, datetime
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from pitledger import DEFAULT_RULES, Enricher, SchemaError, Store, Tables
+from pitledger.cli import main
 from pitledger.functions.times import local_time
+from pitledger.plans.archive import archive_settled_movements, archive_steps
+from pitledger.plans.corrections import correct_ledger
 from pitledger.plans.enrich import carry_over
 from pitledger.plans.job import run_job
-from pitledger.plans.landing import merge_deliveries, validate_raw_landing
+from pitledger.plans.landing import (
+    merge_deliveries,
+    merge_parts,
+    screen_deliveries,
+    validate_raw_landing,
+)
 from pitledger.plans.master_updates import reflag, rerun_with_master_data
 from pitledger.plans.release import import_steps, write_release
-from tests.support.tables import by_key, frame, tuples
+from pitledger.plans.repair import repair_aliases_and_release, repair_steps
+from pitledger.sources.schemas import SCHEMAS
+from tests.support.small_mine import SMALL_MINE, movement
+from tests.support.tables import (
+    NO_BROADCAST,
+    by_key,
+    frame,
+    physical_plan,
+    settings,
+    tuples,
+    write_tables,
+)
 
 STATE = ("movements", "aliases", "ledger", "held", "rejected")
 
@@ -53,7 +76,7 @@ def test_import_releases_or_holds_every_flagged_movement(imported):
         (5, "no_movement_id"),
         (6, "shot_too_long"),
     ]
-    assert ("SP2~New", "SP2", True) in tuples(imported.read("aliases"))
+    assert ("SP2~New", "SP2", True) in tuples(imported.read("aliases", private=True))
 
 
 def test_faulty_master_data_stops_an_import_before_its_first_step(tables):
@@ -69,7 +92,7 @@ def test_each_step_is_logged_once(imported):
     log = imported.read("run_log").where("run_id = 'first'")
     assert tuples(log.select("step_no", "step", "table", "rows")) == [
         (1, "reject_deliveries", "rejected", 2),
-        (2, "merge_deliveries", "movements", 16),
+        (2, "merge_deliveries", "last_merge", 3),
         (3, "learn_aliases", "aliases", 6),
         (4, "enrich_movements", "audit", 31),
         (4, "enrich_movements", "movements", 16),
@@ -85,11 +108,12 @@ def test_a_published_run_is_not_repeated(imported, tables):
 
 def test_a_second_run_on_the_written_tables_changes_nothing_but_the_audit(imported, tables):
     def state() -> dict:
-        return {name: tuples(imported.read(name).drop("merge_action", "learned")) for name in STATE}
+        return {name: tuples(imported.read(name)) for name in STATE}
 
     before = state()
     run_job(imported, "import", import_steps(carry_over(tables, imported)), run_id="second")
     assert state() == before
+    assert all(imported.read(name).schema == SCHEMAS[name] for name in ("movements", "aliases"))
     runs = imported.read("audit").groupBy("run_id")
     audits = runs.agg(F.count("step"), F.sum("rows_changed") > 0)
     assert tuples(audits) == [("first", 31, True), ("second", 31, False)]
@@ -147,3 +171,88 @@ def test_screening_twice_doubles_nothing(spark, small_mine, store):
     assert first == second
     assert [copies for *_, copies, _ in first] == [1, 2, 1, 1, 1, 1]
     assert all("/landed_date=" in file for file in store.read("accepted").inputFiles())
+
+
+def test_screening_keeps_extra_columns(tables):
+    screened = screen_deliveries(tables.raw_movements.withColumn("note", F.lit("x")), DEFAULT_RULES)
+    assert tuples(screened.select("note")) == [("x",)] * 6
+
+
+@pytest.mark.parametrize("values", [{}, NO_BROADCAST], ids=["few ids", "many ids"])
+def test_rows_that_a_feed_does_not_touch_are_not_shuffled(spark, tables, values):
+    with settings(spark, values):
+        touched, others = merge_parts(tables.movements, tables.raw_movements, DEFAULT_RULES)
+        assert (sorted(by_key(touched)), len(by_key(others))) == ([1, 12, 16], 13)
+    assert "Exchange" not in physical_plan(others).partition("FileScan")[0]
+
+
+def test_corrections_turn_the_old_ledger_into_the_new_one_once(spark, store):
+    fields = "movement_id bigint, source_key string, tonnes decimal(8,2)"
+    ledgers = {
+        "old": [(1, None, 10), (2, "a", 20), (3, "a", 30), (4, "a", None)],
+        "new": [(1, None, 10), (2, "a ", 20), (4, "a", 40), (5, None, None)],
+        "later": [],
+    }
+    for run_id, rows in ledgers.items():
+        with store.publish(run_id) as draft:
+            draft.replace("ledger", frame(spark, rows, fields))
+    main(["correct", "old", "new", "--output", store.root])
+    old, new = store.as_of("old"), store.as_of("new")
+    entries = correct_ledger(store, old, new)
+    assert tuples(entries) == [
+        (2, "booking", "changed", "a ", 20),
+        (2, "reversal", "changed", "a", -20),
+        (3, "reversal", "withdrawn", "a", -30),
+        (4, "booking", "changed", "a", 40),
+        (4, "reversal", "changed", "a", None),
+        (5, "booking", "added", None, None),
+    ]
+    corrected = old.read("ledger").unionByName(entries, allowMissingColumns=True)
+    totals = [rows.groupBy("source_key").sum("tonnes") for rows in (corrected, new.read("ledger"))]
+    assert tuples(totals[0]) == tuples(totals[1])
+    assert (correct_ledger(store, new, old).count(), store.read("corrections").count()) == (6, 12)
+
+
+def test_archiving_moves_whole_settled_dumps_and_keeps_earlier_ones(spark, store, tmp_path):
+    cut = DEFAULT_RULES.archive_before
+    rows = [
+        movement(1, "", "", is_required=None, dump_id=None),
+        movement(2, "", "", is_required=0, dump_id=0),
+        movement(3, "", "", dump_id=0),
+        movement(4, "", "", is_required=2, recorded_at=cut),
+        movement(5, "", "", is_required=0, recorded_at=None, dump_id=None),
+    ]
+    folder = write_tables(tmp_path / "mine", {"movements": rows})
+    for _ in range(2):
+        assert [row[:3] for row in tuples(archive_settled_movements(spark, folder, store.root))] == [
+            (1, "archived", date(2024, 1, 1)),
+            (2, "kept_for_dump", None),
+            *((number, "kept", None) for number in (3, 4, 5)),
+        ]
+    given = Tables.from_folder(spark, folder)
+    later = replace(DEFAULT_RULES, archive_before=datetime(2025, 1, 1))
+    run_job(store, "archive", archive_steps(carry_over(given, store), later))
+    archive = store.read("archive")
+    assert sorted(by_key(archive)) == [1, 4]
+    assert all("/archive_month=" in file for file in archive.inputFiles())
+    both = archive.drop("archive_month").union(store.read("movements"))
+    assert tuples(both) == tuples(given.movements)
+
+
+def test_only_doubtless_aliases_are_adopted_and_only_once(spark, store, tmp_path):
+    rows = [
+        movement(1, "Older", "HOP", tonnes=Decimal(70)),
+        movement(2, "older ", "OLDER", haul_name=None),
+        movement(3, "SP3", "AC2"),
+        movement(4, "CC_A_1_XL02", "SP1"),
+        movement(5, "CC_A_1_XL02", "SP1", source_site="Elsewhere"),
+    ]
+    aliases = [("OLDER", "OLDSP"), ("OLDSP", "SP2"), ("CC_A_1_XL02", "OLDSP")]
+    folder = write_tables(tmp_path / "mine", SMALL_MINE | {"movements": rows, "aliases": aliases})
+    assert tuples(repair_aliases_and_release(spark, folder, store.root)) == [
+        ("hop", "HOP1", "typo", 1, 1, 70),
+        ("older", "SP2", "chain", 2, 1, 70),
+    ]
+    run_job(store, "repair", repair_steps(carry_over(Tables.from_folder(spark, folder), store)))
+    assert tuples(store.read("aliases")) == sorted([*aliases, ("hop", "HOP1"), ("older", "SP2")])
+    assert [sorted(by_key(store.read(name))) for name in ("ledger", "held")] == [[1, 4], [2, 3, 5]]
