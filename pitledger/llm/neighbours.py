@@ -29,10 +29,12 @@ from pitledger.operators.lookup import lookup
 from pitledger.sources.scratch import work_table
 
 _LEAF_SIZE = 128
-# Each wave of visits reaches this many times as many cells as the one before.
+# Each wave of visits reaches this many times as many leaves or cells as the one before.
 _WAVE_GROWTH = 8
 # The most numbers in a working array.
 _WORKING_SET = 2**20
+# Leeway on the unit sphere, so that rounding never hides a copy or a tie.
+_ROUNDING = 1e-9
 
 _FOUND = "query_id long, vec_id long, score double"
 
@@ -91,50 +93,84 @@ class _Space:
     def project_queries(self, vectors: np.ndarray) -> np.ndarray:
         return vectors / np.linalg.norm(vectors, axis=1)[:, None] @ self.directions[:-1]
 
-    def reach(self, queries: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        """The stopping test: the squared projected distance within which such scores are due."""
-        cosines = scores / self.largest_norm / np.linalg.norm(queries, axis=1)
-        # The last term keeps rounding from hiding a query's exact copies.
-        return self.stretch * (2 - 2 * cosines) + 1e-9
-
+    def ceilings(self, queries: np.ndarray) -> np.ndarray:
+        """The largest score that each query could have."""
+        return np.linalg.norm(queries, axis=1) * self.largest_norm
 
-def _keep_best(best: tuple, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> tuple:
-    """Merge finds into `best`, the matrices of ids and of scores with a row per query."""
-    queries, k = best[0].shape
-    rows = np.r_[np.repeat(np.arange(queries), k), rows]
-    ids, scores = np.r_[best[0].ravel(), ids], np.r_[best[1].ravel(), scores]
-    order = np.lexsort((ids, -scores, rows))
-    chosen = order[np.searchsorted(rows[order], np.arange(queries))[:, None] + np.arange(k)]
-    return ids[chosen], scores[chosen]
+    def reach(self, scores: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
+        """The stopping test: the squared projected distance within which such scores are due."""
+        return self.stretch * (2 - 2 * scores / ceilings) + _ROUNDING
+
+
+def _waves(count: int) -> Iterator[slice]:
+    """The nearest of so many leaves or cells, and then ever more of them at a time."""
+    wave = slice(0, 1)
+    while wave.start < count:
+        yield wave
+        wave = slice(wave.stop, wave.stop * _WAVE_GROWTH)
+
+
+class _Walk:
+    """Some queries on their way through a kd-tree, with the best that each has met."""
+
+    def __init__(self, visits: pa.RecordBatch, space: _Space, k: int) -> None:
+        self.space = space
+        self.own_ids = visits["query_id"].to_numpy()
+        self.queries = space.matrix(visits["vector"])
+        self.origins = space.project_queries(self.queries)
+        self.ceilings = space.ceilings(self.queries)
+        self.floors = np.array(visits["floor"])
+        self.ids = np.zeros((len(visits), k), np.int64)
+        self.scores = np.full((len(visits), k), -np.inf)
+
+    def reach(self, rows: np.ndarray | slice) -> np.ndarray:
+        return self.space.reach(self.floors[rows], self.ceilings[rows])[:, None]
+
+    def meet(self, rows: np.ndarray, ids: np.ndarray, at: np.ndarray, vectors: np.ndarray) -> None:
+        """Let some queries verify those points of a leaf, projected `at`, that are in reach."""
+        origins = self.origins[rows]
+        gaps = (at**2).sum(axis=1) - 2 * origins @ at.T
+        due = gaps <= self.reach(rows) - (origins**2).sum(axis=1)[:, None]
+        rows, due = rows[due.any(axis=1)], due[due.any(axis=1)]
+        bars = self.floors[rows] - _ROUNDING * self.ceilings[rows]
+        who, met = np.nonzero(due & (self.queries[rows] @ vectors.T >= bars[:, None]))
+        others = ids[met] != self.own_ids[rows[who]]
+        rows, met = rows[who[others]], met[others]
+        # A matrix product rounds by position, so the contenders are scored once more, pair by
+        # pair. Copies of a vector then tie exactly, wherever they lie.
+        step = max(1, _WORKING_SET // vectors.shape[1])
+        for some in (slice(start, start + step) for start in range(0, len(rows), step)):
+            scores = np.einsum("pd,pd->p", self.queries[rows[some]], vectors[met[some]])
+            self._keep_best(rows[some], ids[met[some]], scores)
+
+    def _keep_best(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        changed, k = np.unique(rows), self.ids.shape[1]
+        rows = np.concatenate([changed.repeat(k), rows])
+        ids = np.concatenate([self.ids[changed].ravel(), ids])
+        scores = np.concatenate([self.scores[changed].ravel(), scores])
+        order = np.lexsort((ids, -scores, rows))
+        best = order[np.searchsorted(rows[order], changed)[:, None] + np.arange(k)]
+        self.ids[changed], self.scores[changed] = ids[best], scores[best]
+        self.floors[changed] = np.maximum(self.floors[changed], scores[best[:, -1]])
 
 
 def _search_cell(points: pa.Table, visits: pa.Table, space: _Space, k: int) -> Iterator[tuple]:
-    """Walk the kd-tree of some points for many queries abreast, a leaf per query and step."""
+    """Walk the kd-tree of some points from near to far. A wave's visitors share a leaf's work."""
     ids, vectors = points["vec_id"].to_numpy(), space.matrix(points["vector"])
     projected = space.project_points(vectors)
     tree = KdTree.build(projected, _LEAF_SIZE)
-    in_leaves = projected[tree.members]
-    abreast = max(1, _WORKING_SET // (_LEAF_SIZE * max(space.directions.shape)))
-    for group in visits.combine_chunks().to_batches(abreast):
-        own_ids, queries = group["query_id"].to_numpy(), space.matrix(group["vector"])
-        origins, floors = space.project_queries(queries), group["floor"].to_numpy()
-        best = np.zeros((len(group), k), np.int64), np.full((len(group), k), -np.inf)
-        order, distances = tree.leaves_by_distance(origins)
-        for leaves, nearest in zip(order.T, distances.T, strict=True):
-            reach = space.reach(queries, floors)
-            if not len(going := np.flatnonzero(nearest <= reach)):
-                break
-            members = tree.members[leaves[going]]
-            offsets = in_leaves[leaves[going]] - origins[going, None]
-            due = np.einsum("qpm,qpm->qp", offsets, offsets) <= reach[going, None]
-            due &= (members >= 0) & (ids[members] != own_ids[going, None])
-            rows, met = going[due.nonzero()[0]], members[due]
-            scores = np.einsum("pd,pd->p", queries[rows], vectors[met])
-            good = scores >= floors[rows]
-            best = _keep_best(best, rows[good], ids[met[good]], scores[good])
-            floors = np.maximum(floors, best[1][:, -1])
-        found = best[1] > -np.inf
-        yield own_ids[found.nonzero()[0]], best[0][found], best[1][found]
+    members = (padded[padded >= 0] for padded in tree.members)
+    contents = [(ids[held], projected[held], vectors[held]) for held in members]
+    for group in visits.combine_chunks().to_batches(_WORKING_SET // _LEAF_SIZE):
+        walk = _Walk(group, space, k)
+        order, distances = tree.leaves_by_distance(walk.origins)
+        for wave in _waves(len(tree)):
+            due = distances[:, wave] <= walk.reach(slice(None))
+            rows, leaves = due.nonzero()[0], order[:, wave][due]
+            for leaf in np.unique(leaves):
+                walk.meet(rows[leaves == leaf], *contents[leaf])
+        found = walk.scores > -np.inf
+        yield walk.own_ids[found.nonzero()[0]], walk.ids[found], walk.scores[found]
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -211,8 +247,7 @@ class ProjectionIndex:
         queries = work_table(queries.where(F.exists("vector", lambda x: x != 0)))
         best = queries.sparkSession.createDataFrame([], f"{_FOUND}, rank int")
         ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        wave = slice(0, 1)
-        while wave.start < len(self.top):
+        for wave in _waves(len(self.top)):
             floors = best.where(F.col("rank") == k).selectExpr("query_id", "score AS floor")
             visits = work_table(self._route(lookup(queries, floors, "query_id"), wave))
             if visits.isEmpty():
@@ -220,7 +255,6 @@ class ProjectionIndex:
             finds = best.drop("rank").union(self._visit(visits, k))
             ranked = finds.withColumn("rank", F.row_number().over(ranking))
             best = work_table(ranked.where(F.col("rank") <= k))
-            wave = slice(wave.stop, wave.stop * _WAVE_GROWTH)
         return best.select("query_id", "rank", "vec_id", "score")
 
     def _route(self, queries: DataFrame, wave: slice) -> DataFrame:
@@ -233,7 +267,7 @@ class ProjectionIndex:
                 for group in pa.table(block).to_batches(abreast):
                     vectors = space.matrix(group["vector"])
                     order, distances = top.leaves_by_distance(space.project_queries(vectors))
-                    reach = space.reach(vectors, group["floor"].to_numpy())
+                    reach = space.reach(group["floor"].to_numpy(), space.ceilings(vectors))
                     due = distances[:, wave] <= reach[:, None]
                     bounds = np.r_[0, due.sum(axis=1).cumsum()]
                     yield [*group.columns, as_lists(bounds, order[:, wave][due])]
