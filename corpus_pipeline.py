@@ -12,8 +12,15 @@ from pyspark.sql import functions as F
 
 from pitledger.llm.decontamination import drop_contaminated
 from pitledger.llm.lines import drop_recurring_lines
+from pitledger.llm.packing import pack_pieces
 from pitledger.llm.quality import select_documents
-from pitledger.llm.queries import TOP_GRADE, fit_quality_model, packing_manifest, read_table
+from pitledger.llm.queries import (
+    SEQUENCE_TOKENS,
+    TOP_GRADE,
+    fit_quality_model,
+    read_table,
+    token_pieces,
+)
 from pitledger.llm.simhash import drop_near_duplicates
 from pitledger.sources.scratch import work_table
 
@@ -50,8 +57,12 @@ def remove_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row its place in a training sequence. A null text is empty."""
-    return packing_manifest(docs)
+    """Return each piece of each row with its place in a training sequence, and its token `ids`.
+
+    A null text is empty, and every row counts as a document, repeated or not.
+    """
+    packed = pack_pieces(token_pieces(docs), SEQUENCE_TOKENS)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [

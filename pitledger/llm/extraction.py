@@ -10,14 +10,13 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from functools import partial
 from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitledger.llm.blocks import map_partitions, map_values, text_of
+from pitledger.llm.blocks import map_partitions, text_of
 from pitledger.llm.markup import BLOCKS, CONTAINERS, HEADINGS, Element, Token, page_tokens
 
 # What a tag costs, in words, if it never occurs in content; and the least that any tag costs and
@@ -168,13 +167,13 @@ def _render(tokens: list[Token]) -> Iterator[str]:
         yield " ".join("".join(pieces).split())
 
 
-def _main_text(page: str, weights: Mapping[str, float]) -> Iterator[tuple[str]]:
+def _main_text(page: str, weights: Mapping[str, float]) -> str:
     tokens = page_tokens(page)
     scores = (
         weights[feature] * (1 if token.text is None else token.words)
         for token, feature in zip(tokens, _features(tokens), strict=True)
     )
-    yield ("\n\n".join(filter(None, _render(tokens[best_region(scores)]))),)
+    return "\n\n".join(filter(None, _render(tokens[best_region(scores)])))
 
 
 def extract_main_text(pages: DataFrame, weights: Mapping[str, float] = PRIOR_WEIGHTS) -> DataFrame:
@@ -185,5 +184,9 @@ def extract_main_text(pages: DataFrame, weights: Mapping[str, float] = PRIOR_WEI
     line. A page that is null or has no words gives the empty text. Rows are independent, so nulls
     in other columns and repeated rows pass through, and nothing is shuffled.
     """
-    sources = pages.drop("text").withColumn("html", text_of("html"))
-    return map_values(sources, "html", partial(_main_text, weights=weights), "text string")
+
+    @F.arrow_udf("string")
+    def main_texts(htmls: pa.Array) -> pa.Array:
+        return pa.array([_main_text(html.as_py(), weights) for html in htmls], pa.string())
+
+    return pages.withColumn("text", main_texts(text_of("html"))).drop("html")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitledger.operators.ordered import OrderedGroups
+from pitledger.sources.scratch import work_table
 
 _SLOT_FIELDS = ("size", "first_rank", "end_rank", "first_sequence", "first_offset", "per_sequence")
 
@@ -105,10 +106,11 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     first, and `piece`; repeated rows each get a place. Other columns are carried along, except
     that the two new ones replace their namesakes. No pieces give no sequences.
     """
-    packed = pieces.select("length", "doc_id", "piece", F.struct("*").alias("row"))
-    # The serial number lets even a flood of repeated rows be spread over tasks.
-    packed = packed.withColumn("serial", F.monotonically_increasing_id())
-    ordered = OrderedGroups.of(packed, ["length"], ["doc_id", "piece", "serial"])
+    # Only these few columns are ranked. The ids are shuffled once, to meet their places by serial.
+    serial = F.monotonically_increasing_id().alias("serial")
+    numbered = work_table(pieces.select(serial, F.struct("*").alias("row")))
+    narrow = numbered.select("row.length", "row.doc_id", "row.piece", "serial")
+    ordered = OrderedGroups.of(narrow, ["length"], ["doc_id", "piece", "serial"])
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(ordered.rows.groupBy(valid_length).count().collect())
     if None in counts:
@@ -120,10 +122,15 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         F.broadcast(pieces.sparkSession.createDataFrame(plan)),
         F.expr("length = size AND rank >= first_rank AND rank < end_rank"),
     )
-    sequence = F.expr("first_sequence + (rank - first_rank) div per_sequence")
-    offset = F.expr("first_offset + (rank - first_rank) % per_sequence * size")
-    row = F.col("row").withField("sequence_id", sequence).withField("offset", offset)
-    return placed.select(row.alias("row")).select("row.*")
+    places = placed.selectExpr(
+        "serial",
+        "first_sequence + (rank - first_rank) div per_sequence AS sequence_id",
+        "first_offset + (rank - first_rank) % per_sequence * size AS offset",
+    )
+    row = F.col("row")
+    for name in ("sequence_id", "offset"):
+        row = row.withField(name, F.col(name))
+    return numbered.join(places, "serial").select(row.alias("row")).select("row.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -50,19 +50,19 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with a CRC-32 of its ids in place of the ids.
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces of token ids that fit a sequence, each with a CRC-32 of its ids.
 
     The tokenizer's folder defaults to the environment variable TOKENIZER_DIR.
     """
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = cut_pieces(docs, file, SEQUENCE_TOKENS, END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return cut_pieces(docs, file, SEQUENCE_TOKENS, END_ID).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into as few training sequences as minimum bin slack finds."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
+    """Where each piece of each document goes, in as few sequences as minimum bin slack finds."""
+    pieces = token_pieces(read_table(spark, data_dir, "documents"))
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,13 @@ from collections.abc import Iterable, Mapping
 from itertools import accumulate, product
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support.tables import Rows, frame, to_arrow, tuples
+from tests.support.tables import Rows, frame, run_sql, to_arrow, tuples
 
 FIELDS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -59,7 +58,4 @@ def write_corpus(folder: Path, tables: Mapping[str, Rows], *, clashes: bool = Fa
 
 
 def sql_rows(folder: str, statement: str) -> list[tuple]:
-    with duckdb.connect() as connection:
-        for name in FIELDS:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-        return tuples(pa.table(connection.sql(statement)))
+    return tuples(run_sql(folder, statement))

@@ -45,7 +45,8 @@ def test_words_are_hashed_alike_exactly_if_they_are_alike(texts):
     words = Words.of(pa.array(texts))
     assert words.counts.tolist() == list(map(len, wanted))
     flat = [word for text in wanted for word in text]
-    assert len(set(zip(flat, words.hashes, strict=True))) == len(set(flat)) == len(set(words.hashes))
+    pairs = set(zip(flat, words.hashes, strict=True))
+    assert len(pairs) == len(set(flat)) == len(set(words.hashes))
 
 
 def test_a_bloom_filter_holds_its_keys_and_few_others(spark):

@@ -80,7 +80,8 @@ def test_an_item_in_a_third_of_all_documents_and_a_template_in_all_items(spark):
     template = prose(dice, 15)
     items = [f"{template} {prose(dice, 30)}" for _ in range(40)]
     texts = [f"{prose(dice, 40)} {[items[7], template, ''][n % 3]}" for n in range(300)]
-    found = find_contamination(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    docs = documents(spark, enumerate(texts))
+    found = find_contamination(docs, benchmark(spark, enumerate(items)))
     pairs = tuples(found.select("doc_id", "item_id", "similarity"))
     assert {doc_id for doc_id, *_ in pairs} == {n for n in range(300) if n % 3 < 2}
     assert {(n, 7, 1.0) for n in range(0, 300, 3)} <= set(pairs)
@@ -97,10 +98,10 @@ def test_a_long_item_at_the_end_of_a_very_long_document(spark):
 
 def test_nulls_repeats_spelling_and_clashing_columns(spark):
     item = "Which é river runs through three capitals?"
-    items = benchmark(spark, [(9, item), (4, item.upper()), (5, None), (6, "so so"), (None, "a b c")])
     copy = "so so: “WHICH É”—river\nruns through three capitals"
-    docs = documents(spark, [(1, copy), (1, copy), (1, "so so"), (None, "A, B, C"), (2, None), (3, "")])
-    docs, items = with_clashes(docs), with_clashes(items)
+    texts = [(1, copy), (1, copy), (1, "so so"), (None, "A, B, C"), (2, None), (3, "")]
+    questions = [(9, item), (4, item.upper()), (5, None), (6, "so so"), (None, "a b c")]
+    docs, items = with_clashes(documents(spark, texts)), with_clashes(benchmark(spark, questions))
     assert tuples(find_contamination(docs, items).drop("text_key")) == [
         (None, None, 6, 1.0, 0, 3),
         (1, 4, 14, 1.0, 2, 9),

@@ -19,7 +19,7 @@ from pitledger.llm.extraction import (
     label_by_article_element,
 )
 from pitledger.llm.queries import page_main_texts, read_table
-from tests.llm.corpus import prose
+from tests.llm.corpus import prose, with_clashes
 from tests.support.tables import by_key, frame, tuples
 
 LAYOUTS = {
@@ -28,8 +28,8 @@ LAYOUTS = {
         <section id="comments"><article><p>{many}</p></article><form><label>{few}</label></form>
         </section></main><aside><p>{some}</p></aside><footer>{some}</footer>""",
     "classes": """<div id="header">{few}<ul class="menu">{menu}</ul></div>
-        <div class="cookieNotice">{some}</div><div class="wrap has-sidebar"><div class="post">{title}
-        <div class="post-body">{top}<script>var p = "</div>";</script>{rest}</div></div>
+        <div class="cookieNotice">{some}</div><div class="wrap has-sidebar"><div class="post">
+        {title}<div class="post-body">{top}<script>var p = "</div>";</script>{rest}</div></div>
         <div class="comment"><p>{many}</p></div><div class="sidebar"><p>{some}</p></div></div>
         <div class="site-footer">{some}</div>""",
     "unmarked": """<div class="x1"><div>{few}</div><ul>{menu}</ul></div><div class="x2">
@@ -104,7 +104,8 @@ def test_broken_and_empty_pages(spark):
         "": "",
         "<nav>Home</nav><footer>Imprint</footer>": "",
         "just  words": "just words",
-        "<P>a &amp;lt; b&nbsp;&#233;&#x1F600; &am 1 < 2<BR>c<br> <br>d": "a &lt; b é😀 &am 1 < 2 c\n\nd",
+        "<P>a &amp;lt; b&nbsp;&#233;&#x1F600; &am 1 < 2": "a &lt; b é😀 &am 1 < 2",
+        "a<BR>b<br> <br>c": "a b\n\nc",
         "<article>un<b>bro</b>ken<!-- <p>gone</p> --></span></div>next": "unbroken\n\nnext",
         "<p class=ad>buy<p>kept<p hidden>no<p style='display: none'>no": "kept",
         "<pre><span class='comment'># why</span></pre>": "# why",
@@ -123,8 +124,8 @@ def test_very_long_and_very_deep_pages(spark):
 
 def test_other_columns_and_repeated_rows_pass_through(spark):
     pages = frame(spark, [(None, "<p>a</p>")] * 2, "url string, html string")
-    found = extract_main_text(pages.withColumns({"text": F.lit("old"), "score": F.lit(1)}))
-    assert tuples(found.select("url", "score", "text")) == [(None, 1, "a")] * 2
+    found = extract_main_text(with_clashes(pages).withColumn("text", F.lit("old")))
+    assert tuples(found.select("url", "score", "text")) == [(None, "extra", "a")] * 2
 
 
 def test_sample_pages_give_exactly_their_articles(spark, samples):

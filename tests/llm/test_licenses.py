@@ -65,7 +65,10 @@ def test_notices_and_tags_worked_by_hand(spark):
             ["all-rights-reserved", "gpl-3"],
             1.0,
         ),
-        "é /* SPDX-License-Identifier: (CC-BY-NC-4.0 OR MIT) */\nAND more": (["cc-by-nc", "mit"], 0.2),
+        "é /* SPDX-License-Identifier: (CC-BY-NC-4.0 OR MIT) */\nAND more": (
+            ["cc-by-nc", "mit"],
+            0.2,
+        ),
         "<!-- SPDX-License-Identifier: ISC --> SPDX-License-Identifier: MPL-2.0.": (
             ["isc", "mpl-2"],
             0.4,
@@ -94,6 +97,7 @@ def test_base_notices_match_their_definition(spark, samples, tmp_path):
     rows = [{"doc_id": number, "text": text} for number, text in enumerate(texts)]
     for folder in (write_corpus(tmp_path, {"documents": rows}), str(samples / "sf0.01")):
         report = tuples(license_report(spark, folder))
-        assert [row[:6] for row in report] == sql_rows(folder, sql_definition("base_license_notices"))
+        wanted = sql_rows(folder, sql_definition("base_license_notices"))
+        assert [row[:6] for row in report] == wanted
         for *_, base_labels, labels, score, _ in report:
             assert set(base_labels.split(",")) <= {"", *labels.split(",")} and 0 <= score <= 1

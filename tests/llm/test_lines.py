@@ -34,8 +34,8 @@ def plainly_cleaned(texts: list[str], rules: TemplateRules) -> list[str]:
 
     def stays(doc: int, line: str) -> bool:
         docs, tokens = holders[templates[line]], 2 + len(templates[line])
-        recurs = len(docs) >= rules.min_documents and len(docs) * tokens >= rules.min_repeated_tokens
-        return doc == min(docs) or not recurs
+        needed = max(rules.min_documents, rules.min_repeated_tokens / tokens)
+        return doc == min(docs) or len(docs) < needed
 
     return [
         "\n".join(line for line in text.split("\n") if stays(doc, line))
@@ -97,5 +97,6 @@ def test_nulls_copies_ties_and_clashing_columns(spark):
 
 
 def test_a_document_of_very_many_lines(spark):
-    notice, body = "this very notice comes again and again on every page", prose(random.Random(5), 9)
-    assert cleaned(spark, [notice, f"{notice}\n{body}\n" * 40_000]) == [notice, f"{body}\n" * 40_000]
+    notice = "this very notice comes again and again on every page\n"
+    body = f"{prose(random.Random(5), 9)}\n"
+    assert cleaned(spark, [notice, (notice + body) * 40_000]) == [notice, body * 40_000]

@@ -105,7 +105,8 @@ def test_only_long_documents_are_cut_and_the_first_piece_is_the_short_one(spark)
 def test_documents_come_back_from_their_sequences(spark, ids_of):
     dice = random.Random(1)
     texts = [prose(dice, dice.randrange(60)) for _ in range(200)] + [prose(dice, 60_000)]
-    packed = pack_pieces(cut_pieces(documents(spark, enumerate(texts)), tokenizer_file(), 64, 2), 64)
+    pieces = cut_pieces(documents(spark, enumerate(texts)), tokenizer_file(), 64, end_id=2)
+    packed = pack_pieces(pieces, 64)
     sequences = dict(tuples(assemble_sequences(packed).select("sequence_id", "ids")))
     rebuilt = defaultdict(list)
     for row in packed.drop("ids").orderBy("doc_id", "piece").collect():

@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from pitledger.llm import queries
+from pitledger.llm.cli import main
 from pitledger.sources.scratch import work_table
 from tests.llm.corpus import FIELDS, prose, write_corpus
 from tests.support.tables import by_key, tuples
@@ -71,4 +72,13 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     texts[201] = texts[201].split("\n")[0]
     for doc_id, text, n_chars in tuples(docs.select("doc_id", "text", "n_chars")):
         assert (text, n_chars) == (texts[doc_id], len(texts[doc_id]))
-    assert tuples(corpus_pipeline.run(spark, folder)) == tuples(queries.packing_manifest(docs))
+    packed = tuples(corpus_pipeline.pack_sequences(spark, docs, folder))
+    assert {doc_id for doc_id, *_ in packed} == by_key(docs, "doc_id").keys()
+    assert tuples(corpus_pipeline.run(spark, folder)) == packed
+
+
+def test_the_command_line_writes_results_and_archives(spark, samples, tmp_path):
+    for command in ("licenses", "archive"):
+        main([command, "--input", str(samples / "sf0.001"), "--output", str(tmp_path / command)])
+    counts = [spark.read.parquet(str(tmp_path / n)).count() for n in ("licenses", "archive/index")]
+    assert counts == [200, 50] and any(tmp_path.glob("archive/archives/*.warc.gz"))

@@ -76,8 +76,8 @@ def test_a_dense_group_gives_few_links(spark):
 
 def test_null_ids_ties_repeats_and_clashing_columns(spark):
     one, other = prose(random.Random(2), 3000), prose(random.Random(3), 50)
-    rows = [(None, one), (7, f"{one} more"), *[(5, one.title())] * 2, (5, other), (8, None), (9, " ")]
-    docs = with_clashes(documents(spark, [*rows, (None, "alone")]))
+    rows = [(None, one), (7, f"{one} more"), *[(5, one.title())] * 2, (5, other)]
+    docs = with_clashes(documents(spark, [*rows, (8, None), (9, " "), (None, "alone")]))
     groups = near_duplicate_groups(docs).select("doc_id", "component_id")
     assert tuples(groups) == [(None, None), (None, 5), *[(5, 5)] * 3, (7, 5), (8, 8), (9, 8)]
     kept = drop_near_duplicates(docs)

@@ -52,7 +52,7 @@ def test_records_come_back_however_the_stream_is_cut(blocks, size):
     assert [block for _, block in parse_records(chunks)] == blocks
 
 
-@pytest.mark.parametrize("stream", [b"<html>\r\n\r\n", b"WARC/1.1\r\n", record_bytes({}, b"abc")[:-5]])
+@pytest.mark.parametrize("stream", [b"<p>\r\n\r\n", b"WARC/1.1", record_bytes({}, b"abc")[:-5]])
 def test_a_damaged_archive_is_refused(stream):
     with pytest.raises(ValueError, match="record"):
         list(parse_records([stream]))
