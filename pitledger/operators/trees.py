@@ -44,7 +44,8 @@ def _doublings(links: DataFrame) -> list[DataFrame]:
 
 def _fetch(rows: DataFrame, level: DataFrame, column: str, node: str) -> DataFrame:
     """Add a level's column for the rows' column `node`, as `<node>_<column>`."""
-    return lookup(rows, level.select("node", F.col(column).alias(f"{node}_{column}")), {"node": node})
+    values = level.select("node", F.col(column).alias(f"{node}_{column}"))
+    return lookup(rows, values, {"node": node})
 
 
 @dataclass(frozen=True)

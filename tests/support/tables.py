@@ -49,8 +49,8 @@ def read_tables(folder: str) -> dict[str, list[dict]]:
 
 def run_sql(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for file in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(file)).create_view(file.stem)
         return pa.table(connection.sql(statement))
 
 

@@ -224,7 +224,8 @@ def test_archiving_moves_whole_settled_dumps_and_keeps_earlier_ones(spark, store
     ]
     folder = write_tables(tmp_path / "mine", {"movements": rows})
     for _ in range(2):
-        assert [row[:3] for row in tuples(archive_settled_movements(spark, folder, store.root))] == [
+        places = tuples(archive_settled_movements(spark, folder, store.root))
+        assert [row[:3] for row in places] == [
             (1, "archived", date(2024, 1, 1)),
             (2, "kept_for_dump", None),
             *((number, "kept", None) for number in (3, 4, 5)),

@@ -51,9 +51,10 @@ def table_of_files(spark, folder: Path, name: str, *files):
 )
 def test_one_file_without_a_column_is_refused_in_either_order(spark, tmp_path, name, column):
     sound = to_arrow(SMALL_MINE[name], SCHEMAS[name])
+    files = [sound, sound.drop(column)]
     for order in (1, -1):
         with pytest.raises(SchemaError, match=f"{column} is missing"):
-            table_of_files(spark, tmp_path / str(order), name, *[sound, sound.drop(column)][::order])
+            table_of_files(spark, tmp_path / str(order), name, *files[::order])
 
 
 def test_files_that_disagree_on_a_type_are_refused(spark, tmp_path):

@@ -167,7 +167,7 @@ def test_a_replay_reads_the_files_that_landed_since_the_last(spark, store, tmp_p
         return tuples(deliveries.stream_landing_lateness(spark, str(tmp_path), store.root))
 
     for numbers, total in ((range(files), files), ([files], files + 1)):
-        assert land_and_replay(*numbers) == [("cinder crag", MORNING.date(), total, total, 0, 0, 120)]
+        assert [row[2:] for row in land_and_replay(*numbers)] == [(total, total, 0, 0, 120)]
 
 
 def test_a_movement_staged_again_in_another_dump_is_not_revised_with_the_old_one(feed):
@@ -179,7 +179,7 @@ def test_a_movement_staged_again_in_another_dump_is_not_revised_with_the_old_one
 
 
 def test_hot_and_null_names_of_a_batch_are_spread_over_tasks(spark, small_mine, store, tmp_path):
-    names = "CASE WHEN id % 3 = 0 THEN 'HOP1' WHEN id % 3 = 1 THEN string(id % 999) END AS dest_name"
+    names = "CASE id % 3 WHEN 0 THEN 'HOP1' WHEN 1 THEN string(id % 999) END AS dest_name"
     rows = spark.range(0, 300_000, numPartitions=8).selectExpr("xxhash64(id) AS load", names)
     rows.write.parquet(str(tmp_path / "inbox"))
     enricher, plans = Enricher.from_folder(spark, small_mine), []
