@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # The filter is broadcast, and never exceeds 32 MiB. With more keys than that holds well, more
 # rows reach the join; none that matches is ever held back.
 _MIN_BITS, _MAX_BITS = 2**20, 2**28
-_BITS_PER_KEY, _PROBES = 64, 4
+_PROBES = 4
 
 
 @dataclass(frozen=True)
@@ -22,9 +22,12 @@ class BloomFilter:
     words: Broadcast
 
     @classmethod
-    def of(cls, table: DataFrame, column: str) -> BloomFilter:
-        """Build the filter of a column on the executors. The table is read twice."""
-        wanted = 1 << (table.count() * _BITS_PER_KEY).bit_length()
+    def of(cls, table: DataFrame, column: str, bits_per_key: int = 64) -> BloomFilter:
+        """Build the filter of a column on the executors. The table is read twice.
+
+        With 64 bits per key, one other hash in 70,000 passes; with 4, one in six.
+        """
+        wanted = 1 << (table.count() * bits_per_key).bit_length()
         size = min(max(wanted, _MIN_BITS), _MAX_BITS)
         probes = ", ".join(
             f"(({column} & {size - 1}) + {probe} * shiftrightunsigned({column}, 32)) & {size - 1}"

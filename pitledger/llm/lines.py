@@ -83,64 +83,70 @@ def _parse(text: bytes, rules: TemplateRules) -> Iterator[tuple]:
         yield number, leading, needed, fields, [end - start for start, end in cuts]
 
 
-def _shared_fields(lines: DataFrame) -> DataFrame:
-    """A row per field that other lines of its leaf have too, with their number as `support`."""
-    supports = work_table(
-        lines.select(F.explode("fields").alias("field"))
-        .groupBy("field")
-        .agg(F.count("*").alias("support"))
-        .where("support > 1")
-    )
-    shared = BloomFilter.of(supports, "field")
-    carried = lines.drop("fields", "widths").schema
+def _candidates(lines: DataFrame, supports: DataFrame) -> DataFrame:
+    """The lines that may share enough fields with others, and a hash of all fields, `wording`."""
+    # Most of a line's fields have to pass, so a coarse filter will do.
+    shared = BloomFilter.of(supports, "field", bits_per_key=4)
 
-    def candidates(blocks: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    def sift(blocks: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for block in blocks:
-            fields = block["fields"].flatten().to_numpy()
-            found = shared.find(fields)
+            found = shared.find(block["fields"].flatten().to_numpy())
             owners = pc.list_parent_indices(block["fields"]).to_numpy()[found]
             widths = block["widths"].flatten().to_numpy()[found]
             covered = block["leading"].to_numpy() + np.bincount(owners, widths, block.num_rows)
-            enough = (covered >= block["needed"].to_numpy())[owners]
-            rows = block.drop_columns(["fields", "widths"]).take(owners[enough])
-            yield [*rows.columns, fields[found[enough]], widths[enough]]
+            yield block.filter(covered >= block["needed"].to_numpy()).columns
 
-    schema = carried.toNullable().add("field", "long").add("width", "integer")
-    return lookup(map_partitions(lines, candidates, schema), supports, "field", how="inner")
+    return map_partitions(lines, sift, lines.schema).withColumn("wording", F.xxhash64("fields"))
 
 
-def line_templates(docs: DataFrame, rules: TemplateRules = DEFAULT_TEMPLATE_RULES) -> DataFrame:
-    """The templates of each distinct text, leaving out lines that resemble no other.
+def _generalise(lines: DataFrame, supports: DataFrame) -> DataFrame:
+    """The `template` of each distinct `wording`, and its number of constant `tokens`.
 
-    Returns `template` (a hash), its constant `tokens`, `text_key`, the text's smallest `doc_id`
-    and the numbers of its `lines` that have the template.
+    Its constants are the fields down to the highest support at which they suffice.
     """
-    texts = docs.select(
-        "doc_id", text_key("text").alias("text_key"), text_of("text").cast("binary").alias("text")
-    )
-    parsed = "line int, leading int, needed int, fields array<long>, widths array<int>"
-    lines = work_table(map_values(texts, "text", partial(_parse, rules=rules), parsed))
 
     def tokens_from(support: str) -> str:
         return f"aggregate(fields, leading, (n, f) -> n + if(f.support >= {support}, f.width, 0))"
 
     cutoff = f"array_max(filter(fields.support, least -> {tokens_from('least')} >= needed))"
     constants = "array_sort(filter(fields, f -> f.support >= cutoff).field)"
+    line = ("wording", "leading", "needed")
+    wordings = lines.select(*line, "fields", "widths").distinct()
+    fields = wordings.selectExpr(*line, "inline(arrays_zip(fields, widths)) AS (field, width)")
     return (
-        _shared_fields(lines)
-        .groupBy("text_key", "line", "leading", "needed")
-        .agg(
-            F.min("doc_id").alias("doc_id"),
-            F.collect_set(F.struct("field", "width", "support")).alias("fields"),
-        )
+        lookup(fields, supports, "field", how="inner")
+        .groupBy(*line)
+        .agg(F.collect_list(F.struct("field", "width", "support")).alias("fields"))
         .withColumn("cutoff", F.expr(cutoff))
         .where("cutoff IS NOT NULL")
-        .groupBy(
-            F.xxhash64(F.expr(constants)).alias("template"),
-            F.expr(tokens_from("cutoff")).alias("tokens"),
-            "text_key",
+        .selectExpr(
+            "wording", f"xxhash64({constants}) AS template", f"{tokens_from('cutoff')} AS tokens"
         )
-        .agg(F.min("doc_id").alias("doc_id"), F.collect_list("line").alias("lines"))
+    )
+
+
+def line_templates(docs: DataFrame, rules: TemplateRules = DEFAULT_TEMPLATE_RULES) -> DataFrame:
+    """The templates of each distinct text, leaving out lines that resemble no other.
+
+    Returns `template` (a hash), its constant `tokens`, `text_key`, the text's smallest `doc_id`
+    and the numbers of its `lines` that have the template.
+    """
+    texts = docs.select(
+        "doc_id", text_key("text").alias("text_key"), text_of("text").cast("binary").alias("text")
+    )
+    parsed = "line int, leading int, needed int, fields array<long>, widths array<int>"
+    lines = work_table(map_values(texts, "text", partial(_parse, rules=rules), parsed))
+    supports = work_table(
+        lines.select(F.explode("fields").alias("field"))
+        .groupBy("field")
+        .agg(F.count("*").alias("support"))
+        .where("support > 1")
+    )
+    candidates = work_table(_candidates(lines, supports))
+    return (
+        lookup(candidates, _generalise(candidates, supports), "wording", how="inner")
+        .groupBy("template", "tokens", "text_key")
+        .agg(F.min("doc_id").alias("doc_id"), F.collect_set("line").alias("lines"))
     )
 
 
@@ -173,11 +179,11 @@ def drop_recurring_lines(
     numbers of the dropped lines, counted from 0.
     """
     packed = docs.select(text_key("text").alias("text_key"), F.struct("*").alias("doc"))
-    marked = lookup(packed, work_table(recurring_lines(docs, rules)), "text_key").withColumn(
-        "lines", F.when(F.isnotnull("dropped"), F.split("doc.text", "\n"))
-    )
-    kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), dropped), n -> lines[n])")
-    doc = F.col("doc").withField("text", F.coalesce(F.array_join(kept, "\n"), "doc.text"))
+    marked = lookup(packed, work_table(recurring_lines(docs, rules)), "text_key")
+    # As a column, `lines` could be inlined into a later filter, and be split anew for every line.
+    rest = """transform(array(split(doc.text, '\\n')), lines -> array_join(
+        transform(array_except(sequence(0, size(lines) - 1), dropped), n -> lines[n]), '\\n'))[0]"""
+    doc = F.col("doc").withField("text", F.expr(f"if(dropped IS NULL, doc.text, {rest})"))
     if report_as is not None:
         doc = doc.withField(report_as, F.coalesce("dropped", F.array().cast("array<int>")))
     return marked.select(doc.alias("doc")).select("doc.*")
