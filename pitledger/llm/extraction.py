@@ -3,7 +3,8 @@
 After Pasternack and Roth (2009). A page is a sequence of words, which score positive, and tags,
 which score negative; one linear scan finds the contiguous region of the highest total. What a
 word earns and a tag costs is learned from labelled pages. Tags are told apart by their name and by
-whether they lie inside the page's densest container, and words by whether their block is a menu.
+whether they lie inside the page's *core*, its densest container; words by how their container is
+related to the core, and by whether their block is a menu.
 """
 
 from __future__ import annotations
@@ -27,7 +28,9 @@ _TAG_COST, _LEAST_COST, _LEAST_GAIN = 8.0, 0.01, 0.001
 _TAGS = sorted(BLOCKS | {"a", "inline", "furniture"})
 _PRIORS = {
     "word": 0.95,
+    "stray word": 0.6,
     "menu word": 0.2,
+    "word beside an article": 0.1,
     **{f"<{tag}> inside": 0.9 for tag in _TAGS},
     **{f"<{tag}> outside": 0.1 if tag in CONTAINERS else 0.45 for tag in _TAGS},
 }
@@ -35,8 +38,13 @@ _PRIOR_TOKENS = 20
 
 # A block is a menu if more than this share of its words is linked.
 _MENU_SHARE = 0.7
+# The worth of a word in a container that holds the headline or lies in the main element. Below
+# two, it never lets a container outdo its only child.
+_DECLARED_MERIT = 1.9
 # The most words, such as a byline, that may part a headline from the container below it.
 _BYLINE_WORDS = 15
+# A region that scores less holds nothing but a few links.
+_LEAST_TOTAL = 0.1
 
 
 def best_region(scores: Iterable[float]) -> slice:
@@ -61,53 +69,77 @@ def _menu_flags(tokens: list[Token]) -> list[bool]:
     flags = []
     for block in _blocks(tokens):
         linked = sum(token.words for token in block if token.element.in_link)
-        is_menu = linked > _MENU_SHARE * sum(token.words for token in block)
+        worded = (token for token in block if token.words and any(map(str.isalnum, token.text)))
+        is_menu = linked > 0 and linked > _MENU_SHARE * sum(token.words for token in worded)
         flags += [is_menu and block[0].element.block.name not in HEADINGS] * len(block)
     return flags
 
 
-def _densest_container(tokens: list[Token]) -> Element:
-    """The container with the most unlinked words of its own, or the article that it is part of."""
+def _core(tokens: list[Token]) -> Element:
+    """The container with the most unlinked words of its own, or the article that it is part of.
+
+    An article that holds the headline comes first, however short it is.
+    """
+    headed = {token.element.container for token in tokens if token.element.name == "h1"}
     words = Counter({tokens[0].element.container: 0})
-    for token in tokens:
-        if token.words and not token.element.in_link:
-            container = token.element.container
-            words[container] += token.words
-            if container.parent is not None:
-                words[container.parent.container] += token.words / 2
-
-    def merit(container: Element) -> float:
-        is_page = container.name in ("html", "body")
-        is_declared = container.in_main or (container.has_landmark and not is_page)
-        return words[container] * (1.9 if is_declared else 1)
+    for _, element, _, count in tokens:
+        if count and not element.in_link:
+            words[element.container] += count
+            # A container may be a mere paragraph or chapter of the one around it.
+            outer = (element.container.parent or element).container
+            if element.block is element.container or outer in headed:
+                words[outer] += count / 2
+
+    def merit(container: Element) -> tuple[bool, float]:
+        is_lead = container.article is not None and container.article.has_landmark
+        is_declared = container.in_main or (container in headed and not container.is_page)
+        return is_lead, words[container] * (_DECLARED_MERIT if is_declared else 1)
 
     densest = max(words, key=merit)
     return densest.article or densest
 
 
+def _start_with_headline(core: Element, tokens: list[Token], in_menu: list[bool]) -> int:
+    """Where the core starts, or its headline if that stands just above it."""
+    between = 0
+    for token, is_menu in zip(reversed(tokens), reversed(in_menu), strict=True):
+        if token.at < core.start:
+            if token.element.block.name == "h1":
+                return token.element.block.start
+            between += token.words
+            if is_menu or between > _BYLINE_WORDS:
+                break
+    return core.start
+
+
+def _outside_word(home: Element, core: Element) -> str:
+    """The feature of words in another container. A text may go on around the core or in twins."""
+    if core.name == "article":
+        is_twin = home.article is not None and home.article.parent is core.parent
+        return "stray word" if is_twin else "word beside an article"
+    is_alike = home.name == "section" or home.attributes == core.attributes != ""
+    is_around = not home.is_page and core.parent is not None and home is core.parent.container
+    return "word" if is_around or (home.name == core.name and is_alike) else "stray word"
+
+
 def _features(tokens: list[Token]) -> Iterator[str]:
     """The key of each token's weight."""
     if not tokens:
         return
-    in_menu, core = _menu_flags(tokens), _densest_container(tokens)
-    start, between = core.start, 0
-    for token, is_menu in zip(reversed(tokens), reversed(in_menu), strict=True):
-        if token.at >= core.start:
-            continue
-        if token.element.block.name == "h1":
-            start = token.element.block.start
-        between += token.words
-        if core.has_landmark or start < core.start or is_menu or between > _BYLINE_WORDS:
-            break
-    is_page = core.name in ("html", "body")
+    in_menu, core = _menu_flags(tokens), _core(tokens)
+    is_complete = core.has_landmark or core.is_page
+    start = core.start if is_complete else _start_with_headline(core, tokens, in_menu)
     for (at, element, text, _), is_menu in zip(tokens, in_menu, strict=True):
+        # Unless the page is laid out as a table, cells are just part of the text around them.
+        home = element.container if core.in_cell else element.division
+        in_core = start < at < core.end and (home is core or not core.is_page)
+        word = "word" if in_core else _outside_word(home, core)
         if text is not None:
-            yield "menu word" if is_menu else "word"
+            yield "menu word" if is_menu else word
             continue
         tag = element.name if element.name in BLOCKS or element.name == "a" else "inline"
-        tag = "furniture" if element.is_furniture else tag
-        inside = start < at < core.end and not (is_page and tag in CONTAINERS)
-        yield f"<{tag}> inside" if inside else f"<{tag}> outside"
+        place = "inside" if in_core or (word == "word" and element is not home) else "outside"
+        yield f"<furniture> {place}" if element.is_furniture else f"<{tag}> {place}"
 
 
 def _weight(feature: str, in_content: int = 0, seen: int = 0) -> float:
@@ -169,11 +201,13 @@ def _render(tokens: list[Token]) -> Iterator[str]:
 
 def _main_text(page: str, weights: Mapping[str, float]) -> str:
     tokens = page_tokens(page)
-    scores = (
+    scores = [
         weights[feature] * (1 if token.text is None else token.words)
         for token, feature in zip(tokens, _features(tokens), strict=True)
-    )
-    return "\n\n".join(filter(None, _render(tokens[best_region(scores)])))
+    ]
+    if sum(scores[region := best_region(scores)]) < _LEAST_TOTAL:
+        return ""
+    return "\n\n".join(filter(None, _render(tokens[region])))
 
 
 def extract_main_text(pages: DataFrame, weights: Mapping[str, float] = PRIOR_WEIGHTS) -> DataFrame:

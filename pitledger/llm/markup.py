@@ -64,14 +64,17 @@ class Element:
     """An element, which lies between the characters `start` and `end` of its page."""
 
     name: str
+    attributes: str
     start: int
     end: int
     parent: Element | None = None
-    # The nearest block, container and article, each of which may be the element itself.
+    # The nearest block, container, container other than a cell, and article. Each may be itself.
     block: Element | None = None
     container: Element | None = None
+    division: Element | None = None
     article: Element | None = None
     in_main: bool = False
+    in_cell: bool = False
     in_link: bool = False
     in_code: bool = False
     # Whether it is or holds the page's headline or main element, and the words that it holds.
@@ -79,6 +82,10 @@ class Element:
     words: int = 0
     is_furniture: bool = False
 
+    @property
+    def is_page(self) -> bool:
+        return self.name in ("html", "body")
+
 
 class Token(NamedTuple):
     """A tag of the element if `text` is None, else decoded text directly inside the element."""
@@ -93,7 +100,7 @@ def _is_marked_furniture(element: Element, attributes: str) -> bool:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         return True
-    if element.in_code or element.name in HEADINGS or element.name in ("html", "body", "tr", "th"):
+    if element.in_code or element.is_page or element.name in {*HEADINGS, "tr", "th"}:
         return False
     hints = {element.name}
     for label in " ".join(values.get(name, "") for name in ("class", "id", "role")).split():
@@ -106,11 +113,13 @@ def _is_marked_furniture(element: Element, attributes: str) -> bool:
 
 
 def _open(name: str, attributes: str, at: int, parent: Element) -> Element:
-    element = Element(name, at, parent.end, parent, has_landmark=name in ("h1", "main"))
+    element = Element(name, attributes, at, parent.end, parent, has_landmark=name in ("h1", "main"))
     element.block = element if name in BLOCKS else parent.block
     element.container = element if name in CONTAINERS else parent.container
+    element.division = element if name in CONTAINERS and name != "td" else parent.division
     element.article = element if name == "article" else parent.article
     element.in_main = parent.in_main or name in ("main", "article")
+    element.in_cell = parent.in_cell or name == "td"
     element.in_link = parent.in_link or (name == "a" and "href" in attributes.lower())
     element.in_code = parent.in_code or name in ("pre", "code")
     if attributes or name == "header" or name in _FURNITURE_TAGS:
@@ -120,7 +129,7 @@ def _open(name: str, attributes: str, at: int, parent: Element) -> Element:
 
 def _parse(page: str) -> tuple[list[Element], list[Token]]:
     """All elements, from the root on, and all tokens. Stray end tags close nothing."""
-    root = current = Element("html", -1, len(page))
+    root = current = Element("html", "", -1, len(page))
     root.block = root.container = root
     elements, tokens, open_names = [root], [], Counter()
 

@@ -36,9 +36,18 @@ LAYOUTS = {
         <div class="x3">{title}{top}{rest}</div><div class="x4"><div><b>{few}</b><p>{some}</p></div>
         <div><b>{few}</b><p>{some}</p></div></div></div>
         <div class="x5"><ul>{menu}</ul><p>{some}</p></div>""",
+    "unmarked comments": """<div><div>{title}{top}{rest}</div><div><h2>{few}</h2>"""
+    + "<div><p>{few}</p><p>{some} {some} {some}</p></div>" * 30,
+    "article among long texts": """<div><p>{some} {some}</p></div>{title}<article>{top}{rest}
+        </article><section>"""
+    + "<article><p>{some} {some} {some} {some} {some} {some}</p></article>" * 9,
+    "split": """<div>{some}</div><div class="q">{title}{top}</div><div class="promo">{some}</div>
+        <div class="q">{rest}</div><div class="r"><p>{some} {some}</p></div>""",
+    "sections": """<div><p>{some}</p></div><main>{title}<section>{top}</section>
+        <section id="second">{rest}</section></main><div><p>{some}</p></div>""",
     "table": """<form action="/"><table><tr><td>{few}<tr><td><ul>{menu}</ul><td>{title}{top}{rest}
         <td><ul>{menu}</ul><tr><td>{few}</table></form>""",
-    "flat": "<div>{menu}</div>{title}{top}{rest}<div>{menu}</div>",
+    "flat": "<div>{menu}</div>{title}{top}{rest}<div>{menu}</div><div><p>{some}</p></div>",
 }
 
 
@@ -103,6 +112,7 @@ def test_broken_and_empty_pages(spark):
         None: "",
         "": "",
         "<nav>Home</nav><footer>Imprint</footer>": "",
+        "<div><a href=/>Home</a> | <a href=/a>About</a></div>": "",
         "just  words": "just words",
         "<P>a &amp;lt; b&nbsp;&#233;&#x1F600; &am 1 < 2": "a &lt; b é😀 &am 1 < 2",
         "a<BR>b<br> <br>c": "a b\n\nc",
