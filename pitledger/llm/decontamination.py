@@ -225,7 +225,8 @@ def find_contamination(
 
     Reads `doc_id` and `text` of the documents and `item_id` and `text` of the benchmark, and
     ignores other columns. Case, punctuation and spacing do not count. An edited copy is found if
-    any seed survives in it, and a verbatim run of a copy's length always is.
+    any seed survives in it, and a verbatim run of a copy's length always is. A run that more than
+    `rules.max_items` items share is reported for one of them.
 
     Returns `doc_id`, `text_key`, `item_id`, the best alignment's `score`, its `similarity` (1 for
     the whole item verbatim), and its `first_word` and exclusive `end_word`; ties go to the
@@ -271,5 +272,6 @@ def drop_contaminated(
     """The rows whose text copies no benchmark item, with all their columns and repeats."""
     leaks = work_table(find_contamination(docs, benchmark, rules).select("text_key").distinct())
     packed = docs.select(text_key("text").alias("text_key"), F.struct("*").alias("doc"))
+    # An anti join would be pushed below the key, which a sort would then compute again and again.
     marked = lookup(packed, leaks.withColumn("leaks", F.lit(True)), "text_key")
     return marked.where("leaks IS NULL").select("doc.*")

@@ -75,7 +75,9 @@ def _cells_of(fingerprint: Column, segments: int) -> Column:
 
 def _neighbouring_cells(cells: DataFrame, segments: int, max_distance: int) -> DataFrame:
     """The pairs of cells one bit apart whose members could be within the distance."""
-    variants = cells.selectExpr("*", f"explode(sequence(segment, 63, {segments})) AS wildcard")
+    # The hint keeps Spark from broadcasting variants on the strength of the cells' smaller size.
+    wildcard = f"explode(sequence(segment, 63, {segments})) AS wildcard"
+    variants = cells.selectExpr("*", wildcard).hint("merge")
 
     def having(bit: int) -> DataFrame:
         return variants.where(f"getbit(value, wildcard) = {bit}").selectExpr(
