@@ -130,7 +130,7 @@ def _open(name: str, attributes: str, at: int, parent: Element) -> Element:
 def _parse(page: str) -> tuple[list[Element], list[Token]]:
     """All elements, from the root on, and all tokens. Stray end tags close nothing."""
     root = current = Element("html", "", -1, len(page))
-    root.block = root.container = root
+    root.block = root.container = root.division = root
     elements, tokens, open_names = [root], [], Counter()
 
     def close(name: str, at: int) -> None:

@@ -99,7 +99,7 @@ def test_words_score_positive_and_tags_negative(learned):
 def test_labelled_pages_teach_what_the_priors_get_wrong(spark):
     dice = random.Random(3)
     bodies = [prose(dice, 80) for _ in range(60)]
-    pages = [f"<div><p>{body}</p></div><address>{prose(dice, 11)}</address>" for body in bodies]
+    pages = [f"<div><p>{body}</p></div><address>{prose(dice, 60)}</address>" for body in bodies]
     labels = [(html, f"<p>{body}</p>") for html, body in zip(pages, bodies, strict=True)]
     useless = [(None, None), ("<p>a</p>", "elsewhere"), ("<p>a</p>", "")]
     weights = fit_weights(frame(spark, labels[:50] + useless, "html string, content_html string"))
@@ -126,6 +126,22 @@ def test_broken_and_empty_pages(spark):
     assert extract(spark, wanted) == list(wanted.values())
 
 
+def test_any_tag_soup_gives_its_words_in_order(spark):
+    dice = random.Random(4)
+    names = "html body main article section div p h1 td tr li a b br svg nav form header".split()
+    forms = ["<{}>", "</{}>", "<{} class=ad>", "<{} href='x'/>"]
+    scraps = [form.format(name) for name in names for form in forms]
+    scraps += ["<", ">", '"', "<!--", "-->", "<script>", "</script>"]
+    pages = [
+        "".join(dice.choice([f" {n} ", *dice.sample(scraps, 2)]) for n in range(dice.randrange(60)))
+        for _ in range(3000)
+    ]
+    for text in extract(spark, pages):
+        numbers = list(map(int, re.findall(r"\b\d+\b", text)))
+        assert numbers == sorted(set(numbers))
+        assert all(block == " ".join(block.split()) for block in text.split("\n\n"))
+
+
 def test_very_long_and_very_deep_pages(spark):
     long_page = "<article>" + "<p>three more words</p>" * 50_000
     pages = [long_page, "<div><b>" * 30_000 + "deep" + "</i>" * 30_000, "<a " * 200_000]
