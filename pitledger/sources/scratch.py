@@ -10,22 +10,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pitledger.sources.files import file_system
 
 
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    fs, path = file_system(spark, own_folder)
+    fs.deleteOnExit(path)
+
+
+def _new_folder_in(parent: str) -> str:
+    return f"{parent.rstrip('/')}/pitledger-{uuid.uuid4().hex}"
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. A local session may leave it to its warehouse folder."""
+    """The session's checkpoint folder.
+
+    Only a local session may go without naming one. It gets a new folder inside its warehouse
+    folder, which is removed when the application ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/pitledger-work"
-    if context.getCheckpointDir() is None:
+        folder = _new_folder_in(spark.conf.get("spark.sql.warehouse.dir"))
+        context.setCheckpointDir(folder)
+        _remove_at_exit(spark, folder)
+    elif context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
 def new_work_folder(spark: SparkSession) -> str:
     """The path of an unused folder inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/pitledger-{uuid.uuid4().hex}"
+    return _new_folder_in(shared_folder(spark))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -42,6 +57,5 @@ def work_table(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_work_folder(spark)
     rows.write.parquet(folder)
-    fs, path = file_system(spark, folder)
-    fs.deleteOnExit(path)
+    _remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -238,6 +238,9 @@ def test_archiving_moves_whole_settled_dumps_and_keeps_earlier_ones(spark, store
     assert all("/archive_month=" in file for file in archive.inputFiles())
     both = archive.drop("archive_month").union(store.read("movements"))
     assert tuples(both) == tuples(given.movements)
+    restaged = given.movements.where("movement_id = 1").withColumn("is_required", F.lit(1))
+    run_job(store, "archive", archive_steps(given.replace(movements=restaged)))
+    assert [list(by_key(store.read(name))) for name in ("archive", "movements")] == [[4], [1]]
 
 
 def test_only_doubtless_aliases_are_adopted_and_only_once(spark, store, tmp_path):
