@@ -123,15 +123,19 @@ def _block_pairs(pairs: DataFrame, members: DataFrame, cells: DataFrame) -> Data
     ).select("own", "other")
 
 
+def _are_near(own: np.ndarray, other: np.ndarray, max_distance: int) -> np.ndarray:
+    return np.bitwise_count((own[:, None] ^ other).view(np.uint64)) <= max_distance
+
+
 def _spanning_links(own: np.ndarray, other: np.ndarray, max_distance: int) -> Iterator[tuple]:
     """Links enough to connect whatever the near pairs between two blocks connect."""
-    unreached = [own, other]
+    near = _are_near(own, other, max_distance)
+    unreached = [own[near.any(axis=1)], other[near.any(axis=0)]]
     while len(unreached[0]) and len(unreached[1]):
         root, unreached[0] = unreached[0][0], unreached[0][1:]
         frontier, side = np.array([root]), 1
         while len(frontier):
-            differing = (frontier[:, None] ^ unreached[side]).view(np.uint64)
-            near = (np.bitwise_count(differing) <= max_distance).any(axis=0)
+            near = _are_near(frontier, unreached[side], max_distance).any(axis=0)
             frontier, unreached[side] = unreached[side][near], unreached[side][~near]
             yield from ((root, reached) for reached in frontier if reached != root)
             side = 1 - side
