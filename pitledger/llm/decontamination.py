@@ -60,21 +60,29 @@ class MatchRules:
 DEFAULT_MATCH_RULES = MatchRules()
 
 
-def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The best local alignment's score, and where it starts and ends in the passage."""
-    # A cell holds its score times `unit`, plus the place where its alignment started.
-    unit = len(passage) + 1
-    row = best = fresh = np.arange(unit)
-    slope = fresh * (GAP * unit)
-    for word in item:
-        diagonal = row[:-1] + np.where(passage == word, MATCH * unit, -MISMATCH * unit)
-        row = np.maximum(fresh, row - GAP * unit)
+def _best_ends(one: np.ndarray, other: np.ndarray) -> tuple[int, int, int]:
+    """The best local alignment's score, and where it first ends in either sequence of words."""
+    if len(one) > len(other):
+        score, other_end, end = _best_ends(other, one)
+        return score, end, other_end
+    slope = GAP * np.arange(len(other) + 1)
+    row, best = np.zeros_like(slope), (0, 0, 0)
+    for end, word in enumerate(one, start=1):
+        diagonal = row[:-1] + np.where(other == word, MATCH, -MISMATCH)
+        row = np.maximum(row - GAP, 0)
         np.maximum(row[1:], diagonal, out=row[1:])
         # With a cost per skipped word, gaps along the row are one running maximum.
         row = np.maximum.accumulate(row + slope) - slope
-        best = np.maximum(best, row)
-    end = int(np.argmax(best // unit))
-    return *divmod(int(best[end]), unit), end
+        if row[other_end := int(row.argmax())] > best[0]:
+            best = int(row[other_end]), end, other_end
+    return best
+
+
+def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
+    """The Smith-Waterman score, and where its alignment starts and ends in the passage."""
+    score, item_end, end = _best_ends(item, passage)
+    _, _, length = _best_ends(item[:item_end][::-1], passage[:end][::-1])
+    return score, end - length, end
 
 
 def _ngrams(words: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
