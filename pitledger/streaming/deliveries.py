@@ -27,6 +27,7 @@ from pitledger.streaming.runtime import publish_batches, replay, updated_totals
 
 _SHIFT_GROUP = ("site_key", "shift_date", "shift_id")
 _LANDING_GROUP = ("site_key", "landed_date")
+_NAMES = ("source_name", "dest_name")
 
 
 def _upsert_newer(draft: Draft, table: str, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -78,14 +79,15 @@ def start_alias_learning(
             aliases = lookup(aliases, draft.read("learned_aliases"), "alias_key", how="left_anti")
         draft.append("learned_aliases", aliases)
 
-    return publish_batches(deliveries.select("source_name", "dest_name"), store, write, every)
+    return publish_batches(deliveries.select(*_NAMES), store, write, every)
 
 
 def stream_learn_aliases(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Stream the landing table, and return the aliases it teaches, folded, with their units."""
-    store = replay(start_alias_learning, "raw_movements", data_dir, Store(spark, output_dir), rules)
+    store = Store(spark, output_dir)
+    replay(start_alias_learning, "raw_movements", data_dir, store, rules, _NAMES)
     return store.read("learned_aliases")
 
 

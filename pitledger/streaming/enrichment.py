@@ -18,6 +18,8 @@ from pitledger.sources.store import Draft, Store
 from pitledger.streaming.runtime import publish_batches, replay
 
 _COLUMNS = (*SCHEMAS["movements"].names, "movement_class", "is_valid", "ore_waste")
+# Of the stored derived columns, only the spotted name is read: it is a settled movement's evidence.
+_READ = [n for n in SCHEMAS["movements"].names if n not in DERIVED_COLUMNS or n == "spotted_name"]
 
 
 def _verdicts(batch: DataFrame, draft: Draft, enricher: Enricher) -> DataFrame:
@@ -65,15 +67,15 @@ def start_enrichment(
         members = labelled.select("dump_id", "movement_id")
         draft.append("dump_members", members, order_by=["dump_id"])
 
-    unread = (name for name in DERIVED_COLUMNS if name != "spotted_name")
-    return publish_batches(movements.drop(*unread), store, write, every)
+    return publish_batches(movements.select(*_READ), store, write, every)
 
 
 def stream_enrich_movements(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Stream the staging table, and return the class, validity and ids of its flagged movements."""
-    store = replay(start_enrichment, "movements", data_dir, Store(spark, output_dir), rules)
+    store = Store(spark, output_dir)
+    replay(start_enrichment, "movements", data_dir, store, rules, _READ)
     return store.read("movements").select(
         "movement_id", "movement_class", "is_valid", "shift_date", *DERIVED_IDS
     )

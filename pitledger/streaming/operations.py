@@ -25,6 +25,10 @@ FEED_WINDOW, FEED_SLIDE = "60 minutes", "15 minutes"
 _WINDOW_KEY = ("window_id", "dest_unit_id", "window_start")
 _TRUCK = "haul_equip_id"
 
+# The columns of a movement that each job reads.
+_TIPPING = ("is_required", "is_active", "dest_name", "recorded_at", "tonnes")
+_HAULING = ("is_required", "haul_name", "haul_ext_id", "recorded_at", "tonnes")
+
 
 def start_hopper_feed(
     movements: DataFrame, enricher: Enricher, store: Store, every: str | None = None
@@ -51,14 +55,15 @@ def start_hopper_feed(
         draft.upsert("hopper_feed", totals, _WINDOW_KEY)
 
     tipped = select_flagged(movements).where(is_standing() & has_payload())
-    return publish_batches(tipped.select("dest_name", "recorded_at", "tonnes"), store, write, every)
+    return publish_batches(tipped.select(*_TIPPING), store, write, every)
 
 
 def stream_hopper_feed_rate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Stream the staging table, and return each hopper's hourly feed for every quarter hour."""
-    store = replay(start_hopper_feed, "movements", data_dir, Store(spark, output_dir), rules)
+    store = Store(spark, output_dir)
+    replay(start_hopper_feed, "movements", data_dir, store, rules, _TIPPING)
     return store.read("hopper_feed").drop("window_id")
 
 
@@ -110,13 +115,13 @@ def start_truck_sessions(
         sessions = _changed_sessions(spans, gap)
         draft.upsert("truck_sessions", sessions, [_TRUCK, "started_at"], remove=F.isnull("loads"))
 
-    named = select_flagged(movements).select("haul_name", "haul_ext_id", "recorded_at", "tonnes")
-    return publish_batches(named, store, write, every)
+    return publish_batches(select_flagged(movements).select(*_HAULING), store, write, every)
 
 
 def stream_truck_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Stream the staging table, and return each truck's sessions of continuous work."""
-    store = replay(start_truck_sessions, "movements", data_dir, Store(spark, output_dir), rules)
+    store = Store(spark, output_dir)
+    replay(start_truck_sessions, "movements", data_dir, store, rules, _HAULING)
     return store.read("truck_sessions")

@@ -32,8 +32,10 @@ def read_stream(
     return reader.parquet(folder).select(SCHEMAS[table].names)
 
 
-def stream_stored(store: Store, data_dir: str, table: str) -> DataFrame:
-    """Stream a stored table in `REPLAY_BATCHES` micro-batches, or more if it is large.
+def stream_stored(
+    store: Store, data_dir: str, table: str, columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    """Stream columns of a stored table in `REPLAY_BATCHES` micro-batches, or more if it is large.
 
     A file is the smallest unit that Spark streams, so the table's files are first cut into even
     pieces beside the store. That step is itself a stream: whenever a replay starts, it cuts exactly
@@ -42,16 +44,16 @@ def stream_stored(store: Store, data_dir: str, table: str) -> DataFrame:
     spark, pieces = store.spark, f"{store.root}/replay/pieces"
     rows = getattr(Tables.from_folder(spark, data_dir), table).count()
     # As a pattern, the path may name a single file as well as a folder.
-    source = read_stream(spark, table_path(data_dir, f"{{{table}}}"), table)
+    source = read_stream(spark, table_path(data_dir, f"{{{table}}}"), table).select(*columns)
     source.writeStream.trigger(availableNow=True).start(
         pieces,
         "parquet",
         checkpointLocation=f"{store.root}/replay/checkpoint",
         maxRecordsPerFile=min(math.ceil(rows / _PIECES), _MAX_ROWS_PER_PIECE),
     ).awaitTermination()
-    files = len(spark.read.schema(SCHEMAS[table]).parquet(pieces).inputFiles())
+    files = len(spark.read.schema(source.schema).parquet(pieces).inputFiles())
     files_per_batch = min(math.ceil(files / REPLAY_BATCHES), MAX_FILES_PER_BATCH)
-    return read_stream(spark, pieces, table, files_per_batch)
+    return read_stream(spark, pieces, table, files_per_batch).select(*columns)
 
 
 def publish_batches(
@@ -106,8 +108,12 @@ def replay(
     data_dir: str,
     store: Store,
     rules: Rules,
+    columns: Sequence[str] = ("*",),
 ) -> Store:
-    """Run a streaming job over a stored table, or over what an earlier replay left undone."""
+    """Run a streaming job over a stored table, or over what an earlier replay left undone.
+
+    Only the `columns` that the job reads need be replayed.
+    """
     enricher = Enricher.from_folder(store.spark, data_dir, rules)
-    start(stream_stored(store, data_dir, table), enricher, store).awaitTermination()
+    start(stream_stored(store, data_dir, table, columns), enricher, store).awaitTermination()
     return store
