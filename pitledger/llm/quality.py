@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import string
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitledger.llm.blocks import Derived, as_lists, in_blocks, map_column, text_bytes, text_of
+from pitledger.llm.blocks import (
+    Derived,
+    as_lists,
+    in_blocks,
+    map_column,
+    map_partitions,
+    text_bytes,
+    text_of,
+)
 from pitledger.llm.words import Words
 from pitledger.sources.scratch import work_table
 
@@ -127,8 +135,8 @@ def sample_ratings(docs: DataFrame, ratings: DataFrame, max_rows: int = SAMPLE_R
     return docs.select("doc_id", "text").join(F.broadcast(work_table(drawn)), "doc_id")
 
 
-def _collect_features(rated: DataFrame, max_rows: int) -> tuple[_Features, np.ndarray]:
-    """The features and grades of a sample, in an order that no partitioning changes."""
+def _draw_examples(rated: DataFrame, max_rows: int) -> DataFrame:
+    """A sample with the hash of its `draw`, its `grade` and its feature `columns` and `values`."""
 
     def featurise(texts: pa.Array) -> Derived:
         found = _Features.of(texts)
@@ -142,27 +150,54 @@ def _collect_features(rated: DataFrame, max_rows: int) -> tuple[_Features, np.nd
         map_column(texts, "text", featurise, "columns array<int>, values array<float>")
     )
     drawn = examples.select("draw").distinct().orderBy("draw").limit(max_rows)
-    sample = examples.join(F.broadcast(drawn), "draw").dropDuplicates(["draw"])
-    table = sample.toArrow().sort_by("draw")
-    rows = pc.list_parent_indices(table["columns"].combine_chunks()).to_numpy()
-    columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
-    return _Features(len(table), rows, columns, values), table["grade"].to_numpy()
+    return work_table(examples.join(F.broadcast(drawn), "draw").dropDuplicates(["draw"]))
 
 
-def _relevance(sample: _Features, levels: np.ndarray) -> np.ndarray:
-    """How freely each feature's weight may grow: for a word, what one use tells about the grade.
+def _relevance(examples: DataFrame, entries: Mapping[float, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The features worth a weight, and how freely it may grow, given each grade's `entries`.
 
-    A few words decide a grade and most are noise, which an even penalty would let outvote them.
+    For a word, that is what one use tells about the grade. A few words decide a grade and most are
+    noise, which an even penalty would let outvote them.
     """
-    uses = np.bincount(sample.columns, minlength=_FEATURES)
-    information = np.zeros(_FEATURES)
-    for level in np.unique(levels):
-        seen = np.bincount(sample.columns[(levels == level)[sample.rows]], minlength=_FEATURES)
-        at = np.flatnonzero(seen)
-        information[at] += seen[at] * np.log(seen[at] / uses[at] * uses.sum() / seen.sum())
-    relevance = np.where(2 * information > _MIN_EVIDENCE, information / (uses + 2), 0)
-    relevance[_WORD_FEATURES:] = 1
-    return relevance
+    by_grade = F.map_from_arrays(F.lit(list(entries)), F.lit(list(entries.values())))
+    share = by_grade[F.col("grade")] / sum(entries.values())
+    seen, uses = F.col("count"), F.sum("count")
+    # Decimal sums are exact, so the result does not depend on the order of the rows.
+    information = F.sum((seen * F.log(seen / share)).cast("decimal(24, 9)")) - uses * F.log(uses)
+    is_telling = 2 * information > _MIN_EVIDENCE
+    relevance = F.when(F.col("feature") >= _WORD_FEATURES, 1.0)
+    table = (
+        examples.select(F.explode("columns").alias("feature"), "grade")
+        .groupBy("feature", "grade")
+        .count()
+        .groupBy("feature")
+        .agg(relevance.when(is_telling, information / (uses + 2)).alias("relevance"))
+        .dropna()
+        .toArrow()
+        .sort_by("feature")
+    )
+    return table["feature"].to_numpy(), table["relevance"].to_numpy()
+
+
+def _collect(
+    examples: DataFrame, features: np.ndarray, scales: np.ndarray
+) -> tuple[_Features, np.ndarray]:
+    """The examples' scaled values of just these features, and their grades, in a fixed order."""
+
+    def narrow(blocks: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for draws, grades, columns, values in (block.columns for block in blocks):
+            flat = columns.flatten().to_numpy()
+            kept = np.flatnonzero(np.isin(flat, features))
+            bounds = np.searchsorted(kept, np.r_[0, np.cumsum(columns.value_lengths())])
+            places = np.searchsorted(features, flat[kept]).astype(np.int32)
+            lists = (places, values.flatten().take(kept))
+            yield [draws, grades, *(as_lists(bounds, entries) for entries in lists)]
+
+    examples = examples.select("draw", "grade", "columns", "values")
+    table = map_partitions(examples, narrow, examples.schema).toArrow().sort_by("draw")
+    rows = pc.list_parent_indices(table["columns"].combine_chunks()).to_numpy()
+    columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
+    return _Features(len(table), rows, columns, values * scales[columns]), table["grade"].to_numpy()
 
 
 def _minimise(loss: Callable[[np.ndarray], tuple], point: np.ndarray) -> np.ndarray:
@@ -221,17 +256,15 @@ def fit_grade_model(
     Any number of grades will do. Rows without a grade are left out, and a null text is empty. If
     only one grade occurs, the model gives it to every text.
     """
-    sample, given = _collect_features(rated, max_rows)
-    grades, levels = np.unique(given, return_inverse=True)
+    examples = _draw_examples(rated, max_rows)
+    entries = dict(examples.groupBy("grade").agg(F.sum(F.size("columns"))).collect())
+    grades = np.array(sorted(entries))
     if len(grades) < 2:
         return GradeModel(grades, np.empty(0), np.empty(0, np.int64), np.empty(0))
-    relevance = _relevance(sample, levels)
-    kept = np.flatnonzero((relevance > 0)[sample.columns])
-    features, columns = np.unique(sample.columns[kept], return_inverse=True)
-    values = sample.values[kept] * relevance[features][columns]
-    scaled = _Features(sample.height, sample.rows[kept], columns, values)
-    thresholds, weights = _fit(scaled, levels, penalty)
-    return GradeModel(grades, thresholds, features, weights * relevance[features])
+    features, relevance = _relevance(examples, entries)
+    sample, given = _collect(examples, features, relevance)
+    thresholds, weights = _fit(sample, np.searchsorted(grades, given), penalty)
+    return GradeModel(grades, thresholds, features, weights * relevance)
 
 
 def _is_selected(tail_probability: Column, min_probability: float) -> Column:

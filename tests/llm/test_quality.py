@@ -75,8 +75,12 @@ def test_nulls_long_texts_repeats_and_clashing_columns(spark):
     assert tuples(kept.select("doc_id", "keep")) == [(None, "extra"), (None, "extra"), (4, "extra")]
 
 
-def test_models_of_no_grade_and_of_one(spark):
+def test_models_of_no_grade_of_one_and_of_no_words(spark):
     docs = documents(spark, [(1, "words")])
-    for rows, wanted in (([], (None, None, True)), ([("a", 0), ("b", 0)], (0.0, 0.0, False))):
+    for rows, wanted in (
+        ([], (None, None, True)),
+        ([("a", 0), ("b", 0)], (0.0, 0.0, False)),
+        ([(None, 0), ("", 1)], (0.5, 0.5, True)),
+    ):
         model = fit_grade_model(frame(spark, rows, RATED))
         assert tuples(grade_documents(docs, model, 1)) == [(1, *wanted)]
