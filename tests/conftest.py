@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from pitledger import Store
@@ -12,6 +13,10 @@ from tests.support.odd_mine import odd_rows
 from tests.support.small_mine import SMALL_MINE
 from tests.support.tables import read_tables, write_tables
 
+# A busy JVM beside the tests makes any example slow now and then.
+settings.register_profile("patient", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("patient")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
