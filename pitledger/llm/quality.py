@@ -32,6 +32,9 @@ from pitledger.sources.scratch import work_table
 
 SAMPLE_ROWS = 20_000
 
+# A word's first bytes count as words too, so that its forms share what the ratings tell of any.
+_STEM_BYTES = (4, 6)
+
 # Features by number: hashed words, then hashed token shapes, then one for a word said twice.
 _WORD_FEATURES, _SHAPE_FEATURES = 2**20, 2**12
 _STUTTER = _WORD_FEATURES + _SHAPE_FEATURES
@@ -61,12 +64,13 @@ class _Features:
 
     @classmethod
     def of(cls, texts: pa.Array) -> _Features:
-        """Which words occur, and the root of each token shape's share of the tokens."""
-        words, shapes = Words.of(texts), _token_shapes(texts)
-        word_keys = words.owners * _FEATURES + (words.hashes % _WORD_FEATURES).view(np.int64)
+        """Which words and stems occur, and the root of each token shape's share of the tokens."""
+        words, shapes = Words.of(texts, _STEM_BYTES), _token_shapes(texts)
+        slots = np.stack([words.hashes, *words.stems]) % _WORD_FEATURES
+        word_keys, *stem_keys = words.owners * _FEATURES + slots.view(np.int64)
         shape_keys = shapes.owners * _FEATURES + (shapes.hashes % _SHAPE_FEATURES).view(np.int64)
         stutters = words.owners[1:][np.diff(word_keys) == 0] * _FEATURES + _STUTTER
-        keys = np.concatenate([word_keys, shape_keys + _WORD_FEATURES, stutters])
+        keys = np.concatenate([word_keys, *stem_keys, shape_keys + _WORD_FEATURES, stutters])
         keys, uses = np.unique(keys, return_counts=True)
         rows, columns = np.divmod(keys, _FEATURES)
         is_word = columns < _WORD_FEATURES

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,27 +38,37 @@ class Words:
 
     hashes: np.ndarray
     bounds: np.ndarray
+    # For each size asked for, the hashes of the words cut short to that many bytes.
+    stems: list[np.ndarray]
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Words:
+    def of(cls, texts: pa.Array, stem_bytes: Sequence[int] = ()) -> Words:
         """Lower-cased runs of letters and digits. A Chinese or Japanese character is a word."""
         plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_BREAK, r" \1 ")
         data, bounds = text_bytes(plain)
-        return cls.of_runs(data, bounds, _IS_WORD_BYTE[data])
+        return cls.of_runs(data, bounds, _IS_WORD_BYTE[data], stem_bytes)
 
     @classmethod
-    def of_runs(cls, data: np.ndarray, bounds: np.ndarray, in_word: np.ndarray) -> Words:
+    def of_runs(
+        cls,
+        data: np.ndarray,
+        bounds: np.ndarray,
+        in_word: np.ndarray,
+        stem_bytes: Sequence[int] = (),
+    ) -> Words:
         """The runs of bytes marked by `in_word`, none reaching across the `bounds` of a text."""
         joined = np.zeros(len(data) + 1, bool)
         joined[1:-1] = in_word[:-1] & in_word[1:]
         joined[bounds] = False
         firsts = np.flatnonzero(in_word & ~joined[:-1])
-        lasts = np.flatnonzero(in_word & ~joined[1:])
+        ends = np.flatnonzero(in_word & ~joined[1:]) + 1
         # A polynomial hash of any stretch is the difference of two prefix sums, shifted back.
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_powers(_BASE, len(data)) * data, out=sums[1:])
         shifts = _powers(pow(_BASE, -1, 2**64), len(data))[firsts]
-        return cls(mix((sums[lasts + 1] - sums[firsts]) * shifts), np.searchsorted(firsts, bounds))
+        cuts = [ends, *(np.minimum(firsts + size, ends) for size in stem_bytes)]
+        hashes, *stems = (mix((sums[cut] - sums[firsts]) * shifts) for cut in cuts)
+        return cls(hashes, np.searchsorted(firsts, bounds), stems)
 
     @property
     def counts(self) -> np.ndarray:

@@ -44,11 +44,20 @@ def test_held_out_documents_are_sorted_right(spark, samples):
     graded = grade_documents(docs.where(held_out), model, 2).join(ratings, "doc_id")
     kept = graded.groupBy("quality", "toxic").agg(F.avg(F.col("keep").cast("int")))
     shares = {row[:2]: row[2] for row in tuples(kept)}
-    assert shares[1, 0] > 0.99 and shares[0, 0] < 0.03 and shares[1, 1] < 0.12
+    assert shares[1, 0] > 0.99 and shares[0, 0] < 0.03 and shares[1, 1] < 0.08
     means = [mean for _, mean in tuples(graded.groupBy("grade").avg("expected_grade"))]
     assert means == sorted(means)
 
 
+def test_an_unseen_form_of_a_word_is_graded_by_its_stem(spark):
+    dice = random.Random(4)
+    rows = [(f"{prose(dice, 30)} wretch{number}", 0) for number in range(100)]
+    rows += [(f"{prose(dice, 30)} writer{number}", 1) for number in range(100)]
+    fresh = documents(spark, enumerate(f"{prose(dice, 30)} {w}" for w in ("wretched", "writers")))
+    graded = grade_documents(fresh, fit_grade_model(frame(spark, rows, RATED)), 1)
+    assert [row[2] for row in tuples(graded)] == pytest.approx([0, 1], abs=0.05)
+
+
 def test_the_sample_is_bounded_and_no_partitioning_changes_the_model(spark):
     dice = random.Random(2)
     rated = frame(spark, [(prose(dice, 9) + "!!" * (n % 2), n % 2) for n in range(300)], RATED)
