@@ -8,6 +8,7 @@ restricts reuse: a choice (OR) by its mildest side, a combination (AND) by its s
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import partial
 from itertools import pairwise
@@ -44,6 +45,8 @@ NOTICES = {
     "cc by sa": "cc-by-sa",
     "cc by nd": "cc-by-nd",
     "cc by nc": "cc-by-nc",
+    "cc by nc sa": "cc-by-nc-sa",
+    "cc by nc nd": "cc-by-nc-nd",
     "creative commons attribution": "cc-by",
     "creative commons attribution sharealike": "cc-by-sa",
     "creative commons attribution share alike": "cc-by-sa",
@@ -74,6 +77,8 @@ _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in rang
 _WORD = re.compile(rb"[^ ]+")
 _EXPRESSION = re.compile(rb"[ \t\"':=]*([A-Za-z0-9.+:() \t-]*)")
 _SYMBOL = re.compile(r"[()]|[a-z0-9]+(?:[.:-][a-z0-9]+)*\+?")
+# What may follow an expression's last licence, up to a word that is no operator.
+_LAST_TERM = re.compile(r"(?:\s+with\s+[^\s()]+)?+[\s)]*+(?!(?:and|or|with)\b)")
 _VERSION_NOISE = re.compile(r"(\.0)?(-only|-or-later|\+)?$")
 
 
@@ -85,10 +90,19 @@ class Terms(NamedTuple):
     restriction: float
 
 
+def _label(symbol: str) -> str:
+    label = _VERSION_NOISE.sub("", symbol)
+    return label.rstrip("0123456789.").rstrip("-") if label.startswith("cc-") else label
+
+
+def _family(label: str) -> str | None:
+    families = (family for family in RESTRICTIONS if f"{label}-".startswith(f"{family}-"))
+    return max(families, key=len, default=None)
+
+
 def restriction(label: str) -> float:
     """How much a licence restricts reuse. One that is not known is presumed to be strict."""
-    families = [family for family in RESTRICTIONS if f"{label}-".startswith(f"{family}-")]
-    return RESTRICTIONS[max(families, key=len)] if families else UNKNOWN_RESTRICTION
+    return RESTRICTIONS.get(_family(label), UNKNOWN_RESTRICTION)
 
 
 def _postfix(symbols: list[str]) -> Iterator[str]:
@@ -117,24 +131,37 @@ def evaluate(expression: str) -> Terms:
 
     WITH binds tightest and OR loosest. An exception eases the GPL to the level of the LGPL.
     """
-    stack = []
+    # The stack holds runs of operands, spelled out only at the end, so that time stays linear.
+    operands, stack, operators, opened, closed = [], [], {}, Counter(), Counter()
     for symbol in _postfix(_SYMBOL.findall(expression.lower())):
         if symbol not in _PRECEDENCE:
-            label = _VERSION_NOISE.sub("", symbol)
-            label = label.rstrip("0123456789.").rstrip("-") if label.startswith("cc-") else label
-            stack.append(Terms(symbol, frozenset([label]), restriction(label)))
+            stack.append((len(operands), restriction(_label(symbol))))
+            operands.append(symbol)
             continue
-        right, left = stack.pop(), stack.pop()
-        text = f"({left.expression} {symbol.upper()} {right.expression})"
+        (middle, right), (first, left), last = stack.pop(), stack.pop(), len(operands) - 1
         if symbol != "with":
-            level = (min if symbol == "or" else max)(left.restriction, right.restriction)
-            stack.append(Terms(text, left.labels | right.labels, level))
-        elif "(" in (left.expression[0], right.expression[0]):
+            level = (min if symbol == "or" else max)(left, right)
+        elif last > first + 1:
             raise ValueError("WITH joins one licence and one exception")
         else:
-            eased = RESTRICTIONS["lgpl"] if left.expression.startswith("gpl") else left.restriction
-            stack.append(Terms(text, left.labels, eased))
-    return stack.pop()
+            level = RESTRICTIONS["lgpl"] if operands[first].startswith("gpl") else left
+        stack.append((first, level))
+        operators[middle] = f" {symbol.upper()} "
+        opened[first] += 1
+        closed[last] += 1
+    numbered = list(enumerate(operands))
+    return Terms(
+        "".join(operators.get(n, "") + "(" * opened[n] + s + ")" * closed[n] for n, s in numbered),
+        frozenset(_label(symbol) for n, symbol in numbered if operators.get(n) != " WITH "),
+        stack.pop()[1],
+    )
+
+
+def _without_prose(line: str) -> str:
+    """The rest of a tag's line up to its last known licence, unless the expression goes on."""
+    known = [symbol.end() for symbol in _SYMBOL.finditer(line) if _family(_label(symbol[0]))]
+    closing = _LAST_TERM.match(line, known[-1]) if known else None
+    return line[: closing.end()] if closing else line
 
 
 def _automaton(notices: Mapping[str, str]) -> ahocorasick.Automaton:
@@ -155,13 +182,13 @@ def _tag_terms(text: bytes, tags: list[int]) -> Iterator[tuple[Terms | None, ran
     for tag, following in pairwise([*tags, None]):
         first = tag + len(_TAG.split())
         limit = len(text) if following is None else ends[following] - len(_TAG.split()[0])
-        stated = _EXPRESSION.match(text, ends[first - 1], limit)[1]
+        stated = _without_prose(_EXPRESSION.match(text, ends[first - 1], limit)[1].decode().lower())
         try:
-            terms = evaluate(stated.decode())
+            terms = evaluate(stated)
         except ValueError:
             yield None, range(0)
         else:
-            yield terms, range(first, first + len(stated.translate(_FOLD).split()))
+            yield terms, range(first, first + len(stated.encode().translate(_FOLD).split()))
 
 
 def _scan(text: bytes, automaton: ahocorasick.Automaton) -> Iterator[tuple]:
@@ -196,8 +223,9 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> Data
     `phrase` and `label`), the `expressions` of well-formed tags, the sorted `labels` and a `score`.
     The score is the strictest restriction stated, or 0 if there is none. For labels and score, the
     longest phrase from a word stands, an expression overrides phrases within it, and a malformed
-    tag counts as an 'unknown' licence. A null text is empty. Rows are independent, so null ids and
-    repeated rows pass through and nothing is shuffled. Other columns are ignored.
+    tag counts as an 'unknown' licence. Prose that names no licence may follow a tag on its line.
+    A null text is empty. Rows are independent, so null ids and repeated rows pass through and
+    nothing is shuffled. Other columns are ignored.
     """
     texts = docs.select("doc_id", text_of("text").cast("binary").alias("text"))
     fields = (

@@ -48,6 +48,12 @@ def test_precedence_exceptions_and_labels():
     assert evaluate("(" * 5000 + "LicenseRef-own" + ")" * 5000).restriction == 0.8
 
 
+def test_a_very_long_expression():
+    terms = evaluate(" OR ".join(f"own-{number}x" for number in range(100_000)) + " OR MIT")
+    assert (len(terms.labels), terms.restriction) == (100_001, 0.2)
+    assert terms.expression.startswith("(" * 100_000 + "own-0x OR own-1x) OR own-2x)")
+
+
 @pytest.mark.parametrize(
     "expression", ["", "MIT OR", "AND MIT", "MIT ISC", "(MIT", "MIT)", "()", "(MIT OR ISC) WITH x"]
 )
@@ -74,6 +80,11 @@ def test_notices_and_tags_worked_by_hand(spark):
             0.4,
         ),
         "SPDX-License-Identifier: MIT OR": (["unknown"], 0.8),
+        "SPDX-License-Identifier: MIT Copyright (c) 2020 Ann and Bo": (["mit"], 0.2),
+        "SPDX-License-Identifier: (GPL-2.0 WITH Own-note). This file is": (["gpl-2"], 0.4),
+        "SPDX-License-Identifier: MIT AND LicenseRef-own": (["licenseref-own", "mit"], 0.8),
+        "SPDX-License-Identifier: MIT but parts are GPL-3.0": (["unknown"], 0.8),
+        "Shared as CC BY-NC-SA 4.0": (["cc-by-nc-sa"], 0.9),
     }
     found = scan_licenses(with_clashes(documents(spark, enumerate(wanted))))
     assert [row[1:] for row in tuples(found.select("doc_id", "labels", "score"))] == [
