@@ -31,6 +31,8 @@ SHINGLE_WORDS, MAX_DISTANCE, BLOCK_SIZE = 4, 4, 2048
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**16
+# Up to this many pairs, comparing them all is quicker than sorting. The links are the same.
+_FEW_PAIRS = 2**18
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> Iterator[tuple[int]]:
@@ -127,8 +129,32 @@ def _are_near(own: np.ndarray, other: np.ndarray, max_distance: int) -> np.ndarr
     return np.bitwise_count((own[:, None] ^ other).view(np.uint64)) <= max_distance
 
 
+def _narrow(own: np.ndarray, other: np.ndarray, max_distance: int) -> list[np.ndarray]:
+    """Two large blocks without the members that met in them by chance.
+
+    The bits that vary are dealt into one lane more than the distance, so a near pair is equal in
+    some lane, and only such pairs are compared. Blocks of many such pairs stay as they are.
+    """
+    varying = int(np.bitwise_or.reduce(np.r_[own, other] ^ own[0]))
+    bits, found = [1 << bit for bit in range(64) if varying >> bit & 1], []
+    lanes = [sum(bits[first :: max_distance + 1]) for first in range(max_distance + 1)]
+    for lane in np.array(lanes, np.uint64).view(np.int64):
+        left, right = (side[np.argsort(side & lane)] for side in (own, other))
+        starts, ends = (np.searchsorted(right & lane, left & lane, at) for at in ("left", "right"))
+        counts = ends - starts
+        if counts.sum() > _FEW_PAIRS:
+            return [own, other]
+        partners = np.arange(counts.sum()) + (ends - counts.cumsum()).repeat(counts)
+        pairs = np.stack([left.repeat(counts), right[partners]])
+        distances = np.bitwise_count((pairs[0] ^ pairs[1]).view(np.uint64))
+        found.append(pairs[:, (distances > 0) & (distances <= max_distance)])
+    return list(map(np.unique, np.concatenate(found, axis=1)))
+
+
 def _spanning_links(own: np.ndarray, other: np.ndarray, max_distance: int) -> Iterator[tuple]:
     """Links enough to connect whatever the near pairs between two blocks connect."""
+    if len(own) * len(other) > _FEW_PAIRS:
+        own, other = _narrow(own, other, max_distance)
     near = _are_near(own, other, max_distance)
     unreached = [own[near.any(axis=1)], other[near.any(axis=0)]]
     while len(unreached[0]) and len(unreached[1]):

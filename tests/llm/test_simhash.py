@@ -67,6 +67,18 @@ def test_links_connect_just_what_all_near_pairs_connect(spark, distance, block_s
     assert components(prints, links) == components(prints, near_pairs(prints, distance))
 
 
+def test_near_pairs_are_found_in_cells_crowded_by_chance(spark):
+    dice, prints = random.Random(5), set()
+    free_bits = [bit for bit in range(64) if bit % 3 != 1]
+    for _ in range(900):
+        value = sum(1 << bit for bit in [1, *free_bits] if dice.random() < 0.5)
+        change = sum(1 << bit for bit in dice.sample(free_bits, dice.randint(1, 5)))
+        prints |= {value, value ^ change ^ dice.choice([0, 2])}
+    prints = np.array(list(prints), np.uint64).view(np.int64).tolist()
+    links = tuples(link_fingerprints(frame(spark, list(zip(prints)), "fingerprint long")))
+    assert components(prints, links) == components(prints, near_pairs(prints, 4))
+
+
 def test_a_dense_group_gives_few_links(spark):
     links = link_fingerprints(spark.range(4096).toDF("fingerprint"))
     assert len(set(components(range(4096), tuples(links)).values())) == 1
