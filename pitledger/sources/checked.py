@@ -13,7 +13,9 @@ from functools import reduce
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, DataType, DecimalType, StructField, StructType
 
 from pitledger.sources.schemas import ADDED_LATER, SCHEMAS, TIME, SchemaError, check_schema
@@ -39,21 +41,30 @@ def _improbable(data_type: DataType) -> str:
     return _IMPROBABLE[data_type.simpleString()]
 
 
+def _required(name: str) -> StructType:
+    return StructType([f for f in SCHEMAS[name] if f.name not in ADDED_LATER.get(name, ())])
+
+
+def _with_default(field: StructField) -> StructField:
+    """The field, reading as its improbable value from a file that lacks it."""
+    metadata = {"EXISTS_DEFAULT": _improbable(field.dataType)}
+    return StructField(field.name, field.dataType, metadata=metadata)
+
+
+def _is_default(field: StructField) -> str:
+    return f"{field.name} = {_improbable(field.dataType)}"
+
+
 def _suspect_files(
     spark: SparkSession, path: str, file_format: str, required: StructType
 ) -> Iterator[str]:
     """The files that lack a required column, or truly hold its improbable value."""
-    defaults = {field.name: _improbable(field.dataType) for field in required}
-    fields = [
-        StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": defaults[field.name]})
-        for field in required
-    ]
-    rows = spark.read.load(path, file_format, StructType(fields))
+    rows = spark.read.load(path, file_format, StructType(list(map(_with_default, required))))
     # One test that footers cannot answer would have all columns of its search read.
     searches: dict[bool, list[str]] = {}
     for field in required:
         needs_rows = field.dataType == TIME or isinstance(field.dataType, ArrayType)
-        searches.setdefault(needs_rows, []).append(f"{field.name} = {defaults[field.name]}")
+        searches.setdefault(needs_rows, []).append(_is_default(field))
     hits = (rows.where(" OR ".join(s)).select("_metadata.file_path") for s in searches.values())
     return (file for (file,) in reduce(DataFrame.union, hits).distinct().collect())
 
@@ -73,9 +84,27 @@ def read_checked(spark: SparkSession, name: str, path: str, file_format: str) ->
     declared = SCHEMAS[name]
     check_schema(name, stored.schema, declared)
     if len(stored.inputFiles()) > 1:
-        required = StructType([f for f in declared if f.name not in ADDED_LATER.get(name, ())])
+        required = _required(name)
         for file in _suspect_files(spark, path, file_format, required):
             alone = spark.read.load(unquote(file), file_format, basePath=path)
             check_schema(f"{name}, file {file}", alone.schema, required)
     ordered = StructType([*declared, *(f for f in stored.schema if f.name not in declared.names)])
     return stored if stored.columns == ordered.names else stored.to(ordered)
+
+
+def stream_checked(reader: DataStreamReader, name: str, folder: str) -> DataFrame:
+    """Stream the named table's declared columns from the Parquet files that land in a folder.
+
+    A batch fails, naming the file, if that lacks a required column which the job reads. A stream
+    cannot open a file twice, so a stored value equal to the improbable default fails it too.
+    """
+    required = _required(name).names
+
+    def checked(field: StructField) -> Column:
+        fault = f"table {name}, file %s: column {field.name} is missing"
+        stop = F.raise_error(F.format_string(fault, "_metadata.file_path"))
+        return F.when(F.expr(_is_default(field)), stop).otherwise(F.col(field.name))
+
+    fields = [_with_default(f) if f.name in required else f for f in SCHEMAS[name]]
+    rows = reader.schema(StructType(fields)).parquet(folder)
+    return rows.select([checked(f).alias(f.name) if f.name in required else f.name for f in fields])

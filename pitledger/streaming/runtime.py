@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitledger.config import Rules
 from pitledger.enrichment.enricher import Enricher
+from pitledger.sources.checked import stream_checked
 from pitledger.sources.schemas import SCHEMAS
 from pitledger.sources.store import Draft, Store
 from pitledger.sources.tables import Tables, table_path
@@ -25,11 +26,11 @@ _MAX_ROWS_PER_PIECE = 10_000_000
 def read_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that appear in a folder, with the named table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    """Stream the Parquet files that appear in a folder, checked against the table's schema."""
+    reader = spark.readStream
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder).select(SCHEMAS[table].names)
+    return stream_checked(reader, table, folder)
 
 
 def stream_stored(
@@ -42,9 +43,12 @@ def stream_stored(
     the files that it has not seen.
     """
     spark, pieces = store.spark, f"{store.root}/replay/pieces"
+    # Opening the table checks all its files.
     rows = getattr(Tables.from_folder(spark, data_dir), table).count()
     # As a pattern, the path may name a single file as well as a folder.
-    source = read_stream(spark, table_path(data_dir, f"{{{table}}}"), table).select(*columns)
+    pattern = table_path(data_dir, f"{{{table}}}")
+    source = spark.readStream.schema(SCHEMAS[table]).parquet(pattern)
+    source = source.select(SCHEMAS[table].names).select(*columns)
     source.writeStream.trigger(availableNow=True).start(
         pieces,
         "parquet",
@@ -52,8 +56,8 @@ def stream_stored(
         maxRecordsPerFile=min(math.ceil(rows / _PIECES), _MAX_ROWS_PER_PIECE),
     ).awaitTermination()
     files = len(spark.read.schema(source.schema).parquet(pieces).inputFiles())
-    files_per_batch = min(math.ceil(files / REPLAY_BATCHES), MAX_FILES_PER_BATCH)
-    return read_stream(spark, pieces, table, files_per_batch).select(*columns)
+    per_batch = min(math.ceil(files / REPLAY_BATCHES), MAX_FILES_PER_BATCH)
+    return spark.readStream.load(pieces, "parquet", source.schema, maxFilesPerTrigger=per_batch)
 
 
 def publish_batches(

@@ -7,6 +7,7 @@ from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -68,6 +69,21 @@ def test_only_a_newer_delivery_replaces_the_current_one(feed):
     assert tuples(store.read("rejected").select("delivery_id")) == [(9,)]
 
 
+@pytest.mark.parametrize("column", ["tonnes", "movement_id", "landed_at"])
+def test_a_file_that_lacks_a_column_stops_the_stream_until_it_is_mended(feed, tmp_path, column):
+    def land_without(absent: str) -> Store:
+        pq.write_table(pq.read_table(whole).drop_columns(absent), job.folder / "late.parquet")
+        return job.land()
+
+    job, whole = feed(deliveries.start_upsert, "raw_movements"), tmp_path / "whole.parquet"
+    store = job.land(delivery(1, 0, tipped(1, 0)))
+    write_rows(whole, "raw_movements", [delivery(2, 1, tipped(1, 0, tonnes=Decimal(7)))])
+    with pytest.raises(StreamingQueryException, match=f"late.parquet: column {column} is missing"):
+        land_without(column)
+    assert tuples(store.read("current").select("delivery_id", "tonnes")) == [(1, 100)]
+    assert tuples(land_without("shot").read("current").select("delivery_id", "tonnes")) == [(2, 7)]
+
+
 def test_an_alias_is_appended_once(feed):
     job = feed(deliveries.start_alias_learning, "raw_movements")
     job.land(delivery(1, 0, movement(1, "SP1~N", "NOPE~1")))
