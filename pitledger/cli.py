@@ -19,7 +19,7 @@ from pitledger.models.duties import cluster_truck_duties
 from pitledger.models.locations import learn_location_matcher
 from pitledger.models.payloads import estimate_missing_payloads
 from pitledger.models.voids import predict_voided_dumps
-from pitledger.plans.archive import archive_steps
+from pitledger.plans.archive import archive_steps, restore_steps
 from pitledger.plans.corrections import correct_ledger
 from pitledger.plans.enrich import carry_over, enrichment_steps
 from pitledger.plans.job import run_job
@@ -51,6 +51,7 @@ JOBS = {
     "reflag": reflag_steps,
     "repair": repair_steps,
     "archive": archive_steps,
+    "restore": restore_steps,
 }
 
 MODELS = {

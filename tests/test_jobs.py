@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from pitledger import DEFAULT_RULES, Enricher, SchemaError, Store, Tables
 from pitledger.cli import main
 from pitledger.functions.times import local_time
-from pitledger.plans.archive import archive_settled_movements, archive_steps
+from pitledger.plans.archive import (
+    archive_settled_movements,
+    archive_steps,
+    restore_archived_dumps,
+    restore_steps,
+)
 from pitledger.plans.corrections import correct_ledger
 from pitledger.plans.enrich import carry_over
 from pitledger.plans.job import run_job
@@ -26,7 +31,7 @@ from pitledger.plans.master_updates import reflag, rerun_with_master_data
 from pitledger.plans.release import import_steps, write_release
 from pitledger.plans.repair import repair_aliases_and_release, repair_steps
 from pitledger.sources.schemas import SCHEMAS
-from tests.support.small_mine import SMALL_MINE, movement
+from tests.support.small_mine import SMALL_MINE, delivery, movement
 from tests.support.tables import (
     NO_BROADCAST,
     by_key,
@@ -243,6 +248,35 @@ def test_archiving_moves_whole_settled_dumps_and_keeps_earlier_ones(spark, store
     assert [list(by_key(store.read(name))) for name in ("archive", "movements")] == [[4], [1]]
 
 
+def test_a_late_delivery_brings_its_dump_back_with_the_spotted_evidence(spark, store, tmp_path):
+    dumps = {1: 1, 2: 2, 3: 2, 4: 4, 5: None}
+    rows = [movement(n, "", "", is_required=0, dump_id=dump) for n, dump in dumps.items()]
+    rows[0]["spotted_name"] = "CC_A_1_LG02"
+    late = [
+        movement(6, "CC_A_1_HG01", "SP1", dump_id=1),
+        movement(3, "", "", dump_id=2, tonnes=Decimal(7)),
+        movement(7, "", "", dump_id=None),
+    ]
+    landed = [delivery(number, 1, row) for number, row in enumerate(late)]
+    mine = SMALL_MINE | {"movements": rows, "raw_movements": landed}
+    folder = write_tables(tmp_path / "mine", mine)
+    given = Tables.from_folder(spark, folder)
+    run_job(store, "restore", restore_steps(given))
+    assert tuples(store.read("movements")) == tuples(given.movements)
+    places = restore_archived_dumps(spark, folder, store.root)
+    assert tuples(places.select("movement_id", "outcome", "tonnes")) == [
+        *((number, "restored", 100) for number in (1, 2)),
+        (3, "kept", 7),
+        *((number, "archived", 100) for number in (4, 5)),
+        *((number, "kept", 100) for number in (6, 7)),
+    ]
+    # The block is planned as ore, and only the restored movement has seen waste.
+    assert by_key(Enricher(carry_over(given, store)).enrich())[6]["ore_waste_id"] == 1502
+    before = [tuples(store.read(name)) for name in ("archive", "movements")]
+    main(["run", "restore", "--input", folder, "--output", store.root, "--carry-over"])
+    assert [tuples(store.read(name)) for name in ("archive", "movements")] == before
+
+
 def test_only_doubtless_aliases_are_adopted_and_only_once(spark, store, tmp_path):
     rows = [
         movement(1, "Older", "HOP", tonnes=Decimal(70)),
