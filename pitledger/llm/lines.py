@@ -1,11 +1,14 @@
 """Dropping lines whose template recurs across documents, with a log-template tree.
 
 As in Drain (He et al., 2017), tokens that are plainly values are masked, and a tree of fixed depth
-sends each line to a leaf by its token count and its leading tokens. The rest of the line is cut
-into fields. Drain would then merge a leaf's lines one after another, so that the outcome depends
-on their order and a crowded leaf must fit one task. Here the leaf counts how many of its lines
-have each value in each field. A line's best-supported fields are its constants and the others
-become wildcards. Every step is a pre-aggregated count or a join, whatever the size of a leaf.
+sends each line to a leaf by its token count and its leading tokens. Each further token is a field.
+Drain would then merge a leaf's lines one after another, so that the outcome depends on their
+order and a crowded leaf must fit one task. Here the leaf counts how many of its lines have each
+value in each field. A line's best-supported fields are its constants and the others become
+wildcards. Every step is a pre-aggregated count or a join, whatever the size of a leaf.
+
+Most leaves hold one line or copies of it, and leave nothing to decide. A first scan finds the
+leaves whose lines differ, and a second one fetches the tokens of those alone.
 """
 
 from __future__ import annotations
@@ -15,16 +18,14 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitledger.llm.blocks import map_partitions, map_values, text_key, text_of
+from pitledger.llm.blocks import Derived, map_column, map_values, text_key, text_of
 from pitledger.llm.bloom import BloomFilter
 from pitledger.operators.lookup import lookup
 from pitledger.sources.scratch import work_table
@@ -40,8 +41,6 @@ class TemplateRules:
 
     # The tokens that choose the leaf, besides the token count. Only masking generalises them.
     leading_tokens: int = 2
-    # The other tokens are one field each, or are cut into this many even fields if there are more.
-    fields: int = 8
     # A template keeps this share of a line's tokens, and this many if the line has them.
     similarity: float = 0.65
     min_constants: int = 4
@@ -65,62 +64,77 @@ def _tokens(line: bytes) -> list[bytes]:
     return masked if 2 * masked.count(_WILDCARD) <= len(tokens) else tokens
 
 
-def _parse(text: bytes, rules: TemplateRules) -> Iterator[tuple]:
-    """Each line's number and token counts, and its fields as hashes of leaf, place and value."""
+def _parse(text: bytes, rules: TemplateRules) -> Iterator[tuple[int, int, list[bytes]]]:
+    """Each line's number, a hash of its leaf, and its tokens."""
     for number, line in enumerate(text.split(b"\n")):
-        if not (tokens := _tokens(line)):
-            continue
-        count = len(tokens)
-        leading = min(count, rules.leading_tokens)
-        leaf = xxhash.xxh3_64_intdigest(b" ".join(tokens[:leading]), count)
-        parts = max(1, min(count - leading, rules.fields))
-        cuts = list(pairwise([leading + (count - leading) * k // parts for k in range(parts + 1)]))
-        fields = [
-            xxhash.xxh64_intdigest(b"%d %b" % (start, b" ".join(tokens[start:end])), leaf) >> 1
-            for start, end in cuts
-        ]
-        needed = max(math.ceil(rules.similarity * count), min(count, rules.min_constants))
-        yield number, leading, needed, fields, [end - start for start, end in cuts]
+        if tokens := _tokens(line):
+            yield number, _hash([b"%d" % len(tokens), *tokens[: rules.leading_tokens]]), tokens
 
 
-def _candidates(lines: DataFrame, supports: DataFrame) -> DataFrame:
-    """The lines that may share enough fields with others, and a hash of all fields, `wording`."""
-    # Most of a line's fields have to pass, so a coarse filter will do.
-    shared = BloomFilter.of(supports, "field", bits_per_key=4)
+def _hash(tokens: list[bytes]) -> int:
+    return xxhash.xxh3_64_intdigest(b" ".join(tokens)) >> 1
 
-    def sift(blocks: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for block in blocks:
-            found = shared.find(block["fields"].flatten().to_numpy())
-            owners = pc.list_parent_indices(block["fields"]).to_numpy()[found]
-            widths = block["widths"].flatten().to_numpy()[found]
-            covered = block["leading"].to_numpy() + np.bincount(owners, widths, block.num_rows)
-            yield block.filter(covered >= block["needed"].to_numpy()).columns
 
-    return map_partitions(lines, sift, lines.schema).withColumn("wording", F.xxhash64("fields"))
+def _outline(text: bytes, rules: TemplateRules) -> Iterator[tuple]:
+    """Each line's number and leaf, a hash of all its tokens, and their count."""
+    for number, leaf, tokens in _parse(text, rules):
+        yield number, leaf, _hash(tokens), len(tokens)
 
 
-def _generalise(lines: DataFrame, supports: DataFrame) -> DataFrame:
-    """The `template` of each distinct `wording`, and its number of constant `tokens`.
+def _wordings(texts: DataFrame, leaves: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Each distinct `wording` in some leaves, with its `masked` text and its number of `copies`.
 
-    Its constants are the fields down to the highest support at which they suffice.
+    A template of it has the leading tokens and at least `needed` constant fields.
     """
+    wanted = BloomFilter.of(leaves, "leaf")
+
+    def describe(leaf: int, tokens: list[bytes]) -> tuple:
+        count = len(tokens)
+        constants = max(math.ceil(rules.similarity * count), min(count, rules.min_constants))
+        return leaf, _hash(tokens), max(1, constants - rules.leading_tokens), b" ".join(tokens)
+
+    def sift(block: pa.Array) -> Derived:
+        lines = [
+            (parent, leaf, tokens)
+            for parent, text in enumerate(block.to_pylist())
+            for _, leaf, tokens in _parse(text, rules)
+        ]
+        kept = wanted.find(np.array([leaf for _, leaf, _ in lines], np.int64))
+        rows = [describe(*lines[n][1:]) for n in kept]
+        return [lines[n][0] for n in kept], list(zip(*rows, strict=True))
+
+    fields = "leaf long, wording long, needed int, masked string"
+    found = map_column(texts.select("text"), "text", sift, fields)
+    counted = found.groupBy(*found.columns).agg(F.count("*").alias("copies"))
+    return lookup(counted, leaves, "leaf", how="left_semi")
+
 
-    def tokens_from(support: str) -> str:
-        return f"aggregate(fields, leading, (n, f) -> n + if(f.support >= {support}, f.width, 0))"
+def _generalise(wordings: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The `template` of each `wording` that has one, and its number of constant `tokens`.
 
-    cutoff = f"array_max(filter(fields.support, least -> {tokens_from('least')} >= needed))"
-    constants = "array_sort(filter(fields, f -> f.support >= cutoff).field)"
-    line = ("wording", "leading", "needed")
-    wordings = lines.select(*line, "fields", "widths").distinct()
-    fields = wordings.selectExpr(*line, "inline(arrays_zip(fields, widths)) AS (field, width)")
+    Its constants are the fields down to the highest support at which they suffice.
+    """
+    fields = (
+        wordings.selectExpr("*", "posexplode(split(masked, ' ')) AS (place, token)")
+        .where(F.col("place") >= rules.leading_tokens)
+        .selectExpr("wording", "needed", "copies", "xxhash64(leaf, place, token) AS field")
+    )
+    supports = work_table(
+        fields.groupBy("field").agg(F.sum("copies").alias("support")).where("support > 1")
+    )
+    # As a column, `cutoff` could be inlined into the filter, and be sorted anew for every field.
+    constants = """transform(array(sort_array(fields.support, false)[needed - 1]),
+        cutoff -> sort_array(filter(fields, f -> f.support >= cutoff).field))[0]"""
     return (
         lookup(fields, supports, "field", how="inner")
-        .groupBy(*line)
-        .agg(F.collect_list(F.struct("field", "width", "support")).alias("fields"))
-        .withColumn("cutoff", F.expr(cutoff))
-        .where("cutoff IS NOT NULL")
+        .groupBy("wording", "needed")
+        .agg(F.collect_list(F.struct("field", "support")).alias("fields"))
+        .where("size(fields) >= needed")
+        .withColumn("constants", F.expr(constants))
         .selectExpr(
-            "wording", f"xxhash64({constants}) AS template", f"{tokens_from('cutoff')} AS tokens"
+            "wording",
+            "xxhash64(constants) AS template",
+            f"{rules.leading_tokens} + size(constants) AS tokens",
         )
     )
 
@@ -134,17 +148,23 @@ def line_templates(docs: DataFrame, rules: TemplateRules = DEFAULT_TEMPLATE_RULE
     texts = docs.select(
         "doc_id", text_key("text").alias("text_key"), text_of("text").cast("binary").alias("text")
     )
-    parsed = "line int, leading int, needed int, fields array<long>, widths array<int>"
-    lines = work_table(map_values(texts, "text", partial(_parse, rules=rules), parsed))
-    supports = work_table(
-        lines.select(F.explode("fields").alias("field"))
-        .groupBy("field")
-        .agg(F.count("*").alias("support"))
-        .where("support > 1")
+    outline = "line int, leaf long, wording long, length int"
+    lines = work_table(map_values(texts, "text", partial(_outline, rules=rules), outline))
+    leaves = work_table(
+        lines.groupBy("leaf", "length")
+        .agg(
+            F.count("*").alias("lines"),
+            F.min("wording").alias("wording"),
+            (F.min("wording") != F.max("wording")).alias("varied"),
+        )
+        .where("lines > 1")
     )
-    candidates = work_table(_candidates(lines, supports))
+    varied = work_table(_wordings(texts, leaves.where("varied").select("leaf"), rules))
+    # Where all lines of a leaf are alike, every token is a constant.
+    alike = leaves.where("NOT varied").select("wording", "wording", "length")
+    templates = work_table(_generalise(varied, rules).union(alike))
     return (
-        lookup(candidates, _generalise(candidates, supports), "wording", how="inner")
+        lookup(lines, templates, "wording", how="inner")
         .groupBy("template", "tokens", "text_key")
         .agg(F.min("doc_id").alias("doc_id"), F.collect_set("line").alias("lines"))
     )

@@ -17,7 +17,7 @@ def cleaned(spark, texts, **rules) -> list[str]:
 
 
 def plainly_cleaned(texts: list[str], rules: TemplateRules) -> list[str]:
-    """The rule restated, for distinct texts without values whose lines have a token per field."""
+    """The rule restated, for distinct texts without values."""
 
     def fields(tokens: list[str]) -> list[tuple]:
         return [(len(tokens), *tokens[:2], *field) for field in enumerate(tokens[2:])]
@@ -78,6 +78,40 @@ def test_crowded_leaves_match_the_rule_restated(spark):
     assert 0.1 < sum(map(len, wanted)) / sum(map(len, texts)) < 0.9
 
 
+def test_long_lines_are_generalised_token_by_token(spark):
+    dice = random.Random(6)
+    notices = [(prose(dice, size), gaps) for size in (50, 120, 200) for gaps in (3, 8, 16)]
+
+    def filled(notice: str, gaps: int, name: str) -> str:
+        words = notice.split()
+        for gap in range(gaps):
+            words[3 + (len(words) - 3) * gap // gaps] = name
+        return " ".join(words)
+
+    bodies = [prose(dice, 60) for _ in range(4)]
+    texts = [
+        "\n".join([body, *(filled(*notice, name) for notice in notices)])
+        for body, name in zip(bodies, "ABCD", strict=True)
+    ]
+    assert cleaned(spark, texts) == [texts[0], *bodies[1:]]
+
+
+def test_long_lines_around_the_similarity_match_the_rule_restated(spark):
+    dice = random.Random(7)
+    texts = []
+    for _ in range(60):
+        words = prose(dice, size := dice.randint(11, 200)).split()
+        places = dice.sample(range(2, size), int(0.35 * size) + dice.randint(-1, 1))
+        texts += [
+            " ".join(name if n in places else word for n, word in enumerate(words))
+            for name in "ABC"[: dice.randint(2, 3)]
+        ]
+    wanted = plainly_cleaned(texts, TemplateRules())
+    with settings(spark, NO_BROADCAST):
+        assert cleaned(spark, texts) == wanted
+    assert 30 < wanted.count("") < len(texts) - 70
+
+
 def test_nulls_copies_ties_and_clashing_columns(spark):
     dice = random.Random(4)
     notice, copied = prose(dice, 20), prose(dice, 20)
