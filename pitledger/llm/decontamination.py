@@ -1,10 +1,10 @@
 """Finding copies of benchmark items in training documents, verbatim, edited or in part.
 
-Seed and extend. From each word of an item starts one *seed*: the shortest n-gram that is rare,
-both by the word frequencies of the whole corpus and among the items (the adaptive seeds of
-Kielbasa et al., 2011). Rarity is judged from single words, so an item stays rare however often it
-has leaked. Passages around the seeds' occurrences are joined to the items by seed, and each pair
-is scored by Smith-Waterman alignment of its words.
+Seed and extend. From each word of an item starts one *seed*: the shortest n-gram that is rare by
+the word frequencies of the whole corpus (the adaptive seeds of Kielbasa et al., 2011). Rarity is
+judged from single words, so an item stays rare however often it has leaked. Passages around the
+seeds' occurrences are joined to all items that hold the seed, and each pair is scored by
+Smith-Waterman alignment of its words.
 
 The corpus is scanned twice and never shuffled; the benchmark may be of any size.
 """
@@ -40,9 +40,8 @@ class MatchRules:
 
     # A seed has at least this many words. Shorter items are too short to tell, and take no part.
     seed_words: int = 3
-    # A rare n-gram is at most this likely at a given place, and occurs in at most this many items.
+    # A rare n-gram is at most this likely at a given place.
     max_chance: float = 1e-8
-    max_items: int = 8
     # A copy scores like a verbatim run of this share of the item's words. That run is never taken
     # as shorter than `min_words`, unless the item is, nor as longer than `sure_words`.
     min_share: float = 0.5
@@ -131,8 +130,8 @@ def _distinct_items(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
 def _seeds(items: DataFrame, log_chances: np.ndarray, rules: MatchRules) -> DataFrame:
     """Each `seed` with its `length`, an `item` that it leads to, and that item's `size`.
 
-    An n-gram that has grown to a copy's length without becoming rare proves a copy by itself. It
-    is a seed of the first item that it proves, so that no seed fans out to many items.
+    An n-gram that has grown to a copy's length without becoming rare proves a copy by itself, and
+    is a seed too.
     """
 
     def unlikely_ngrams(blocks: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -145,18 +144,12 @@ def _seeds(items: DataFrame, log_chances: np.ndarray, rules: MatchRules) -> Data
                 for length, grams in _ngrams(words, run):
                     unlikely = sums[length:] - sums[:-length] <= np.log(rules.max_chance)
                     at = np.flatnonzero(unlikely & (length >= rules.seed_words) | (length == run))
-                    found.append(np.broadcast_arrays(item, len(words), run, at, length, grams[at]))
+                    found.append(np.broadcast_arrays(item, len(words), at, length, grams[at]))
             yield list(np.concatenate(found, axis=1))
 
-    fields = "item long, size long, run long, place long, length long, seed long"
-    grams = work_table(map_partitions(items, unlikely_ngrams, fields))
-    proves = F.col("length") == F.col("run")
-    holders = grams.groupBy("seed").agg(
-        F.count_distinct("item").alias("items"), F.min(F.when(proves, F.col("item"))).alias("first")
-    )
+    fields = "item long, size long, place long, length long, seed long"
     return (
-        lookup(grams, holders, "seed")
-        .where((F.col("items") <= rules.max_items) | (F.col("item") == F.col("first")))
+        map_partitions(items, unlikely_ngrams, fields)
         .groupBy("item", "size", "place")
         .agg(F.min("length").alias("length"), F.min_by("seed", "length").alias("seed"))
         .drop("place")
@@ -192,7 +185,8 @@ def _candidates(passages: DataFrame, seeds: DataFrame) -> DataFrame:
     """Join distinct passages to items by seed, and cut out the `window` that a copy could fill.
 
     A copy may be twice as long as its item. Hits are grouped in bands of that length, and a window
-    is a band with both its neighbours.
+    is a band with both its neighbours. Windows are dealt out by passage and item, so that a passage
+    which many items share is aligned by many tasks.
     """
     hits = passages.selectExpr("passage", "inline(arrays_zip(seeds, places))")
     bands = skew_join(hits, seeds, {"seed": "seeds"}).selectExpr(
@@ -201,11 +195,10 @@ def _candidates(passages: DataFrame, seeds: DataFrame) -> DataFrame:
         "greatest(places div (2 * size) - 1, 0) * 2 * size AS skip",
         "6 * size AS span",
     )
-    wanted = bands.groupBy("passage").agg(F.expr("collect_set(struct(item, skip, span)) AS bands"))
     return (
-        passages.join(wanted, "passage")
-        .selectExpr("passage", "words", "inline(bands)")
+        skew_join(bands.distinct(), passages.select("passage", "words"), "passage")
         .selectExpr("passage", "item", "skip", "slice(words, int(skip) + 1, int(span)) AS window")
+        .repartition("passage", "item")
     )
 
 
@@ -226,21 +219,10 @@ def _alignments(pairs: DataFrame, rules: MatchRules) -> DataFrame:
     return map_partitions(inputs, score, "passage long, item long, score long, low long, high long")
 
 
-def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, rules: MatchRules = DEFAULT_MATCH_RULES
-) -> DataFrame:
-    """One row per document and benchmark item that it copies; clean documents have none.
-
-    Reads `doc_id` and `text` of the documents and `item_id` and `text` of the benchmark, and
-    ignores other columns. Case, punctuation and spacing do not count. An edited copy is found if
-    any seed survives in it, and a verbatim run of a copy's length always is. A run that more than
-    `rules.max_items` items share is reported for one of them.
-
-    Returns `doc_id`, `text_key`, `item_id`, the best alignment's `score`, its `similarity` (1 for
-    the whole item verbatim), and its `first_word` and exclusive `end_word`; ties go to the
-    earliest. Null texts are empty, null ids are reported as null, repeated rows count once, and
-    items with the same words go by their smallest id. Either table may be empty.
-    """
+def _copied_passages(
+    docs: DataFrame, benchmark: DataFrame, rules: MatchRules
+) -> tuple[DataFrame, DataFrame]:
+    """The documents' passages around seeds, and the items that each distinct `passage` copies."""
     items = work_table(_distinct_items(benchmark, rules))
     seeds = work_table(_seeds(items, _word_log_chances(docs), rules))
     lengths = set(seeds.agg(F.collect_set("length")).first()[0])
@@ -256,7 +238,25 @@ def find_contamination(
     passages = found.select("passage", "words", "seeds", "places").dropDuplicates(["passage"])
     copies = _alignments(lookup(_candidates(passages, seeds), items, "item"), rules)
     names = items.select("item", "item_id", F.size("item_words").alias("size"))
-    copies = work_table(lookup(copies, names, "item"))
+    return found, work_table(lookup(copies, names, "item"))
+
+
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, rules: MatchRules = DEFAULT_MATCH_RULES
+) -> DataFrame:
+    """One row per document and benchmark item that it copies; clean documents have none.
+
+    Reads `doc_id` and `text` of the documents and `item_id` and `text` of the benchmark, and
+    ignores other columns. Case, punctuation and spacing do not count. An edited copy is found if
+    any seed survives in it, and a verbatim run of a copy's length always is. A passage that several
+    items share is reported for each of them, however many they are.
+
+    Returns `doc_id`, `text_key`, `item_id`, the best alignment's `score`, its `similarity` (1 for
+    the whole item verbatim), and its `first_word` and exclusive `end_word`; ties go to the
+    earliest. Null texts are empty, null ids are reported as null, repeated rows count once, and
+    items with the same words go by their smallest id. Either table may be empty.
+    """
+    found, copies = _copied_passages(docs, benchmark, rules)
     best = "min(struct(-score AS loss, start + low AS first_word, start + high AS end_word))"
     return (
         skew_join(found, copies, "passage")
@@ -278,7 +278,9 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rules: MatchRules = DEFAULT_MATCH_RULES
 ) -> DataFrame:
     """The rows whose text copies no benchmark item, with all their columns and repeats."""
-    leaks = work_table(find_contamination(docs, benchmark, rules).select("text_key").distinct())
+    found, copies = _copied_passages(docs, benchmark, rules)
+    copied = lookup(found, copies.select("passage").distinct(), "passage", how="left_semi")
+    leaks = work_table(copied.select("text_key").distinct())
     packed = docs.select(text_key("text").alias("text_key"), F.struct("*").alias("doc"))
     # An anti join would be pushed below the key, which a sort would then compute again and again.
     marked = lookup(packed, leaks.withColumn("leaks", F.lit(True)), "text_key")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -85,7 +86,31 @@ def test_an_item_in_a_third_of_all_documents_and_a_template_in_all_items(spark):
     pairs = tuples(found.select("doc_id", "item_id", "similarity"))
     assert {doc_id for doc_id, *_ in pairs} == {n for n in range(300) if n % 3 < 2}
     assert {(n, 7, 1.0) for n in range(0, 300, 3)} <= set(pairs)
-    assert len(pairs) < 200 * 4
+    every_pair = [(n, item_id) for n in range(300) if n % 3 < 2 for item_id in range(40)]
+    assert [pair[:2] for pair in pairs] == every_pair
+
+
+@pytest.mark.parametrize("sharers", [9, 40])
+def test_a_passage_of_many_items_is_found_as_by_aligning_every_pair(spark, sharers):
+    dice = random.Random(4)
+    passage = prose(dice, 60)
+    edited = " ".join("other" if n % 12 == 11 else word for n, word in enumerate(passage.split()))
+    items = [f"{prose(dice, n % 4)} {passage} {prose(dice, 10 + n)}" for n in range(sharers)]
+    copies = [edited, passage, items[3], " ".join(passage.split()[20:26]), ""]
+    texts = [f"{prose(dice, 80)} {copy} {prose(dice, 30)}" for copy in copies]
+    wanted = [
+        (doc_id, item_id, score)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(map(str.split, items))
+        if (score := plain_score(item, text.split()))
+        >= MATCH * DEFAULT_MATCH_RULES.run_length(len(item))
+    ]
+    docs, questions = documents(spark, enumerate(texts)), benchmark(spark, enumerate(items))
+    with settings(spark, NO_BROADCAST):
+        assert tuples(drop_contaminated(docs, questions).select("doc_id")) == [(3,), (4,)]
+        found = find_contamination(docs, questions)
+        assert tuples(found.select("doc_id", "item_id", "score")) == wanted
+    assert len(wanted) == 3 * sharers
 
 
 def test_a_long_item_at_the_end_of_a_very_long_document(spark):
