@@ -19,8 +19,14 @@ COMMANDS = {
     "dedup-lines": queries.documents_without_recurring_lines,
     "archive": queries.archived_pages,
     "grade": queries.document_grades,
+    "audit-sources": queries.source_divergences,
+    "search": queries.benchmark_search_hits,
+    "shard": queries.sharded_documents,
 }
 
+# These commands write files into a subfolder of their own, and return an index of them.
+_SUBFOLDERS = {"archive": "archives", "shard": "shards"}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="pitledger.llm", description=__doc__)
@@ -29,8 +35,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--output", required=True, help="new folder to write to")
     args = parser.parse_args(argv)
     spark = build_session(f"pitledger {args.command}")
-    if args.command == "archive":
-        index = queries.archived_pages(spark, args.input, f"{args.output}/archives")
+    command = COMMANDS[args.command]
+    if args.command in _SUBFOLDERS:
+        index = command(spark, args.input, f"{args.output}/{_SUBFOLDERS[args.command]}")
         index.write.parquet(f"{args.output}/index")
     else:
-        COMMANDS[args.command](spark, args.input).write.parquet(args.output)
+        command(spark, args.input).write.parquet(args.output)

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from pitledger.llm.chat import format_conversations
 from pitledger.llm.decontamination import find_contamination
+from pitledger.llm.divergence import audit_sources
 from pitledger.llm.extraction import extract_main_text, fit_weights, label_by_article_element
 from pitledger.llm.licenses import scan_licenses
 from pitledger.llm.lines import drop_recurring_lines
 from pitledger.llm.neighbours import ProjectionIndex
 from pitledger.llm.packing import pack_pieces
 from pitledger.llm.quality import GradeModel, fit_grade_model, grade_documents, sample_ratings
+from pitledger.llm.search import StratifiedIndex
+from pitledger.llm.shards import write_shards
 from pitledger.llm.simhash import near_duplicate_groups
 from pitledger.llm.tokens import cut_pieces
 from pitledger.llm.warc import page_captures, read_archives, resolve_revisits, write_archives
@@ -33,6 +36,11 @@ BASE_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
 # Every twentieth vector asks for this many neighbours.
 QUERY_STRIDE, NEIGHBOURS = 20, 20
 
+# Each benchmark item is shown this many documents.
+SEARCH_HITS = 10
+
+SHARDS, SHUFFLE_SEED = 8, 42
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -141,3 +149,40 @@ def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's expected grade, its chance of the top grade, and whether to keep it."""
     docs = read_table(spark, data_dir, "documents")
     return grade_documents(docs, fit_quality_model(spark, data_dir), TOP_GRADE)
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source, its distance to each other source and the terms that it overuses."""
+    audit = audit_sources(read_table(spark, data_dir, "documents"))
+    pairs, terms = (
+        rows.select("lang", "source", F.lit(part).alias("part"), "item", "value", "rank")
+        for part, rows in (("pair", audit.distances), ("term", audit.overused))
+    )
+    return pairs.union(terms)
+
+
+def benchmark_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the ten documents that BM25 ranks highest."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return StratifiedIndex.build(docs, only_for=benchmark).search(benchmark, SEARCH_HITS)
+
+
+def sharded_documents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write all documents in random order into shards of equal row counts, and list what is there.
+
+    A document's `size` is its text's bytes and one for its end. Shards are cut by row count, so
+    none is kept if one more is added, and `grown_shard` is null. Without an `output_dir`, they go
+    to a new folder inside the cluster's shared folder.
+    """
+    docs, folder = read_table(spark, data_dir, "documents"), output_dir or new_work_folder(spark)
+    return write_shards(docs, folder, SHARDS, SHUFFLE_SEED).selectExpr(
+        "doc_id",
+        "octet_length(coalesce(text, '')) + 1L AS size",
+        "crc32(coalesce(text, '')) AS text_crc32",
+        "'rows' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
+    )

@@ -25,6 +25,9 @@ ROWS_FROM_NULLS = {
     queries.documents_without_recurring_lines: 2,
     queries.archived_pages: 1,
     queries.document_grades: 2,
+    queries.source_divergences: 0,
+    queries.benchmark_search_hits: 0,
+    queries.sharded_documents: 2,
     corpus_pipeline.run: 0,
 }
 
