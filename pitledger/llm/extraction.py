@@ -1,31 +1,55 @@
 """Extracting the main text of web pages as their maximum-scoring subsequence.
 
 After Pasternack and Roth (2009). A page is a sequence of words, which score positive, and tags,
-which score negative; one linear scan finds the contiguous region of the highest total. What a
-word earns and a tag costs is learned from labelled pages. Tags are told apart by their name and by
-whether they lie inside the page's *core*, its densest container; words by how their container is
-related to the core, and by whether their block is a menu.
+which score negative; one linear scan over the whole page finds the contiguous region of the highest
+total. What a word earns and a tag costs is learned from labelled pages, by these features:
+
+- a tag's name, and whether it lies inside the page's *core*, its densest container;
+- how a word's container is related to the core, and whether its block is a menu;
+- the *hints* in the names, classes and ids of the elements around either, such as `sidebar`.
+
+A token scores by the least favourable of its features.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import groupby
+from itertools import compress, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitledger.llm.blocks import map_partitions, text_of
-from pitledger.llm.markup import BLOCKS, CONTAINERS, HEADINGS, Element, Token, page_tokens
+from pitledger.llm.markup import (
+    ADVERT_WORDS,
+    ARTICLE_WORDS,
+    BLOCKS,
+    CONTAINERS,
+    HEADINGS,
+    Element,
+    Token,
+    parse,
+)
 
 # What a tag costs, in words, if it never occurs in content; and the least that any tag costs and
 # any word earns. A row of links thus loses points, and a table of single words gains.
-_TAG_COST, _LEAST_COST, _LEAST_GAIN = 8.0, 0.01, 0.001
+_TAG_COST, _LEAST_COST, _LEAST_GAIN = 8.0, 0.01, 1e-6
+
+# Hints that are presumed to mark a page's furniture, until labelled pages say otherwise.
+_FURNITURE = ADVERT_WORDS | {"not shown"} | frozenset(
+    "nav navbar navigation menu menubar toolbar topbar breadcrumb breadcrumbs pagination pager "
+    "header masthead banner footer contentinfo copyright aside sidebar complementary related share "
+    "social notice cookie cookies consent gdpr popup modal dialog newsletter subscribe signup "
+    "button select template svg comment comments commentlist replies".split()
+)
+# Hints that mark furniture beside an article, but may be the topic of a section within it.
+_TOPICS = {"form", "discussion", "advertising", "sponsor", *(f"about {w}" for w in _FURNITURE)}
 
 # Each feature's chance of being content before any page is seen, and its worth in tokens seen.
-_TAGS = sorted(BLOCKS | {"a", "inline", "furniture"})
+# A hint that is not listed casts no doubt.
+_TAGS = sorted(BLOCKS | {"a", "inline"})
 _PRIORS = {
     "word": 0.95,
     "stray word": 0.6,
@@ -33,19 +57,32 @@ _PRIORS = {
     "word beside an article": 0.1,
     **{f"<{tag}> inside": 0.9 for tag in _TAGS},
     **{f"<{tag}> outside": 0.1 if tag in CONTAINERS else 0.45 for tag in _TAGS},
+    **{
+        f"{kind} {place} in {hint}": chance
+        for kind in ("word", "<tag>")
+        for place, hints, chance in (
+            ("inside", _FURNITURE, 0.45),
+            ("outside", _FURNITURE | _TOPICS, 0.1),
+        )
+        for hint in sorted(hints)
+    },
 }
 _PRIOR_TOKENS = 20
 
+# A model learns at most this many features, the most frequent ones.
+MAX_FEATURES = 50_000
+
 # A block is a menu if more than this share of its words is linked.
 _MENU_SHARE = 0.7
-# The worth of a word in a container that holds the headline or lies in the main element. Below
-# two, it never lets a container outdo its only child.
-_DECLARED_MERIT = 1.9
-# The most words, such as a byline, that may part a headline from the container below it.
-_BYLINE_WORDS = 15
-# A region that scores less holds nothing but a few links.
+# In the search for the core, a word counts this many times if its container is opened by such a
+# heading or is in the main element, and at least this much if a hint speaks against it.
+_HEADED_MERIT, _MAIN_MERIT, _LEAST_MERIT = {"h1": 4, "h2": 3}, 1.9, 1 / 8
+# A region that scores less holds nothing but links and furniture.
 _LEAST_TOTAL = 0.1
 
+# A token's own feature, whether it is "inside" or "outside" the text, and the hints around it.
+_Profile = tuple[str, str, frozenset[str]]
+
 
 def best_region(scores: Iterable[float]) -> slice:
     """The contiguous run of the highest positive sum, the earliest if tied (Kadane's scan)."""
@@ -75,75 +112,163 @@ def _menu_flags(tokens: list[Token]) -> list[bool]:
     return flags
 
 
-def _core(tokens: list[Token]) -> Element:
+def _contexts(
+    elements: list[Element], weights: Mapping[str, float], ignored: set[Element]
+) -> dict[Element | None, frozenset[str]]:
+    """For each element, the nearest hints at or above it, and all further ones with a weight."""
+
+    def has_weight(hint: str) -> bool:
+        return f"word inside in {hint}" in weights or f"word outside in {hint}" in weights
+
+    contexts = {None: frozenset()}
+    for element in elements:
+        hints = contexts[element.parent]
+        if element.hints and element not in ignored:
+            hints = element.hints.union(filter(has_weight, hints))
+        contexts[element] = hints
+    return contexts
+
+
+def _headed_containers(tokens: list[Token]) -> dict[Element, float]:
+    """The merit of each container that a heading opens: its own, and the next within that."""
+    merits, heading = {}, None
+    for element in (token.element for token in tokens if token.words):
+        home, is_heading = element.container, element.block.name in _HEADED_MERIT
+        if is_heading:
+            heading = element.block
+        is_within = heading and heading.container.start <= home.start < heading.container.end
+        if is_within and not (is_heading and home.is_page):
+            merits[home] = max(merits.get(home, 0), _HEADED_MERIT[heading.name])
+        heading = heading if is_heading else None
+    return merits
+
+
+def _core(tokens: list[Token], headed: Mapping[Element, float], worths: Iterable[float]) -> Element:
     """The container with the most unlinked words of its own, or the article that it is part of.
 
     An article that holds the headline comes first, however short it is.
     """
-    headed = {token.element.container for token in tokens if token.element.name == "h1"}
     words = Counter({tokens[0].element.container: 0})
-    for _, element, _, count in tokens:
+    for (_, element, _, count), worth in zip(tokens, worths, strict=True):
         if count and not element.in_link:
-            words[element.container] += count
+            words[element.container] += count * worth
             # A container may be a mere paragraph or chapter of the one around it.
             outer = (element.container.parent or element).container
-            if element.block is element.container or outer in headed:
-                words[outer] += count / 2
+            if outer in headed and outer.has_landmark and not outer.is_page:
+                words[outer] += count * worth
+            elif element.block is element.container:
+                words[outer] += count * worth / 2
 
     def merit(container: Element) -> tuple[bool, float]:
         is_lead = container.article is not None and container.article.has_landmark
-        is_declared = container.in_main or (container in headed and not container.is_page)
-        return is_lead, words[container] * (_DECLARED_MERIT if is_declared else 1)
+        declared = _MAIN_MERIT if container.in_main else 1
+        return is_lead, words[container] * declared * headed.get(container, 1)
 
     densest = max(words, key=merit)
     return densest.article or densest
 
 
-def _start_with_headline(core: Element, tokens: list[Token], in_menu: list[bool]) -> int:
-    """Where the core starts, or its headline if that stands just above it."""
-    between = 0
-    for token, is_menu in zip(reversed(tokens), reversed(in_menu), strict=True):
-        if token.at < core.start:
-            if token.element.block.name == "h1":
-                return token.element.block.start
-            between += token.words
-            if is_menu or between > _BYLINE_WORDS:
-                break
+def _start_with_headline(core: Element, ancestors: set[Element], tokens: list[Token]) -> int:
+    """Where the core starts, or the last headline before it, however much lies between.
+
+    If the core opens with a heading, a headline in a container of its own is the site's name.
+    """
+    headline = core
+    for at, element, _, words in tokens:
+        if words and at > core.start:
+            names_site = element.block.name in _HEADED_MERIT and headline.container not in ancestors
+            return core.start if names_site else headline.start
+        is_post_title = element.block.name == "h2" and element.container is core.parent
+        if words and (element.block.name == "h1" or (is_post_title and headline is core)):
+            headline = element.block
     return core.start
 
 
-def _outside_word(home: Element, core: Element) -> str:
+def _lineage(element: Element | None) -> Iterator[Element]:
+    while element is not None:
+        yield element
+        element = element.parent
+
+
+def _outside_word(home: Element, core: Element, headed: Mapping[Element, float]) -> str:
     """The feature of words in another container. A text may go on around the core or in twins."""
     if core.name == "article":
         is_twin = home.article is not None and home.article.parent is core.parent
-        return "stray word" if is_twin else "word beside an article"
+        return "stray word" if is_twin and not core.has_landmark else "word beside an article"
     is_alike = home.name == "section" or home.attributes == core.attributes != ""
     is_around = not home.is_page and core.parent is not None and home is core.parent.container
-    return "word" if is_around or (home.name == core.name and is_alike) else "stray word"
-
-
-def _features(tokens: list[Token]) -> Iterator[str]:
-    """The key of each token's weight."""
-    if not tokens:
-        return
-    in_menu, core = _menu_flags(tokens), _core(tokens)
-    is_complete = core.has_landmark or core.is_page
-    start = core.start if is_complete else _start_with_headline(core, tokens, in_menu)
-    for (at, element, text, _), is_menu in zip(tokens, in_menu, strict=True):
-        # Unless the page is laid out as a table, cells are just part of the text around them.
-        home = element.container if core.in_cell else element.division
-        in_core = start < at < core.end and (home is core or not core.is_page)
-        word = "word" if in_core else _outside_word(home, core)
-        if text is not None:
-            yield "menu word" if is_menu else word
-            continue
-        tag = element.name if element.name in BLOCKS or element.name == "a" else "inline"
-        place = "inside" if in_core or (word == "word" and element is not home) else "outside"
-        yield f"<furniture> {place}" if element.is_furniture else f"<{tag}> {place}"
+    if is_around or (home.name == core.name and is_alike):
+        return "word"
+    is_named = any(hint.removeprefix("about ") in ARTICLE_WORDS for hint in home.hints)
+    is_peer = headed.get(home, 0) >= headed.get(core, 0)
+    is_declared = is_named or (home.name == "article" and core.is_page)
+    return "stray word" if is_peer or is_declared else "word beside an article"
+
+
+def _features(own: str, place: str, hints: frozenset[str]) -> tuple[str, ...]:
+    kind = "<tag>" if own.startswith("<") else "word"
+    return own, *(f"{kind} {place} in {hint}" for hint in hints)
+
+
+def _score(profile: _Profile, weights: Mapping[str, float]) -> float:
+    return min(weights.get(feature, 1.0) for feature in _features(*profile))
+
+
+class _Page:
+    """A page's `tokens` with their `profiles`, less the inserts in the midst of its text."""
+
+    def __init__(self, html: str, weights: Mapping[str, float]) -> None:
+        elements, self.tokens = parse(html)
+        self.profiles: list[_Profile] = []
+        if not self.tokens:
+            return
+        headed, contexts = _headed_containers(self.tokens), _contexts(elements, weights, set())
+        worth = {hints: _score(("", "outside", hints), weights) for hints in {*contexts.values()}}
+        worths = (max(worth[contexts[token.element]], _LEAST_MERIT) for token in self.tokens)
+        core = _core(self.tokens, headed, worths)
+        ancestors = set(_lineage(core))
+        if core in headed or core.in_main:
+            # Whatever a wrapper of the article is called, it is no furniture.
+            contexts = _contexts(elements, weights, ancestors)
+        self.profiles = list(self._profiles(core, ancestors, headed, contexts))
+        self._drop_inserts(elements, ancestors)
+
+    def _profiles(
+        self, core: Element, ancestors: set[Element], headed: Mapping, contexts: Mapping
+    ) -> Iterator[_Profile]:
+        is_complete = core.has_landmark or core.is_page
+        start = core.start if is_complete else _start_with_headline(core, ancestors, self.tokens)
+        for token, is_menu in zip(self.tokens, _menu_flags(self.tokens), strict=True):
+            at, element, text, _ = token
+            # Unless the page is laid out as a table, cells are just part of the text around them.
+            home = element.container if core.in_cell else element.division
+            in_core = start < at < core.end and (home is core or not core.is_page)
+            word = "word" if in_core else _outside_word(home, core, headed)
+            is_inside = in_core or (word == "word" and (text is not None or element is not home))
+            place = "inside" if is_inside and not (is_menu and at < core.start) else "outside"
+            tag = element.name if element.name in BLOCKS or element.name == "a" else "inline"
+            own = f"<{tag}> {place}" if text is None else "menu word" if is_menu else word
+            yield own, place, contexts[element]
+
+    def _drop_inserts(self, elements: list[Element], ancestors: set[Element]) -> None:
+        """One region cannot skip an advert in its middle. Those further out are the scan's task."""
+        inserts = set()
+        for element in elements:
+            if element not in ancestors and (element.is_insert or element.parent in inserts):
+                inserts.add(element)
+        text = [
+            token.at
+            for token, (own, *_) in zip(self.tokens, self.profiles, strict=True)
+            if token.words and own in ("word", "stray word") and token.element not in inserts
+        ]
+        if text and inserts:
+            kept = [t.element not in inserts or not text[0] < t.at < text[-1] for t in self.tokens]
+            self.tokens = list(compress(self.tokens, kept))
+            self.profiles = list(compress(self.profiles, kept))
 
 
 def _weight(feature: str, in_content: int = 0, seen: int = 0) -> float:
-    chance = (in_content + _PRIOR_TOKENS * _PRIORS[feature]) / (seen + _PRIOR_TOKENS)
+    chance = (in_content + _PRIOR_TOKENS * _PRIORS.get(feature, 1)) / (seen + _PRIOR_TOKENS)
     if feature.startswith("<"):
         return -max(_TAG_COST * (1 - 2 * chance), _LEAST_COST)
     return max(2 * chance - 1, _LEAST_GAIN)
@@ -167,22 +292,26 @@ def fit_weights(labelled: DataFrame) -> dict[str, float]:
     """
 
     def count(blocks: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        seen, in_content = Counter(), Counter()
         for block in blocks:
-            for page, content in zip(block[0].to_pylist(), block[1].to_pylist(), strict=True):
-                if not content or (start := page.find(content)) < 0:
+            sizes = Counter()
+            for html, content in zip(block[0].to_pylist(), block[1].to_pylist(), strict=True):
+                if not content or (start := html.find(content)) < 0:
                     continue
-                tokens = page_tokens(page)
-                for token, feature in zip(tokens, _features(tokens), strict=True):
-                    size = 1 if token.text is None else token.words
-                    seen[feature] += size
-                    in_content[feature] += size * (start <= token.at < start + len(content))
-        yield [list(seen), [in_content[feature] for feature in seen], list(seen.values())]
+                page = _Page(html, PRIOR_WEIGHTS)
+                for token, profile in zip(page.tokens, page.profiles, strict=True):
+                    sizes[profile, start <= token.at < start + len(content)] += token.size
+            rows = (
+                (feature, size * is_content, size)
+                for (profile, is_content), size in sizes.items()
+                for feature in _features(*profile)
+            )
+            yield list(zip(*rows, strict=True))
 
     texts = labelled.select(text_of("html"), text_of("content_html"))
     counts = map_partitions(texts, count, "feature string, in_content long, seen long")
-    totals = counts.groupBy("feature").sum("in_content", "seen").collect()
-    return PRIOR_WEIGHTS | {row.feature: _weight(*row) for row in totals}
+    totals = counts.groupBy("feature").agg(F.sum("in_content"), F.sum("seen").alias("seen"))
+    frequent = totals.orderBy(F.desc("seen"), "feature").take(MAX_FEATURES)
+    return PRIOR_WEIGHTS | {row.feature: _weight(*row) for row in frequent}
 
 
 def _render(tokens: list[Token]) -> Iterator[str]:
@@ -199,28 +328,28 @@ def _render(tokens: list[Token]) -> Iterator[str]:
         yield " ".join("".join(pieces).split())
 
 
-def _main_text(page: str, weights: Mapping[str, float]) -> str:
-    tokens = page_tokens(page)
-    scores = [
-        weights[feature] * (1 if token.text is None else token.words)
-        for token, feature in zip(tokens, _features(tokens), strict=True)
-    ]
+def main_text(html: str, weights: Mapping[str, float] = PRIOR_WEIGHTS) -> str:
+    """The text of one page's best region."""
+    page = _Page(html, weights)
+    points = {profile: _score(profile, weights) for profile in set(page.profiles)}
+    scores = [points[p] * token.size for token, p in zip(page.tokens, page.profiles, strict=True)]
     if sum(scores[region := best_region(scores)]) < _LEAST_TOTAL:
         return ""
-    return "\n\n".join(filter(None, _render(tokens[region])))
+    return "\n\n".join(filter(None, _render(page.tokens[region])))
 
 
 def extract_main_text(pages: DataFrame, weights: Mapping[str, float] = PRIOR_WEIGHTS) -> DataFrame:
     """Replace each row's `html` by its main `text`, which also replaces a column of that name.
 
-    Scripts, styles and marked furniture are left out even within the region. Character references
-    are decoded, white space within a block becomes one space, and blocks are joined by an empty
-    line. A page that is null or has no words gives the empty text. Rows are independent, so nulls
-    in other columns and repeated rows pass through, and nothing is shuffled.
+    Scripts and styles are left out, and so are adverts, forms, asides and hidden elements in the
+    midst of the text. Character references are decoded, white space within a block becomes one
+    space, and blocks are joined by an empty line. A page that is null or has no words gives the
+    empty text, and a very long one is read whole, in linear time. Rows are independent, so nulls in
+    other columns and repeated rows pass through, an empty table stays so, and nothing is shuffled.
     """
 
     @F.arrow_udf("string")
     def main_texts(htmls: pa.Array) -> pa.Array:
-        return pa.array([_main_text(html.as_py(), weights) for html in htmls], pa.string())
+        return pa.array([main_text(html.as_py(), weights) for html in htmls], pa.string())
 
     return pages.withColumn("text", main_texts(text_of("html"))).drop("html")

@@ -43,20 +43,21 @@ _ENDED_BY = {
     "tr": {"tr"},
 }
 
-# How pages mark their furniture: by element, and by a word in a class, an id or a role.
-_FURNITURE_TAGS = frozenset(
-    "nav menu aside footer form button select dialog template svg canvas object audio video".split()
-)
-_FURNITURE_WORDS = frozenset(
-    "nav navbar navigation menu menubar toolbar topbar breadcrumb breadcrumbs pagination pager "
-    "masthead banner footer contentinfo copyright sidebar complementary related share social "
-    "notice cookie cookies consent gdpr popup modal dialog newsletter subscribe signup "
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo "
-    "comment comments commentlist replies discussion".split()
+# What is unmistakably no part of a text, even in its middle: these elements, and adverts.
+_INSERT_TAGS = frozenset(
+    "nav aside form button select dialog template svg canvas object audio video".split()
 )
+ADVERT_WORDS = frozenset("ad ads advert adverts advertisement sponsored promo".split())
+# Elements whose name says what they are for, as a class would.
+_TELLING_TAGS = _INSERT_TAGS | {"menu", "header", "footer"}
 # A class that starts with one of these describes the page, not the element: `has-sidebar`.
 _STATE_WORDS = frozenset("has with no without tag category".split())
-_ARTICLE_WORDS = frozenset("article entry post story".split())
+# Last words of a class that do not say what the element is: `comments-area`, `ad-slot`.
+_SHAPE_WORDS = frozenset(
+    "area banner bar block body box buttons container inner links list section slot widget "
+    "left right top bottom".split()
+)
+ARTICLE_WORDS = frozenset("article entry post story".split())
 
 
 @dataclass(slots=True, eq=False)
@@ -77,10 +78,12 @@ class Element:
     in_cell: bool = False
     in_link: bool = False
     in_code: bool = False
-    # Whether it is or holds the page's headline or main element, and the words that it holds.
+    # Whether it is or holds the page's headline or main element.
     has_landmark: bool = False
-    words: int = 0
-    is_furniture: bool = False
+    # What its name, classes, id and role say that it is, or is `about`.
+    hints: frozenset[str] = frozenset()
+    # Whether it is hidden, an advert, a form or the like.
+    is_insert: bool = False
 
     @property
     def is_page(self) -> bool:
@@ -95,21 +98,37 @@ class Token(NamedTuple):
     text: str | None = None
     words: int = 0
 
-
-def _is_marked_furniture(element: Element, attributes: str) -> bool:
-    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        return True
-    if element.in_code or element.is_page or element.name in {*HEADINGS, "tr", "th"}:
-        return False
-    hints = {element.name}
-    for label in " ".join(values.get(name, "") for name in ("class", "id", "role")).split():
-        parts = [part.lower() for part in _NAME_PART.findall(label)]
-        if _STATE_WORDS.isdisjoint(parts[:1]):
-            hints.update(parts)
+    @property
+    def size(self) -> int:
+        """How many times the token's weight counts."""
+        return 1 if self.text is None else self.words
+
+
+def _label_hints(label: str) -> list[str]:
+    """A label's last word says what it is: `site-footer` is a footer, and only about a site."""
+    words = [part.lower() for part in _NAME_PART.findall(label)]
+    if not words or words[0] in _STATE_WORDS:
+        return []
+    while len(words) > 1 and words[-1] in _SHAPE_WORDS:
+        words.pop()
+    return [words[-1], *(f"about {word}" for word in words[:-1])]
+
+
+def _read_attributes(element: Element) -> None:
+    """Set the element's `hints` and `is_insert`."""
+    pairs = _ATTRIBUTE.findall(element.attributes)
+    values = {name.lower(): value.strip("\"'") for name, value in pairs}
+    hints = {element.name} & _TELLING_TAGS
+    if not (element.in_code or element.is_page or element.name in {*HEADINGS, "tr", "th"}):
+        labels = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
+        hints.update(*map(_label_hints, labels))
     # An article's own header holds its headline; any other header is the site's.
-    heads_site = "header" in hints and not element.in_main and hints.isdisjoint(_ARTICLE_WORDS)
-    return heads_site or element.name in _FURNITURE_TAGS or not hints.isdisjoint(_FURNITURE_WORDS)
+    if "header" in hints and (element.in_main or {f"about {w}" for w in ARTICLE_WORDS} & hints):
+        hints.remove("header")
+    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    element.is_insert = is_hidden or element.name in _INSERT_TAGS or bool(hints & ADVERT_WORDS)
+    if element.is_insert or element.name in BLOCKS:
+        element.hints = frozenset(hints | {"not shown"} if is_hidden else hints)
 
 
 def _open(name: str, attributes: str, at: int, parent: Element) -> Element:
@@ -122,12 +141,12 @@ def _open(name: str, attributes: str, at: int, parent: Element) -> Element:
     element.in_cell = parent.in_cell or name == "td"
     element.in_link = parent.in_link or (name == "a" and "href" in attributes.lower())
     element.in_code = parent.in_code or name in ("pre", "code")
-    if attributes or name == "header" or name in _FURNITURE_TAGS:
-        element.is_furniture = _is_marked_furniture(element, attributes)
+    if attributes or name in _TELLING_TAGS:
+        _read_attributes(element)
     return element
 
 
-def _parse(page: str) -> tuple[list[Element], list[Token]]:
+def parse(page: str) -> tuple[list[Element], list[Token]]:
     """All elements, from the root on, and all tokens. Stray end tags close nothing."""
     root = current = Element("html", "", -1, len(page))
     root.block = root.container = root.division = root
@@ -148,7 +167,6 @@ def _parse(page: str) -> tuple[list[Element], list[Token]]:
         if text is not None:
             text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", text))
             tokens.append(Token(at, current, text, len(text.split())))
-            current.words += tokens[-1].words
         elif name is None:
             continue
         elif open_names[name := name.lower()] and slash:
@@ -162,24 +180,3 @@ def _parse(page: str) -> tuple[list[Element], list[Token]]:
                 current = element
                 open_names[name] += 1
     return elements, tokens
-
-
-def page_tokens(page: str) -> list[Token]:
-    """The tags and texts of a page. Of furniture, only the outermost tags remain.
-
-    Furniture is what the page itself marks as a menu, advert, form, comment or the like. A wrapper
-    is never taken for it if it holds the headline or main element and most of the words.
-    """
-    (root, *elements), tokens = _parse(page)
-    for element in reversed(elements):
-        element.parent.words += element.words
-        element.parent.has_landmark |= element.has_landmark
-    for element in elements:
-        wraps_page = element.has_landmark and 2 * element.words > root.words
-        element.is_furniture &= not wraps_page
-        element.is_furniture |= element.parent.is_furniture
-    return [
-        token
-        for token in tokens
-        if not (token.element.parent if token.text is None else token.element).is_furniture
-    ]

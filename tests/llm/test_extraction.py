@@ -17,6 +17,7 @@ from pitledger.llm.extraction import (
     extract_main_text,
     fit_weights,
     label_by_article_element,
+    main_text,
 )
 from pitledger.llm.queries import page_main_texts, read_table
 from tests.llm.corpus import prose, with_clashes
@@ -48,6 +49,13 @@ LAYOUTS = {
     "table": """<form action="/"><table><tr><td>{few}<tr><td><ul>{menu}</ul><td>{title}{top}{rest}
         <td><ul>{menu}</ul><tr><td>{few}</table></form>""",
     "flat": "<div>{menu}</div>{title}{top}{rest}<div>{menu}</div><div><p>{some}</p></div>",
+    "topics that sound like furniture": """<nav>{menu}</nav><article>{title}
+        <section class="related-work"><section id="discussion">{top}</section></section>
+        <section id="social-impact">{rest}</section></article><div id="discussion">{many}</div>""",
+    "open for comments": """<nav>{menu}</nav>{title}<article class="post comments-open">{top}{rest}
+        <div class="comments-area"><p>{many}</p></div></article><footer>{some}</footer>""",
+    "inserts": """<body style="display:none"><div>{title}<form><label>{few}</label></form>{top}
+        <div class="ad-slot">{menu}{menu}{menu}</div><aside><p>{many}</p></aside>{rest}</div>""",
 }
 
 
@@ -91,6 +99,64 @@ def test_layouts_that_the_weights_have_not_seen(spark, learned, layout):
     assert extract(spark, pages, learned) == list(texts)
 
 
+@pytest.mark.parametrize("post", ["article", "div"])
+@pytest.mark.parametrize("wrapper", ["div class=content-sidebar-wrap", "div id=sidebar", "form"])
+def test_no_wrapper_takes_the_article_with_it(learned, wrapper, post):
+    dice = random.Random(5)
+    title, body, other = (prose(dice, size) for size in (5, 80, 150))
+    html = f"""<header><h1>Site</h1></header><{wrapper}><{post}><h2>{title}</h2><p>{body}</p>
+        </{post}><aside>{other}</aside></{wrapper.split()[0]}><footer>{other}</footer>"""
+    assert main_text(html) == main_text(html, learned) == f"{title}\n\n{body}"
+
+
+@pytest.mark.parametrize(
+    "post",
+    [
+        "<article><h1>{}</h1><p>{}</p></article>",
+        "<div><h1>{}</h1><p>{}</p></div>",
+        "<div><h2>{}</h2><p>{}</p></div>",
+        "<div><h2>{}</h2><div><p>{}</p></div></div>",
+        "<h1>{}</h1><div><p>{}</p></div>",
+        "<h1>{}</h1><p>{}</p>",
+    ],
+)
+def test_a_short_post_is_preferred_to_a_longer_unmarked_comment(learned, post):
+    dice = random.Random(6)
+    title, body, comment = (prose(dice, size) for size in (5, 80, 200))
+    html = f"<body>{post.format(title, body)}<div><p>{comment}</p></div></body>"
+    assert main_text(html) == main_text(html, learned) == f"{title}\n\n{body}"
+
+
+@pytest.mark.parametrize("words", [15, 16, 60, 300])
+def test_a_standfirst_of_any_length_keeps_its_headline(learned, words):
+    dice = random.Random(7)
+    blocks = [prose(dice, size) for size in (5, words, 200)]
+    html = "<nav><a href=/>Home</a></nav><h1>{}</h1><p>{}</p><article><p>{}</p></article><footer>x"
+    assert main_text(html.format(*blocks), learned) == "\n\n".join(blocks)
+
+
+def test_labelled_pages_teach_what_class_names_mean(spark):
+    dice, labels, texts = random.Random(8), [], []
+    for _ in range(40):
+        body, recipe, remark = (prose(dice, size) for size in (80, 30, 60))
+        content = f"<p>{body}</p><p class=cookies>{recipe}</p>"
+        labels.append((f"<article>{content}<p class=leserbrief>{remark}</p></article>", content))
+        texts.append((f"{body}\n\n{recipe}", remark))
+    weights = fit_weights(frame(spark, labels[:30], "html string, content_html string"))
+    for (html, _), (text, remark) in zip(labels[30:], texts[30:], strict=True):
+        assert remark in main_text(html) and main_text(html, weights) == text
+
+
+def test_without_the_scan_no_sample_page_comes_out_right(spark, samples, learned, monkeypatch):
+    pages = read_table(spark, str(samples / "sf0.01"), "pages").toArrow()["html"].to_pylist()
+    texts = [main_text(html, learned) for html in pages]
+    monkeypatch.setattr("pitledger.llm.extraction.best_region", lambda scores: slice(None))
+    monkeypatch.setattr("pitledger.llm.extraction._LEAST_TOTAL", -1e9)
+    for html, text in zip(pages, texts, strict=True):
+        before, found, after = main_text(html, learned).rpartition(text)
+        assert before and found and after
+
+
 def test_words_score_positive_and_tags_negative(learned):
     assert learned != PRIOR_WEIGHTS
     assert all((weight < 0) == feature.startswith("<") for feature, weight in learned.items())
