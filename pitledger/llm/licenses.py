@@ -76,9 +76,8 @@ _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 _WORD = re.compile(rb"[^ ]+")
 _EXPRESSION = re.compile(rb"[ \t\"':=]*([A-Za-z0-9.+:() \t-]*)")
-_SYMBOL = re.compile(r"[()]|[a-z0-9]+(?:[.:-][a-z0-9]+)*\+?")
-# What may follow an expression's last licence, up to a word that is no operator.
-_LAST_TERM = re.compile(r"(?:\s+with\s+[^\s()]+)?+[\s)]*+(?!(?:and|or|with)\b)")
+_SYMBOL = re.compile(r"[()]|[a-z0-9]+(?:[.:-][a-z0-9]+)*\+?", re.IGNORECASE)
+_SENTENCE_END = re.compile(r"\.\s")
 _VERSION_NOISE = re.compile(r"(\.0)?(-only|-or-later|\+)?$")
 
 
@@ -157,11 +156,33 @@ def evaluate(expression: str) -> Terms:
     )
 
 
+def _is_prose(symbol: str, before: str) -> bool:
+    """Whether a symbol cannot go on the expression, after the one `before` it."""
+    word = symbol.lower()
+    if word in _PRECEDENCE or word == ")":
+        return False
+    if before.lower() not in (*_PRECEDENCE, "(", ""):
+        return True
+    # An unknown name is told from a plain word by its shape, or by the capitals of `OR Beerware`.
+    is_named = not before.islower() and not symbol.islower() and not symbol.isupper()
+    return word.isalpha() and not (_family(word) or is_named or not before)
+
+
 def _without_prose(line: str) -> str:
-    """The rest of a tag's line up to its last known licence, unless the expression goes on."""
-    known = [symbol.end() for symbol in _SYMBOL.finditer(line) if _family(_label(symbol[0]))]
-    closing = _LAST_TERM.match(line, known[-1]) if known else None
-    return line[: closing.end()] if closing else line
+    """The expression with which the rest of a tag's line begins.
+
+    If its sentence goes on to name another version of a licence, all of it is returned.
+    """
+    sentence, end, before = _SENTENCE_END.split(line, maxsplit=1)[0], 0, ""
+    for symbol in _SYMBOL.finditer(sentence):
+        if _is_prose(symbol[0], before):
+            rest = _SYMBOL.findall(sentence[symbol.start() :].lower())
+            names_more = any(_family(_label(word)) for word in rest if not word.isalpha())
+            return sentence if names_more else sentence[:end]
+        before = symbol[0]
+        if before.lower() not in (*_PRECEDENCE, "("):
+            end = symbol.end()
+    return sentence
 
 
 def _automaton(notices: Mapping[str, str]) -> ahocorasick.Automaton:
@@ -182,7 +203,7 @@ def _tag_terms(text: bytes, tags: list[int]) -> Iterator[tuple[Terms | None, ran
     for tag, following in pairwise([*tags, None]):
         first = tag + len(_TAG.split())
         limit = len(text) if following is None else ends[following] - len(_TAG.split()[0])
-        stated = _without_prose(_EXPRESSION.match(text, ends[first - 1], limit)[1].decode().lower())
+        stated = _without_prose(_EXPRESSION.match(text, ends[first - 1], limit)[1].decode())
         try:
             terms = evaluate(stated)
         except ValueError:
@@ -224,8 +245,9 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> Data
     The score is the strictest restriction stated, or 0 if there is none. For labels and score, the
     longest phrase from a word stands, an expression overrides phrases within it, and a malformed
     tag counts as an 'unknown' licence. Prose that names no licence may follow a tag on its line.
-    A null text is empty. Rows are independent, so null ids and repeated rows pass through and
-    nothing is shuffled. Other columns are ignored.
+    A null text is empty, and time is linear in a text's length. Rows are independent, so null ids
+    and repeated rows pass through, an empty table gives no rows and nothing is shuffled. Other
+    columns are ignored.
     """
     texts = docs.select("doc_id", text_of("text").cast("binary").alias("text"))
     fields = (

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from pitledger.definitions import sql_definition
-from pitledger.llm.licenses import evaluate, restriction, scan_licenses
+from pitledger.llm.licenses import NOTICES, evaluate, restriction, scan_licenses
 from pitledger.llm.queries import license_report
 from tests.llm.corpus import documents, sql_rows, with_clashes, write_corpus
 from tests.support.tables import tuples
@@ -84,6 +86,12 @@ def test_notices_and_tags_worked_by_hand(spark):
         "SPDX-License-Identifier: (GPL-2.0 WITH Own-note). This file is": (["gpl-2"], 0.4),
         "SPDX-License-Identifier: MIT AND LicenseRef-own": (["licenseref-own", "mit"], 0.8),
         "SPDX-License-Identifier: MIT but parts are GPL-3.0": (["unknown"], 0.8),
+        "SPDX-License-Identifier: GPL-3.0-only with no warranty": (["gpl-3"], 0.6),
+        "SPDX-License-Identifier: GPL-3.0 WITH NO WARRANTY": (["gpl-3"], 0.6),
+        "SPDX-License-Identifier: GPL-3.0 or later": (["gpl-3"], 0.6),
+        "SPDX-License-Identifier: MIT. See the python docs": (["mit"], 0.2),
+        "SPDX-License-Identifier: MIT (see the python docs)": (["mit"], 0.2),
+        "SPDX-License-Identifier: MIT AND Beerware": (["beerware", "mit"], 0.8),
         "Shared as CC BY-NC-SA 4.0": (["cc-by-nc-sa"], 0.9),
     }
     found = scan_licenses(with_clashes(documents(spark, enumerate(wanted))))
@@ -92,6 +100,20 @@ def test_notices_and_tags_worked_by_hand(spark):
     ]
 
 
+def test_the_automaton_finds_what_a_plain_scan_for_each_phrase_does(spark):
+    dice, phrases = random.Random(1), [phrase.split() for phrase in NOTICES]
+    scraps = [*phrases, *(words[1:] for words in phrases), *(words[:-1] for words in phrases)]
+    texts = [sum(dice.choices(scraps, k=12), []) for _ in range(200)]
+    wanted = [
+        sorted((at, " ".join(p)) for p in phrases for at in range(len(t)) if t[at:][: len(p)] == p)
+        for t in texts
+    ]
+    spelled_out = ("".join(w.title() + dice.choice(" ,-\n") for w in words) for words in texts)
+    found = scan_licenses(documents(spark, enumerate(spelled_out)))
+    places = tuples(found.select("doc_id", "notices.word", "notices.phrase"))
+    assert [list(zip(*columns, strict=True)) for _, *columns in places] == wanted
+
+
 def test_own_phrases_may_overlap_and_rows_may_repeat(spark):
     found = scan_licenses(documents(spark, [(None, "NÉ né Né, né")] * 2), {"né né": "twice"})
     assert tuples(found.select("doc_id", "n_words", "notices.word")) == [(None, 4, [1, 2])] * 2
