@@ -4,7 +4,11 @@ Seed and extend. From each word of an item starts one *seed*: the shortest n-gra
 the word frequencies of the whole corpus (the adaptive seeds of Kielbasa et al., 2011). Rarity is
 judged from single words, so an item stays rare however often it has leaked. Passages around the
 seeds' occurrences are joined to all items that hold the seed, and each pair is scored by
-Smith-Waterman alignment of its words.
+Smith-Waterman alignment of its words, in a window that holds any alignment through the seed.
+
+Items that share seeds with many others, as under a common instruction, form a *class*. A passage
+is aligned once with the words that a class shares, and with a whole item only where it holds a
+seed of that item's own. So work and output grow with documents plus items, not with their product.
 
 The corpus is scanned twice and never shuffled; the benchmark may be of any size.
 """
@@ -18,6 +22,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,16 +34,20 @@ from pitledger.sources.scratch import work_table
 
 # Alignment points for an equal word, and the cost of a replaced and of an added or missing one.
 MATCH, MISMATCH, GAP = 2, 1, 1
+# No alignment with a positive score spans more words of a passage than this for each of the item.
+_STRETCH = 1 + MATCH // GAP
 
 # Words are counted in this many slots, by hash. Sharing a slot only makes a word seem commoner.
 _WORD_SLOTS = 2**16
+# Likewise for how far a seed's alignments can reach. Sharing a slot only widens a passage.
+_REACH_SLOTS = 2**20
 
 
 @dataclass(frozen=True)
 class MatchRules:
     """What makes an n-gram rare, and how much of an item makes a copy."""
 
-    # A seed has at least this many words. Shorter items are too short to tell, and take no part.
+    # A seed has at least this many words. Shorter items cannot tell, and are only reported.
     seed_words: int = 3
     # A rare n-gram is at most this likely at a given place.
     max_chance: float = 1e-8
@@ -47,8 +56,8 @@ class MatchRules:
     min_share: float = 0.5
     min_words: int = 8
     sure_words: int = 13
-    # An alignment is followed this many words beyond the last seed that it holds.
-    margin: int = 64
+    # A seed that up to this many items share leads to each of them; otherwise to their class.
+    few_sharers: int = 8
 
     def run_length(self, item_words: int) -> int:
         """How many consecutive words of an item of this length amount to a copy."""
@@ -110,7 +119,7 @@ def _word_log_chances(docs: DataFrame) -> np.ndarray:
     return np.log(uses / uses.sum())
 
 
-def _distinct_items(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
+def _distinct_items(benchmark: DataFrame) -> DataFrame:
     """`item`, a hash of the `item_words`, and the smallest `item_id` that has them."""
 
     def split(texts: pa.Array) -> Derived:
@@ -120,7 +129,7 @@ def _distinct_items(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     texts = benchmark.select("item_id", text_of("text").alias("text"))
     return (
         map_column(texts, "text", split, "item_words array<long>")
-        .where(F.size("item_words") >= rules.seed_words)
+        .where("size(item_words) > 0")
         .groupBy("item_words")
         .agg(F.min("item_id").alias("item_id"))
         .withColumn("item", F.xxhash64("item_words"))
@@ -128,10 +137,10 @@ def _distinct_items(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
 
 
 def _seeds(items: DataFrame, log_chances: np.ndarray, rules: MatchRules) -> DataFrame:
-    """Each `seed` with its `length`, an `item` that it leads to, and that item's `size`.
+    """For each `item` and `place` in it, the `seed` that starts there and its `length`.
 
-    An n-gram that has grown to a copy's length without becoming rare proves a copy by itself, and
-    is a seed too.
+    An n-gram that has grown to the item's `run` length without becoming rare proves a copy by
+    itself, and is a seed too. `whole_run` is that n-gram, where the item has room for it.
     """
 
     def unlikely_ngrams(blocks: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -144,20 +153,79 @@ def _seeds(items: DataFrame, log_chances: np.ndarray, rules: MatchRules) -> Data
                 for length, grams in _ngrams(words, run):
                     unlikely = sums[length:] - sums[:-length] <= np.log(rules.max_chance)
                     at = np.flatnonzero(unlikely & (length >= rules.seed_words) | (length == run))
-                    found.append(np.broadcast_arrays(item, len(words), at, length, grams[at]))
+                    found.append(np.broadcast_arrays(item, run, at, length, grams[at]))
             yield list(np.concatenate(found, axis=1))
 
-    fields = "item long, size long, place long, length long, seed long"
+    fields = "item long, run long, place long, length long, seed long"
     return (
         map_partitions(items, unlikely_ngrams, fields)
-        .groupBy("item", "size", "place")
-        .agg(F.min("length").alias("length"), F.min_by("seed", "length").alias("seed"))
-        .drop("place")
-        .distinct()
+        .groupBy("item", "run", "place")
+        .agg(
+            F.min("length").alias("length"),
+            F.min_by("seed", "length").alias("seed"),
+            F.expr("max(seed) FILTER (WHERE length = run) AS whole_run"),
+        )
+    )
+
+
+def _with_targets(seeds: DataFrame, rules: MatchRules) -> DataFrame:
+    """Add the `target` that a seed leads to: its item, or the class of all items that hold it.
+
+    Items of another run length are judged by another threshold, and so form another class.
+    """
+    holders = seeds.select("seed", "run", "item").distinct().groupBy("seed", "run")
+    crowded = holders.agg(F.count("*").alias("sharers"), F.bit_xor("item").alias("item_class"))
+    classes = crowded.where(F.col("sharers") > rules.few_sharers).drop("sharers")
+    target = F.coalesce("item_class", "item")
+    return lookup(seeds, classes, ["seed", "run"]).withColumn("target", target)
+
+
+def _leads(seeds: DataFrame, rules: MatchRules) -> DataFrame:
+    """The seeds with their targets.
+
+    What a class shares may be too short for a copy. So where a seed leads to a class, the whole run
+    from there is a seed as well, and no verbatim run of a copy's length is ever missed.
+    """
+    shortest = _with_targets(work_table(seeds), rules)
+    runs = shortest.where("item_class IS NOT NULL AND whole_run <> seed").selectExpr(
+        "item", "run", "place", "run AS length", "whole_run AS seed"
+    )
+    return shortest.drop("whole_run").unionByName(_with_targets(runs, rules))
+
+
+def _targets(items: DataFrame, leads: DataFrame) -> DataFrame:
+    """Each `target` with the words to align, its `run` length, `n_items` and first `item_id`.
+
+    A class has the words of its first item, with a blank for each that its seeds do not cover.
+    """
+    covered = "collect_list(sequence(place, place + length - 1)) FILTER (WHERE target <> item)"
+    spans = leads.groupBy("target", "item_class", "run", "item").agg(F.expr(covered).alias("spans"))
+    first = F.min(F.struct(F.isnull("item_id"), "item_id", "item", "spans"))
+    firsts = (
+        lookup(spans, items.select("item", "item_id"), "item")
+        .groupBy("target", "item_class", "run")
+        .agg(F.count("*").alias("n_items"), first.alias("first"))
+        .select("*", "first.item", F.expr("array_distinct(flatten(first.spans)) AS shared"))
+    )
+    blanked = """transform(sequence(array_min(shared), array_max(shared)),
+        place -> if(array_contains(shared, place), item_words[place], 0L))"""
+    return lookup(firsts, items, "item").selectExpr(
+        *("target", "item_class", "run", "n_items", "item_id", "size(item_words) AS item_size"),
+        f"if(item_class IS NULL, item_words, {blanked}) AS target_words",
     )
 
 
-def _passages(texts: pa.Array, seeds: BloomFilter, lengths: set[int], margin: int) -> Derived:
+def _reaches(seeds: DataFrame) -> np.ndarray:
+    """For each slot, the longest `reach` of its seeds."""
+    slots = seeds.groupBy(F.pmod("seed", F.lit(_REACH_SLOTS))).max("reach").toArrow()
+    reaches = np.zeros(_REACH_SLOTS, np.int32)
+    reaches[slots[0].to_numpy()] = slots[1].to_numpy()
+    return reaches
+
+
+def _passages(
+    texts: pa.Array, seeds: BloomFilter, lengths: set[int], reaches: Broadcast
+) -> Derived:
     """The stretches of words around likely seeds, with their first word's number and the seeds."""
     words = Words.of(texts)
     hashes, owners = words.hashes.view(np.int64), words.owners
@@ -168,118 +236,149 @@ def _passages(texts: pa.Array, seeds: BloomFilter, lengths: set[int], margin: in
             at = at[owners[at] == owners[at + length - 1]]
             hits.append(np.stack([at, grams[at]]))
     places, found = np.unique(np.concatenate(hits, axis=1), axis=1)
-    reach = margin + max(lengths, default=0)
-    apart = (np.diff(places) > margin + reach) | (np.diff(owners[places]) > 0)
-    cuts = [0, *(np.flatnonzero(apart) + 1), len(places)] if len(places) else []
-    parents, rows = [], []
+    reach, parents = reaches.value[found % _REACH_SLOTS], owners[places]
+    lows = np.minimum.accumulate(np.maximum(places - reach, words.bounds[parents])[::-1])[::-1]
+    highs = np.maximum.accumulate(np.minimum(places + reach + 1, words.bounds[parents + 1]))
+    cuts = [0, *(np.flatnonzero(lows[1:] >= highs[:-1]) + 1), len(places)] if len(places) else []
+    rows = []
     for first, end in pairwise(cuts):
-        parents.append(owner := owners[places[first]])
-        low = max(places[first] - margin, words.bounds[owner])
-        high = min(places[end - 1] + reach, words.bounds[owner + 1])
-        start = low - words.bounds[owner]
-        rows.append((start, hashes[low:high], found[first:end], places[first:end] - low))
-    return parents, list(zip(*rows, strict=True))
+        low, high, own = lows[first], highs[end - 1], slice(first, end)
+        start = low - words.bounds[parents[first]]
+        rows.append((start, hashes[low:high], found[own], places[own] - low))
+    return parents[cuts[:-1]], list(zip(*rows, strict=True))
 
 
 def _candidates(passages: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Join distinct passages to items by seed, and cut out the `window` that a copy could fill.
+    """Join distinct passages to targets by seed, and cut out the `window` that a copy could fill.
 
-    A copy may be twice as long as its item. Hits are grouped in bands of that length, and a window
-    is a band with both its neighbours. Windows are dealt out by passage and item, so that a passage
-    which many items share is aligned by many tasks.
+    Hits are grouped in bands as wide as their reach. Windows are dealt out by passage and target,
+    so that a passage with many targets is aligned by many tasks.
     """
     hits = passages.selectExpr("passage", "inline(arrays_zip(seeds, places))")
-    bands = skew_join(hits, seeds, {"seed": "seeds"}).selectExpr(
-        "passage",
-        "item",
-        "greatest(places div (2 * size) - 1, 0) * 2 * size AS skip",
-        "6 * size AS span",
+    bands = (
+        skew_join(hits, seeds, {"seed": "seeds"})
+        .groupBy("passage", "target", F.expr("places div reach"))
+        .agg(*map(F.expr, ["greatest(min(places - reach), 0) skip", "max(places + reach) stop"]))
     )
+    window = "slice(words, int(skip) + 1, int(stop - skip)) AS window"
     return (
-        skew_join(bands.distinct(), passages.select("passage", "words"), "passage")
-        .selectExpr("passage", "item", "skip", "slice(words, int(skip) + 1, int(span)) AS window")
-        .repartition("passage", "item")
+        skew_join(bands, passages.select("passage", "words"), "passage")
+        .selectExpr("passage", "target", "skip", window)
+        .repartition("passage", "target")
     )
 
 
-def _alignments(pairs: DataFrame, rules: MatchRules) -> DataFrame:
-    """Align each window with its item, and keep the alignments that amount to a copy."""
+def _alignments(pairs: DataFrame) -> DataFrame:
+    """Align each window with its target, and keep the alignments that amount to a copy."""
 
     def score(blocks: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for block in blocks:
             copies = []
-            for passage, item, skip, window, words in zip(*block.columns, strict=True):
+            for passage, target, skip, run, window, words in zip(*block.columns, strict=True):
                 points, start, end = align(words.values.to_numpy(), window.values.to_numpy())
-                if points >= MATCH * rules.run_length(len(words)):
+                if points >= MATCH * run.as_py():
                     span = (skip.as_py() + start, skip.as_py() + end)
-                    copies.append((passage.as_py(), item.as_py(), points, *span))
+                    copies.append((passage.as_py(), target.as_py(), points, *span))
             yield list(zip(*copies, strict=True))
 
-    inputs = pairs.select("passage", "item", "skip", "window", "item_words")
-    return map_partitions(inputs, score, "passage long, item long, score long, low long, high long")
+    inputs = pairs.select("passage", "target", "skip", "run", "window", "target_words")
+    fields = "passage long, target long, score long, low long, high long"
+    return map_partitions(inputs, score, fields)
 
 
-def _copied_passages(
-    docs: DataFrame, benchmark: DataFrame, rules: MatchRules
-) -> tuple[DataFrame, DataFrame]:
-    """The documents' passages around seeds, and the items that each distinct `passage` copies."""
-    items = work_table(_distinct_items(benchmark, rules))
-    seeds = work_table(_seeds(items, _word_log_chances(docs), rules))
-    lengths = set(seeds.agg(F.collect_set("length")).first()[0])
-    cut = partial(
-        _passages, seeds=BloomFilter.of(seeds, "seed"), lengths=lengths, margin=rules.margin
-    )
-    texts = docs.select("doc_id", text_key("text").alias("text_key"), text_of("text").alias("text"))
-    fields = "start long, words array<long>, seeds array<long>, places array<long>"
-    found = work_table(
-        map_column(texts, "text", cut, fields).withColumn("passage", F.xxhash64("words"))
-    )
-    # A passage that many documents share is aligned once.
-    passages = found.select("passage", "words", "seeds", "places").dropDuplicates(["passage"])
-    copies = _alignments(lookup(_candidates(passages, seeds), items, "item"), rules)
-    names = items.select("item", "item_id", F.size("item_words").alias("size"))
-    return found, work_table(lookup(copies, names, "item"))
+@dataclass(frozen=True)
+class Contamination:
+    """What some documents copy from a benchmark."""
+
+    # The documents' passages around seeds, and the targets that each distinct `passage` copies.
+    passages: DataFrame
+    alignments: DataFrame
+    # `item_class` and `item_id` for the members of every class that is copied.
+    members: DataFrame
+    # The `item_id` of each item that has words, but too few to be searched for.
+    too_short: DataFrame
+
+    @classmethod
+    def search(
+        cls, docs: DataFrame, benchmark: DataFrame, rules: MatchRules = DEFAULT_MATCH_RULES
+    ) -> Contamination:
+        """Read `doc_id` and `text` of the documents and `item_id` and `text` of the benchmark.
+
+        Other columns, case, punctuation and spacing do not count. An edited copy is found if a seed
+        of the item's own survives in it, or if it copies what a class shares, with a seed of that.
+        A verbatim run of a copy's length is always found. Null texts are empty, very long ones are
+        searched whole, items with the same words go by their smallest id, and either table may be
+        empty.
+        """
+        worded = work_table(_distinct_items(benchmark))
+        is_long = F.size("item_words") >= rules.seed_words
+        items = worded.where(is_long)
+        leads = work_table(_leads(_seeds(items, _word_log_chances(docs), rules), rules))
+        targets = work_table(_targets(items, leads))
+        reach = targets.selectExpr("target", f"{_STRETCH} * size(target_words) AS reach")
+        seeds = work_table(lookup(leads.select("seed", "target").distinct(), reach, "target"))
+        cut = partial(
+            _passages,
+            seeds=BloomFilter.of(seeds, "seed"),
+            lengths=set(leads.agg(F.collect_set("length")).first()[0]),
+            reaches=docs.sparkSession.sparkContext.broadcast(_reaches(seeds)),
+        )
+        texts = docs.select(
+            "doc_id", text_key("text").alias("text_key"), text_of("text").alias("text")
+        )
+        fields = "start long, words array<long>, seeds array<long>, places array<long>"
+        found = work_table(
+            map_column(texts, "text", cut, fields).withColumn("passage", F.xxhash64("words"))
+        )
+        # A passage that many documents share is aligned once.
+        passages = found.select("passage", "words", "seeds", "places").dropDuplicates(["passage"])
+        copies = _alignments(lookup(_candidates(passages, seeds), targets, "target"))
+        copies = work_table(lookup(copies, targets.drop("target_words"), "target"))
+
+        copied = copies.select("item_class").distinct()
+        members = lookup(leads.select("item_class", "item"), copied, "item_class", how="left_semi")
+        members = lookup(members.distinct(), items, "item").select("item_class", "item_id")
+        return cls(found, copies, members, worded.where(~is_long).select("item_id"))
+
+    def copies(self) -> DataFrame:
+        """One row per document and item or class that it copies; clean documents have none.
+
+        Returns `doc_id`, `text_key`, `item_id`, the best alignment's `score`, its `similarity` (1
+        for the whole item verbatim), and its `first_word` and exclusive `end_word`; ties go to the
+        earliest. A row with an `item_class` stands for all its `n_items` `members`, and scores the
+        words that they share. Null ids are reported as null, and repeated rows count once.
+        """
+        best = "min(struct(-score AS loss, start + low AS first_word, start + high AS end_word))"
+        copied = ("target", "item_id", "item_size", "item_class", "n_items")
+        return (
+            skew_join(self.passages, self.alignments, "passage")
+            .groupBy("doc_id", "text_key", *copied)
+            .agg(F.expr(best).alias("best"))
+            .selectExpr(
+                *("doc_id", "text_key", "item_id", "-best.loss AS score"),
+                f"-best.loss / ({MATCH} * item_size) AS similarity",
+                *("best.first_word", "best.end_word", "item_class", "n_items"),
+            )
+        )
 
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, rules: MatchRules = DEFAULT_MATCH_RULES
 ) -> DataFrame:
-    """One row per document and benchmark item that it copies; clean documents have none.
-
-    Reads `doc_id` and `text` of the documents and `item_id` and `text` of the benchmark, and
-    ignores other columns. Case, punctuation and spacing do not count. An edited copy is found if
-    any seed survives in it, and a verbatim run of a copy's length always is. A passage that several
-    items share is reported for each of them, however many they are.
-
-    Returns `doc_id`, `text_key`, `item_id`, the best alignment's `score`, its `similarity` (1 for
-    the whole item verbatim), and its `first_word` and exclusive `end_word`; ties go to the
-    earliest. Null texts are empty, null ids are reported as null, repeated rows count once, and
-    items with the same words go by their smallest id. Either table may be empty.
-    """
-    found, copies = _copied_passages(docs, benchmark, rules)
-    best = "min(struct(-score AS loss, start + low AS first_word, start + high AS end_word))"
-    return (
-        skew_join(found, copies, "passage")
-        .groupBy("doc_id", "text_key", "item", "item_id", "size")
-        .agg(F.expr(best).alias("best"))
-        .selectExpr(
-            "doc_id",
-            "text_key",
-            "item_id",
-            "-best.loss AS score",
-            f"-best.loss / ({MATCH} * size) AS similarity",
-            "best.first_word",
-            "best.end_word",
-        )
-    )
+    """The `copies` that a `Contamination.search` finds."""
+    return Contamination.search(docs, benchmark, rules).copies()
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rules: MatchRules = DEFAULT_MATCH_RULES
 ) -> DataFrame:
-    """The rows whose text copies no benchmark item, with all their columns and repeats."""
-    found, copies = _copied_passages(docs, benchmark, rules)
-    copied = lookup(found, copies.select("passage").distinct(), "passage", how="left_semi")
+    """The rows whose text copies no benchmark item, with all their columns and repeats.
+
+    Rows are judged by their whole text, whatever their id. Null and empty texts stay.
+    """
+    found = Contamination.search(docs, benchmark, rules)
+    copying = found.alignments.select("passage").distinct()
+    copied = lookup(found.passages, copying, "passage", how="left_semi")
     leaks = work_table(copied.select("text_key").distinct())
     packed = docs.select(text_key("text").alias("text_key"), F.struct("*").alias("doc"))
     # An anti join would be pushed below the key, which a sort would then compute again and again.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitledger.llm.chat import format_conversations
-from pitledger.llm.decontamination import find_contamination
+from pitledger.llm.decontamination import Contamination
 from pitledger.llm.divergence import audit_sources
 from pitledger.llm.extraction import extract_main_text, fit_weights, label_by_article_element
 from pitledger.llm.licenses import scan_licenses
@@ -105,9 +105,17 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair of a document and a benchmark item that it copies, with the alignment."""
+    """Every 'copy' of a benchmark item, or of what a class of items shares, with its alignment.
+
+    Rows of two other kinds name no document: each 'member' of a copied class, and each item that is
+    'too_short' to be searched for.
+    """
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return find_contamination(docs, benchmark).drop("text_key")
+    found = Contamination.search(docs, benchmark)
+    rows = found.copies().drop("text_key").withColumn("kind", F.lit("copy"))
+    for kind, items in (("member", found.members), ("too_short", found.too_short)):
+        rows = rows.unionByName(items.withColumn("kind", F.lit(kind)), allowMissingColumns=True)
+    return rows
 
 
 def documents_without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:

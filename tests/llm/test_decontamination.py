@@ -9,11 +9,14 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from pitledger.llm import decontamination
 from pitledger.llm.decontamination import (
     DEFAULT_MATCH_RULES,
     GAP,
     MATCH,
     MISMATCH,
+    Contamination,
+    MatchRules,
     align,
     drop_contaminated,
     find_contamination,
@@ -29,6 +32,18 @@ def benchmark(spark, rows):
     return frame(spark, list(rows), FIELDS["benchmark"])
 
 
+def links(found: Contamination) -> list[tuple]:
+    """Every pair of a document and an item that it copies, with classes spelled out."""
+    copies = found.copies()
+    through_class = copies.select("doc_id", "item_class").join(found.members, "item_class")
+    pair = ["doc_id", "item_id"]
+    return tuples(copies.select(pair).union(through_class.select(pair)).distinct())
+
+
+def alignments(found) -> list[tuple]:
+    return tuples(found.drop("text_key", "item_class", "n_items"))
+
+
 def plain_score(item: list, passage: list) -> int:
     best, above = 0, [0] * (len(passage) + 1)
     for word in item:
@@ -82,12 +97,59 @@ def test_an_item_in_a_third_of_all_documents_and_a_template_in_all_items(spark):
     items = [f"{template} {prose(dice, 30)}" for _ in range(40)]
     texts = [f"{prose(dice, 40)} {[items[7], template, ''][n % 3]}" for n in range(300)]
     docs = documents(spark, enumerate(texts))
-    found = find_contamination(docs, benchmark(spark, enumerate(items)))
-    pairs = tuples(found.select("doc_id", "item_id", "similarity"))
+    found = Contamination.search(docs, benchmark(spark, enumerate(items)))
+    pairs = tuples(found.copies().select("doc_id", "item_id", "similarity"))
     assert {doc_id for doc_id, *_ in pairs} == {n for n in range(300) if n % 3 < 2}
     assert {(n, 7, 1.0) for n in range(0, 300, 3)} <= set(pairs)
     every_pair = [(n, item_id) for n in range(300) if n % 3 < 2 for item_id in range(40)]
-    assert [pair[:2] for pair in pairs] == every_pair
+    assert links(found) == every_pair and len(pairs) < len(every_pair) / 8
+
+
+def test_alignments_grow_with_documents_plus_items_under_one_prompt(spark, monkeypatch):
+    dice, aligned, score = random.Random(5), [], decontamination._alignments
+    prompt = prose(dice, 15)
+    items = benchmark(spark, [(n, f"{prompt} {prose(dice, 30)}") for n in range(5000)])
+    texts = (f"{prose(dice, 40)} {prompt} {prose(dice, 9)}" for _ in range(200))
+    docs = documents(spark, enumerate(texts))
+
+    def counted(pairs):
+        aligned.append(pairs.count())
+        return score(pairs)
+
+    monkeypatch.setattr(decontamination, "_alignments", counted)
+    found = Contamination.search(docs, items)
+    assert sum(aligned) < 5 * 200
+    whole_class = found.copies().where("n_items = 5000")
+    assert tuples(whole_class.select("doc_id")) == [(n,) for n in range(200)]
+    members = found.members.join(whole_class, "item_class", "left_semi")
+    assert tuples(members.select("item_id")) == [(n,) for n in range(5000)]
+
+
+def test_a_copy_made_only_of_widely_shared_words_is_found(spark):
+    dice = random.Random(6)
+    openings, endings = ([prose(dice, 7) for _ in range(10)] for _ in range(2))
+    pieced = [f"{opening} of a kind {ending}" for opening in openings for ending in endings]
+    form = " {} ".join(prose(dice, 7) for _ in range(4))
+    filled = [form.format(n, n + 100, n + 200) for n in range(21)]
+    texts = [pieced[42], filled.pop(), openings[0]]
+    docs = documents(spark, [(n, f"{prose(dice, 500)} {text}") for n, text in enumerate(texts)])
+    found = links(Contamination.search(docs, benchmark(spark, enumerate(pieced + filled))))
+    assert (0, 42) in found and [pair for pair in found if pair[0]] == [
+        (1, item_id) for item_id in range(100, 120)
+    ]
+
+
+def test_an_alignment_is_followed_however_far_it_runs_from_its_seeds(spark):
+    dice = random.Random(7)
+    item = prose(dice, 400).split()
+    replaced = ["other" if n >= 20 and n % 3 == 2 else word for n, word in enumerate(item)]
+    padded = [word if n >= 380 else f"{word} other" for n, word in enumerate(item)]
+    texts = [f"{prose(dice, 1500)} {' '.join(c)} {prose(dice, 1500)}" for c in (replaced, padded)]
+    items = benchmark(spark, [(1, " ".join(item))])
+    found = find_contamination(documents(spark, enumerate(texts)), items)
+    assert tuples(found.select("doc_id", "score", "first_word", "end_word")) == [
+        (n, *align(np.array(item), np.array(text.split()))) for n, text in enumerate(texts)
+    ]
 
 
 @pytest.mark.parametrize("sharers", [9, 40])
@@ -108,7 +170,8 @@ def test_a_passage_of_many_items_is_found_as_by_aligning_every_pair(spark, share
     docs, questions = documents(spark, enumerate(texts)), benchmark(spark, enumerate(items))
     with settings(spark, NO_BROADCAST):
         assert tuples(drop_contaminated(docs, questions).select("doc_id")) == [(3,), (4,)]
-        found = find_contamination(docs, questions)
+        assert links(Contamination.search(docs, questions)) == [pair[:2] for pair in wanted]
+        found = find_contamination(docs, questions, MatchRules(few_sharers=sharers))
         assert tuples(found.select("doc_id", "item_id", "score")) == wanted
     assert len(wanted) == 3 * sharers
 
@@ -117,8 +180,8 @@ def test_a_long_item_at_the_end_of_a_very_long_document(spark):
     dice = random.Random(3)
     item = prose(dice, 1500)
     docs = documents(spark, [(1, f"{prose(dice, 200_000)} {item}")])
-    found = find_contamination(docs, benchmark(spark, [(1, item)])).drop("text_key")
-    assert tuples(found) == [(1, 1, 3000, 1.0, 200_000, 201_500)]
+    found = find_contamination(docs, benchmark(spark, [(1, item)]))
+    assert alignments(found) == [(1, 1, 3000, 1.0, 200_000, 201_500)]
 
 
 def test_nulls_repeats_spelling_and_clashing_columns(spark):
@@ -127,10 +190,9 @@ def test_nulls_repeats_spelling_and_clashing_columns(spark):
     texts = [(1, copy), (1, copy), (1, "so so"), (None, "A, B, C"), (2, None), (3, "")]
     questions = [(9, item), (4, item.upper()), (5, None), (6, "so so"), (None, "a b c")]
     docs, items = with_clashes(documents(spark, texts)), with_clashes(benchmark(spark, questions))
-    assert tuples(find_contamination(docs, items).drop("text_key")) == [
-        (None, None, 6, 1.0, 0, 3),
-        (1, 4, 14, 1.0, 2, 9),
-    ]
+    found = Contamination.search(docs, items)
+    assert alignments(found.copies()) == [(None, None, 6, 1.0, 0, 3), (1, 4, 14, 1.0, 2, 9)]
+    assert tuples(found.too_short) == [(6,)]
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns
     assert tuples(kept.select("doc_id", "text")) == [(1, "so so"), (2, None), (3, "")]
