@@ -3,9 +3,15 @@
 As in Drain (He et al., 2017), tokens that are plainly values are masked, and a tree of fixed depth
 sends each line to a leaf by its token count and its leading tokens. Each further token is a field.
 Drain would then merge a leaf's lines one after another, so that the outcome depends on their
-order and a crowded leaf must fit one task. Here the leaf counts how many of its lines have each
-value in each field. A line's best-supported fields are its constants and the others become
-wildcards. Every step is a pre-aggregated count or a join, whatever the size of a leaf.
+order and a crowded leaf must fit one task. Here a line gets its templates in two ways:
+
+- The leaf counts how many distinct texts have each value in each field. A line's best-supported
+  fields are its constants and the others become wildcards. This finds what many lines share.
+- The line is compared with its *forerunner*, the earlier line that was first to hold most of its
+  fields, and what they share is a template of both. This finds a close pair, whatever chance
+  agreements with other lines do to their counts.
+
+Every step is a pre-aggregated count or a join, whatever the size of a leaf.
 
 Most leaves hold one line or copies of it, and leave nothing to decide. A first scan finds the
 leaves whose lines differ, and a second one fetches the tokens of those alone.
@@ -27,7 +33,7 @@ from pyspark.sql import functions as F
 
 from pitledger.llm.blocks import Derived, map_column, map_values, text_key, text_of
 from pitledger.llm.bloom import BloomFilter
-from pitledger.operators.lookup import lookup
+from pitledger.operators.lookup import lookup, skew_join
 from pitledger.sources.scratch import work_table
 
 # Marks a token as a value: a number, date or id, a mail address or a link.
@@ -82,7 +88,7 @@ def _outline(text: bytes, rules: TemplateRules) -> Iterator[tuple]:
 
 
 def _wordings(texts: DataFrame, leaves: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Each distinct `wording` in some leaves, with its `masked` text and its number of `copies`.
+    """Each distinct `wording` in some leaves, with its `masked` text.
 
     A template of it has the leading tokens and at least `needed` constant fields.
     """
@@ -105,15 +111,22 @@ def _wordings(texts: DataFrame, leaves: DataFrame, rules: TemplateRules) -> Data
 
     fields = "leaf long, wording long, needed int, masked string"
     found = map_column(texts.select("text"), "text", sift, fields)
-    counted = found.groupBy(*found.columns).agg(F.count("*").alias("copies"))
-    return lookup(counted, leaves, "leaf", how="left_semi")
+    return lookup(found.distinct(), leaves, "leaf", how="left_semi")
 
 
-def _generalise(wordings: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The `template` of each `wording` that has one, and its number of constant `tokens`.
+def _usage(lines: DataFrame) -> DataFrame:
+    """For each `wording`, the `copies` in distinct texts, and where it stands `first`."""
+    first = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key", "line", "wording")
+    return (
+        lines.groupBy("wording", "text_key")
+        .agg(F.min("doc_id").alias("doc_id"), F.min("line").alias("line"))
+        .groupBy("wording")
+        .agg(F.count("*").alias("copies"), F.min(first).alias("first"))
+    )
 
-    Its constants are the fields down to the highest support at which they suffice.
-    """
+
+def _shared_fields(wordings: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The wordings with enough `fields` that recur in their leaf, each field with its `support`."""
     fields = (
         wordings.selectExpr("*", "posexplode(split(masked, ' ')) AS (place, token)")
         .where(F.col("place") >= rules.leading_tokens)
@@ -122,20 +135,48 @@ def _generalise(wordings: DataFrame, rules: TemplateRules) -> DataFrame:
     supports = work_table(
         fields.groupBy("field").agg(F.sum("copies").alias("support")).where("support > 1")
     )
-    # As a column, `cutoff` could be inlined into the filter, and be sorted anew for every field.
-    constants = """transform(array(sort_array(fields.support, false)[needed - 1]),
-        cutoff -> sort_array(filter(fields, f -> f.support >= cutoff).field))[0]"""
     return (
         lookup(fields, supports, "field", how="inner")
         .groupBy("wording", "needed")
         .agg(F.collect_list(F.struct("field", "support")).alias("fields"))
         .where("size(fields) >= needed")
-        .withColumn("constants", F.expr(constants))
-        .selectExpr(
-            "wording",
-            "xxhash64(constants) AS template",
-            f"{rules.leading_tokens} + size(constants) AS tokens",
-        )
+    )
+
+
+def _template(constants: str, rules: TemplateRules) -> list[str]:
+    """The hash of a `template` with these sorted fields, and its number of constant `tokens`."""
+    tokens = f"{rules.leading_tokens} + size({constants}) AS tokens"
+    return [f"xxhash64({constants}) AS template", tokens]
+
+
+def _best_supported(shared: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Each wording's template of the fields down to the highest support at which they suffice."""
+    # As a column, `cutoff` could be inlined into the filter, and be sorted anew for every field.
+    constants = """transform(array(sort_array(fields.support, false)[needed - 1]),
+        cutoff -> sort_array(filter(fields, f -> f.support >= cutoff).field))[0]"""
+    chosen = shared.withColumn("constants", F.expr(constants))
+    return chosen.selectExpr("wording", *_template("constants", rules))
+
+
+def _with_forerunners(shared: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The template that a wording shares with its `forerunner`, the latest of equal candidates."""
+    held = shared.selectExpr("first", "explode(fields.field) AS field")
+    openers = work_table(held.groupBy("field").agg(F.min("first").alias("forerunner")))
+    pairs = (
+        lookup(held.select("first.wording", "field"), openers, "field")
+        .where("forerunner.wording <> wording")
+        .groupBy("wording", "forerunner")
+        .count()
+        .groupBy("wording")
+        .agg(F.max(F.struct("count", "forerunner"))["forerunner"].alias("forerunner"))
+    )
+    own = shared.selectExpr("wording", "needed", "fields.field AS own")
+    other = shared.selectExpr("wording", "fields.field AS other")
+    return (
+        lookup(lookup(pairs, own, "wording"), other, {"wording": "forerunner.wording"})
+        .withColumn("constants", F.sort_array(F.array_intersect("own", "other")))
+        .where("size(constants) >= needed")
+        .selectExpr("wording", *_template("constants", rules), "forerunner")
     )
 
 
@@ -159,12 +200,19 @@ def line_templates(docs: DataFrame, rules: TemplateRules = DEFAULT_TEMPLATE_RULE
         )
         .where("lines > 1")
     )
-    varied = work_table(_wordings(texts, leaves.where("varied").select("leaf"), rules))
+    varied = leaves.where("varied").select("leaf")
+    usage = work_table(_usage(lookup(lines, varied, "leaf", how="left_semi")))
+    wordings = work_table(lookup(_wordings(texts, varied, rules), usage.drop("first"), "wording"))
+    shared = work_table(lookup(_shared_fields(wordings, rules), usage.drop("copies"), "wording"))
+    paired = work_table(_with_forerunners(shared, rules))
     # Where all lines of a leaf are alike, every token is a constant.
     alike = leaves.where("NOT varied").select("wording", "wording", "length")
-    templates = work_table(_generalise(varied, rules).union(alike))
+    own = work_table(_best_supported(shared, rules).union(paired.drop("forerunner")).union(alike))
+    # A forerunner testifies only in its first text, since it may have very many followers.
+    lent = paired.select("forerunner.wording", "forerunner.text_key", "template", "tokens")
     return (
-        lookup(lines, templates, "wording", how="inner")
+        skew_join(lines, own, "wording")
+        .union(skew_join(lines, lent.distinct(), ["wording", "text_key"]))
         .groupBy("template", "tokens", "text_key")
         .agg(F.min("doc_id").alias("doc_id"), F.collect_set("line").alias("lines"))
     )
@@ -183,8 +231,8 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = DEFAULT_TEMPLATE_RUL
     repeats = lookup(uses, recurring, ["template", "tokens"], how="inner")
     if rules.keep_first:
         repeats = repeats.where("text_key <> first_text")
-    dropped = F.array_sort(F.flatten(F.collect_list("lines")))
-    return repeats.groupBy("text_key").agg(dropped.alias("dropped"))
+    numbers = repeats.select("text_key", F.explode("lines").alias("line"))
+    return numbers.groupBy("text_key").agg(F.sort_array(F.collect_set("line")).alias("dropped"))
 
 
 def drop_recurring_lines(
@@ -196,7 +244,8 @@ def drop_recurring_lines(
     count as one document and come out alike. The first document is that with the smallest
     `doc_id`; null ids rank last, and equal ids by `text_key`. A null text stays null, and a text
     that loses every line becomes empty. `report_as` names a column to add, or to replace, with the
-    numbers of the dropped lines, counted from 0.
+    numbers of the dropped lines, counted from 0. Texts and lines of any length are compared whole,
+    and an empty table stays empty.
     """
     packed = docs.select(text_key("text").alias("text_key"), F.struct("*").alias("doc"))
     marked = lookup(packed, work_table(recurring_lines(docs, rules)), "text_key")

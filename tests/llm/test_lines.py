@@ -22,20 +22,30 @@ def plainly_cleaned(texts: list[str], rules: TemplateRules) -> list[str]:
     def fields(tokens: list[str]) -> list[tuple]:
         return [(len(tokens), *tokens[:2], *field) for field in enumerate(tokens[2:])]
 
-    lines = [(doc, line) for doc, text in enumerate(texts) for line in text.split("\n")]
+    lines = {(doc, line): None for doc, text in enumerate(texts) for line in text.split("\n")}
     support = Counter(field for _, line in lines for field in fields(line.split()))
-    templates, holders = {}, defaultdict(set)
-    for doc, line in lines:
+    templates, holders, openers = defaultdict(set), defaultdict(set), {}
+    for order, (doc, line) in enumerate(lines):
         own, size = fields(line.split()), len(line.split())
-        needed = max(math.ceil(rules.similarity * size), min(size, rules.min_constants))
-        cutoff = sorted(map(support.get, own), reverse=True)[needed - 3]
-        templates[line] = tuple(field for field in own if support[field] >= cutoff)
-        holders[templates[line]].add(doc)
+        needed = max(math.ceil(rules.similarity * size), min(size, rules.min_constants)) - 2
+        cutoff = sorted(map(support.get, own), reverse=True)[needed - 1]
+        templates[line].add(frozenset(field for field in own if support[field] >= cutoff))
+        if cutoff > 1:
+            firsts = (openers.setdefault(field, (order, doc, line)) for field in own)
+            if votes := Counter(first for first in firsts if first[2] != line):
+                _, first_doc, forerunner = max(votes, key=lambda first: (votes[first], first))
+                if len(common := frozenset(own) & {*fields(forerunner.split())}) >= needed:
+                    templates[line].add(common)
+                    holders[common].add(first_doc)
+        for template in templates[line]:
+            holders[template].add(doc)
+
+    def is_repeat(doc: int, template: frozenset) -> bool:
+        needed = max(rules.min_documents, rules.min_repeated_tokens / (2 + len(template)))
+        return doc > min(holders[template]) and len(holders[template]) >= needed
 
     def stays(doc: int, line: str) -> bool:
-        docs, tokens = holders[templates[line]], 2 + len(templates[line])
-        needed = max(rules.min_documents, rules.min_repeated_tokens / tokens)
-        return doc == min(docs) or len(docs) < needed
+        return not any(is_repeat(doc, template) for template in templates[line])
 
     return [
         "\n".join(line for line in text.split("\n") if stays(doc, line))
@@ -112,6 +122,42 @@ def test_long_lines_around_the_similarity_match_the_rule_restated(spark):
     assert 30 < wanted.count("") < len(texts) - 70
 
 
+def test_comparing_all_pairs_of_lines_drops_the_same_ones(spark):
+    dice = random.Random(8)
+
+    def words(count: int) -> list[str]:
+        return prose(dice, count).split()
+
+    def edited(form: list[str]) -> list[str]:
+        changes = dict(zip(dice.sample(range(17), 2), words(2), strict=True))
+        return [changes.get(place, word) for place, word in enumerate(form)]
+
+    def line() -> str:
+        fields = edited(dice.choice(forms)) if dice.random() < 0.4 else words(17)
+        return " ".join(["one leaf", *fields, str(dice.randrange(99))])
+
+    def is_close(one: str, other: str) -> bool:
+        pairs = zip(one.split(), other.split(), strict=True)
+        return sum(a == b or (a.isdigit() and b.isdigit()) for a, b in pairs) >= 0.65 * 20
+
+    def without_repeats(text: str) -> str:
+        earlier = "\n".join(texts[: texts.index(text)]).splitlines()
+        return "\n".join(a for a in text.split("\n") if not any(is_close(a, b) for b in earlier))
+
+    forms = [words(17) for _ in range(60)]
+    texts = ["\n".join(line() for _ in range(3)) for _ in range(150)]
+    texts += dice.choices(texts, k=50)
+    assert cleaned(spark, texts) == list(map(without_repeats, texts)) != texts
+
+
+def test_neither_copies_nor_unrelated_lines_make_a_dropped_line_stay(spark):
+    dice = random.Random(9)
+    shared = prose(dice, 17)
+    pair = [f"same leaf {shared} {last}" for last in ("left", "right")]
+    others = [f"same leaf {prose(dice, 17)} {last}" for last in ("left", "right")]
+    assert cleaned(spark, [*others, *pair, *others]) == [*others, pair[0], "", *others]
+
+
 def test_nulls_copies_ties_and_clashing_columns(spark):
     dice = random.Random(4)
     notice, copied = prose(dice, 20), prose(dice, 20)
