@@ -55,10 +55,15 @@ class KdTree:
             nodes = 2 * nodes + 1 + (points[rows, self.axes[nodes]] >= self.cuts[nodes])
         return nodes - len(self.cuts)
 
-    def leaves_by_distance(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each point, all leaves from near to far, and the squared distance to their boxes."""
+    def leaf_distances(self, points: np.ndarray) -> np.ndarray:
+        """The squared distance from each point to the box of each leaf."""
         distances = np.zeros((len(points), len(self)))
         for along, low, high in zip(points.T, self.low.T, self.high.T, strict=True):
             distances += (along[:, None] - along[:, None].clip(low, high)) ** 2
+        return distances
+
+    def leaves_by_distance(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each point, all leaves from near to far, and the squared distance to their boxes."""
+        distances = self.leaf_distances(points)
         order = distances.argsort(axis=1, kind="stable")
         return order, np.take_along_axis(distances, order, axis=1)

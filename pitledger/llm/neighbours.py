@@ -6,8 +6,10 @@ a kd-tree over the projections from near to far, verifies what it meets on the o
 and stops once anything better than its k-th best would very probably have been met. Inner
 products become distances by the extra coordinate of Bachrach et al. (2014).
 
-The top of the tree is fitted on a bounded sample, and its leaves, the *cells*, partition all
-vectors. Queries visit their nearest cell, then ever more cells, and carry their k-th best score
+That coordinate swamps the others where norms differ much, so vectors are divided into *bands* of
+similar norm, each scaled by its own longest (Yan et al., "Norm-Ranging LSH", 2018). The top of each
+band's tree is fitted on a bounded sample, and the leaves, the *cells*, partition all vectors.
+Queries visit their most promising cell, then ever more cells, and carry their k-th best score
 along. A task holds a bounded part of one cell and a bounded block of its visitors.
 """
 
@@ -15,15 +17,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitledger.llm.blocks import Derived, as_lists, map_column, map_partitions
+from pitledger.llm.blocks import as_lists, map_partitions
 from pitledger.llm.kdtree import KdTree
 from pitledger.operators.lookup import lookup
 from pitledger.sources.scratch import work_table
@@ -36,6 +37,9 @@ _WORKING_SET = 2**20
 # Leeway on the unit sphere, so that rounding never hides a copy or a tie.
 _ROUNDING = 1e-9
 
+# Norms are told apart in this many steps for each doubling. Steps with few vectors share a band.
+_NORM_STEPS = 8
+
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -102,6 +106,54 @@ class _Space:
         return self.stretch * (2 - 2 * scores / ceilings) + _ROUNDING
 
 
+@dataclass(frozen=True)
+class _Bands:
+    """The top tree of each band, by rising largest norm. Cells are numbered through all trees."""
+
+    norms: np.ndarray
+    trees: list[KdTree]
+
+    def __len__(self) -> int:
+        return sum(map(len, self.trees))
+
+    def cell_norms(self) -> np.ndarray:
+        return np.repeat(self.norms, list(map(len, self.trees)))
+
+    def locate(self, bands: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """The cell of each projected point of the given band."""
+        cells = np.cumsum([0, *map(len, self.trees)])[bands]
+        for band in np.unique(bands):
+            cells[bands == band] += self.trees[band].locate(points[bands == band])
+        return cells
+
+    def promises(self, queries: np.ndarray, space: _Space) -> np.ndarray:
+        """For each query and cell, the highest score that the stopping test allows there."""
+        origins = space.project_queries(queries)
+        gaps = np.hstack([tree.leaf_distances(origins) for tree in self.trees]) - _ROUNDING
+        ceilings = np.outer(np.linalg.norm(queries, axis=1), self.cell_norms())
+        return ceilings * (1 - gaps / (2 * space.stretch))
+
+
+def _band_norms(usable: DataFrame, cell_rows: int) -> np.ndarray:
+    """The largest norm of each band, rising. A double has fewer than 20,000 steps."""
+    steps = usable.groupBy(F.round(F.log2("norm") * _NORM_STEPS)).agg(F.max("norm"), F.count("*"))
+    norms, held = [], 0
+    for _, norm, count in sorted(steps.collect(), reverse=True):
+        held += count
+        if not norms or held > cell_rows:
+            norms.append(norm)
+            held = count
+    return np.array(norms[::-1] or [1.0])
+
+
+def _project_in_bands(
+    rows: pa.RecordBatch, space: _Space, norms: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The band of each `vector` by its `norm`, and its projection at that band's scale."""
+    bands = np.searchsorted(norms, rows["norm"].to_numpy())
+    return bands, space.project_points(space.matrix(rows["vector"]) / norms[bands, None])
+
+
 def _waves(count: int) -> Iterator[slice]:
     """The nearest of so many leaves or cells, and then ever more of them at a time."""
     wave = slice(0, 1)
@@ -187,11 +239,11 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ProjectionIndex:
-    """Every usable vector with its `cell` of the `top` tree. Build once, search at will."""
+    """Every usable vector with its `cell` of the `top` trees. Build once, search at will."""
 
     points: DataFrame
     space: _Space
-    top: KdTree
+    top: _Bands
     rules: SearchRules
 
     @classmethod
@@ -205,32 +257,34 @@ class ProjectionIndex:
         repeated id, the least in array order stands.
         """
         usable = work_table(_usable(vectors))
-        count, width, norm = usable.selectExpr("count(*)", "max(size(vector))", "max(norm)").first()
+        count, width = usable.selectExpr("count(*)", "max(size(vector))").first()
         shape = ((width or 0) + 1, rules.projections)
         stretch = chi_square_quantile(rules.confidence, rules.projections)
-        space = _Space(np.random.default_rng(rules.seed).normal(size=shape), norm or 1.0, stretch)
+        space = _Space(np.random.default_rng(rules.seed).normal(size=shape), 1.0, stretch)
+        norms = _band_norms(usable, rules.cell_rows)
 
-        def project(column: pa.Array) -> Derived:
-            projected = space.project_points(space.matrix(column))
-            bounds = np.arange(len(column) + 1) * rules.projections
-            return range(len(column)), [as_lists(bounds, projected.ravel())]
+        def project(blocks: Iterator[pa.RecordBatch]) -> Iterator[list]:
+            for block in blocks:
+                bands, at = _project_in_bands(block, space, norms)
+                bounds = np.arange(len(block) + 1) * rules.projections
+                yield [block["vec_id"], bands, as_lists(bounds, at.ravel())]
 
         drawn = usable.select("vec_id").orderBy(F.xxhash64("vec_id")).limit(rules.sample_rows)
-        sample = usable.join(F.broadcast(drawn), "vec_id").select("vec_id", "vector")
-        table = map_column(sample, "vector", project, "at array<double>").toArrow()
-        coordinates = table.sort_by("vec_id")["at"].combine_chunks().flatten()
-        fitted = coordinates.to_numpy().reshape(-1, rules.projections)
-        if not count:
-            fitted = np.zeros((1, rules.projections))
-        top = KdTree.build(fitted, rules.cell_rows * len(fitted) / max(count, 1))
-
-        def place(column: pa.Array) -> Derived:
-            cells = top.locate(space.project_points(space.matrix(column)))
-            return range(len(column)), [column, cells]
-
-        fields = f"vector {usable.schema['vector'].dataType.simpleString()}, cell long"
-        points = work_table(map_column(usable.drop("norm"), "vector", place, fields))
-        return cls(points, space, top, rules)
+        sample = usable.join(F.broadcast(drawn), "vec_id")
+        projected = map_partitions(sample, project, "vec_id long, band long, at array<double>")
+        _, bands, at = projected.toArrow().sort_by("vec_id").columns
+        fitted = at.combine_chunks().flatten().to_numpy().reshape(-1, rules.projections)
+        leaf_size, origin = rules.cell_rows * len(fitted) / max(count, 1), np.zeros((1, shape[1]))
+        by_band = (fitted[bands.to_numpy() == band] for band in range(len(norms)))
+        top = _Bands(norms, [KdTree.build(p if len(p) else origin, leaf_size) for p in by_band])
+
+        def place(blocks: Iterator[pa.RecordBatch]) -> Iterator[list]:
+            for block in blocks:
+                cells = top.locate(*_project_in_bands(block, space, norms))
+                yield [block["vec_id"], block["vector"], cells]
+
+        fields = usable.drop("norm").schema.add("cell", "long")
+        return cls(work_table(map_partitions(usable, place, fields)), space, top, rules)
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """The `k` largest inner products found for each query, or all if there are no more.
@@ -258,7 +312,7 @@ class ProjectionIndex:
         return best.select("query_id", "rank", "vec_id", "score")
 
     def _route(self, queries: DataFrame, wave: slice) -> DataFrame:
-        """A row per query and `cell` of the wave, counted from its nearest, that is in reach."""
+        """A row per query and `cell` of the wave, counted from its best, that is in reach."""
         space, top = self.space, self.top
         abreast = max(1, _WORKING_SET // len(top))
 
@@ -266,11 +320,12 @@ class ProjectionIndex:
             for block in blocks:
                 for group in pa.table(block).to_batches(abreast):
                     vectors = space.matrix(group["vector"])
-                    order, distances = top.leaves_by_distance(space.project_queries(vectors))
-                    reach = space.reach(group["floor"].to_numpy(), space.ceilings(vectors))
-                    due = distances[:, wave] <= reach[:, None]
+                    promises = top.promises(vectors, space)
+                    cells = np.argsort(-promises, axis=1, kind="stable")[:, wave]
+                    floors = group["floor"].to_numpy()[:, None]
+                    due = np.take_along_axis(promises, cells, axis=1) >= floors
                     bounds = np.r_[0, due.sum(axis=1).cumsum()]
-                    yield [*group.columns, as_lists(bounds, order[:, wave][due])]
+                    yield [*group.columns, as_lists(bounds, cells[due])]
 
         queries = queries.withColumn("floor", F.coalesce("floor", F.lit(-math.inf)))
         schema = queries.withColumn("cell", F.lit(None).cast("array<long>")).schema
@@ -297,12 +352,13 @@ class ProjectionIndex:
             "pmod(xxhash64(query_id), blocks) AS block",
             *visits.columns,
         )
-        search_cell = partial(_search_cell, space=self.space, k=k)
+        space, norms = self.space, self.top.cell_norms()
 
         def search(points: pa.Table, visitors: pa.Table) -> pa.Table:
             finds = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
             if len(points):
-                finds += search_cell(points.sort_by("vec_id"), visitors)
+                band = replace(space, largest_norm=norms[points["home"][0].as_py()])
+                finds += _search_cell(points.sort_by("vec_id"), visitors, band, k)
             columns = map(np.concatenate, zip(*finds, strict=True))
             return pa.table(list(columns), ["query_id", "vec_id", "score"])
 

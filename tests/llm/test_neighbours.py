@@ -83,6 +83,28 @@ def test_the_stopping_test_spares_far_cells(spark, monkeypatch):
     assert sum(visits) < 150 * len(index.top) / 4
 
 
+@pytest.mark.parametrize("norms", ["one long vector", "lognormal"])
+def test_uneven_norms_still_spare_most_cells(spark, monkeypatch, norms):
+    dice, visits, visit = np.random.default_rng(4), [], ProjectionIndex._visit
+    vectors = dice.normal(size=(30, 32))[dice.integers(30, size=12_000)]
+    vectors += dice.normal(size=vectors.shape) / 100
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[7] *= 3
+    if norms == "lognormal":
+        vectors *= dice.lognormal(sigma=0.5, size=(len(vectors), 1))
+    vectors = vectors.astype(np.float32).astype(float)
+
+    def counted_visit(index, rows, k):
+        visits.append(rows.count())
+        return visit(index, rows, k)
+
+    monkeypatch.setattr(ProjectionIndex, "_visit", counted_visit)
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    index = ProjectionIndex.build(table, SMALL_TASKS)
+    assert recall(tuples(index.search(table.where("vec_id % 20 = 0"), 20)), vectors, 20) >= 0.95
+    assert sum(visits) < 600 * len(index.top) / 4
+
+
 def test_unusable_vectors_ties_repeats_and_clashing_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [(0, [1.0, 0.0]), (3, [2.0, 5.0]), *[(2, [2.0])] * 2, (1, [-1.0, 1.0]), (None, [9.0])]
