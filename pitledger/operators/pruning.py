@@ -4,18 +4,25 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Callable
+from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitledger.operators.lookup import fits_broadcast, lookup
+from pitledger.sources.scratch import work_table
 
 # A filter names at most this many ranges; beyond that, the nearest ones are joined.
 _MAX_RANGES = 32
 # Ids are gathered by their length and leading bits, which makes at most 64 * 2**12 groups.
 _LEADING_BITS = 12
 
+# A Bloom filter has a 64-bit word for every few ids, each of which sets some bits of one word. It
+# is assembled from pages of words, and never exceeds 64 MiB, whatever the number of ids.
+_IDS_PER_WORD, _BITS_PER_ID = 3, 5
+_PAGE_WORDS, _MAX_PAGES = 2**12, 2**11
+
 
 def in_ranges_of(ids: DataFrame) -> Column:
     """A filter of a few ranges that cover the integer ids of a one-column frame.
@@ -35,6 +42,44 @@ def in_ranges_of(ids: DataFrame) -> Column:
     return F.expr(" OR ".join(ranges))
 
 
+@dataclass(frozen=True)
+class IdFilter:
+    """A Bloom filter that passes every id of a set, and fewer than one in 400 others.
+
+    Beyond 25 million ids it stops growing and passes ever more others. It is built by Spark and
+    tested in generated code, with one memory access per row.
+    """
+
+    bitmap: DataFrame
+    words: int
+
+    @classmethod
+    def of(cls, ids: DataFrame) -> IdFilter:
+        """The filter of the integer ids in a one-column frame, which is read twice."""
+        words = _PAGE_WORDS * min(ids.count() // (_IDS_PER_WORD * _PAGE_WORDS) + 1, _MAX_PAGES)
+        blank = ids.sparkSession.range(words).selectExpr("int(id) AS word", "0L AS bits")
+        bitmap = (
+            blank.union(ids.dropna().select(*_word_and_mask(*ids.columns, words)))
+            .groupBy("word")
+            .agg(F.bit_or("bits").alias("bits"))
+            .groupBy(F.expr(f"word div {_PAGE_WORDS} AS page"))
+            .agg(F.expr("sort_array(collect_list(struct(word, bits))).bits AS bits"))
+            .agg(F.expr("flatten(sort_array(collect_list(struct(page, bits))).bits) AS bits"))
+        )
+        return cls(work_table(bitmap), words)
+
+    def may_hold(self, column: str) -> Column:
+        """Whether the column's id may be in the set. Never null."""
+        word, mask = _word_and_mask(column, self.words)
+        return F.get(self.bitmap.scalar(), word).bitwiseAND(mask) == mask
+
+
+def _word_and_mask(column: str, words: int) -> tuple[Column, Column]:
+    hashed = f"xxhash64(bigint({column}))"
+    bits = (f"shiftleft(1L, int(({hashed} >> {6 * n}) & 63))" for n in range(_BITS_PER_ID))
+    return F.expr(f"int(shiftrightunsigned({hashed}, 32) % {words})"), F.expr(" | ".join(bits))
+
+
 def restriction(ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps the rows whose id occurs in a one-column frame of that column name."""
     covered, wanted = in_ranges_of(ids), ids.distinct()
@@ -44,9 +89,10 @@ def restriction(ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
 def split_by_ids(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Without a shuffle, part the rows that may have one of the distinct ids from all others.
 
-    Few ids part them exactly, and many by their ranges.
+    Few ids part them exactly. Many part them by their ranges, which spare the scan whole
+    stretches, and by a Bloom filter, which also works where the ids are scattered.
     """
     if fits_broadcast(ids):
         return tuple(lookup(rows, ids, ids.columns, how=how) for how in ("left_semi", "left_anti"))
-    covered = in_ranges_of(ids)
+    covered = in_ranges_of(ids) & IdFilter.of(ids).may_hold(*ids.columns)
     return rows.where(covered), rows.where(~covered | F.isnull(ids.columns[0]))

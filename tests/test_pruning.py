@@ -1,7 +1,7 @@
 from __future__ import annotations
 
-from pitledger.operators.pruning import in_ranges_of, restriction, split_by_ids
-from tests.support.tables import NO_BROADCAST, frame, settings, tuples
+from pitledger.operators.pruning import IdFilter, in_ranges_of, restriction, split_by_ids
+from tests.support.tables import NO_BROADCAST, frame, physical_plan, settings, tuples
 
 
 def ids(spark, *values):
@@ -25,3 +25,25 @@ def test_splitting_loses_no_row_with_or_without_a_broadcast(spark):
     for values in ({}, NO_BROADCAST):
         with settings(spark, values):
             assert list(map(tuples, split_by_ids(rows, ids(spark, 1, 9, 12)))) == parts
+
+
+def test_a_bloom_filter_passes_every_id_and_few_others(spark):
+    wanted = spark.range(0, 10**12, 10**7).union(ids(spark, -(2**63), 2**63 - 1, None))
+    passes = IdFilter.of(wanted).may_hold("id")
+    assert wanted.dropna().where(~passes).count() == 0
+    assert spark.range(1, 10**6).where(passes).count() < 10**6 / 400
+
+
+def test_a_bloom_filter_at_its_size_limit_still_loses_no_id(spark, monkeypatch):
+    monkeypatch.setattr("pitledger.operators.pruning._MAX_PAGES", 1)
+    full = IdFilter.of(spark.range(200_000))
+    assert full.bitmap.selectExpr("size(bits)").first()[0] == 4096
+    assert spark.range(200_000).where(full.may_hold("id")).count() == 200_000
+
+
+def test_a_scattered_hundredth_is_split_off_without_a_shuffle(spark):
+    with settings(spark, NO_BROADCAST):
+        near, others = split_by_ids(spark.range(10**6), spark.range(0, 10**6, 100))
+        assert 10_000 <= near.count() < 12_500 and near.count() + others.count() == 10**6
+        assert others.where("id % 100 = 0").count() == 0
+    assert all("Exchange" not in physical_plan(part) for part in (near, others))
