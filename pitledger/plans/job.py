@@ -41,17 +41,17 @@ def run_job(
     A run that stops can simply be started again. If its id was published meanwhile, nothing
     happens, so a scheduler may retry freely. `after_step` hears the name of each finished step.
     """
-    run_id = run_id or new_run_id()
-    if store.has_run(run_id):
+    if run_id and store.has_run(run_id):
         logger.info("%s: run %s is already published", job, run_id)
         return run_id
+    run_id = run_id or new_run_id()
     with store.publish(run_id) as draft:
         log = []
         for step_no, (step, write) in enumerate(steps.items(), start=1):
             write(draft)
             labels = {"run_id": run_id, "job": job, "step_no": step_no, "step": step}
             for table, written in draft.writes[len(log) :]:
-                log.append(_log_entry(written, **labels, table=table))
+                log.append(_log_entry(draft.scan(written), **labels, table=table))
             logger.info("%s: finished step %d of %d, %s", job, step_no, len(steps), step)
             if after_step:
                 after_step(step)

@@ -1,20 +1,14 @@
--- uses: archive_settled_movements
-WITH archived AS (
-    SELECT * FROM archive_settled_movements WHERE outcome = 'archived'
-), remaining AS (
-    SELECT * FROM movements ANTI JOIN archived USING (movement_id)
-), restaged AS (
-    WITH movements AS (SELECT * FROM remaining)
-    SELECT * FROM ($merged_movements)
+-- uses: archive_settled_movements, merged_movements
+WITH placed AS (
+    SELECT m.*, a.archive_month,
+        coalesce(a.outcome = 'archived' AND m.merge_action = 'unchanged', false) AS was_archived
+    FROM merged_movements m LEFT JOIN archive_settled_movements a USING (movement_id)
 ), open_dumps AS (
-    SELECT dump_id FROM restaged
+    SELECT dump_id FROM placed
     WHERE is_required = 1 OR recorded_at IS NULL OR recorded_at >= '2024-03-01'
 )
-SELECT movement_id, if(is_open, 'restored', 'archived') AS outcome,
-    if(is_open, NULL, archive_month) AS archive_month,
+SELECT movement_id,
+    if(was_archived, if(is_open, 'restored', 'archived'), 'kept') AS outcome,
+    if(outcome = 'archived', archive_month, NULL) AS archive_month,
     dump_id, recorded_at, is_required, tonnes, source_key, spotted_name
-FROM (SELECT *, dump_id IN (FROM open_dumps) AS is_open FROM archived)
-ANTI JOIN restaged USING (movement_id)
-UNION ALL
-SELECT movement_id, 'kept', NULL, dump_id, recorded_at, is_required, tonnes, source_key, spotted_name
-FROM restaged
+FROM (SELECT *, dump_id IN (FROM open_dumps) AS is_open FROM placed)

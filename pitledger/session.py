@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -41,5 +42,8 @@ def side_by_side(
     """Make a table for each name, all at once. Their jobs keep the caller's job group and tags."""
     with ThreadPoolExecutor(max(len(names), 1)) as pool:
         # Each task is wrapped anew; threads that shared a wrapper would share its properties.
-        tasks = {name: pool.submit(inheritable_thread_target(spark)(make), name) for name in names}
+        tasks = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(make), name)
+            for name in names
+        }
         return {name: task.result() for name, task in tasks.items()}

@@ -8,18 +8,19 @@ by the statistics in their footers, so the search reads little more than the tim
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, DataType, DecimalType, StructField, StructType
 
 from pitledger.sources.schemas import ADDED_LATER, SCHEMAS, TIME, SchemaError, check_schema
 
+SOURCE_FILE = "_source_file"
+
 _IMPROBABLE = {
     "bigint": "-9223372036854775783L",
     "int": "-2147483629",
@@ -55,18 +56,35 @@ def _is_default(field: StructField) -> str:
     return f"{field.name} = {_improbable(field.dataType)}"
 
 
-def _suspect_files(
-    spark: SparkSession, path: str, file_format: str, required: StructType
-) -> Iterator[str]:
-    """The files that lack a required column, or truly hold its improbable value."""
-    rows = spark.read.load(path, file_format, StructType(list(map(_with_default, required))))
+def _improbable_cells(rows: DataFrame, required: StructType) -> DataFrame:
+    """Each `file` with each `column` in which it gives the improbable value."""
     # One test that footers cannot answer would have all columns of its search read.
-    searches: dict[bool, list[str]] = {}
+    searches: dict[bool, list[StructField]] = {}
     for field in required:
         needs_rows = field.dataType == TIME or isinstance(field.dataType, ArrayType)
-        searches.setdefault(needs_rows, []).append(_is_default(field))
-    hits = (rows.where(" OR ".join(s)).select("_metadata.file_path") for s in searches.values())
-    return (file for (file,) in reduce(DataFrame.union, hits).distinct().collect())
+        searches.setdefault(needs_rows, []).append(field)
+
+    def search(fields: list[StructField]) -> DataFrame:
+        names = ", ".join(f"if({_is_default(field)}, '{field.name}', NULL)" for field in fields)
+        hits = rows.where(" OR ".join(map(_is_default, fields)))
+        return hits.selectExpr("_metadata.file_path AS file", f"explode(array({names})) AS column")
+
+    return reduce(DataFrame.union, map(search, searches.values())).dropna()
+
+
+def _missing(name: str, file: str, column: str) -> SchemaError:
+    return SchemaError(f"table {name}, file {file}: column {column} is missing")
+
+
+def _check_files(spark: SparkSession, name: str, path: str, file_format: str) -> None:
+    """A file lacks a column if it gives the improbable value only while that is the default."""
+    required = _required(name)
+    defaulted = StructType(list(map(_with_default, required)))
+    suspects = _improbable_cells(spark.read.load(path, file_format, defaulted), required)
+    if suspects.count():
+        stored = _improbable_cells(spark.read.load(path, file_format, required), required)
+        if fault := suspects.subtract(stored).first():
+            raise _missing(name, *fault)
 
 
 def read_checked(spark: SparkSession, name: str, path: str, file_format: str) -> DataFrame:
@@ -84,10 +102,7 @@ def read_checked(spark: SparkSession, name: str, path: str, file_format: str) ->
     declared = SCHEMAS[name]
     check_schema(name, stored.schema, declared)
     if len(stored.inputFiles()) > 1:
-        required = _required(name)
-        for file in _suspect_files(spark, path, file_format, required):
-            alone = spark.read.load(unquote(file), file_format, basePath=path)
-            check_schema(f"{name}, file {file}", alone.schema, required)
+        _check_files(spark, name, path, file_format)
     ordered = StructType([*declared, *(f for f in stored.schema if f.name not in declared.names)])
     return stored if stored.columns == ordered.names else stored.to(ordered)
 
@@ -95,16 +110,31 @@ def read_checked(spark: SparkSession, name: str, path: str, file_format: str) ->
 def stream_checked(reader: DataStreamReader, name: str, folder: str) -> DataFrame:
     """Stream the named table's declared columns from the Parquet files that land in a folder.
 
-    A batch fails, naming the file, if that lacks a required column which the job reads. A stream
-    cannot open a file twice, so a stored value equal to the improbable default fails it too.
+    Each row also names its file in `SOURCE_FILE`. Every batch must go through `checked_batch`.
     """
     required = _required(name).names
-
-    def checked(field: StructField) -> Column:
-        fault = f"table {name}, file %s: column {field.name} is missing"
-        stop = F.raise_error(F.format_string(fault, "_metadata.file_path"))
-        return F.when(F.expr(_is_default(field)), stop).otherwise(F.col(field.name))
-
     fields = [_with_default(f) if f.name in required else f for f in SCHEMAS[name]]
     rows = reader.schema(StructType(fields)).parquet(folder)
-    return rows.select([checked(f).alias(f.name) if f.name in required else f.name for f in fields])
+    columns = (F.col(field.name).alias(field.name, metadata={}) for field in fields)
+    file = F.col("_metadata.file_path").alias(SOURCE_FILE, metadata={"table": name})
+    return rows.select(*columns, file)
+
+
+def checked_batch(batch: DataFrame) -> DataFrame:
+    """A batch of `stream_checked` without its `SOURCE_FILE`; any other batch as it is.
+
+    Raises `SchemaError`, naming the file, if that lacks one of the batch's required columns. A file
+    that gives an improbable value is judged by its own schema, so any value may be stored.
+    """
+    if SOURCE_FILE not in batch.columns:
+        return batch
+    name = batch.schema[SOURCE_FILE].metadata["table"]
+    required = [field for field in _required(name) if field.name in batch.columns]
+    suspects = batch.where(" OR ".join(map(_is_default, required))).select(SOURCE_FILE).distinct()
+    for (file,) in suspects.toLocalIterator():
+        stored = batch.sparkSession.read.parquet(unquote(file)).columns
+        for field in required:
+            # A column may also be stored as a level of folders.
+            if field.name not in stored and f"/{field.name}=" not in file:
+                raise _missing(name, file, field.name)
+    return batch.drop(SOURCE_FILE)

@@ -14,10 +14,22 @@ def file_system(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObj
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    """The size of a file, or of everything in a folder."""
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as an absolute path with its scheme."""
     fs, path = file_system(spark, location)
-    return fs.getContentSummary(path).getLength()
+    return fs.makeQualified(path).toString()
+
+
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a written folder's partitions, or one empty name if it holds files itself."""
+    fs, path = file_system(spark, folder)
+    names = []
+    for entry in fs.listStatus(path):
+        if not (name := entry.getPath().getName()).startswith(("_", ".")):
+            if entry.isFile():
+                return [""]
+            names.append(name)
+    return names
 
 
 class TextFolder:

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pitledger.sources.files import file_system
 
+# The work tables of the innermost `temporary_work` block.
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary_work_tables", default=None)
+
 
 def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     fs, path = file_system(spark, own_folder)
@@ -52,10 +58,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def work_table(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet: later joins are then planned on the rows' true size.
 
-    The folder is new, and is removed when the application ends.
+    The folder is new. It is removed when the enclosing `temporary_work` ends, or the application.
     """
     spark = rows.sparkSession
     folder = new_work_folder(spark)
     rows.write.parquet(folder)
-    _remove_at_exit(spark, folder)
+    if (own_folders := _temporary.get()) is None:
+        _remove_at_exit(spark, folder)
+    else:
+        own_folders.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_work(spark: SparkSession) -> Iterator[None]:
+    """Remove the work tables that are made within the block when it ends."""
+    own_folders: list[str] = []
+    outer = _temporary.set(own_folders)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for folder in own_folders:
+            fs, path = file_system(spark, folder)
+            fs.delete(path, True)

@@ -1,196 +1,150 @@
 """Output tables that change together or not at all.
 
-Parquet cannot be updated in place, and overwriting a folder that a job is reading destroys it.
-So a run writes new folders only, and then one manifest that names the folders of every table:
+Overwriting a folder that a job is reading destroys it. So a run writes new Parquet folders only,
+and then one small pointer file that names the folders of every table:
 
-    <root>/data/<table>/store_write=<order and unique id>/  Parquet, written once
-    <root>/manifests/<version>.json                         the published state
-    <root>/runs/<hash of run id>-<attempt>                  the manifest that a run meant to write
+    <root>/data/<table>/store_write=<unique id>/    Parquet, written once
+    <root>/published/<serial number>.json           the pointer; readers follow the highest
 
-A run that stops early leaves folders that no manifest names, which readers never see. Nothing
-here deletes or overwrites a file.
+A table is just the rows of its folders. A run that stops early leaves folders that no pointer
+names, which readers never see. Nothing here deletes or overwrites a file.
 """
 
 from __future__ import annotations
 
-import hashlib
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
-from itertools import count, filterfalse, takewhile
+from dataclasses import asdict, dataclass, replace
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitledger.operators.lookup import lookup
-from pitledger.operators.pruning import restriction
-from pitledger.operators.updates import latest_per_key
-from pitledger.sources.files import TextFolder, size_in_bytes
+from pitledger.sources.files import TextFolder, subfolders
 from pitledger.sources.schemas import check_schema
-from pitledger.sources.scratch import new_work_folder
+from pitledger.sources.scratch import new_work_folder, temporary_work
 
-# Appends and upserts write only their own rows. At this many folders, the newest ones are merged.
-MAX_FOLDERS = 32
-
-_REMOVED, _WRITE = "_removed", "store_write"
+WRITE_COLUMN = "store_write"
 
 
 @dataclass(frozen=True)
-class _Table:
-    """A manifest entry. Where a key occurs in several folders, the last one holds its row."""
+class Table:
+    """What a pointer says about one table."""
 
+    location: str
     schema: dict
+    # The folder of each part, within the location.
+    parts: dict[str, str]
+    # Columns that say what the last write did to a row, and mean nothing in older folders.
     private: list[str]
-    key: list[str]
-    # The size of each folder in bytes, oldest first.
-    folders: dict[str, int]
+    last_write: str
+
+    def public_schema(self) -> StructType:
+        fields = StructType.fromJson(self.schema)
+        return StructType([field for field in fields if field.name not in self.private])
 
 
 class State:
-    """The tables as one run has left them."""
+    """The tables as one run has left them, and the small `notes` that jobs keep with them."""
 
     def __init__(
-        self, spark: SparkSession, root: str, run_id: str | None, tables: dict[str, _Table]
+        self,
+        spark: SparkSession,
+        root: str,
+        run_id: str | None,
+        tables: dict[str, Table],
+        notes: dict[str, Any],
     ) -> None:
         self.spark = spark
         self.root = root
         self.run_id = run_id
-        self.tables = tables
+        self.tables = dict(tables)
+        self.notes = dict(notes)
 
     def has(self, name: str) -> bool:
         return name in self.tables
 
+    def folders(self, name: str) -> dict[str, str]:
+        """The folder of each part of a table. A table that does not exist has none."""
+        return self._folders(self.tables[name]) if self.has(name) else {}
+
     def read(
-        self, name: str, among: DataFrame | None = None, *, private: bool = False
+        self, name: str, parts: Iterable[str] | None = None, *, private: bool = False
     ) -> DataFrame:
-        """The table's rows, with its `private` columns if asked.
-
-        `among` keeps only the rows whose id occurs in that one-column frame, and reads little
-        else. In a table with a key, the id must be part of the key.
-        """
+        """The rows of a table or of some of its parts, with the `private` columns if asked."""
         if not self.has(name):
             raise LookupError(f"no table {name!r} has been published in {self.root}")
         table = self.tables[name]
-        if among is not None and table.key and among.columns[0] not in table.key:
-            raise ValueError(f"{among.columns[0]} is not in the key of table {name}")
-        restrict = (lambda rows: rows) if among is None else restriction(among)
-        first, *later = table.folders
-        rows = restrict(self._scan(name, [first]))
-        if later:
-            changes = restrict(self._scan(name, later))
-            if table.key:
-                # Packed into a struct, a null matches like any other value.
-                key = F.struct(*table.key)
-                rows = lookup(rows, changes.select(key.alias("key")), {"key": key}, how="left_anti")
-            if table.key and len(later) > 1:
-                changes = latest_per_key(changes, table.key, [_WRITE])
-            rows = rows.union(changes.where(F.isnull(_REMOVED)))
-        return rows.drop(_REMOVED, _WRITE, *(() if private else table.private))
-
-    def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
-        """One scan of some of a table's folders, in which `_WRITE` tells their order."""
-        schema = StructType.fromJson(self.tables[name].schema)
-        schema = schema.add(_REMOVED, "boolean").add(_WRITE, "string")
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/data/{name}")
-        rows = reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
-        # Spark moves partition columns to the end.
-        return rows if rows.columns == schema.names else rows.to(schema)
+        if parts is not None:
+            table = replace(table, parts={p: table.parts[p] for p in parts if p in table.parts})
+        return self.scan(table, private=private)
+
+    def scan(self, table: Table, *, private: bool = False) -> DataFrame:
+        """One plain Parquet scan of a table's folders."""
+        schema = StructType.fromJson(table.schema) if private else table.public_schema()
+        if not table.parts:
+            return self.spark.range(0).select().to(schema)
+        reader = self.spark.read.schema(StructType(list(schema)).add(WRITE_COLUMN, "string"))
+        folders = self._folders(table).values()
+        rows = reader.option("basePath", f"{self.root}/{table.location}").parquet(*folders)
+        if private:
+            is_fresh = F.col(WRITE_COLUMN) == table.last_write
+            rows = rows.withColumns({name: F.when(is_fresh, F.col(name)) for name in table.private})
+        return rows.to(schema)
+
+    def _folders(self, table: Table) -> dict[str, str]:
+        return {part: f"{self.root}/{table.location}/{path}" for part, path in table.parts.items()}
 
 
 class Draft(State):
     """The tables as they will stand if the run succeeds. Obtained from `Store.publish`.
 
-    Each write returns its own rows as read back from the files, and lists them in `writes` with
-    the name of their table.
+    `writes` lists what each write has added, with the name of its table.
     """
 
-    def __init__(self, published: State, run_id: str, version: int) -> None:
-        super().__init__(published.spark, published.root, run_id, dict(published.tables))
-        self.writes: list[tuple[str, DataFrame]] = []
-        self._write_order = (f"{version:010d}-{number:06d}" for number in count())
+    def __init__(self, published: State, run_id: str) -> None:
+        super().__init__(published.spark, published.root, run_id, published.tables, published.notes)
+        self.writes: list[tuple[str, Table]] = []
 
     def replace(self, name: str, rows: DataFrame, *, private: Sequence[str] = ()) -> DataFrame:
-        """Let the rows be the whole table.
+        """Let the rows be the whole table, and return them as read back.
 
         `private` columns say what this run did to a row. Readers get them only if they ask.
         """
-        folders = self._write(name, rows, ())
-        return self._enter(name, _Table(_schema_of(rows), list(private), [], folders))
+        self.write(name, rows.schema, rows.write.parquet, private=private)
+        return self.read(name, private=True)
 
-    def append(self, name: str, rows: DataFrame, *, order_by: Sequence[str] = ()) -> DataFrame:
-        """Add rows to a table, creating it if need be. Order them by what they are read `among`."""
-        return self._extend(name, rows, (), (), order_by)
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table, creating it if need be."""
+        self.write(name, rows.schema, rows.write.parquet, keep=self.folders(name))
 
-    def upsert(
+    def write(
         self,
         name: str,
-        rows: DataFrame,
-        key: Sequence[str],
+        schema: StructType,
+        save: Callable[[str], None],
         *,
-        remove: Column | None = None,
-        partition_by: Sequence[str] = (),
-    ) -> DataFrame:
-        """Insert or replace rows by key. A row that meets `remove` deletes its key instead.
+        keep: Collection[str] = (),
+        private: Sequence[str] = (),
+    ) -> None:
+        """Let a table be the parts to `keep` and whatever `save` writes into a new folder.
 
-        No key may occur twice in the rows. Null is a key value like any other.
+        If that folder is partitioned, each value of its first partition column is a part.
         """
-        if remove is not None:
-            rows = rows.withColumn(_REMOVED, F.when(remove, True))
-            if not self.has(name):
-                rows = rows.where(F.isnull(_REMOVED))
-        return self._extend(name, rows, key, partition_by, [*partition_by, *key])
-
-    def _extend(
-        self,
-        name: str,
-        rows: DataFrame,
-        key: Sequence[str],
-        partition_by: Sequence[str],
-        order: Sequence[str],
-    ) -> DataFrame:
-        folders = {}
-        if self.has(name):
-            check_schema(name, rows.schema, StructType.fromJson(self.tables[name].schema))
-            folders = self.tables[name].folders
-        if len(folders) >= MAX_FOLDERS:
-            folders = self._merge_newest(name, partition_by, order)
-        rows = rows.sortWithinPartitions(*order) if order else rows
-        folders = folders | self._write(name, rows, partition_by)
-        return self._enter(name, _Table(_schema_of(rows), [], list(key), folders))
-
-    def _merge_newest(
-        self, name: str, partition_by: Sequence[str], order: Sequence[str]
-    ) -> dict[str, int]:
-        """Merge the newest folders into one that is laid out by ranges of `order`.
-
-        An older folder is left alone until those after it amount to half its size. A row is thus
-        rewritten a logarithmic number of times, and a large table not for a few changes.
-        """
-        kept, merged, key = dict(self.tables[name].folders), {}, self.tables[name].key
-        for folder, size in reversed(self.tables[name].folders.items()):
-            if len(merged) > 1 and size > 2 * sum(merged.values()):
-                break
-            merged[folder] = kept.pop(folder)
-        rows = self._scan(name, list(merged))
-        rows = latest_per_key(rows, key, [_WRITE]) if key else rows
-        rows = rows if kept else rows.where(F.isnull(_REMOVED))
-        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
-        return kept | self._write(name, rows.drop(_WRITE), partition_by)
-
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> dict[str, int]:
-        folder = f"data/{name}/{_WRITE}={next(self._write_order)}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
-        return {folder: size_in_bytes(self.spark, f"{self.root}/{folder}")}
-
-    def _enter(self, name: str, table: _Table) -> DataFrame:
-        self.tables[name] = table
-        written = self._scan(name, list(table.folders)[-1:])
-        self.writes.append((name, written))
-        return written.where(F.isnull(_REMOVED)).drop(_REMOVED, _WRITE)
+        if keep:
+            check_schema(name, schema, self.tables[name].public_schema())
+        write_id, location = uuid.uuid4().hex, f"data/{name}"
+        folder = f"{WRITE_COLUMN}={write_id}"
+        save(path := f"{self.root}/{location}/{folder}")
+        parts = {part or folder: f"{folder}/{part}" for part in subfolders(self.spark, path)}
+        added = Table(location, schema.toNullable().jsonValue(), parts, list(private), write_id)
+        kept = {part: self.tables[name].parts[part] for part in keep}
+        self.tables[name] = replace(added, parts=kept | parts)
+        self.writes.append((name, added))
 
 
 class Store:
@@ -200,84 +154,70 @@ class Store:
         """Open the store at `root`, or a new one inside the cluster's shared folder."""
         self.spark = spark
         self.root = (root or new_work_folder(spark)).rstrip("/")
-        self._manifests = TextFolder(spark, f"{self.root}/manifests")
-        self._attempts = TextFolder(spark, f"{self.root}/runs")
-        self._version = 0
-        self._published = State(spark, self.root, None, {})
+        self._pointers = TextFolder(spark, f"{self.root}/published")
+        self._serial = 0
+        self._published = State(spark, self.root, None, {}, {})
 
     def has(self, name: str) -> bool:
         """Whether a table of that name has been published."""
         return self.latest().has(name)
 
-    def read(
-        self, name: str, among: DataFrame | None = None, *, private: bool = False
-    ) -> DataFrame:
+    def read(self, name: str, *, private: bool = False) -> DataFrame:
         """A table as last published. The frame keeps that state whatever is published later."""
-        return self.latest().read(name, among, private=private)
+        return self.latest().read(name, private=private)
 
     def folders(self) -> dict[str, list[str]]:
         """The folders in use, by table. Others hold earlier states or runs that never finished."""
-        tables = self.latest().tables
-        return {name: [f"{self.root}/{part}" for part in tables[name].folders] for name in tables}
+        state = self.latest()
+        return {name: sorted(state.folders(name).values()) for name in state.tables}
 
     def latest(self) -> State:
         """The state that was published last."""
 
-        def is_unused(version: int) -> bool:
-            return not self._manifests.exists(_manifest_name(version))
+        def is_unused(serial: int) -> bool:
+            return not self._pointers.exists(_pointer_name(serial))
 
-        if not is_unused(self._version + 1):
-            # Versions have no gaps, so the newest is found without listing a long history.
-            self._version = bisect_left(range(10**10), True, self._version + 2, key=is_unused) - 1
-            self._published = self._load(_manifest_name(self._version))
+        if not is_unused(self._serial + 1):
+            # The numbers have no gaps, so the highest is found without listing them.
+            self._serial = bisect_left(range(10**10), True, self._serial + 2, key=is_unused) - 1
+            self._published = self._load(self._serial)
         return self._published
 
     def has_run(self, run_id: str) -> bool:
         """Whether a run of that id has ever been published, so that it must not be repeated."""
-        return any(self._states_of(run_id))
+        return any(state.run_id == run_id for state in self._newest_first())
 
     def as_of(self, run_id: str) -> State:
-        """The state that a run published, however many have followed it."""
-        for state in self._states_of(run_id):
-            return state
+        """The tables that an earlier run's pointer names."""
+        for state in self._newest_first():
+            if state.run_id == run_id:
+                return state
         raise LookupError(f"no run {run_id!r} has been published in {self.root}")
 
     @contextmanager
     def publish(self, run_id: str) -> Iterator[Draft]:
         """Collect writes in a draft, and publish them all if the block ends without an error.
 
-        Raises `FileExistsError` if another writer has published in the meantime.
+        Work tables made within the block end with it. Raises `FileExistsError` if another writer
+        has published in the meantime.
         """
-        published = self.latest()
-        version = self._version + 1
-        draft = Draft(published, run_id, version)
-        yield draft
-        attempt = next(filterfalse(self._attempts.exists, _attempt_names(run_id)))
-        self._attempts.create(attempt, _manifest_name(version))
-        manifest = json.dumps({"run_id": run_id, "tables": draft.tables}, default=asdict)
-        self._manifests.create(_manifest_name(version), manifest)
-        self._version = version
-        self._published = State(self.spark, self.root, run_id, dict(draft.tables))
-
-    def _states_of(self, run_id: str) -> Iterator[State]:
-        """An attempt counts if its manifest exists and was not written by another run instead."""
-        attempts = takewhile(self._attempts.exists, _attempt_names(run_id))
-        manifests = filter(self._manifests.exists, map(self._attempts.read, attempts))
-        return (state for state in map(self._load, manifests) if state.run_id == run_id)
-
-    def _load(self, manifest_name: str) -> State:
-        manifest = json.loads(self._manifests.read(manifest_name))
-        tables = {name: _Table(**entry) for name, entry in manifest["tables"].items()}
-        return State(self.spark, self.root, manifest["run_id"], tables)
-
-
-def _schema_of(rows: DataFrame) -> dict:
-    return rows.drop(_REMOVED).schema.toNullable().jsonValue()
-
-
-def _manifest_name(version: int) -> str:
-    return f"{version:010d}.json"
-
-
-def _attempt_names(run_id: str) -> Iterator[str]:
-    return (f"{hashlib.sha256(run_id.encode()).hexdigest()}-{attempt}" for attempt in count())
+        draft = Draft(self.latest(), run_id)
+        serial = self._serial + 1
+        with temporary_work(self.spark):
+            yield draft
+        pointer = {"run_id": run_id, "tables": draft.tables, "notes": draft.notes}
+        self._pointers.create(_pointer_name(serial), json.dumps(pointer, default=asdict))
+        self._serial, self._published = serial, State(self.spark, self.root, **pointer)
+
+    def _newest_first(self) -> Iterator[State]:
+        yield self.latest()
+        yield from map(self._load, reversed(range(1, self._serial)))
+
+    def _load(self, serial: int) -> State:
+        pointer = json.loads(self._pointers.read(_pointer_name(serial)))
+        tables = {name: Table(**entry) for name, entry in pointer["tables"].items()}
+        return State(self.spark, self.root, pointer["run_id"], tables, pointer["notes"])
+
+
+def _pointer_name(serial: int) -> str:
+    return f"{serial:010d}.json"

@@ -6,9 +6,10 @@ Each micro-batch is reduced on its own first, which also collapses heavily repea
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,30 +21,48 @@ from pitledger.functions.text import fold
 from pitledger.functions.times import as_minutes, micros, micros_between
 from pitledger.operators.lookup import lookup
 from pitledger.plans.landing import DELIVERY_ORDER, delivery_verdict, is_accepted, latest_deliveries
+from pitledger.plans.published import REJECTED
+from pitledger.sources.ranges import RangedTable
 from pitledger.sources.schemas import FEED_COLUMNS
-from pitledger.sources.scratch import checkpoint
+from pitledger.sources.scratch import work_table
 from pitledger.sources.store import Draft, Store
-from pitledger.streaming.runtime import publish_batches, replay, updated_totals
+from pitledger.streaming.runtime import publish_batches, replay
 
 _SHIFT_GROUP = ("site_key", "shift_date", "shift_id")
 _LANDING_GROUP = ("site_key", "landed_date")
 _NAMES = ("source_name", "dest_name")
+_ARRIVAL = ("delivery_id", "source_site", "recorded_at", "landed_at")
 
+CURRENT = RangedTable("current", ("movement_id",))
+CONTRIBUTIONS = RangedTable("contributions", ("movement_id",))
+ARRIVALS = RangedTable("arrivals", ("delivery_id",))
+LEARNED_ALIASES = RangedTable("learned_aliases", ("alias_key",), "xxhash64(alias_key)")
 
-def _upsert_newer(draft: Draft, table: str, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
+
+def _upsert_newer(
+    draft: Draft, table: RangedTable, versions: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     """Store the versions that are newer than the stored ones. Returns them and those they oust."""
-    if not draft.has(table):
-        written = draft.upsert(table, versions, ["movement_id"])
+    if not draft.has(table.name):
+        written = table.upsert(draft, versions)
         return written, written.where(F.lit(False))
-    versions = checkpoint(versions)
-    stored = draft.read(table, among=versions.select("movement_id"))
+    versions = work_table(versions)
+    stored = table.read(draft, among=versions.select("movement_id"))
     age = F.struct(*DELIVERY_ORDER)
     ages = stored.select("movement_id", age.alias("stored_age"))
     newer = lookup(versions, ages, "movement_id", how="left_anti", where=age <= F.col("stored_age"))
-    written = draft.upsert(table, newer, ["movement_id"])
+    written = table.upsert(draft, newer)
     return written, lookup(stored, written, "movement_id", how="left_semi")
 
 
+def _new_totals(
+    draft: Draft, table: str, changes: DataFrame, keys: Sequence[str], *merges: Column
+) -> DataFrame:
+    """A whole table of totals with changes merged in. It has only a few rows per site and day."""
+    rows = changes.unionByName(draft.read(table)) if draft.has(table) else changes
+    return rows.groupBy(*keys).agg(*merges)
+
+
 def start_upsert(
     deliveries: DataFrame, enricher: Enricher, store: Store, every: str | None = None
 ) -> StreamingQuery:
@@ -51,9 +70,9 @@ def start_upsert(
     rules = enricher.rules
 
     def write(batch: DataFrame, draft: Draft) -> None:
-        _upsert_newer(draft, "current", latest_deliveries(batch, rules))
+        _upsert_newer(draft, CURRENT, latest_deliveries(batch, rules))
         rejected = batch.where(~is_accepted(rules)).withColumn("verdict", delivery_verdict(rules))
-        draft.upsert("rejected", rejected.distinct(), ["delivery_id"])
+        REJECTED.upsert(draft, rejected.distinct())
 
     return publish_batches(deliveries, store, write, every)
 
@@ -77,9 +96,9 @@ def start_alias_learning(
         aliases = proposed.select("alias_key", fold("unit_name").alias("unit_key"), "unit_id")
         if draft.has("learned_aliases"):
             aliases = lookup(aliases, draft.read("learned_aliases"), "alias_key", how="left_anti")
-        draft.append("learned_aliases", aliases)
+        LEARNED_ALIASES.upsert(draft, aliases)
 
-    return publish_batches(deliveries.select(*_NAMES), store, write, every)
+    return publish_batches(deliveries, store, write, every, _NAMES)
 
 
 def stream_learn_aliases(
@@ -111,10 +130,10 @@ def start_shift_tonnage(
             {"site_key": fold("source_site"), "counted": is_standing() & F.col("in_shift")}
         )
         kept = versions.select("movement_id", *DELIVERY_ORDER, *_SHIFT_GROUP, "tonnes", "counted")
-        added, ousted = _upsert_newer(draft, "contributions", kept)
+        added, ousted = _upsert_newer(draft, CONTRIBUTIONS, kept)
         changes = signed(added, 1).union(signed(ousted, -1))
-        totals = updated_totals(draft, "shift_tonnage", changes, _SHIFT_GROUP, *sums)
-        draft.upsert("shift_tonnage", totals, _SHIFT_GROUP, remove=F.col("loads") == 0)
+        totals = _new_totals(draft, "shift_tonnage", changes, _SHIFT_GROUP, *sums)
+        draft.replace("shift_tonnage", totals.where("loads > 0"))
 
     return publish_batches(deliveries, store, write, every)
 
@@ -145,30 +164,30 @@ def start_lateness(
     merges.append(F.max("max_delay_minutes").alias("max_delay_minutes"))
 
     def write(batch: DataFrame, draft: Draft) -> None:
-        new = batch.distinct()
-        if draft.has("arrivals"):
-            seen = draft.read("arrivals", among=batch.select("delivery_id"))
+        new = batch.select(
+            "delivery_id",
+            fold("source_site").alias("site_key"),
+            F.col("landed_at").cast("date").alias("landed_date"),
+            micros_between(F.col("recorded_at"), F.col("landed_at")).alias("delay"),
+        ).distinct()
+        if draft.has(ARRIVALS.name):
+            new = work_table(new)
+            seen = ARRIVALS.read(draft, among=new.select("delivery_id"))
             new = lookup(new, seen, "delivery_id", how="left_anti")
-        changes = draft.append("arrivals", new, order_by=["delivery_id"]).select(
+        changes = ARRIVALS.upsert(draft, new).select(
             *_LANDING_GROUP,
             *(F.when(holds, 1).otherwise(0).alias(name) for name, holds in counted.items()),
             as_minutes(delay).alias("max_delay_minutes"),
         )
-        totals = updated_totals(draft, "lateness", changes, _LANDING_GROUP, *merges)
-        draft.upsert("lateness", totals, _LANDING_GROUP)
+        draft.replace("lateness", _new_totals(draft, "lateness", changes, _LANDING_GROUP, *merges))
 
-    arrivals = deliveries.select(
-        "delivery_id",
-        fold("source_site").alias("site_key"),
-        F.col("landed_at").cast("date").alias("landed_date"),
-        micros_between(F.col("recorded_at"), F.col("landed_at")).alias("delay"),
-    )
-    return publish_batches(arrivals, store, write, every)
+    return publish_batches(deliveries, store, write, every, _ARRIVAL)
 
 
 def stream_landing_lateness(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Stream the landing table, and return its late, early and untimed deliveries per site."""
-    store = replay(start_lateness, "raw_movements", data_dir, Store(spark, output_dir), rules)
+    store = Store(spark, output_dir)
+    replay(start_lateness, "raw_movements", data_dir, store, rules, _ARRIVAL)
     return store.read("lateness")

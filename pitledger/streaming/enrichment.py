@@ -11,9 +11,12 @@ from pitledger.enrichment.enricher import Enricher
 from pitledger.enrichment.material import material_label
 from pitledger.enrichment.scope import select_flagged
 from pitledger.functions.measures import differs
+from pitledger.operators.lookup import lookup
 from pitledger.operators.updates import update_from
+from pitledger.plans.published import STAGING
+from pitledger.sources.ranges import RangedTable, block_of, block_spans
 from pitledger.sources.schemas import DERIVED_COLUMNS, DERIVED_IDS, SCHEMAS
-from pitledger.sources.scratch import checkpoint
+from pitledger.sources.scratch import work_table
 from pitledger.sources.store import Draft, Store
 from pitledger.streaming.runtime import publish_batches, replay
 
@@ -21,14 +24,17 @@ _COLUMNS = (*SCHEMAS["movements"].names, "movement_class", "is_valid", "ore_wast
 # Of the stored derived columns, only the spotted name is read: it is a settled movement's evidence.
 _READ = [n for n in SCHEMAS["movements"].names if n not in DERIVED_COLUMNS or n == "spotted_name"]
 
+DUMP_VERDICTS = RangedTable("dump_verdicts", ("dump_id",))
+DUMP_MEMBERS = RangedTable("dump_members", ("dump_id", "block"))
+
 
 def _verdicts(batch: DataFrame, draft: Draft, enricher: Enricher) -> DataFrame:
     """The verdicts of the batch's dumps on all evidence so far, and whether each `is_new`."""
     verdicts = enricher.lookups.verdicts_in(batch).selectExpr(
         "dump_id", "spotted_as_waste", "boolean(NULL) AS known_as_waste"
     )
-    if draft.has("dump_verdicts"):
-        known = draft.read("dump_verdicts", among=batch.select("dump_id"))
+    if draft.has(DUMP_VERDICTS.name):
+        known = DUMP_VERDICTS.read(draft, among=batch.select("dump_id"))
         verdicts = verdicts.union(known.withColumn("known_as_waste", F.col("spotted_as_waste")))
     verdict = F.max("spotted_as_waste")
     return verdicts.groupBy("dump_id").agg(
@@ -40,9 +46,10 @@ def _revised(draft: Draft, verdicts: DataFrame, enricher: Enricher) -> DataFrame
     """The movements written earlier whose dumps have got a new verdict, relabelled."""
     label = material_label(F.col("spotted_as_waste"), enricher.rules)
     labels = enricher.ore_waste_entry(verdicts.select("dump_id", label.alias("ore_waste")))
-    members = checkpoint(draft.read("dump_members", among=verdicts.select("dump_id")))
-    earlier = draft.read("movements", among=members.select("movement_id"))
-    return update_from(earlier.dropna(subset="ore_waste"), labels, ["dump_id"])
+    dumps = verdicts.select("dump_id")
+    nearby = STAGING.covering(draft, block_spans(DUMP_MEMBERS.read(draft, among=dumps)))
+    earlier = lookup(nearby.dropna(subset="ore_waste"), dumps, "dump_id", how="left_semi")
+    return update_from(earlier, labels, ["dump_id"])
 
 
 def start_enrichment(
@@ -51,23 +58,22 @@ def start_enrichment(
     """Keep `movements`, the enriched flagged movements, and `dump_verdicts` up to date.
 
     Only the ore or waste label depends on other rows, so only it is ever revised. The narrow
-    table `dump_members` leads from a dump to the movements that its new evidence may relabel.
+    table `dump_members` leads from a dump to the blocks of ids that new evidence may relabel.
     """
     enricher.lookups.prepare(skip=["dump_verdicts"])
 
     def write(batch: DataFrame, draft: Draft) -> None:
-        verdicts = checkpoint(_verdicts(batch, draft, enricher))
-        news = draft.upsert("dump_verdicts", verdicts.where("is_new").drop("is_new"), ["dump_id"])
+        verdicts = work_table(_verdicts(batch, draft, enricher))
+        news = DUMP_VERDICTS.upsert(draft, verdicts.where("is_new").drop("is_new"))
         rows = enricher.recompute(select_flagged(batch), verdicts).select(*_COLUMNS)
         if draft.has("movements"):
             revised = _revised(draft, news, enricher)
             restaged = select_flagged(batch).select("movement_id")
             rows = rows.unionByName(revised.join(restaged, "movement_id", "left_anti"))
-        labelled = draft.upsert("movements", rows, ["movement_id"]).dropna(subset="ore_waste")
-        members = labelled.select("dump_id", "movement_id")
-        draft.append("dump_members", members, order_by=["dump_id"])
+        labelled = STAGING.upsert(draft, rows).dropna(subset="ore_waste")
+        DUMP_MEMBERS.upsert(draft, labelled.select("dump_id", block_of("movement_id")).distinct())
 
-    return publish_batches(movements.select(*_READ), store, write, every)
+    return publish_batches(movements, store, write, every, _READ)
 
 
 def stream_enrich_movements(

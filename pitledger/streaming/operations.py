@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,14 +16,22 @@ from pitledger.functions.measures import count_loads, has_payload, is_standing,
 from pitledger.functions.times import epoch_micros
 from pitledger.operators.lookup import lookup
 from pitledger.operators.spells import slot_spans, with_spell_start
-from pitledger.sources.scratch import checkpoint, work_table
+from pitledger.sources.ranges import RangedTable
+from pitledger.sources.scratch import work_table
 from pitledger.sources.store import Draft, Store
-from pitledger.streaming.runtime import publish_batches, replay, updated_totals
+from pitledger.streaming.runtime import publish_batches, replay
 
 FEED_WINDOW, FEED_SLIDE = "60 minutes", "15 minutes"
 
-_WINDOW_KEY = ("window_id", "dest_unit_id", "window_start")
-_TRUCK = "haul_equip_id"
+_TRUCK, _DAY = "haul_equip_id", "unix_date(date({}))"
+
+# A range holds about a week of windows, or the sessions that end within some days.
+HOPPER_FEED = RangedTable("hopper_feed", ("window_id", "dest_unit_id"), spacing=7 * 24 * 4)
+TRUCK_SESSIONS = RangedTable(
+    "truck_sessions", (_TRUCK, "started_at", "ended_at"), _DAY.format("ended_at"), spacing=4
+)
+# The note of the most midnights that any session has spanned.
+_LONGEST = "longest_session_days"
 
 # The columns of a movement that each job reads.
 _TIPPING = ("is_required", "is_active", "dest_name", "recorded_at", "tonnes")
@@ -42,20 +50,17 @@ def start_hopper_feed(
     sums = (F.sum("loads").alias("loads"), sum_tonnes())
 
     def write(batch: DataFrame, draft: Draft) -> None:
-        added = checkpoint(
-            enricher.destination(batch)
+        windows = (
+            enricher.destination(select_flagged(batch).where(is_standing() & has_payload()))
             .where(F.col("dest_type").isin(*enricher.rules.hopper_types))
             .withColumn("window_start", F.window("recorded_at", FEED_WINDOW, FEED_SLIDE).start)
             .groupBy("dest_unit_id", "window_start")
             .agg(count_loads(), sum_tonnes())
             .withColumn("window_id", epoch_micros(F.col("window_start")))
         )
-        touched = added.select("window_id")
-        totals = updated_totals(draft, "hopper_feed", added, _WINDOW_KEY, *sums, among=touched)
-        draft.upsert("hopper_feed", totals, _WINDOW_KEY)
+        HOPPER_FEED.accumulate(draft, windows, F.min("window_start").alias("window_start"), *sums)
 
-    tipped = select_flagged(movements).where(is_standing() & has_payload())
-    return publish_batches(tipped.select(*_TIPPING), store, write, every)
+    return publish_batches(movements, store, write, every, _TIPPING)
 
 
 def stream_hopper_feed_rate(
@@ -68,12 +73,21 @@ def stream_hopper_feed_rate(
 
 
 def _sessions_near(draft: Draft, spans: DataFrame, gap: timedelta) -> DataFrame:
-    """The stored sessions that new spans could join: those within reach of their truck's."""
+    """The stored sessions that new spans could join.
+
+    Only the days on which such a session could end are read, so a row from long ago does not bring
+    in all that lies between.
+    """
     reach = spans.groupBy(_TRUCK).agg(
         (F.min("started_at") - F.lit(gap)).alias("earliest"),
         (F.max("ended_at") + F.lit(gap)).alias("latest"),
     )
-    stored = draft.read("truck_sessions", among=reach.select(_TRUCK))
+    margin = gap.days + 1
+    end_days = spans.selectExpr(
+        f"{_DAY.format('started_at')} - {margin} AS low",
+        f"{_DAY.format('ended_at')} + {margin + draft.notes[_LONGEST]} AS high",
+    )
+    stored = TRUCK_SESSIONS.covering(draft, end_days)
     near = F.expr("ended_at >= earliest AND started_at <= latest")
     return lookup(stored, reach, _TRUCK, how="left_semi", where=near)
 
@@ -81,18 +95,16 @@ def _sessions_near(draft: Draft, spans: DataFrame, gap: timedelta) -> DataFrame:
 def _changed_sessions(spans: DataFrame, gap: timedelta) -> DataFrame:
     """Join new spans and stored sessions, which have no `slot`, into the sessions that changed.
 
-    A stored session that now starts earlier leaves a row without `loads` under its old start.
+    A stored session that has become part of a changed one leaves its key, without `loads`.
     """
     joined = with_spell_start(spans, [_TRUCK], gap)
-    sessions = joined.groupBy(_TRUCK, F.col("spell_start").alias("started_at")).agg(
-        F.max("ended_at").alias("ended_at"),
-        F.sum("loads").alias("loads"),
-        sum_tonnes(),
-        F.count("slot").alias("new_spans"),
+    new_spans = F.count("slot").over(Window.partitionBy(_TRUCK, "spell_start"))
+    changed = joined.withColumn("new_spans", new_spans).where("new_spans > 0")
+    sessions = changed.groupBy(_TRUCK, F.col("spell_start").alias("started_at")).agg(
+        F.max("ended_at").alias("ended_at"), F.sum("loads").alias("loads"), sum_tonnes()
     )
-    changed = sessions.where("new_spans > 0").drop("new_spans")
-    absorbed = joined.where("slot IS NULL AND started_at <> spell_start")
-    return changed.unionByName(absorbed.select(_TRUCK, "started_at"), allowMissingColumns=True)
+    absorbed = changed.where("slot IS NULL").select(*TRUCK_SESSIONS.key)
+    return sessions.unionByName(absorbed, allowMissingColumns=True)
 
 
 def start_truck_sessions(
@@ -107,15 +119,18 @@ def start_truck_sessions(
     machines = work_table(enricher.lookups.machines(attributes=False))
 
     def write(batch: DataFrame, draft: Draft) -> None:
-        hauls = with_equipment(batch, machines, ["haul"]).dropna(subset=[_TRUCK, "recorded_at"])
+        hauls = with_equipment(select_flagged(batch), machines, ["haul"])
+        hauls = hauls.dropna(subset=[_TRUCK, "recorded_at"])
         spans = slot_spans(hauls, [_TRUCK], "recorded_at", gap, count_loads(), sum_tonnes())
-        if draft.has("truck_sessions"):
-            spans = checkpoint(spans)
+        if draft.has(TRUCK_SESSIONS.name):
+            spans = work_table(spans)
             spans = spans.unionByName(_sessions_near(draft, spans, gap), allowMissingColumns=True)
         sessions = _changed_sessions(spans, gap)
-        draft.upsert("truck_sessions", sessions, [_TRUCK, "started_at"], remove=F.isnull("loads"))
+        written = TRUCK_SESSIONS.upsert(draft, sessions, remove=F.isnull("loads"))
+        (days,) = written.selectExpr("max(datediff(date(ended_at), date(started_at)))").first()
+        draft.notes[_LONGEST] = max(draft.notes.get(_LONGEST, 0), days or 0)
 
-    return publish_batches(select_flagged(movements).select(*_HAULING), store, write, every)
+    return publish_batches(movements, store, write, every, _HAULING)
 
 
 def stream_truck_sessions(

@@ -5,13 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pitledger.config import Rules
 from pitledger.enrichment.enricher import Enricher
-from pitledger.sources.checked import stream_checked
+from pitledger.sources.checked import SOURCE_FILE, checked_batch, stream_checked
 from pitledger.sources.schemas import SCHEMAS
 from pitledger.sources.store import Draft, Store
 from pitledger.sources.tables import Tables, table_path
@@ -26,7 +25,7 @@ _MAX_ROWS_PER_PIECE = 10_000_000
 def read_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that appear in a folder, checked against the table's schema."""
+    """Stream the Parquet files that appear in a folder, for `publish_batches` to check."""
     reader = spark.readStream
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -65,18 +64,23 @@ def publish_batches(
     store: Store,
     write: Callable[[DataFrame, Draft], None],
     every: str | None = None,
+    columns: Sequence[str] | None = None,
 ) -> StreamingQuery:
     """Start a query that passes each micro-batch to `write` and publishes the draft.
 
     With `every`, such as "1 minute", it runs until stopped; without, until it has caught up. Joins
     and totals belong in `write`, where adaptive execution splits hot keys as in any batch job.
+    Only the named `columns` are read, and a file that lacks one of them stops the query.
     """
+    if columns is not None:
+        stream = stream.select([n for n in stream.columns if n in (*columns, SOURCE_FILE)])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # A batch comes again if it was published just before a stop.
-        if not store.has_run(run_id := f"batch-{batch_id}"):
-            with store.publish(run_id) as draft:
-                write(batch, draft)
+        if batch_id > store.latest().notes.get("last_batch", -1):
+            with store.publish(f"batch-{batch_id}") as draft:
+                draft.notes["last_batch"] = batch_id
+                write(checked_batch(batch), draft)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (
@@ -87,25 +91,6 @@ def publish_batches(
     )
 
 
-def updated_totals(
-    draft: Draft,
-    table: str,
-    changes: DataFrame,
-    keys: Sequence[str],
-    *merges: Column,
-    among: DataFrame | None = None,
-) -> DataFrame:
-    """Merge changes with the stored totals of the groups that they touch.
-
-    `among` narrows the stored totals that are read, as in `Store.read`.
-    """
-    rows = changes.withColumn("_touched", F.lit(True))
-    if draft.has(table):
-        rows = rows.unionByName(draft.read(table, among), allowMissingColumns=True)
-    totals = rows.groupBy(*keys).agg(*merges, F.max("_touched").alias("_touched"))
-    return totals.where("_touched").drop("_touched")
-
-
 def replay(
     start: Callable[[DataFrame, Enricher, Store], StreamingQuery],
     table: str,

@@ -10,7 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -97,16 +97,33 @@ def recorded_writes() -> Iterator[dict[str, DataFrame]]:
         yield frames
 
 
+@contextmanager
+def recorded_reads() -> Iterator[set[str]]:
+    """The Parquet folders that are opened meanwhile."""
+    folders, parquet = set(), DataFrameReader.parquet
+
+    def record(reader: DataFrameReader, *paths: str, **options) -> DataFrame:
+        folders.update(paths)
+        return parquet(reader, *paths, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameReader, "parquet", record)
+        yield folders
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     try:
         for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}

@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import re
 from decimal import Decimal
 from pathlib import Path
 from threading import Barrier
@@ -22,9 +21,8 @@ from pitledger.session import side_by_side
 from pitledger.sources.files import TextFolder
 from pitledger.sources.schemas import SCHEMAS
 from pitledger.sources.scratch import new_work_folder, shared_folder, work_table
-from pitledger.sources.store import MAX_FOLDERS
 from tests.support.small_mine import SMALL_MINE, movement
-from tests.support.tables import frame, physical_plan, settings, to_arrow, tuples
+from tests.support.tables import frame, to_arrow, tuples
 
 
 def test_every_missing_and_mistyped_column_is_reported(spark, small_mine):
@@ -146,21 +144,27 @@ def test_the_slower_of_two_writers_is_refused(spark, store):
     assert store.has_run("fast") and not store.has_run("slow")
 
 
-@pytest.mark.parametrize("max_folders", [2, 32])
-def test_upserts_and_removals_with_and_without_compaction(spark, store, monkeypatch, max_folders):
-    monkeypatch.setattr("pitledger.sources.store.MAX_FOLDERS", max_folders)
-    changes = [
-        [(1, "a"), (2, "a"), (3, "a"), (4, None), (None, "a")],
-        [(1, "b"), (2, None), (None, "b")],
-        [(3, None), (9, None)],
-        [(2, "c")],
-    ]
-    for number, rows in enumerate(changes):
-        with store.publish(str(number)) as draft:
-            draft.upsert("t", pairs(spark, *rows), ["k"], remove=F.isnull("v"), partition_by=["v"])
-    assert tuples(store.read("t")) == [(None, "b"), (1, "b"), (2, "c")]
-    assert tuples(store.read("t").where("v = 'a'")) == []
-    assert tuples(store.read("t", among=frame(spark, [(2,), (3,)], "k int"))) == [(2, "c")]
+def test_private_columns_speak_only_of_the_last_write(spark, store):
+    with store.publish("first") as draft:
+        draft.replace("a", pairs(spark, (1, "new")), private=["v"])
+        draft.notes["seen"] = 1
+    assert tuples(store.read("a", private=True)) == [(1, "new")]
+    with store.publish("second") as draft:
+        draft.append("a", pairs(spark, (2, "new")).drop("v"))
+    reader = Store(spark, store.root)
+    assert tuples(reader.read("a", private=True)) == [(1,), (2,)]
+    assert reader.latest().notes == {"seen": 1}
+
+
+def test_work_tables_end_with_their_publication(spark, store):
+    def exists(table) -> bool:
+        return Path(table.inputFiles()[0].removeprefix("file:")).exists()
+
+    outer = work_table(spark.range(1))
+    with store.publish("first"):
+        inner = side_by_side(spark, lambda _: work_table(outer), ["a"])["a"]
+        assert exists(inner)
+    assert exists(outer) and not exists(inner)
 
 
 def test_a_run_is_remembered_however_many_follow(spark, store):
@@ -190,26 +194,6 @@ def test_a_run_that_stopped_just_before_its_manifest_does_not_count(store, monke
     assert store.has_run("stopped")
 
 
-def test_many_small_changes_neither_grow_the_plan_nor_rewrite_the_table(spark, store):
-    with store.publish("base") as draft:
-        draft.upsert("t", spark.range(100_000).selectExpr("int(id) k", "sha(string(id)) v"), ["k"])
-    (base,) = store.folders()["t"]
-    for number in range(MAX_FOLDERS + 1):
-        with store.publish(str(number)) as draft:
-            rows = pairs(spark, (0, str(number)), (number + 1, None))
-            draft.upsert("t", rows, ["k"], remove=F.isnull("v"))
-        if number in (2, MAX_FOLDERS - 2, MAX_FOLDERS):
-            found = store.read("t", among=frame(spark, [(0,), (1,)], "k int"))
-            with settings(spark, {"spark.sql.maxMetadataStringLength": "999"}):
-                scans = re.findall("FileScan.*", physical_plan(found))
-            assert len(scans) == 3 and all("LessThanOrEqual(k,1)" in scan for scan in scans)
-            assert tuples(found) == [(0, str(number))]
-    assert store.folders()["t"][0] == base and len(store.folders()["t"]) == 4
-    assert store.read("t").count() == 100_000 - MAX_FOLDERS - 1
-    with pytest.raises(ValueError, match="v is not in the key"):
-        store.read("t", among=rows.select("v"))
-
-
 def test_widening_a_table_leaves_its_files_alone_and_can_be_repeated(spark, tmp_path):
     pairs(spark, (1, "old")).write.saveAsTable("widened", path=str(tmp_path / "t"))
     files = {path: path.read_bytes() for path in Path(tmp_path, "t").glob("*.parquet")}

@@ -13,11 +13,19 @@ from pyspark.errors import StreamingQueryException
 
 from pitledger import Enricher, Store
 from pitledger.sources.files import TextFolder
+from pitledger.sources.ranges import RangedTable
 from pitledger.sources.store import Draft
 from pitledger.streaming import deliveries, enrichment, operations
 from pitledger.streaming.runtime import publish_batches, read_stream, stream_stored
 from tests.support.small_mine import MORNING, delivery, movement
-from tests.support.tables import NO_BROADCAST, physical_plan, settings, tuples, write_rows
+from tests.support.tables import (
+    NO_BROADCAST,
+    physical_plan,
+    recorded_reads,
+    settings,
+    tuples,
+    write_rows,
+)
 
 
 class Feed:
@@ -84,6 +92,21 @@ def test_a_file_that_lacks_a_column_stops_the_stream_until_it_is_mended(feed, tm
     assert tuples(land_without("shot").read("current").select("delivery_id", "tonnes")) == [(2, 7)]
 
 
+def test_any_stored_value_passes_the_check_for_missing_columns(feed):
+    improbable = Decimal("-999999.77")
+    job = feed(deliveries.start_upsert, "raw_movements")
+    store = job.land(delivery(1, 0, tipped(1, 0, tonnes=improbable)))
+    assert tuples(store.read("current").select("tonnes")) == [(improbable,)]
+
+
+def test_a_missing_column_stops_a_stream_that_only_filters_by_it(feed):
+    job = feed(operations.start_hopper_feed, "movements")
+    write_rows(file := job.folder / "odd.parquet", "movements", [tipped(1, 0)])
+    pq.write_table(pq.read_table(file).drop_columns(["is_required", "remark"]), file)
+    with pytest.raises(StreamingQueryException, match="column is_required is missing"):
+        job.land()
+
+
 def test_an_alias_is_appended_once(feed):
     job = feed(deliveries.start_alias_learning, "raw_movements")
     job.land(delivery(1, 0, movement(1, "SP1~N", "NOPE~1")))
@@ -115,6 +138,19 @@ def test_a_late_row_joins_two_sessions(feed):
     ]
 
 
+def test_a_batch_opens_only_the_days_that_its_sessions_could_end_on(feed):
+    job, day = feed(operations.start_truck_sessions, "movements"), 24 * 60
+    week_without_pause = [tipped(1000 + n, 20 * day + 30 * n) for n in range(7 * 48)]
+    store = job.land(*(tipped(n, n * day) for n in range(200)), *week_without_pause)
+    before = store.folders()["truck_sessions"]
+    with recorded_reads() as opened:
+        job.land(tipped(2000, -9000 * day), tipped(2001, 20 * day - 5), tipped(2002, 199 * day + 5))
+    assert len(opened & set(before)) < len(before) / 4
+    assert len(set(before) - set(store.folders()["truck_sessions"])) <= 3
+    sizes = store.read("truck_sessions").groupBy("loads").count()
+    assert tuples(sizes) == [(1, 192), (2, 1), (7 * 48 + 9, 1)]
+
+
 def test_a_row_counts_in_its_windows_however_late_it_is(spark, feed):
     job = feed(operations.start_hopper_feed, "movements")
     job.land(tipped(1, 0), tipped(2, 60 * 24 * 30))
@@ -158,16 +194,16 @@ def test_a_stored_table_is_streamed_whole_in_several_batches(store, tmp_path, fi
 
 
 def test_a_replay_that_stopped_midway_resumes(spark, small_mine, store, monkeypatch):
-    upsert = Draft.upsert
+    upsert = RangedTable.upsert
 
-    def stop_in_second_batch(draft: Draft, *args, **options):
-        written = upsert(draft, *args, **options)
+    def stop_in_second_batch(table: RangedTable, draft: Draft, *args, **options):
+        written = upsert(table, draft, *args, **options)
         if draft.run_id == "batch-1":
             raise ConnectionError
         return written
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Draft, "upsert", stop_in_second_batch)
+        patch.setattr(RangedTable, "upsert", stop_in_second_batch)
         operations.stream_truck_sessions(spark, small_mine, store.root)
     assert tuples(store.read("truck_sessions")) == [(1, MORNING, MORNING, 6, 600)]
     sessions = operations.stream_truck_sessions(spark, small_mine, store.root)
