@@ -28,10 +28,12 @@ class Enricher:
     `enrich` runs them all; a report chains just those it needs, and opens only their tables.
     """
 
-    def __init__(self, tables: Tables, rules: Rules = DEFAULT_RULES) -> None:
+    def __init__(
+        self, tables: Tables, rules: Rules = DEFAULT_RULES, lookups: Lookups | None = None
+    ) -> None:
         self.tables = tables
         self.rules = rules
-        self.lookups = Lookups(tables, rules)
+        self.lookups = lookups or Lookups(tables, rules)
 
     @classmethod
     def from_folder(

@@ -12,6 +12,7 @@ from pitledger.enrichment import equipment, locations, material, shifts, spottin
 from pitledger.operators.lookup import lookup
 from pitledger.session import side_by_side
 from pitledger.sources.scratch import work_table
+from pitledger.sources.store import Draft, State
 from pitledger.sources.tables import Tables
 
 _Builder = Callable[..., DataFrame]
@@ -33,6 +34,11 @@ def _preparable(build: _Builder) -> _Builder:
     return table
 
 
+def _names(but: str | None = None) -> list[str]:
+    marked = (name for name, item in vars(Lookups).items() if hasattr(item, "is_preparable"))
+    return [name for name in marked if name != but]
+
+
 class Lookups:
     """Builds each lookup table as a lazy plan. An option that is off spares the tables it needs."""
 
@@ -48,11 +54,29 @@ class Lookups:
         Worth it for a full run or a stream: each table is built once, its true size decides
         whether it is broadcast, and the plan over the movements stays small.
         """
-        marked = (name for name, item in vars(Lookups).items() if hasattr(item, "is_preparable"))
-        names = [name for name in only or marked if name not in {*skip, *self._prepared}]
+        names = [name for name in only or _names() if name not in {*skip, *self._prepared}]
         spark = self._tables.units.sparkSession
         self._prepared |= side_by_side(spark, lambda name: work_table(getattr(self, name)()), names)
 
+    def adopt(self, **prepared: DataFrame) -> None:
+        """Use tables that were computed elsewhere."""
+        self._prepared |= prepared
+
+    def publish(self, draft: Draft) -> None:
+        """Prepare the tables that master data alone decides, as `lookup_<name>` in a store."""
+
+        def write(name: str) -> DataFrame:
+            return draft.replace(f"lookup_{name}", getattr(self, name)())
+
+        self.adopt(**side_by_side(draft.spark, write, _names(but="dump_verdicts")))
+
+    @classmethod
+    def published(cls, state: State, tables: Tables, rules: Rules) -> Lookups:
+        """The lookups that `publish` has stored for the same master data and rules."""
+        lookups = cls(tables, rules)
+        lookups.adopt(**{n: state.read(f"lookup_{n}") for n in _names(but="dump_verdicts")})
+        return lookups
+
     @_preparable
     def shift_segments(self) -> DataFrame:
         return shifts.shift_segments(self._tables.shift_calendar)
@@ -126,8 +150,12 @@ class Lookups:
 
     def verdicts_in(self, movements: DataFrame) -> DataFrame:
         """What was spotted per dump, on the evidence of the given movements alone."""
+        return material.dump_verdicts(self.sightings_in(movements))
+
+    def sightings_in(self, movements: DataFrame, *carried: str) -> DataFrame:
+        """The `dump_id` of each given movement that has seen something, and if that `is_waste`."""
         codes, evidence = self.original_codes(), self.code_evidence()
-        return material.dump_verdicts(movements, codes, evidence, self._rules)
+        return material.sightings(movements, codes, evidence, self._rules, *carried)
 
     def zone_ranges(self) -> DataFrame:
         """The shot ranges that planners have laid down."""

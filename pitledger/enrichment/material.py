@@ -42,25 +42,28 @@ def code_evidence(matrix: DataFrame, vocab: DataFrame, rules: Rules) -> DataFram
     )
 
 
-def dump_verdicts(
-    movements: DataFrame, codes: DataFrame, evidence: DataFrame, rules: Rules
+def sightings(
+    movements: DataFrame, codes: DataFrame, evidence: DataFrame, rules: Rules, *carried: str
 ) -> DataFrame:
-    """Per `dump_id` with evidence: whether it was `spotted_as_waste`, and by how many `witnesses`.
+    """`dump_id`, `is_waste` and the carried columns of each movement that gives evidence.
 
     Settled movements testify with their stored spotted name. The code is read from the rewritten
     name, so it counts only if the original code is itself a converted code in the matrix.
     """
+    read = ("dump_id", "is_required", "source_site", "source_name", "spotted_name AS stored_name")
     at_site = movements.where(
         F.isnotnull("dump_id") & starts_with("source_site", rules.spotting_site)
-    ).selectExpr(
-        "dump_id", "is_required", "source_site", "source_name", "spotted_name AS stored_name"
-    )
+    ).selectExpr(*read, *carried)
     name = F.when(is_flagged(), F.col("spotted_name")).otherwise(F.col("stored_name"))
     code = {"code_key": fold(material_code(name, rules))}
-    return (
-        lookup(with_spotted_name(at_site, codes, rules), evidence, code, how="inner")
-        .groupBy("dump_id")
-        .agg(F.max("is_waste").alias("spotted_as_waste"), F.count(F.lit(1)).alias("witnesses"))
+    seen = lookup(with_spotted_name(at_site, codes, rules), evidence, code, how="inner")
+    return seen.select("dump_id", "is_waste", *carried)
+
+
+def dump_verdicts(seen: DataFrame) -> DataFrame:
+    """Per `dump_id` with `sightings`: whether it was `spotted_as_waste`, and its `witnesses`."""
+    return seen.groupBy("dump_id").agg(
+        F.max("is_waste").alias("spotted_as_waste"), F.count(F.lit(1)).alias("witnesses")
     )
 
 
