@@ -13,7 +13,7 @@ from pitledger.operators.intervals import disjoint_segments, segment_lookup
 
 # A movement is compared with the shifts of its week. Even an open-ended calendar row adds only
 # about 52 segments for each year that it spans.
-_CELL_WIDTH = micros(timedelta(days=7))
+CELL_WIDTH = micros(timedelta(days=7))
 
 SHIFT_COLUMNS = ("shift_id", "shift_date", "shift_name")
 
@@ -25,11 +25,11 @@ def shift_segments(calendar: DataFrame) -> DataFrame:
         epoch_micros(F.col("end_ts")).alias("end"),
         F.struct("start_ts", *SHIFT_COLUMNS).alias("value"),
     )
-    return disjoint_segments(intervals, [], _CELL_WIDTH).withColumnRenamed("value", "_shift")
+    return disjoint_segments(intervals, [], CELL_WIDTH).withColumnRenamed("value", "_shift")
 
 
 def _find_shift(rows: DataFrame, segments: DataFrame) -> DataFrame:
-    return segment_lookup(rows, segments, [], epoch_micros(F.col("recorded_at")), _CELL_WIDTH)
+    return segment_lookup(rows, segments, [], epoch_micros(F.col("recorded_at")), CELL_WIDTH)
 
 
 def with_shift(rows: DataFrame, segments: DataFrame) -> DataFrame:

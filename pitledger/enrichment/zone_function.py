@@ -16,8 +16,7 @@ from pitledger.sources.tables import Tables
 
 # The arguments enter through a derived table. Spark then joins their distinct values with the
 # master data by equality; used in a WHERE clause, they would be crossed with every unit.
-_CREATE_FUNCTION = """
-    CREATE OR REPLACE TEMPORARY FUNCTION {name}(unit_id BIGINT, shot STRING) RETURNS BIGINT
+_DEFINITION = """{name}(unit_id BIGINT, shot STRING) RETURNS BIGINT
     COMMENT 'The dig zone whose shot range, in the pit above the unit, holds the shot'
     RETURN (
         SELECT min(segment.zone_id)
@@ -25,8 +24,8 @@ _CREATE_FUNCTION = """
             SELECT unit, if(digits RLIKE r'{whole_number}', try_cast(digits AS BIGINT), NULL) AS n
             FROM (SELECT {name}.unit_id AS unit, left({name}.shot, {length}) AS digits)
         ) AS asked
-        JOIN {name}_ancestors AS above ON above.unit_id = asked.unit
-        JOIN {name}_segments AS segment
+        JOIN {views}_ancestors AS above ON above.unit_id = asked.unit
+        JOIN {views}_segments AS segment
             ON segment.operation_id = above.operation_id
             AND segment.pit_id = above.pit_id
             AND segment.cell = asked.n - pmod(asked.n, {cell_width})
@@ -35,6 +34,17 @@ _CREATE_FUNCTION = """
 """
 
 
+def dig_zone_definition(name: str, views: str, rules: Rules) -> str:
+    """What follows CREATE FUNCTION, over the views `<views>_ancestors` and `<views>_segments`."""
+    return _DEFINITION.format(
+        name=name,
+        views=views,
+        whole_number=WHOLE_NUMBER,
+        length=rules.shot_number_length,
+        cell_width=SHOTS_PER_CELL,
+    )
+
+
 def install_dig_zone(tables: Tables, rules: Rules = DEFAULT_RULES, name: str = "dig_zone") -> None:
     """Make `dig_zone(unit_id, shot)` callable in the session. Installing again replaces it.
 
@@ -45,14 +55,8 @@ def install_dig_zone(tables: Tables, rules: Rules = DEFAULT_RULES, name: str = "
     segments = Lookups(tables, rules).zone_segments(entries=False)
     segments.createOrReplaceTempView(f"{name}_segments")
     ancestors(tables.units).createOrReplaceTempView(f"{name}_ancestors")
-    segments.sparkSession.sql(
-        _CREATE_FUNCTION.format(
-            name=name,
-            whole_number=WHOLE_NUMBER,
-            length=rules.shot_number_length,
-            cell_width=SHOTS_PER_CELL,
-        )
-    )
+    definition = dig_zone_definition(name, name, rules)
+    segments.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
 
 
 def dig_zone_function(
