@@ -7,6 +7,7 @@ import inspect
 import logging
 import tomllib
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,17 @@ from pitledger.models.locations import learn_location_matcher
 from pitledger.models.payloads import estimate_missing_payloads
 from pitledger.models.voids import predict_voided_dumps
 from pitledger.plans.archive import archive_steps, restore_steps
+from pitledger.plans.backfill import backfill_steps
 from pitledger.plans.corrections import correct_ledger
+from pitledger.plans.duplicates import MERGED_TABLES, deduplication_steps
 from pitledger.plans.enrich import carry_over, enrichment_steps
+from pitledger.plans.incremental import advance
 from pitledger.plans.job import run_job
 from pitledger.plans.master_updates import reflag_steps
+from pitledger.plans.reconcile import reconcile
 from pitledger.plans.release import import_steps, release_steps
 from pitledger.plans.repair import repair_steps
+from pitledger.plans.routines import NAMESPACE, deploy_routines
 from pitledger.reports import fleet, flows, production, stockpiles
 from pitledger.session import build_session
 from pitledger.sources.store import Store
@@ -52,6 +58,8 @@ JOBS = {
     "repair": repair_steps,
     "archive": archive_steps,
     "restore": restore_steps,
+    "backfill": backfill_steps,
+    "deduplicate": deduplication_steps,
 }
 
 MODELS = {
@@ -87,13 +95,36 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+def _open(spark: SparkSession, args: argparse.Namespace) -> tuple[Tables, Store]:
     tables, store = Tables.from_folder(spark, args.input), Store(spark, args.output)
     if args.carry_over:
         tables = carry_over(tables, store)
+    if args.merged_master_data:
+        tables = carry_over(tables, store, MERGED_TABLES)
+    return tables, store
+
+
+def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+    tables, store = _open(spark, args)
     run_job(store, args.name, JOBS[args.name](tables, args.rules), run_id=args.run_id)
 
 
+def _advance(spark: SparkSession, args: argparse.Namespace) -> None:
+    tables, store = _open(spark, args)
+    advance(store, tables, args.landed_before, args.rules, args.run_id)
+
+
+def _deploy(spark: SparkSession, args: argparse.Namespace) -> None:
+    tables, store = _open(spark, args)
+    deploy_routines(store, tables, args.rules, args.database)
+
+
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    tables, store = _open(spark, args)
+    before = store.as_of(args.since_run).read("movements") if args.since_run else None
+    reconcile(store, tables.raw_movements, store.as_of(args.import_run), before, args.rules)
+
+
 def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
     store = Store(spark, args.output)
     correct_ledger(store, store.as_of(args.old_run), store.as_of(args.new_run))
@@ -129,18 +160,29 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, action: Callable, names: dict, purpose: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=purpose, description=purpose)
-        sub.add_argument("name", choices=names, metavar="NAME", help=", ".join(sorted(names)))
+        sub.set_defaults(action=action, name=name, carry_over=False, merged_master_data=False)
+        if names:
+            sub.add_argument("name", choices=names, metavar="NAME", help=", ".join(sorted(names)))
         sub.add_argument("--input", required=True, help="folder of input tables")
         sub.add_argument("--output", required=True, help="folder to write to")
         sub.add_argument("--rules", type=_load_rules, default=DEFAULT_RULES, help="TOML settings")
-        sub.set_defaults(action=action)
         return sub
 
     run = command("run", _run, JOBS, "Run a batch job and publish its tables together.")
-    run.add_argument("--run-id", help="a run id is published only once, so retries are safe")
-    run.add_argument(
-        "--carry-over", action="store_true", help="go on from the published movements and aliases"
-    )
+    step = command("advance", _advance, {}, "Enrich only what newly landed deliveries affect.")
+    step.add_argument("--landed-before", type=datetime.fromisoformat, help="by default, take all")
+    deploy = command("deploy", _deploy, {}, "Install or refresh the SQL routines in the catalog.")
+    deploy.add_argument("--database", default=NAMESPACE)
+    for job in (run, step):
+        job.add_argument("--run-id", help="a run id is published only once, so retries are safe")
+        carried = "go on from the published movements and aliases"
+        job.add_argument("--carry-over", action="store_true", help=carried)
+    for job in (run, step, deploy):
+        merged = "use the tables that `run deduplicate` has published"
+        job.add_argument("--merged-master-data", action="store_true", help=merged)
+    proof = command("reconcile", _reconcile, {}, "Check that an import lost and doubled nothing.")
+    proof.add_argument("import_run", help="the run id of the import")
+    proof.add_argument("--since-run", help="the run whose staging table the import went on from")
     stream = command("stream", _stream, STREAMS, "Keep published tables up to date as files land.")
     stream.add_argument("--every", help="such as '1 minute'; without it, catch up and end")
     stream.add_argument("--files-per-batch", type=int)

@@ -277,6 +277,41 @@ def test_a_late_delivery_brings_its_dump_back_with_the_spotted_evidence(spark, s
     assert [tuples(store.read(name)) for name in ("archive", "movements")] == before
 
 
+@pytest.fixture(scope="module")
+def redelivered_mine(tmp_path_factory) -> str:
+    """Settled movements with stored values; 1 is delivered again as it was, and 2 corrected."""
+    stored = {"is_required": 0, "source_key": "booked", "spotted_name": "CC_A_1_LG02"}
+    dumps = {1: 1, 2: 2, 3: 2, 4: 4}
+    rows = [movement(n, "CC_A_1_HG01", "SP1", dump_id=dumps[n], **stored) for n in dumps]
+    landed = [delivery(1, 1, rows[0]), delivery(2, 1, rows[1] | {"tonnes": Decimal(7)})]
+    mine = SMALL_MINE | {"movements": rows, "raw_movements": landed}
+    return write_tables(tmp_path_factory.mktemp("redelivered"), mine)
+
+
+def staged_and_archived(store: Store) -> list[tuple]:
+    return tuples(store.read("archive").drop("archive_month").union(store.read("movements")))
+
+
+def test_archive_merge_and_restore_equal_a_merge_of_the_whole_table(spark, redelivered_mine, store):
+    places = restore_archived_dumps(spark, redelivered_mine, store.root)
+    assert [row[1] for row in tuples(places)] == ["archived", "kept", "restored", "archived"]
+    given = Tables.from_folder(spark, redelivered_mine)
+    whole = merge_deliveries(given.movements, given.raw_movements, DEFAULT_RULES)
+    assert staged_and_archived(store) == tuples(whole.drop("merge_action"))
+
+
+def test_an_import_after_archiving_keeps_stored_values_and_evidence(spark, redelivered_mine, store):
+    folders = ["--input", redelivered_mine, "--output", store.root]
+    main(["run", "archive", *folders, "--run-id", "a"])
+    main(["run", "import", *folders, "--carry-over", "--run-id", "b"])
+    main(["reconcile", "b", "--since-run", "a", *folders])
+    booked = store.read("ledger").select("movement_id", "source_key", "tonnes", "ore_waste_id")
+    assert tuples(booked) == [(2, "booked", 7, 1502)]
+    untouched = Tables.from_folder(spark, redelivered_mine).movements.where("dump_id <> 2")
+    assert tuples(store.read("archive").drop("archive_month")) == tuples(untouched)
+    assert [row[0] for row in staged_and_archived(store)] == [1, 2, 3, 4]
+
+
 def test_only_doubtless_aliases_are_adopted_and_only_once(spark, store, tmp_path):
     rows = [
         movement(1, "Older", "HOP", tonnes=Decimal(70)),
