@@ -199,11 +199,22 @@ def link_fingerprints(
     return map_partitions(_block_pairs(pairs, members, cells), verify, "a long, b long")
 
 
+def _version_links(prints: DataFrame, earlier: DataFrame, shingle_words: int) -> DataFrame:
+    """Links from each document's fingerprint, `a`, to another one, `b`, of its earlier text."""
+    versions = fingerprints(earlier, shingle_words).groupBy("doc_id")
+    bounds = versions.agg(F.min("fingerprint").alias("b"), F.max("fingerprint").alias("last"))
+    sure = work_table(bounds.where("b = last").drop("last"))
+    links = lookup(prints, sure, "doc_id", how="inner").selectExpr("fingerprint AS a", "b")
+    return work_table(links.where("a <> b").distinct())
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
     block_size: int = BLOCK_SIZE,
+    *,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
@@ -211,11 +222,20 @@ def near_duplicate_groups(
     the columns of `fingerprints`, `component_id` (the group's smallest id) and `is_first`, which
     marks the text that has that id. Null ids rank last, and equal ids by `text_key`. Texts
     without words are linked like any others. An empty table gives an empty result.
+
+    If `earlier` has one other version of a document's text under its id, the document is linked
+    by that version too. Cleaning can cut near copies down to the little in which they differ.
     """
     prints = work_table(fingerprints(docs, shingle_words))
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")
     distinct = work_table(prints.groupBy("fingerprint").agg(F.min(rank).alias("first")))
-    components = connected_components(link_fingerprints(distinct, max_distance, block_size))
+    if earlier is None:
+        links = link_fingerprints(distinct, max_distance, block_size)
+    else:
+        versions = _version_links(prints, earlier, shingle_words)
+        both = work_table(distinct.select("fingerprint").union(versions.select("b")).distinct())
+        links = link_fingerprints(both, max_distance, block_size).union(versions)
+    components = connected_components(links)
     linked = work_table(lookup(distinct, components, {"node": "fingerprint"}, how="inner"))
     leaders = linked.groupBy("component").agg(F.min("first").alias("first"))
     firsts = (
@@ -233,13 +253,17 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    *,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Keep one row of each group, that with the smallest id, with all its columns as they are.
 
     Of rows that are equal in both id and text, any one stays.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
+    groups = near_duplicate_groups(docs, shingle_words, max_distance, earlier=earlier)
     keepers = groups.where("is_first").select(F.struct("doc_id", "text_key").alias("key"))
     key = F.struct("doc_id", text_key("text").alias("text_key"))
     # Repeated rows collapse before the one shuffle of the texts, so that no key is hot.

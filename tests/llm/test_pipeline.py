@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from pitledger.llm import queries
 from pitledger.llm.cli import main
-from pitledger.sources.scratch import work_table
-from tests.llm.corpus import FIELDS, prose, write_corpus
+from pitledger.sources.scratch import shared_folder, work_table
+from tests.llm.corpus import FIELDS, documents, prose, write_corpus
 from tests.support.tables import by_key, tuples
 
 # Each query, and the rows that it makes of tables with a repeated row of nothing but nulls.
@@ -80,6 +81,40 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert tuples(corpus_pipeline.run(spark, folder)) == packed
 
 
+def test_a_near_copy_goes_even_after_it_has_lost_its_shared_lines(spark, tmp_path):
+    dice = random.Random(2)
+    text = "\n".join(prose(dice, 40) for _ in range(100))
+    texts = [text, f"{text}\nby someone else", prose(dice, 50)]
+    folder = write_corpus(tmp_path, {"documents": [(*row, "", "", 0) for row in enumerate(texts)]})
+    docs = documents(spark, enumerate(texts))
+    cleaned = work_table(corpus_pipeline.remove_recurring_lines(spark, docs, folder))
+    assert tuples(cleaned)[1] == (1, "by someone else")
+    kept = corpus_pipeline.remove_near_duplicates(spark, cleaned, folder)
+    assert tuples(kept) == [(0, texts[0]), (2, texts[2])]
+
+
+def test_a_stopped_run_resumes_and_takes_a_very_long_text_whole(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise ConnectionError
+
+    text = prose(random.Random(3), 300_000)
+    folder = write_corpus(tmp_path, {"documents": [(1, text, "", "", 0)]})
+    stages, output = corpus_pipeline.STAGES, str(tmp_path / "stages")
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    work_tables = set(scratch.glob("pitledger-*"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:2], (stages[2][0], stop)])
+    with pytest.raises(ConnectionError):
+        corpus_pipeline.run(spark, folder, output)
+    finished = [(name, stop) for name, _ in stages[:2]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*finished, *stages[2:]])
+    pieces = corpus_pipeline.run(spark, folder, output).select("piece", "ids_crc32")
+    wanted = queries.token_pieces(documents(spark, [(1, text)])).select(pieces.columns)
+    assert tuples(pieces) == tuples(wanted)
+    assert set(scratch.glob("pitledger-*")) == work_tables
+    with pytest.raises(ValueError, match="another corpus"):
+        corpus_pipeline.run(spark, f"{folder}/.", output)
+
+
 def test_the_command_line_writes_results_and_archives(spark, samples, tmp_path):
     for command in ("licenses", "archive"):
         main([command, "--input", str(samples / "sf0.001"), "--output", str(tmp_path / command)])
