@@ -2,7 +2,7 @@
 
 A stage takes the session, the documents that the stage before it kept, and the corpus folder,
 where it finds ratings and the benchmark. All but the last return the columns that they were
-given, extra ones included, and an empty table passes through every stage.
+given, extra ones included. Every stage reads very long texts whole, and passes an empty table.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pitledger.llm.queries import (
     token_pieces,
 )
 from pitledger.llm.simhash import drop_near_duplicates
-from pitledger.sources.scratch import work_table
+from pitledger.sources.store import Store
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,15 +40,18 @@ def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     alike, for the next stage to remove.
     """
     cleaned = drop_recurring_lines(docs).where(F.col("text").rlike(r"\S"))
-    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+    recounted = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
+    return cleaned.withColumns(recounted)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id, null last, of each group of linked fingerprints.
 
-    Repeated rows are one group, and so are all texts without words, null included.
+    Repeated rows are one group, and so are all texts without words, null included. A document is
+    also linked by the text that the corpus has under its id, since a near copy has by now lost the
+    lines that it shared.
     """
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, earlier=read_table(spark, sf_dir, "documents"))
 
 
 def remove_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,9 +77,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, each written to the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = work_table(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`, each published as Parquet under its name and read back.
+
+    A stage's work tables are removed when it ends. Given the `output_dir` of a run that stopped,
+    it goes on after the last finished stage; the default is a new folder in the shared one.
+    """
+    store, docs = Store(spark, output_dir), read_table(spark, sf_dir, "documents")
+    if store.latest().notes.get("corpus", sf_dir) != sf_dir:
+        raise ValueError(f"{store.root} holds the stages of another corpus")
+    for name, stage in STAGES:
+        if not store.has(name):
+            with store.publish(name) as draft:
+                draft.notes["corpus"] = sf_dir
+                draft.replace(name, stage(spark, docs, sf_dir))
+        docs = store.read(name)
     return docs
