@@ -111,7 +111,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _advance(spark: SparkSession, args: argparse.Namespace) -> None:
     tables, store = _open(spark, args)
-    advance(store, tables, args.landed_before, args.rules, args.run_id)
+    advance(store, tables, args.landed_before, args.rules, args.run_id, release=args.release)
 
 
 def _deploy(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -171,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, JOBS, "Run a batch job and publish its tables together.")
     step = command("advance", _advance, {}, "Enrich only what newly landed deliveries affect.")
     step.add_argument("--landed-before", type=datetime.fromisoformat, help="by default, take all")
+    step.add_argument("--release", action="store_true", help="also keep the ledger up to date")
     deploy = command("deploy", _deploy, {}, "Install or refresh the SQL routines in the catalog.")
     deploy.add_argument("--database", default=NAMESPACE)
     for job in (run, step):

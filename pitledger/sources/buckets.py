@@ -26,7 +26,7 @@ def _catalog_name(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def sql_text(text: str) -> str:
+def _sql_text(text: str) -> str:
     """The text as a SQL literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -57,7 +57,7 @@ def read_bucketed(
 
     def partition(folder: str) -> str:
         levels = (level.split("=", 1) for level in folder.split("/")[-depth:])
-        values = ", ".join(f"{column} = {sql_text(unquote(value))}" for column, value in levels)
+        values = ", ".join(f"{column} = {_sql_text(unquote(value))}" for column, value in levels)
         return f"PARTITION ({values})"
 
     with _catalog_name(spark) as name:
@@ -65,7 +65,7 @@ def read_bucketed(
             f"""CREATE TABLE {name} ({schema.toDDL()}) USING parquet
             PARTITIONED BY ({", ".join(partition_by.names)})
             CLUSTERED BY ({", ".join(key)}) SORTED BY ({", ".join(key)}) INTO {buckets} BUCKETS
-            LOCATION {sql_text(min(folders).rsplit("/", depth)[0])}"""
+            LOCATION {_sql_text(min(folders).rsplit("/", depth)[0])}"""
         )
         spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(partition, folders))}")
         yield spark.table(name)

@@ -181,7 +181,8 @@ class RangedTable:
         if not draft.has(self.name):
             self.replace(draft, rows.where(~remove.eqNullSafe(True)))
             return
-        stored, key = draft.read(self.name), F.struct(*self.key).alias("key")
+        spans = rows.selectExpr(f"{self._position} AS low", f"{self._position} AS high")
+        stored, key = self.covering(draft, spans), F.struct(*self.key).alias("key")
         if stored.dtypes == rows.dtypes:
             wanted = rows.select(key, F.when(~remove.eqNullSafe(True), F.struct("*")).alias("new"))
             both = lookup(wanted, stored.select(key, F.struct("*").alias("old")), "key")

@@ -72,6 +72,10 @@ class State:
         """The folder of each part of a table. A table that does not exist has none."""
         return self._folders(self.tables[name]) if self.has(name) else {}
 
+    def write_ids(self, name: str) -> dict[str, str]:
+        """For each part of a table, the write that it stems from."""
+        return {part: path.partition("/")[0] for part, path in self.tables[name].parts.items()}
+
     def read(
         self, name: str, parts: Iterable[str] | None = None, *, private: bool = False
     ) -> DataFrame:
@@ -87,7 +91,7 @@ class State:
         """One plain Parquet scan of a table's folders."""
         schema = StructType.fromJson(table.schema) if private else table.public_schema()
         if not table.parts:
-            return self.spark.range(0).select().to(schema)
+            return self.spark.range(0).select().to(schema).limit(0)
         reader = self.spark.read.schema(StructType(list(schema)).add(WRITE_COLUMN, "string"))
         folders = self._folders(table).values()
         rows = reader.option("basePath", f"{self.root}/{table.location}").parquet(*folders)

@@ -19,7 +19,7 @@ from pitledger.plans.archive import (
     restore_steps,
 )
 from pitledger.plans.corrections import correct_ledger
-from pitledger.plans.enrich import carry_over
+from pitledger.plans.enrich import carry_over, enrichment_steps
 from pitledger.plans.job import run_job
 from pitledger.plans.landing import (
     merge_deliveries,
@@ -124,6 +124,13 @@ def test_a_second_run_on_the_written_tables_changes_nothing_but_the_audit(import
     assert tuples(audits) == [("first", 31, True), ("second", 31, False)]
 
 
+def test_an_empty_staging_table_is_audited_as_zeros_in_every_run(spark, empty_mine, store):
+    given = Tables.from_folder(spark, empty_mine)
+    for _ in range(2):
+        run_job(store, "enrich", enrichment_steps(carry_over(given, store)))
+    assert tuples(store.read("audit").drop("run_id", "job", "step")) == [(0, 0, 0)] * 62
+
+
 def test_a_movement_leaves_the_ledger_only_if_it_turns_invalid(imported, store):
     staged = imported.read("movements")
     later = staged.withColumns(
