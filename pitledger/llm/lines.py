@@ -126,19 +126,21 @@ def _usage(lines: DataFrame) -> DataFrame:
 
 
 def _shared_fields(wordings: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The wordings with enough `fields` that recur in their leaf, each field with its `support`."""
+    """The wordings with enough `fields` that recur in their leaf.
+
+    Each field has its `support` in texts, and whether it `is_common` to several wordings.
+    """
     fields = (
         wordings.selectExpr("*", "posexplode(split(masked, ' ')) AS (place, token)")
         .where(F.col("place") >= rules.leading_tokens)
         .selectExpr("wording", "needed", "copies", "xxhash64(leaf, place, token) AS field")
     )
-    supports = work_table(
-        fields.groupBy("field").agg(F.sum("copies").alias("support")).where("support > 1")
-    )
+    counts = (F.sum("copies").alias("support"), (F.count("*") > 1).alias("is_common"))
+    supports = work_table(fields.groupBy("field").agg(*counts).where("support > 1"))
     return (
         lookup(fields, supports, "field", how="inner")
         .groupBy("wording", "needed")
-        .agg(F.collect_list(F.struct("field", "support")).alias("fields"))
+        .agg(F.collect_list(F.struct("field", "support", "is_common")).alias("fields"))
         .where("size(fields) >= needed")
     )
 
@@ -160,7 +162,9 @@ def _best_supported(shared: DataFrame, rules: TemplateRules) -> DataFrame:
 
 def _with_forerunners(shared: DataFrame, rules: TemplateRules) -> DataFrame:
     """The template that a wording shares with its `forerunner`, the latest of equal candidates."""
-    held = shared.selectExpr("first", "explode(fields.field) AS field")
+    common = shared.withColumn("fields", F.expr("filter(fields, f -> f.is_common).field"))
+    variants = work_table(common.where("size(fields) >= needed"))
+    held = variants.selectExpr("first", "explode(fields) AS field")
     openers = work_table(held.groupBy("field").agg(F.min("first").alias("forerunner")))
     pairs = (
         lookup(held.select("first.wording", "field"), openers, "field")
@@ -170,8 +174,8 @@ def _with_forerunners(shared: DataFrame, rules: TemplateRules) -> DataFrame:
         .groupBy("wording")
         .agg(F.max(F.struct("count", "forerunner"))["forerunner"].alias("forerunner"))
     )
-    own = shared.selectExpr("wording", "needed", "fields.field AS own")
-    other = shared.selectExpr("wording", "fields.field AS other")
+    own = variants.selectExpr("wording", "needed", "fields AS own")
+    other = variants.selectExpr("wording", "fields AS other")
     return (
         lookup(lookup(pairs, own, "wording"), other, {"wording": "forerunner.wording"})
         .withColumn("constants", F.sort_array(F.array_intersect("own", "other")))
@@ -208,11 +212,12 @@ def line_templates(docs: DataFrame, rules: TemplateRules = DEFAULT_TEMPLATE_RULE
     # Where all lines of a leaf are alike, every token is a constant.
     alike = leaves.where("NOT varied").select("wording", "wording", "length")
     own = work_table(_best_supported(shared, rules).union(paired.drop("forerunner")).union(alike))
-    # A forerunner testifies only in its first text, since it may have very many followers.
-    lent = paired.select("forerunner.wording", "forerunner.text_key", "template", "tokens")
+    # A forerunner testifies only where it first stands, since it may have very many followers.
+    use = ["template", "tokens", "doc_id", "text_key", "line"]
     return (
         skew_join(lines, own, "wording")
-        .union(skew_join(lines, lent.distinct(), ["wording", "text_key"]))
+        .select(use)
+        .union(paired.select("template", "tokens", "forerunner.*").select(use))
         .groupBy("template", "tokens", "text_key")
         .agg(F.min("doc_id").alias("doc_id"), F.collect_set("line").alias("lines"))
     )

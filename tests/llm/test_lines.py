@@ -24,13 +24,15 @@ def plainly_cleaned(texts: list[str], rules: TemplateRules) -> list[str]:
 
     lines = {(doc, line): None for doc, text in enumerate(texts) for line in text.split("\n")}
     support = Counter(field for _, line in lines for field in fields(line.split()))
+    distinct = {line for _, line in lines}
+    wordings = Counter(field for line in distinct for field in fields(line.split()))
     templates, holders, openers = defaultdict(set), defaultdict(set), {}
     for order, (doc, line) in enumerate(lines):
         own, size = fields(line.split()), len(line.split())
         needed = max(math.ceil(rules.similarity * size), min(size, rules.min_constants)) - 2
         cutoff = sorted(map(support.get, own), reverse=True)[needed - 1]
         templates[line].add(frozenset(field for field in own if support[field] >= cutoff))
-        if cutoff > 1:
+        if sum(wordings[field] > 1 for field in own) >= needed:
             firsts = (openers.setdefault(field, (order, doc, line)) for field in own)
             if votes := Counter(first for first in firsts if first[2] != line):
                 _, first_doc, forerunner = max(votes, key=lambda first: (votes[first], first))
