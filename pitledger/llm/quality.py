@@ -282,8 +282,9 @@ def grade_documents(
     """`doc_id`, `expected_grade`, `tail_probability` and `keep` for every row, repeated or not.
 
     A document is kept if its chance of `min_grade` or better is at least `min_probability`, or if
-    the model has seen no ratings. A null or blank `text` is graded as empty and never kept. Other
-    columns are ignored.
+    the model has seen no ratings. A null or blank `text` is graded as empty and never kept. A very
+    long one is graded whole, so a few bad words weigh less in it. Other columns are ignored, and an
+    empty table gives no rows.
     """
     grade = model.predict(text_of("text"), min_grade)
     return docs.select("doc_id", "text", grade.alias("grade")).select(

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pitledger.llm import quality
 from pitledger.llm.quality import fit_grade_model, grade_documents, sample_ratings, select_documents
 from pitledger.llm.queries import read_table
 from tests.llm.corpus import documents, prose, with_clashes
@@ -36,6 +37,24 @@ def test_the_fit_recovers_the_model_that_gave_the_ratings(spark):
         assert keep == (effect > 0)
 
 
+def test_the_fit_equals_a_dense_one_by_numerical_gradients():
+    dice = np.random.default_rng(2)
+    values = dice.random((300, 6)) * (dice.random((300, 6)) < 0.5)
+    levels = np.digitize(values @ [3, -3, 1, 0, 2, -1] + dice.logistic(size=300), [-1, 0.5, 2])
+
+    def loss(point: np.ndarray) -> float:
+        at_most = 1 / (1 + np.exp((values @ point[3:])[:, None] - point[:3]))
+        chances = np.diff(at_most, prepend=0, append=1)[range(300), levels]
+        return 0.1 / 2 * (point[3:] ** 2).sum() - np.log(chances).sum()
+
+    point = np.r_[-1.0, 0.0, 1.0, np.zeros(6)]
+    for _ in range(2000):
+        slopes = [(loss(point + step) - loss(point - step)) / 2e-5 for step in np.eye(9) * 1e-5]
+        point -= 0.005 * np.array(slopes)
+    sparse = quality._Features(300, *values.nonzero(), values[values.nonzero()])
+    assert np.concatenate(quality._fit(sparse, levels, 0.1)) == pytest.approx(point, abs=0.01)
+
+
 def test_held_out_documents_are_sorted_right(spark, samples):
     docs, labels = (read_table(spark, str(samples / "sf0.1"), n) for n in ("documents", "labels"))
     ratings = labels.withColumn("grade", F.expr("quality + 1 - toxic"))
