@@ -8,8 +8,8 @@ order and a crowded leaf must fit one task. Here a line gets its templates in tw
 - The leaf counts how many distinct texts have each value in each field. A line's best-supported
   fields are its constants and the others become wildcards. This finds what many lines share.
 - The line is compared with its *forerunner*, the earlier line that was first to hold most of its
-  fields, and what they share is a template of both. This finds a close pair, whatever chance
-  agreements with other lines do to their counts.
+  early fields, and all that they share is a template of both. This finds a close pair, whatever
+  chance agreements with other lines do to their counts.
 
 Every step is a pre-aggregated count or a join, whatever the size of a leaf.
 
@@ -31,13 +31,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitledger.llm.blocks import Derived, map_column, map_values, text_key, text_of
+from pitledger.llm.blocks import map_partitions, map_values, text_key, text_of
 from pitledger.llm.bloom import BloomFilter
 from pitledger.operators.lookup import lookup, skew_join
 from pitledger.sources.scratch import work_table
 
 # Marks a token as a value: a number, date or id, a mail address or a link.
-_VALUE_MARK = re.compile(rb"[0-9@/]")
+_VALUE_MARKS = b"0123456789@/"
+_VALUE_MARK = re.compile(b"[%s]" % _VALUE_MARKS)
 _WILDCARD = b"<*>"
 
 
@@ -64,83 +65,92 @@ DEFAULT_TEMPLATE_RULES = TemplateRules()
 def _tokens(line: bytes) -> list[bytes]:
     """The tokens with values masked. A line mostly of values is data, and stays as it is."""
     tokens = line.split()
-    if not _VALUE_MARK.search(line):
+    if len(line.translate(None, _VALUE_MARKS)) == len(line):
         return tokens
     masked = [_WILDCARD if _VALUE_MARK.search(token) else token for token in tokens]
     return masked if 2 * masked.count(_WILDCARD) <= len(tokens) else tokens
 
 
-def _parse(text: bytes, rules: TemplateRules) -> Iterator[tuple[int, int, list[bytes]]]:
-    """Each line's number, a hash of its leaf, and its tokens."""
-    for number, line in enumerate(text.split(b"\n")):
-        if tokens := _tokens(line):
-            yield number, _hash([b"%d" % len(tokens), *tokens[: rules.leading_tokens]]), tokens
+def _hash(*tokens: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(b" ".join(tokens)) >> 1
 
 
-def _hash(tokens: list[bytes]) -> int:
-    return xxhash.xxh3_64_intdigest(b" ".join(tokens)) >> 1
+def _leaf(tokens: list[bytes], rules: TemplateRules) -> int:
+    return _hash(b"%d" % len(tokens), *tokens[: rules.leading_tokens])
 
 
 def _outline(text: bytes, rules: TemplateRules) -> Iterator[tuple]:
-    """Each line's number and leaf, a hash of all its tokens, and their count."""
-    for number, leaf, tokens in _parse(text, rules):
-        yield number, leaf, _hash(tokens), len(tokens)
+    """Each line's number, hashes of its bytes, its leaf and its tokens, and the count of those."""
+    for number, line in enumerate(text.split(b"\n")):
+        if tokens := _tokens(line):
+            yield number, _hash(line), _leaf(tokens, rules), _hash(b" ".join(tokens)), len(tokens)
 
 
-def _wordings(texts: DataFrame, leaves: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Each distinct `wording` in some leaves, with its `masked` text.
+def _wordings(texts: DataFrame, usage: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The `leaf`, `length`, `masked` text and `copies` of each `wording` whose `usage` is given.
 
     A template of it has the leading tokens and at least `needed` constant fields.
     """
-    wanted = BloomFilter.of(leaves, "leaf")
+    wanted = BloomFilter.of(usage, "spelling")
 
-    def describe(leaf: int, tokens: list[bytes]) -> tuple:
-        count = len(tokens)
+    def describe(tokens: list[bytes]) -> tuple:
+        count, masked = len(tokens), b" ".join(tokens)
         constants = max(math.ceil(rules.similarity * count), min(count, rules.min_constants))
-        return leaf, _hash(tokens), max(1, constants - rules.leading_tokens), b" ".join(tokens)
+        needed = max(1, constants - rules.leading_tokens)
+        return _leaf(tokens, rules), _hash(masked), count, needed, masked
 
-    def sift(block: pa.Array) -> Derived:
-        lines = [
-            (parent, leaf, tokens)
-            for parent, text in enumerate(block.to_pylist())
-            for _, leaf, tokens in _parse(text, rules)
-        ]
-        kept = wanted.find(np.array([leaf for _, leaf, _ in lines], np.int64))
-        rows = [describe(*lines[n][1:]) for n in kept]
-        return [lines[n][0] for n in kept], list(zip(*rows, strict=True))
+    def sift(blocks: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for block in blocks:
+            lines = {_hash(line): line for line in b"\n".join(block[0].to_pylist()).split(b"\n")}
+            spellings = np.fromiter(lines, np.int64)
+            kept = (lines[spelling] for spelling in spellings[wanted.find(spellings)].tolist())
+            yield list(zip(*map(describe, map(_tokens, kept)), strict=True))
 
-    fields = "leaf long, wording long, needed int, masked string"
-    found = map_column(texts.select("text"), "text", sift, fields)
-    return lookup(found.distinct(), leaves, "leaf", how="left_semi")
+    fields = "leaf long, wording long, length int, needed int, masked string"
+    found = map_partitions(texts.select("text"), sift, fields).dropDuplicates(["wording"])
+    return found.join(usage.select("wording", "copies"), "wording")
 
 
 def _usage(lines: DataFrame) -> DataFrame:
-    """For each `wording`, the `copies` in distinct texts, and where it stands `first`."""
+    """Each `wording` with its `copies` in distinct texts, its `first` place and one `spelling`."""
     first = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key", "line", "wording")
     return (
         lines.groupBy("wording", "text_key")
-        .agg(F.min("doc_id").alias("doc_id"), F.min("line").alias("line"))
+        .agg(*(F.min(name).alias(name) for name in ("doc_id", "line", "spelling")))
         .groupBy("wording")
-        .agg(F.count("*").alias("copies"), F.min(first).alias("first"))
+        .agg(
+            F.count("*").alias("copies"),
+            F.min(first).alias("first"),
+            F.min("spelling").alias("spelling"),
+        )
     )
 
 
 def _shared_fields(wordings: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The wordings with enough `fields` that recur in their leaf.
+    """The wordings with enough `fields` that recur in their leaf, each field with its `support`.
 
-    Each field has its `support` in texts, and whether it `is_common` to several wordings.
+    `common` counts the fields that other wordings have too. Lines with a template in common must
+    agree within one more place than may differ, and `early` are the common fields in those places.
     """
     fields = (
         wordings.selectExpr("*", "posexplode(split(masked, ' ')) AS (place, token)")
         .where(F.col("place") >= rules.leading_tokens)
-        .selectExpr("wording", "needed", "copies", "xxhash64(leaf, place, token) AS field")
+        .selectExpr(
+            *("wording", "needed", "copies", "xxhash64(leaf, place, token) AS field"),
+            "place <= length - needed AS is_early",
+        )
     )
     counts = (F.sum("copies").alias("support"), (F.count("*") > 1).alias("is_common"))
     supports = work_table(fields.groupBy("field").agg(*counts).where("support > 1"))
     return (
         lookup(fields, supports, "field", how="inner")
-        .groupBy("wording", "needed")
-        .agg(F.collect_list(F.struct("field", "support", "is_common")).alias("fields"))
+        .groupBy("wording")
+        .agg(
+            F.max("needed").alias("needed"),
+            F.collect_list(F.struct("field", "support")).alias("fields"),
+            F.count_if("is_common").alias("common"),
+            F.expr("collect_list(field) FILTER (WHERE is_common AND is_early)").alias("early"),
+        )
         .where("size(fields) >= needed")
     )
 
@@ -162,23 +172,24 @@ def _best_supported(shared: DataFrame, rules: TemplateRules) -> DataFrame:
 
 def _with_forerunners(shared: DataFrame, rules: TemplateRules) -> DataFrame:
     """The template that a wording shares with its `forerunner`, the latest of equal candidates."""
-    common = shared.withColumn("fields", F.expr("filter(fields, f -> f.is_common).field"))
-    variants = work_table(common.where("size(fields) >= needed"))
-    held = variants.selectExpr("first", "explode(fields) AS field")
-    openers = work_table(held.groupBy("field").agg(F.min("first").alias("forerunner")))
+    variants = shared.where("common >= needed")
+    held = variants.selectExpr("first", "explode(early) AS field")
+    openers = work_table(held.groupBy("field").agg(F.min("first").alias("opener")))
     pairs = (
         lookup(held.select("first.wording", "field"), openers, "field")
-        .where("forerunner.wording <> wording")
-        .groupBy("wording", "forerunner")
+        .where("opener.wording <> wording")
+        .groupBy("wording", "opener")
         .count()
         .groupBy("wording")
-        .agg(F.max(F.struct("count", "forerunner"))["forerunner"].alias("forerunner"))
+        .agg(F.max(F.struct("count", "opener"))["opener"].alias("forerunner"))
     )
-    own = variants.selectExpr("wording", "needed", "fields AS own")
-    other = variants.selectExpr("wording", "fields AS other")
+    own = variants.selectExpr("wording", "needed", "fields.field AS own")
+    other = variants.selectExpr("wording", "fields.field AS other")
+    # Exploded, the intersection is computed once and not again for each use.
+    constants = F.explode(F.array(F.sort_array(F.array_intersect("own", "other"))))
     return (
-        lookup(lookup(pairs, own, "wording"), other, {"wording": "forerunner.wording"})
-        .withColumn("constants", F.sort_array(F.array_intersect("own", "other")))
+        lookup(pairs.join(own, "wording"), other, {"wording": "forerunner.wording"})
+        .withColumn("constants", constants)
         .where("size(constants) >= needed")
         .selectExpr("wording", *_template("constants", rules), "forerunner")
     )
@@ -193,7 +204,7 @@ def line_templates(docs: DataFrame, rules: TemplateRules = DEFAULT_TEMPLATE_RULE
     texts = docs.select(
         "doc_id", text_key("text").alias("text_key"), text_of("text").cast("binary").alias("text")
     )
-    outline = "line int, leaf long, wording long, length int"
+    outline = "line int, spelling long, leaf long, wording long, length int"
     lines = work_table(map_values(texts, "text", partial(_outline, rules=rules), outline))
     leaves = work_table(
         lines.groupBy("leaf", "length")
@@ -206,8 +217,8 @@ def line_templates(docs: DataFrame, rules: TemplateRules = DEFAULT_TEMPLATE_RULE
     )
     varied = leaves.where("varied").select("leaf")
     usage = work_table(_usage(lookup(lines, varied, "leaf", how="left_semi")))
-    wordings = work_table(lookup(_wordings(texts, varied, rules), usage.drop("first"), "wording"))
-    shared = work_table(lookup(_shared_fields(wordings, rules), usage.drop("copies"), "wording"))
+    shared = _shared_fields(work_table(_wordings(texts, usage, rules)), rules)
+    shared = work_table(shared.join(usage.select("wording", "first"), "wording"))
     paired = work_table(_with_forerunners(shared, rules))
     # Where all lines of a leaf are alike, every token is a constant.
     alike = leaves.where("NOT varied").select("wording", "wording", "length")

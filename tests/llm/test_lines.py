@@ -33,7 +33,8 @@ def plainly_cleaned(texts: list[str], rules: TemplateRules) -> list[str]:
         cutoff = sorted(map(support.get, own), reverse=True)[needed - 1]
         templates[line].add(frozenset(field for field in own if support[field] >= cutoff))
         if sum(wordings[field] > 1 for field in own) >= needed:
-            firsts = (openers.setdefault(field, (order, doc, line)) for field in own)
+            early = own[: len(own) - needed + 1]
+            firsts = (openers.setdefault(field, (order, doc, line)) for field in early)
             if votes := Counter(first for first in firsts if first[2] != line):
                 _, first_doc, forerunner = max(votes, key=lambda first: (votes[first], first))
                 if len(common := frozenset(own) & {*fields(forerunner.split())}) >= needed:
