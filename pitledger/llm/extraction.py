@@ -61,7 +61,7 @@ _PRIORS = {
         f"{kind} {place} in {hint}": chance
         for kind in ("word", "<tag>")
         for place, hints, chance in (
-            ("inside", _FURNITURE, 0.45),
+            ("inside", _FURNITURE, 0.5),
             ("outside", _FURNITURE | _TOPICS, 0.1),
         )
         for hint in sorted(hints)
@@ -256,13 +256,17 @@ class _Page:
         for element in elements:
             if element not in ancestors and (element.is_insert or element.parent in inserts):
                 inserts.add(element)
+        pairs = list(zip(self.tokens, self.profiles, strict=True))
         text = [
             token.at
-            for token, (own, *_) in zip(self.tokens, self.profiles, strict=True)
+            for token, (own, _, _) in pairs
             if token.words and own in ("word", "stray word") and token.element not in inserts
         ]
         if text and inserts:
-            kept = [t.element not in inserts or not text[0] < t.at < text[-1] for t in self.tokens]
+            kept = [
+                element not in inserts or (place == "outside" and not text[0] < at < text[-1])
+                for (at, element, _, _), (_, place, _) in pairs
+            ]
             self.tokens = list(compress(self.tokens, kept))
             self.profiles = list(compress(self.profiles, kept))
 
@@ -335,13 +339,21 @@ def main_text(html: str, weights: Mapping[str, float] = PRIOR_WEIGHTS) -> str:
     scores = [points[p] * token.size for token, p in zip(page.tokens, page.profiles, strict=True)]
     if sum(scores[region := best_region(scores)]) < _LEAST_TOTAL:
         return ""
-    return "\n\n".join(filter(None, _render(page.tokens[region])))
+    # The region may span a share bar or a notice, whose words have earned nothing. The name of a
+    # section is more likely its topic.
+    idle = {p for p in points if p[1] == "inside" and _score(("", *p[1:]), weights) <= _LEAST_GAIN}
+    shown = [
+        token
+        for token, profile in zip(page.tokens[region], page.profiles[region], strict=True)
+        if not (token.words and profile in idle and token.element.container.name != "section")
+    ]
+    return "\n\n".join(filter(None, _render(shown)))
 
 
 def extract_main_text(pages: DataFrame, weights: Mapping[str, float] = PRIOR_WEIGHTS) -> DataFrame:
     """Replace each row's `html` by its main `text`, which also replaces a column of that name.
 
-    Scripts and styles are left out, and so are adverts, forms, asides and hidden elements in the
+    Scripts and styles are left out, and so are adverts, forms, hidden and other furniture in the
     midst of the text. Character references are decoded, white space within a block becomes one
     space, and blocks are joined by an empty line. A page that is null or has no words gives the
     empty text, and a very long one is read whole, in linear time. Rows are independent, so nulls in

@@ -54,6 +54,9 @@ LAYOUTS = {
         <section id="social-impact">{rest}</section></article><div id="discussion">{many}</div>""",
     "open for comments": """<nav>{menu}</nav>{title}<article class="post comments-open">{top}{rest}
         <div class="comments-area"><p>{many}</p></div></article><footer>{some}</footer>""",
+    "furniture within the article": """<article>{title}<ul class="share-buttons">{menu}{menu}</ul>
+        <section id="navigation">{top}</section><div class="cookie-notice">{some}</div>{rest}
+        <form><label>{few}</label></form><video>{few}</video></article>""",
     "inserts": """<body style="display:none"><div>{title}<form><label>{few}</label></form>{top}
         <div class="ad-slot">{menu}{menu}{menu}</div><aside><p>{many}</p></aside>{rest}</div>""",
 }
