@@ -21,6 +21,7 @@ from pitledger.operators.pruning import IdFilter
 from pitledger.operators.updates import update_where
 from pitledger.plans.job import Steps, run_job
 from pitledger.plans.published import STAGING
+from pitledger.session import side_by_side
 from pitledger.sources.scratch import work_table
 from pitledger.sources.store import Draft, Store
 from pitledger.sources.tables import Tables
@@ -146,11 +147,12 @@ def deduplication_steps(tables: Tables, rules: Rules = DEFAULT_RULES) -> Steps:
     def merge_master_data(draft: Draft) -> None:
         retired = draft.read("last_retired")
         units, machines = (_of_kind(retired, kind) for kind in ("unit", "equipment"))
-        draft.replace("equipment", _merged_equipment(tables.equipment, machines, rules))
+        merged = {"equipment": _merged_equipment(tables.equipment, machines, rules)}
         kept = lookup(tables.units, units, {"retired_id": "unit_id"}, how="left_anti")
         for name in (name for name in REFERENCES if name != STAGING.name):
             rows = kept if name == "units" else getattr(tables, name)
-            draft.replace(name, repoint(rows, REFERENCES[name], retired).drop(_REPOINTED))
+            merged[name] = repoint(rows, REFERENCES[name], retired).drop(_REPOINTED)
+        side_by_side(draft.spark, lambda name: draft.replace(name, merged[name]), list(merged))
 
     def repoint_movements(draft: Draft) -> None:
         rows = repoint(tables.movements, REFERENCES[STAGING.name], draft.read("last_retired"))

@@ -22,6 +22,7 @@ from pitledger.enrichment.units import ancestors
 from pitledger.enrichment.zone_function import dig_zone_definition
 from pitledger.operators.lookup import lookup
 from pitledger.plans.job import run_job
+from pitledger.session import side_by_side
 from pitledger.sources.files import qualified
 from pitledger.sources.store import Draft, Store
 from pitledger.sources.tables import Tables
@@ -95,8 +96,7 @@ def deploy_routines(
     spark, flattened = store.spark, _routine_tables(tables, rules)
 
     def write(draft: Draft) -> None:
-        for name, rows in flattened.items():
-            draft.replace(name, rows)
+        side_by_side(spark, lambda name: draft.replace(name, flattened[name]), list(flattened))
 
     run_job(store, "deploy", {"flatten_master_data": write})
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -36,14 +37,18 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
+def together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent actions at once. Their jobs keep the caller's job group and tags."""
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        # Each action is wrapped anew; threads that shared a wrapper would share its properties.
+        wrapped = (inheritable_thread_target(spark)(action) for action in actions)
+        tasks = [pool.submit(copy_context().run, action) for action in wrapped]
+        return [task.result() for task in tasks]
+
+
 def side_by_side(
     spark: SparkSession, make: Callable[[str], DataFrame], names: Sequence[str]
 ) -> dict[str, DataFrame]:
-    """Make a table for each name, all at once. Their jobs keep the caller's job group and tags."""
-    with ThreadPoolExecutor(max(len(names), 1)) as pool:
-        # Each task is wrapped anew; threads that shared a wrapper would share its properties.
-        tasks = {
-            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(make), name)
-            for name in names
-        }
-        return {name: task.result() for name, task in tasks.items()}
+    """Make a table for each name, all at once."""
+    tables = together(spark, *(partial(make, name) for name in names))
+    return dict(zip(names, tables, strict=True))

@@ -22,6 +22,7 @@ from pitledger.functions.times import as_minutes, micros, micros_between
 from pitledger.operators.lookup import lookup
 from pitledger.plans.landing import DELIVERY_ORDER, delivery_verdict, is_accepted, latest_deliveries
 from pitledger.plans.published import REJECTED
+from pitledger.session import together
 from pitledger.sources.ranges import RangedTable
 from pitledger.sources.schemas import FEED_COLUMNS
 from pitledger.sources.scratch import work_table
@@ -70,9 +71,12 @@ def start_upsert(
     rules = enricher.rules
 
     def write(batch: DataFrame, draft: Draft) -> None:
-        _upsert_newer(draft, CURRENT, latest_deliveries(batch, rules))
         rejected = batch.where(~is_accepted(rules)).withColumn("verdict", delivery_verdict(rules))
-        REJECTED.upsert(draft, rejected.distinct())
+        together(
+            batch.sparkSession,
+            lambda: _upsert_newer(draft, CURRENT, latest_deliveries(batch, rules)),
+            lambda: REJECTED.upsert(draft, rejected.distinct()),
+        )
 
     return publish_batches(deliveries, store, write, every)
 

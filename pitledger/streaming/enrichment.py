@@ -14,6 +14,7 @@ from pitledger.functions.measures import differs
 from pitledger.operators.lookup import lookup
 from pitledger.operators.updates import update_from
 from pitledger.plans.published import STAGING
+from pitledger.session import together
 from pitledger.sources.ranges import RangedTable, block_of, block_spans
 from pitledger.sources.schemas import DERIVED_COLUMNS, DERIVED_IDS, SCHEMAS
 from pitledger.sources.scratch import work_table
@@ -62,17 +63,23 @@ def start_enrichment(
     """
     enricher.lookups.prepare(skip=["dump_verdicts"])
 
-    def write(batch: DataFrame, draft: Draft) -> None:
-        verdicts = work_table(_verdicts(batch, draft, enricher))
-        news = DUMP_VERDICTS.upsert(draft, verdicts.where("is_new").drop("is_new"))
+    def write_movements(batch: DataFrame, draft: Draft, verdicts: DataFrame) -> None:
         rows = enricher.recompute(select_flagged(batch), verdicts).select(*_COLUMNS)
         if draft.has("movements"):
-            revised = _revised(draft, news, enricher)
+            revised = _revised(draft, verdicts.where("is_new"), enricher)
             restaged = select_flagged(batch).select("movement_id")
             rows = rows.unionByName(revised.join(restaged, "movement_id", "left_anti"))
         labelled = STAGING.upsert(draft, rows).dropna(subset="ore_waste")
         DUMP_MEMBERS.upsert(draft, labelled.select("dump_id", block_of("movement_id")).distinct())
 
+    def write(batch: DataFrame, draft: Draft) -> None:
+        verdicts = work_table(_verdicts(batch, draft, enricher))
+        together(
+            batch.sparkSession,
+            lambda: DUMP_VERDICTS.upsert(draft, verdicts.where("is_new").drop("is_new")),
+            lambda: write_movements(batch, draft, verdicts),
+        )
+
     return publish_batches(movements, store, write, every, _READ)
 
 
