@@ -182,15 +182,19 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the `.warc.gz` and `.warc` files in a folder, each file in one task.
 
     Returns `file`, `record_type`, `record_id`, the columns of a capture, and `payload_digest` as
-    stated, or else computed. Compressed files are streamed whatever their size; plain ones must
-    fit in memory. A malformed or truncated archive fails the job.
+    stated, or else computed. Files of any size are streamed, but plain ones cost a shuffle. A
+    malformed or truncated archive fails the job.
     """
 
-    def lines(pattern: str, **options: object) -> DataFrame:
-        text = spark.read.text(folder, pathGlobFilter=pattern, **options)
-        return text.select("_metadata.file_path", F.col("value").cast("binary"))
+    def lines(pattern: str, *others: Column) -> DataFrame:
+        text = spark.read.text(folder, pathGlobFilter=pattern, lineSep=_RECORD_START)
+        return text.select("_metadata.file_path", F.col("value").cast("binary"), *others)
 
-    chunks = lines("*.warc.gz", lineSep=_RECORD_START).union(lines("*.warc", wholetext=True))
+    # Spark splits a plain file, but only a reader from its start can tell where its records begin.
+    order = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("order")
+    plain = lines("*.warc", order).repartition("file_path")
+    rejoined = plain.sortWithinPartitions("file_path", "order").drop("order")
+    chunks = lines("*.warc.gz").union(rejoined)
     return map_partitions(chunks, _parse_files, _RECORD_FIELDS).withColumns(
         {
             "page_id": F.col("page_id").try_cast("long"),

@@ -24,7 +24,7 @@ from pitledger.llm.warc import (
 )
 from pitledger.llm.warc_format import REVISIT_PROFILE, digest_field, parse_records, record_bytes
 from tests.llm.corpus import FIELDS, sql_rows, write_corpus
-from tests.support.tables import frame, tuples
+from tests.support.tables import frame, settings, tuples
 
 # Half an hour before the tests' time zone changes its clocks.
 CAPTURED_AT = datetime(2024, 3, 10, 6, 30, tzinfo=UTC)
@@ -123,6 +123,16 @@ def test_archives_of_other_crawlers_are_deduplicated_across_files(spark, tmp_pat
     ]
 
 
+def test_a_plain_archive_that_spans_many_splits_is_read_in_order(spark, tmp_path):
+    inner = record_bytes({"WARC-Type": "resource"}, b"an archive within a payload")
+    payloads = [b"%d" % n + inner * (n % 9) for n in range(300)]
+    records = (record_bytes({"Page-ID": n}, payload) for n, payload in enumerate(payloads))
+    (tmp_path / "large.warc").write_bytes(b"".join(records))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "9001"}):
+        found = tuples(read_archives(spark, str(tmp_path)).select("page_id", "payload"))
+    assert found == list(enumerate(payloads))
+
+
 def test_archived_pages_match_their_definition(spark, samples, tmp_path):
     payloads = [BIG, BIG[1:] + "x", None, "", BIG + "x"]
     pages = [(number - 300, None, payloads[number % 5]) for number in range(600)]
