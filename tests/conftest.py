@@ -30,6 +30,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
             ),
             "spark.sql.shuffle.partitions": "8",
+            # Large memory pages, a class loader per session and checksum files slow tiny tasks.
+            "spark.buffer.pageSize": "2m",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             # A zone with daylight saving shows up any result that depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
