@@ -1,7 +1,8 @@
 """Tables partitioned by ranges of their key, of which a change rewrites only those it touches.
 
 An upsert is an anti join and a union over the touched partitions, written as new folders. All other
-partitions keep their files, and a reader has nothing to merge.
+partitions keep their files, and a reader has nothing to merge. The rows that survive in a touched
+partition are copied without a shuffle.
 
 A partition `key_range=<n>` holds the keys from n up to the next partition's. Where ranges start is
 drawn from the keys themselves, by their hashes, so ranges are of similar size whether ids are
@@ -15,6 +16,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +31,11 @@ from pitledger.sources.store import WRITE_COLUMN, Draft, State
 
 # A Spark setting that fixes the mean number of keys in a range.
 RANGE_KEYS_SETTING = "spark.pitledger.rangeKeys"
-# Without it, a small table gets a few small ranges, and ranges grow with the table up to a limit.
-_FEW_RANGES, _FEW_KEYS, _MANY_KEYS = 8, 2**11, 2**22
+# Without it, ranges grow with the square root of the table, between two limits.
+_ROOT_FACTOR, _FEW_KEYS, _MANY_KEYS = 32, 2**11, 2**22
+
+# Rows are written where they are read if that makes at most this many files per folder or task.
+_FEW_FILES = 4
 
 _RANGE, _LOWEST = "key_range", -(2**63)
 _BLOCK_BITS = 8
@@ -38,6 +43,13 @@ _BLOCK_BITS = 8
 _Step = Callable[[DataFrame], DataFrame]
 
 
+class _Rows(NamedTuple):
+    """Rows to write: some in any order, and some straight from a scan, perhaps in key order."""
+
+    loose: DataFrame
+    scanned: DataFrame | None = None
+
+
 def block_of(key: str) -> Column:
     """The `block` of neighbouring ids that holds a key.
 
@@ -106,17 +118,18 @@ class RangedTable:
         draft: Draft,
         rows: DataFrame,
         *,
+        unchanged: DataFrame | None = None,
         like: DataFrame | None = None,
         private: Sequence[str] = (),
         watch: _Step | None = None,
     ) -> None:
-        """Let the rows be the whole table.
+        """Let the rows, and any that come `unchanged` from a scan, be the whole table.
 
         Ranges are drawn from the keys of `like` if the rows are costly to compute twice. `watch`
         sees every row in the stage that writes it, where Spark counts a task only once.
         """
         _, cuts = self._survey(rows if like is None else like, [_LOWEST])
-        self._write(draft, rows, {_LOWEST, *cuts}, [], private, watch)
+        self._write(draft, _Rows(rows, unchanged), {_LOWEST, *cuts}, [], private, watch)
 
     def upsert(
         self,
@@ -132,12 +145,18 @@ class RangedTable:
         """
         changes = work_table(rows)
         added = changes if remove is None else changes.where(~remove.eqNullSafe(True))
-        key = F.struct(*self.key)
+        key, key_hash = F.struct(*self.key), f"xxhash64({', '.join(self.key)})"
+
+        def surviving(stored: DataFrame) -> DataFrame:
+            return lookup(stored, changes.select(key.alias("key")), {"key": key}, how="left_anti")
 
-        def merge(stored: DataFrame) -> DataFrame:
+        def merge(stored: DataFrame) -> _Rows:
             check_schema(self.name, added.schema, stored.schema)
-            others = lookup(stored, changes.select(key.alias("key")), {"key": key}, how="left_anti")
-            return others.unionByName(added, allowMissingColumns=True)
+            if fits_broadcast(changes) or not draft.has(self.name):
+                return _Rows(added, surviving(stored))
+            is_near = IdFilter.of(changes.selectExpr(f"{key_hash} AS id")).may_hold(key_hash)
+            near = added.unionByName(surviving(stored.where(is_near)), allowMissingColumns=True)
+            return _Rows(near, stored.where(~is_near))
 
         self._rewrite(draft, changes, merge, private)
         return added
@@ -146,8 +165,8 @@ class RangedTable:
         """Add rows to a table of totals, whose other columns are these aggregates by key."""
         changes = work_table(rows)
 
-        def merge(stored: DataFrame) -> DataFrame:
-            return stored.unionByName(changes).groupBy(*self.key).agg(*totals)
+        def merge(stored: DataFrame) -> _Rows:
+            return _Rows(stored.unionByName(changes).groupBy(*self.key).agg(*totals))
 
         self._rewrite(draft, changes, merge, ())
 
@@ -158,11 +177,12 @@ class RangedTable:
         after: DataFrame,
         changed: Column,
         *,
+        unchanged: DataFrame | None = None,
         like: DataFrame | None = None,
         private: Sequence[str] = (),
         watch: _Step | None = None,
     ) -> None:
-        """Publish `after`, which is all of `before` with some rows added or `changed`.
+        """Publish `after` and `unchanged`: all of `before`, with some rows added or `changed`.
 
         If `before` is this very table as published, only the ranges with a change are written.
         """
@@ -170,7 +190,7 @@ class RangedTable:
             self.upsert(draft, (watch(after) if watch else after).where(changed), private=private)
         else:
             like = before if like is None else like
-            self.replace(draft, after, like=like, private=private, watch=watch)
+            self.replace(draft, after, unchanged=unchanged, like=like, private=private, watch=watch)
 
     def is_published_as(self, state: State, rows: DataFrame) -> bool:
         """Whether the frame is a plain read of the table as it stands."""
@@ -242,7 +262,8 @@ class RangedTable:
         keys = rows.selectExpr(f"bigint({self._position}) AS position", f"{draw} AS draw")
         by_range = keys.groupBy(F.expr(_range_number("position", starts)))
         touched = by_range.agg(F.count("*"), F.min("draw")).collect()
-        growing = max(sum(n for _, n, _ in touched) // _FEW_RANGES, _FEW_KEYS * len(starts))
+        written = sum(count for _, count, _ in touched)
+        growing = max(_ROOT_FACTOR * math.isqrt(written), _FEW_KEYS * len(starts))
         setting = int(rows.sparkSession.conf.get(RANGE_KEYS_SETTING, "0"))
         chance = 1 / (self.spacing or setting or self.buckets * min(growing, _MANY_KEYS))
         cuts = []
@@ -252,7 +273,11 @@ class RangedTable:
         return [starts[number] for number, *_ in touched], cuts
 
     def _rewrite(
-        self, draft: Draft, changes: DataFrame, merge: _Step, private: Sequence[str]
+        self,
+        draft: Draft,
+        changes: DataFrame,
+        merge: Callable[[DataFrame], _Rows],
+        private: Sequence[str],
     ) -> None:
         """Replace the ranges that hold the keys of the changes by a `merge` of their rows."""
         touched, cuts = self._survey(changes, self._starts(draft))
@@ -264,7 +289,7 @@ class RangedTable:
     def _write(
         self,
         draft: Draft,
-        rows: DataFrame,
+        rows: _Rows,
         starts: set[int],
         kept: Sequence[str],
         private: Sequence[str],
@@ -272,8 +297,8 @@ class RangedTable:
     ) -> None:
         in_order, levels = sorted(starts), [_RANGE, *self.divided_by]
         start = F.expr(f"get({_literal(in_order)}, {_range_number(self._position, in_order)})")
-        # Unlike a repartition, a rebalance spreads a crowded range over several tasks.
-        laid_out = rows.withColumn(_RANGE, start).hint("rebalance", *levels)
+        ranged = (part.withColumn(_RANGE, start) for part in rows if part is not None)
+        laid_out = self._gathered(_Rows(*ranged), levels)
         laid_out = (watch(laid_out) if watch else laid_out).sortWithinPartitions(*levels, *self.key)
 
         def save(folder: str) -> None:
@@ -282,4 +307,19 @@ class RangedTable:
             else:
                 laid_out.write.partitionBy(*levels).parquet(folder)
 
-        draft.write(self.name, rows.schema, save, keep=kept, private=private)
+        draft.write(self.name, rows.loose.schema, save, keep=kept, private=private)
+
+    def _gathered(self, rows: _Rows, levels: Sequence[str]) -> DataFrame:
+        """All the rows, shuffled as far as it takes for each task to write into few folders."""
+        loose, scanned = rows
+        if scanned is not None and (fits_broadcast(scanned) or self._is_scattered(scanned, levels)):
+            loose, scanned = loose.unionByName(scanned, allowMissingColumns=True), None
+        # Unlike a repartition, a rebalance spreads a crowded range over several tasks.
+        loose = loose.hint("rebalance", *levels)
+        return loose if scanned is None else loose.unionByName(scanned, allowMissingColumns=True)
+
+    def _is_scattered(self, rows: DataFrame, levels: Sequence[str]) -> bool:
+        places = rows.select(F.spark_partition_id(), F.struct(*levels)).toDF("task", "folder")
+        counts = (F.count("*"), F.count_distinct("task"), F.count_distinct("folder"))
+        files, tasks, folders = places.distinct().agg(*counts).first()
+        return files > _FEW_FILES * max(tasks, folders * self.buckets)

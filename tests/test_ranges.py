@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,6 +18,7 @@ from tests.support.tables import (
     frame,
     physical_plan,
     recorded_reads,
+    recorded_writes,
     settings,
     tuples,
 )
@@ -70,6 +72,28 @@ def test_a_small_change_opens_and_rewrites_only_its_ranges(spark, filled):
         TABLE.read(filled.latest(), among=filled.read("t").select("v"))
 
 
+def test_a_scattered_hundredth_shuffles_little_of_the_table(spark, filled, capsys):
+    changes = spark.range(0, 20_000, 100).selectExpr("id AS k", "'new' AS v")
+    with settings(spark, NO_BROADCAST), recorded_writes() as written, filled.publish("b") as draft:
+        TABLE.upsert(draft, changes)
+        (rewrite,) = (rows for path, rows in written.items() if path.startswith(filled.root))
+        # All ranges are rewritten, but for two that lie between changed keys.
+        assert rewrite.toArrow().num_rows > 19_800
+        rewrite.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([^)]*)", capsys.readouterr().out)
+    assert 0 < sum(map(float, shuffled)) < 20_000 / 20
+    assert tuples(filled.read("t").groupBy("v").count()) == [("new", 200), ("old", 19_800)]
+
+
+@pytest.mark.parametrize("key", ["id", "id % 1000 * 20 + id div 1000"], ids=["sorted", "scattered"])
+def test_scanned_rows_make_few_files_in_any_order(spark, store, key):
+    rows = spark.range(0, 20_000, numPartitions=20).selectExpr(f"{key} AS k")
+    with settings(spark, NO_BROADCAST), store.publish("base") as draft:
+        TABLE.replace(draft, rows.limit(0), unchanged=rows, like=rows)
+    assert len(store.read("t").inputFiles()) <= 20 + len(store.folders()["t"])
+    assert store.read("t").distinct().count() == 20_000
+
+
 def test_syncing_rows_that_are_stored_already_rewrites_nothing(spark, filled):
     before = set(filled.folders()["t"])
     value = "CASE WHEN id = 5 THEN 'new' WHEN id < 20000 THEN 'old' END AS v"
