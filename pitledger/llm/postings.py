@@ -9,10 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pitledger.llm.blocks import text_bytes
+from pitledger.llm.blocks import in_blocks, text_bytes
 
 # Texts are counted in batches of about this size. Larger ones repeat fewer terms in their output;
-# the working arrays are about ten times as large.
+# the working arrays are some five times as large.
 BATCH_BYTES = 2**24
 
 # An alphabet lower-cases A-Z, keeps all that is not ASCII, and blanks what cannot be in a term.
@@ -53,6 +53,16 @@ def split_terms(texts: pa.Array, alphabet: bytes) -> tuple[pa.Array, np.ndarray]
     return pieces.values.filter(is_term), pc.list_parent_indices(pieces).filter(is_term).to_numpy()
 
 
+def _encoded_terms(texts: pa.Array, alphabet: bytes) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All terms in order, and how many each text has. Splitting by blocks keeps copies small."""
+    found, lengths = [], []
+    for block in in_blocks([pa.record_batch([texts], ["text"])]):
+        terms, owners = split_terms(block["text"], alphabet)
+        found.append(terms.cast(pa.string()))
+        lengths.append(np.bincount(owners, minlength=len(block)))
+    return pa.chunked_array(found).dictionary_encode().combine_chunks(), np.concatenate(lengths)
+
+
 @dataclass(frozen=True)
 class Postings:
     """How often each term of a `vocabulary` occurs in each text, in order of term and text."""
@@ -66,9 +76,12 @@ class Postings:
 
     @classmethod
     def of(cls, texts: pa.Array, alphabet: bytes) -> Postings:
-        found, owners = split_terms(texts, alphabet)
-        encoded = found.dictionary_encode()
-        pairs = encoded.indices.to_numpy().astype(np.int64) << 32 | owners
-        pairs, counts = np.unique(pairs, return_counts=True)
-        lengths = np.bincount(owners, minlength=len(texts))
-        return cls(encoded.dictionary, pairs >> 32, pairs & 0xFFFFFFFF, counts, lengths)
+        """Count one or more texts without nulls."""
+        encoded, lengths = _encoded_terms(texts, alphabet)
+        pairs = np.left_shift(encoded.indices.to_numpy(), 32, dtype=np.int64)
+        pairs |= np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
+        pairs.sort()
+        bounds = run_bounds(pairs)
+        pairs = pairs[bounds[:-1]]
+        terms, numbers = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
+        return cls(encoded.dictionary, terms, numbers, np.diff(bounds), lengths)
