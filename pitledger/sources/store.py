@@ -91,7 +91,7 @@ class State:
         """One plain Parquet scan of a table's folders."""
         schema = StructType.fromJson(table.schema) if private else table.public_schema()
         if not table.parts:
-            return self.spark.range(0).select().to(schema).limit(0)
+            return self.spark.range(1).where(F.lit(False)).select().to(schema)
         reader = self.spark.read.schema(StructType(list(schema)).add(WRITE_COLUMN, "string"))
         folders = self._folders(table).values()
         rows = reader.option("basePath", f"{self.root}/{table.location}").parquet(*folders)

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pitledger.sources.schemas import SCHEMAS
+from pitledger.sources.store import WRITE_COLUMN
 
 # Rows are tuples in column order, or dicts whose absent columns are null.
 Rows = Sequence[tuple | dict]
@@ -90,6 +91,9 @@ def recorded_writes() -> Iterator[dict[str, DataFrame]]:
 
     def record(writer: DataFrameWriter, path: str, *args, **options) -> None:
         frames[path] = writer._df
+        if WRITE_COLUMN in path:
+            # A job's input may be in the catalog only during the write, so it is planned now.
+            writer._df._jdf.queryExecution().executedPlan()
         parquet(writer, path, *args, **options)
 
     with pytest.MonkeyPatch.context() as patch:
