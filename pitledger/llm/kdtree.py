@@ -8,16 +8,24 @@ from dataclasses import dataclass
 import numpy as np
 
 
+def ranked_within(rows: np.ndarray, costs: np.ndarray, ranks: slice) -> np.ndarray:
+    """The positions that have the given ranks by cost within their row. Ties keep their order."""
+    order = np.lexsort((costs, rows))
+    rank = np.arange(len(rows)) - np.searchsorted(rows[order], rows[order])
+    return order[(ranks.start <= rank) & (rank < ranks.stop)]
+
+
 @dataclass(frozen=True)
 class KdTree:
     """Node n splits along `axes[n]` at `cuts[n]` into the nodes 2n + 1 and 2n + 2.
 
-    Each leaf has a row in `low` and `high`, the corners of its box, and one in `members`: the
-    numbers of its points, padded with -1.
+    Along that axis, its box lies between the two ends in `extents[n]`. Each leaf has a row in `low`
+    and `high`, the corners of its box, and one in `members`: its points' numbers, padded with -1.
     """
 
     axes: np.ndarray
     cuts: np.ndarray
+    extents: np.ndarray
     low: np.ndarray
     high: np.ndarray
     members: np.ndarray
@@ -30,12 +38,13 @@ class KdTree:
             leaves *= 2
         everywhere = np.full(points.shape[1], np.inf)
         nodes = deque([(np.arange(len(points)), -everywhere, everywhere)])
-        axes, cuts = [], []
+        axes, cuts, extents = [], [], []
         while len(nodes) < leaves:
             held, low, high = nodes.popleft()
             axes.append(axis := points[held].var(axis=0).argmax())
             left, right = np.array_split(held[points[held, axis].argsort(kind="stable")], 2)
             cuts.append(cut := points[right[0], axis])
+            extents.append((low[axis], high[axis]))
             on_axis = np.arange(len(low)) == axis
             nodes.append((left, low, np.where(on_axis, cut, high)))
             nodes.append((right, np.where(on_axis, cut, low), high))
@@ -43,7 +52,7 @@ class KdTree:
         members = np.full((leaves, max(map(len, held))), -1)
         for leaf, numbers in enumerate(held):
             members[leaf, : len(numbers)] = numbers
-        return cls(np.array(axes, int), np.array(cuts), np.array(low), np.array(high), members)
+        return cls(np.array(axes, int), *map(np.array, (cuts, extents, low, high)), members)
 
     def __len__(self) -> int:
         return len(self.members)
@@ -55,15 +64,26 @@ class KdTree:
             nodes = 2 * nodes + 1 + (points[rows, self.axes[nodes]] >= self.cuts[nodes])
         return nodes - len(self.cuts)
 
-    def leaf_distances(self, points: np.ndarray) -> np.ndarray:
-        """The squared distance from each point to the box of each leaf."""
-        distances = np.zeros((len(points), len(self)))
-        for along, low, high in zip(points.T, self.low.T, self.high.T, strict=True):
-            distances += (along[:, None] - along[:, None].clip(low, high)) ** 2
-        return distances
+    def nearest_leaves(
+        self, points: np.ndarray, reach: np.ndarray, count: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each point's `count` nearest leaves among those within its `reach`, a squared distance.
 
-    def leaves_by_distance(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each point, all leaves from near to far, and the squared distance to their boxes."""
-        distances = self.leaf_distances(points)
-        order = distances.argsort(axis=1, kind="stable")
-        return order, np.take_along_axis(distances, order, axis=1)
+        Returns the numbers of points, rising, their leaves from near to far, and the squared
+        distances to the leaves' boxes. Ties go to the lower leaf. A node is exactly as far as its
+        nearest leaf, so no more than `count` nodes of a level are followed.
+        """
+        rows = np.flatnonzero(reach >= 0)
+        nodes, distances = np.zeros(len(rows), int), np.zeros(len(rows))
+        for level in range(1, len(self).bit_length()):
+            along, cuts = points[rows, self.axes[nodes]], self.cuts[nodes]
+            outside = along - along.clip(*self.extents[nodes].T)
+            is_far = np.column_stack([along >= cuts, along < cuts])
+            both = distances[:, None] + is_far * ((along - cuts) ** 2 - outside**2)[:, None]
+            due, sides = np.nonzero(both <= reach[rows, None])
+            rows, nodes, distances = rows[due], 2 * nodes[due] + 1 + sides, both[due, sides]
+            if 2**level > count:
+                kept = np.sort(ranked_within(rows, distances, slice(0, count)))
+                rows, nodes, distances = rows[kept], nodes[kept], distances[kept]
+        order = np.lexsort((distances, rows))
+        return rows[order], nodes[order] - len(self.cuts), distances[order]

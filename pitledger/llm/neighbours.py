@@ -9,15 +9,17 @@ products become distances by the extra coordinate of Bachrach et al. (2014).
 That coordinate swamps the others where norms differ much, so vectors are divided into *bands* of
 similar norm, each scaled by its own longest (Yan et al., "Norm-Ranging LSH", 2018). The top of each
 band's tree is fitted on a bounded sample, and the leaves, the *cells*, partition all vectors.
-Queries visit their most promising cell, then ever more cells, and carry their k-th best score
-along. A task holds a bounded part of one cell and a bounded block of its visitors.
+Queries descend to their most promising cell, then to ever more cells, and carry their k-th best
+score along. A task holds a bounded part of one cell, and streams a block of its visitors past it.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitledger.llm.blocks import as_lists, map_partitions
-from pitledger.llm.kdtree import KdTree
+from pitledger.llm.kdtree import KdTree, ranked_within
+from pitledger.llm.postings import in_batches, run_bounds
 from pitledger.operators.lookup import lookup
 from pitledger.sources.scratch import work_table
 
@@ -41,6 +44,8 @@ _ROUNDING = 1e-9
 _NORM_STEPS = 8
 
 _FOUND = "query_id long, vec_id long, score double"
+# What one search takes: a part of a cell's points, and a block of its visitors.
+_TILE = ("cell", "part", "block")
 
 
 @dataclass(frozen=True)
@@ -53,9 +58,10 @@ class SearchRules:
     seed: int = 1
     # The top of the tree is fitted on at most this many vectors. Every vector is indexed.
     sample_rows: int = 2**16
-    # About how many vectors make a cell, and how many visitors a task takes at a time.
+    # About how many vectors make a cell, and how many visitors share one copy of it. Visitors are
+    # streamed, so the latter bounds a task's time and not its memory.
     cell_rows: int = 8192
-    block_rows: int = 4096
+    block_rows: int = 2**17
 
 
 DEFAULT_SEARCH_RULES = SearchRules()
@@ -126,12 +132,25 @@ class _Bands:
             cells[bands == band] += self.trees[band].locate(points[bands == band])
         return cells
 
-    def promises(self, queries: np.ndarray, space: _Space) -> np.ndarray:
-        """For each query and cell, the highest score that the stopping test allows there."""
-        origins = space.project_queries(queries)
-        gaps = np.hstack([tree.leaf_distances(origins) for tree in self.trees]) - _ROUNDING
-        ceilings = np.outer(np.linalg.norm(queries, axis=1), self.cell_norms())
-        return ceilings * (1 - gaps / (2 * space.stretch))
+    def promising_cells(
+        self, queries: np.ndarray, floors: np.ndarray, space: _Space, wave: slice
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of queries, rising, with the cells of the wave that may hold their floor score.
+
+        A query ranks cells by their promise, the highest score that the stopping test allows there.
+        """
+        origins, lengths = space.project_queries(queries), np.linalg.norm(queries, axis=1)
+        found, first_cell = [], 0
+        for norm, tree in zip(self.norms, self.trees, strict=True):
+            ceilings = lengths * norm
+            reach = space.reach(floors, ceilings)
+            rows, leaves, gaps = tree.nearest_leaves(origins, reach, wave.stop)
+            promises = ceilings[rows] * (1 - (gaps - _ROUNDING) / (2 * space.stretch))
+            found.append((rows, first_cell + leaves, promises))
+            first_cell += len(tree)
+        rows, cells, promises = map(np.concatenate, zip(*found, strict=True))
+        chosen = ranked_within(rows, -promises, wave)
+        return rows[chosen], cells[chosen]
 
 
 def _band_norms(usable: DataFrame, cell_rows: int) -> np.ndarray:
@@ -167,7 +186,7 @@ class _Walk:
 
     def __init__(self, visits: pa.RecordBatch, space: _Space, k: int) -> None:
         self.space = space
-        self.own_ids = visits["query_id"].to_numpy()
+        self.own_ids = visits["vec_id"].to_numpy()
         self.queries = space.matrix(visits["vector"])
         self.origins = space.project_queries(self.queries)
         self.ceilings = space.ceilings(self.queries)
@@ -206,23 +225,35 @@ class _Walk:
         self.floors[changed] = np.maximum(self.floors[changed], scores[best[:, -1]])
 
 
-def _search_cell(points: pa.Table, visits: pa.Table, space: _Space, k: int) -> Iterator[tuple]:
+def _search_cell(
+    points: pa.RecordBatch, visits: Iterable[pa.RecordBatch], space: _Space, k: int
+) -> Iterator[tuple]:
     """Walk the kd-tree of some points from near to far. A wave's visitors share a leaf's work."""
     ids, vectors = points["vec_id"].to_numpy(), space.matrix(points["vector"])
     projected = space.project_points(vectors)
     tree = KdTree.build(projected, _LEAF_SIZE)
     members = (padded[padded >= 0] for padded in tree.members)
     contents = [(ids[held], projected[held], vectors[held]) for held in members]
-    for group in visits.combine_chunks().to_batches(_WORKING_SET // _LEAF_SIZE):
-        walk = _Walk(group, space, k)
-        order, distances = tree.leaves_by_distance(walk.origins)
-        for wave in _waves(len(tree)):
-            due = distances[:, wave] <= walk.reach(slice(None))
-            rows, leaves = due.nonzero()[0], order[:, wave][due]
-            for leaf in np.unique(leaves):
-                walk.meet(rows[leaves == leaf], *contents[leaf])
-        found = walk.scores > -np.inf
-        yield walk.own_ids[found.nonzero()[0]], walk.ids[found], walk.scores[found]
+    for batch in in_batches(visits, _WORKING_SET):
+        for group in pa.table(batch).to_batches(_WORKING_SET // _LEAF_SIZE):
+            walk = _Walk(group, space, k)
+            for wave in _waves(len(tree)):
+                reach = walk.reach(slice(None)).ravel()
+                rows, leaves, distances = tree.nearest_leaves(walk.origins, reach, wave.stop)
+                due = ranked_within(rows, distances, wave)
+                rows, leaves = rows[due], leaves[due]
+                for leaf in np.unique(leaves):
+                    walk.meet(rows[leaves == leaf], *contents[leaf])
+            found = walk.scores > -np.inf
+            yield walk.own_ids[found.nonzero()[0]], walk.ids[found], walk.scores[found]
+
+
+def _sides(blocks: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Cut sorted rows into pieces, each labelled with its tile and whether it holds visitors."""
+    for rows in blocks:
+        *tiles, is_visitor = (np.asarray(rows[name]) for name in (*_TILE, "is_visitor"))
+        for first, end in pairwise(run_bounds(*tiles, is_visitor)):
+            yield (tuple(column[first] for column in tiles), is_visitor[first]), rows[first:end]
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -314,18 +345,15 @@ class ProjectionIndex:
     def _route(self, queries: DataFrame, wave: slice) -> DataFrame:
         """A row per query and `cell` of the wave, counted from its best, that is in reach."""
         space, top = self.space, self.top
-        abreast = max(1, _WORKING_SET // len(top))
+        abreast = max(1, _WORKING_SET // min(len(top), wave.stop * len(top.trees)))
 
         def route(blocks: Iterator[pa.RecordBatch]) -> Iterator[list]:
             for block in blocks:
                 for group in pa.table(block).to_batches(abreast):
-                    vectors = space.matrix(group["vector"])
-                    promises = top.promises(vectors, space)
-                    cells = np.argsort(-promises, axis=1, kind="stable")[:, wave]
-                    floors = group["floor"].to_numpy()[:, None]
-                    due = np.take_along_axis(promises, cells, axis=1) >= floors
-                    bounds = np.r_[0, due.sum(axis=1).cumsum()]
-                    yield [*group.columns, as_lists(bounds, cells[due])]
+                    vectors, floors = space.matrix(group["vector"]), group["floor"].to_numpy()
+                    rows, cells = top.promising_cells(vectors, floors, space, wave)
+                    bounds = np.searchsorted(rows, np.arange(len(group) + 1))
+                    yield [*group.columns, as_lists(bounds, cells)]
 
         queries = queries.withColumn("floor", F.coalesce("floor", F.lit(-math.inf)))
         schema = queries.withColumn("cell", F.lit(None).cast("array<long>")).schema
@@ -341,26 +369,27 @@ class ProjectionIndex:
         parts = shares(self.points, 2 * self.rules.cell_rows, "parts")
         layout = work_table(parts.join(shares(visits, self.rules.block_rows, "blocks"), "cell"))
         points = self.points.join(F.broadcast(layout), "cell").selectExpr(
-            "cell AS home",
             "pmod(xxhash64(vec_id), parts) AS part",
             "explode(sequence(0, blocks - 1)) AS block",
-            "vec_id",
-            "vector",
+            *("cell", "false AS is_visitor", "vec_id", "vector"),
         )
         visitors = visits.join(F.broadcast(layout), "cell").selectExpr(
             "explode(sequence(0, parts - 1)) AS part",
             "pmod(xxhash64(query_id), blocks) AS block",
-            *visits.columns,
+            *("cell", "true AS is_visitor", "query_id AS vec_id", "vector", "floor"),
         )
         space, norms = self.space, self.top.cell_norms()
 
-        def search(points: pa.Table, visitors: pa.Table) -> pa.Table:
-            finds = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-            if len(points):
-                band = replace(space, largest_norm=norms[points["home"][0].as_py()])
-                finds += _search_cell(points.sort_by("vec_id"), visitors, band, k)
-            columns = map(np.concatenate, zip(*finds, strict=True))
-            return pa.table(list(columns), ["query_id", "vec_id", "score"])
-
-        tiles = points.groupBy("home", "part", "block")
-        return tiles.cogroup(visitors.groupBy("cell", "part", "block")).applyInArrow(search, _FOUND)
+        def search(blocks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            home = held = None
+            for (tile, is_visitor), pieces in groupby(_sides(blocks), itemgetter(0)):
+                rows = map(itemgetter(1), pieces)
+                if not is_visitor:
+                    home, held = tile, pa.concat_batches(list(rows))
+                elif tile == home:
+                    band = replace(space, largest_norm=norms[tile[0]])
+                    yield from _search_cell(held, rows, band, k)
+
+        tiles = points.unionByName(visitors, allowMissingColumns=True).repartition(*_TILE)
+        in_order = tiles.sortWithinPartitions(*_TILE, "is_visitor", "vec_id")
+        return map_partitions(in_order, search, _FOUND)

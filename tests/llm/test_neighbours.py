@@ -28,6 +28,7 @@ def recall(found: list[tuple], vectors: np.ndarray, k: int) -> float:
         _, _, ids, given = zip(*found[number * k : (number + 1) * k], strict=True)
         assert given == pytest.approx(scores[list(ids)], rel=1e-12)
         assert list(np.lexsort((ids, np.negative(given)))) == list(range(k))
+        assert len(set(ids)) == k
         hits += len(set(ids) & set(np.argsort(-scores, kind="stable")[:k]))
     return hits / k / len(queries)
 
@@ -44,12 +45,37 @@ def test_no_point_is_nearer_than_the_box_of_its_leaf():
     assert sorted(tree.members[tree.members >= 0]) == list(range(333))
     homes = tree.locate(points)
     assert ((tree.low[homes] <= points) & (points <= tree.high[homes])).all()
-    for origin, leaves, distances in zip(origins, *tree.leaves_by_distance(origins), strict=True):
+    _, *found = tree.nearest_leaves(origins, np.full(20, np.inf), len(tree))
+    by_origin = (column.reshape(20, len(tree)) for column in found)
+    for origin, leaves, distances in zip(origins, *by_origin, strict=True):
         assert list(distances) == sorted(distances)
         for members, distance in zip(tree.members[leaves], distances, strict=True):
             assert ((points[members[members >= 0]] - origin) ** 2).sum(axis=1).min() >= distance
 
 
+@pytest.mark.parametrize("count", [1, 3, 8, 1000])
+def test_descending_finds_the_leaves_that_measuring_all_would(count):
+    dice = np.random.default_rng(5)
+    # Whole numbers give exact distances, and many ties.
+    points, origins = (dice.integers(-6, 7, (size, 4)).astype(float) for size in (2000, 60))
+    tree, reach = KdTree.build(points, 10), dice.choice([-1, 0, 4, 30, np.inf], 60)
+    wanted = []
+    for row, origin in enumerate(origins):
+        gaps = ((origin - origin.clip(tree.low, tree.high)) ** 2).sum(axis=1)
+        nearest = np.argsort(gaps, kind="stable")[:count]
+        wanted += [(row, leaf, gaps[leaf]) for leaf in nearest if gaps[leaf] <= reach[row]]
+    assert list(zip(*tree.nearest_leaves(origins, reach, count), strict=True)) == wanted
+
+
+def test_a_crowd_of_visitors_streams_past_one_cell(spark):
+    dice = np.random.default_rng(6)
+    points, queries = (dice.normal(size=(size, 16)).astype(np.float32) for size in (5, 30_000))
+    index = ProjectionIndex.build(embeddings(spark, enumerate(points.tolist())))
+    found = tuples(index.search(embeddings(spark, enumerate(queries.tolist(), 5)), 5))
+    wanted = np.argsort(-queries.astype(float) @ points.astype(float).T)
+    assert [vec_id for _, _, vec_id, _ in found] == wanted.ravel().tolist()
+
+
 @pytest.mark.parametrize("shape", ["random", "clustered", "uneven norms", "a third alike"])
 def test_recall_against_brute_force(spark, shape):
     dice = np.random.default_rng(2)
