@@ -18,6 +18,7 @@ from pitledger.plans.archive import (
     restore_archived_dumps,
     restore_steps,
 )
+from pitledger.plans.audit import Audit, with_outcome
 from pitledger.plans.corrections import correct_ledger
 from pitledger.plans.enrich import carry_over, enrichment_steps
 from pitledger.plans.job import run_job
@@ -124,6 +125,15 @@ def test_a_second_run_on_the_written_tables_changes_nothing_but_the_audit(import
     assert tuples(audits) == [("first", 31, True), ("second", 31, False)]
 
 
+def test_the_audit_counts_again_if_its_observation_never_arrives(spark, tables, tmp_path):
+    with_outcome(Enricher(tables).enrich(keep_stored=True)).write.parquet(f"{tmp_path}/rows")
+    rows, heard, unheard = spark.read.parquet(f"{tmp_path}/rows"), Audit(), Audit(patience=0.1)
+    heard.watch(rows).write.parquet(f"{tmp_path}/written")
+    unheard.watch(rows)
+    counted = tuples(unheard.steps(spark))
+    assert counted == tuples(heard.steps(spark)) and any(changed for *_, changed in counted)
+
+
 def test_an_empty_staging_table_is_audited_as_zeros_in_every_run(spark, empty_mine, store):
     given = Tables.from_folder(spark, empty_mine)
     for _ in range(2):
