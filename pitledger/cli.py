@@ -7,7 +7,7 @@ import inspect
 import logging
 import tomllib
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,7 @@ from pitledger.models.payloads import estimate_missing_payloads
 from pitledger.models.voids import predict_voided_dumps
 from pitledger.plans.archive import archive_steps, restore_steps
 from pitledger.plans.backfill import backfill_steps
+from pitledger.plans.closing import close_period
 from pitledger.plans.corrections import correct_ledger
 from pitledger.plans.duplicates import MERGED_TABLES, deduplication_steps
 from pitledger.plans.enrich import carry_over, enrichment_steps
@@ -130,6 +131,10 @@ def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
     correct_ledger(store, store.as_of(args.old_run), store.as_of(args.new_run))
 
 
+def _close(spark: SparkSession, args: argparse.Namespace) -> None:
+    close_period(Store(spark, args.output), args.before, args.rules, args.run_id)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     table, start = STREAMS[args.name]
     rows = read_stream(spark, table_path(args.input, table), table, args.files_per_batch)
@@ -195,6 +200,12 @@ def _parser() -> argparse.ArgumentParser:
     correct.add_argument("new_run", help="the run whose ledger is to stand")
     correct.add_argument("--output", required=True, help="folder that both runs published to")
     correct.set_defaults(action=_correct, name="correct")
+    close = commands.add_parser("close", help="Settle the booked movements of a past period.")
+    close.add_argument("before", type=date.fromisoformat, help="the first date to stay open")
+    close.add_argument("--output", required=True, help="folder that the ledger was published to")
+    close.add_argument("--rules", type=_load_rules, default=DEFAULT_RULES, help="TOML settings")
+    close.add_argument("--run-id", help="a run id is published only once, so retries are safe")
+    close.set_defaults(action=_close, name="close")
     return parser
 
 
