@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrame
 
+from pitledger import Tables
 from pitledger.operators.lookup import fits_broadcast
+from pitledger.plans.incremental import advance
 from pitledger.sources.ranges import RangedTable
 from pitledger.sources.scratch import work_table
 from tests.support.tables import physical_plan, recorded_writes, settings, tuples
@@ -43,3 +45,21 @@ def test_the_keys_of_a_large_change_do_not_pass_through_the_driver(spark, wide):
         plans = "".join(map(physical_plan, [asked, *written.values()]))
     assert "Broadcast" not in plans and "Subquery" not in plans
     assert versions(wide.read("t")) == [(1, 4000), (2, 10_000)]
+
+
+def test_an_incremental_release_looks_only_at_the_changed_movements(
+    spark, small_mine, store, monkeypatch
+):
+    offered, sync = {}, RangedTable.sync
+
+    def record(table, draft, rows, *, remove) -> None:
+        offered[table.name] = tuples(rows.select("movement_id"))
+        sync(table, draft, rows, remove=remove)
+
+    monkeypatch.setattr(RangedTable, "sync", record)
+    advance(store, Tables.from_folder(spark, small_mine), release=True)
+    changed = tuples(store.read("changed_movements").select("movement_id"))
+    assert changed and offered == {"ledger": changed, "held": changed}
+    decided = store.read("ledger").select("movement_id").union(store.read("held")[["movement_id"]])
+    flagged = store.read("movements").where("is_required = 1").select("movement_id")
+    assert tuples(decided) == tuples(flagged)
