@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import DataFrame
 
 from pitledger import Tables
-from pitledger.operators.lookup import fits_broadcast
+from pitledger.operators.lookup import derive, fits_broadcast, lookup
 from pitledger.plans.incremental import advance
 from pitledger.sources.ranges import RangedTable
 from pitledger.sources.scratch import work_table
-from tests.support.tables import physical_plan, recorded_writes, settings, tuples
+from tests.support.tables import NO_BROADCAST, physical_plan, recorded_writes, settings, tuples
 
 TABLE = RangedTable("t", ("movement_id",))
 FEW_BYTES = {"spark.sql.autoBroadcastJoinThreshold": "16k"}
@@ -63,3 +63,17 @@ def test_an_incremental_release_looks_only_at_the_changed_movements(
     decided = store.read("ledger").select("movement_id").union(store.read("held")[["movement_id"]])
     flagged = store.read("movements").where("is_required = 1").select("movement_id")
     assert tuples(decided) == tuples(flagged)
+
+
+def test_rows_are_sorted_by_their_inputs_only_if_a_task_could_not_hash_these(spark):
+    table = spark.range(5).selectExpr("string(id) AS name", "id AS found")
+
+    def resolved(count: int) -> DataFrame:
+        rows = spark.range(count).selectExpr("string(id) AS name")
+        inputs, on = {"_name": rows.name}, {"name": "_name"}
+        return derive(rows, inputs, lambda keys: lookup(keys, table, on), ["found"], [table])
+
+    with settings(spark, NO_BROADCAST):
+        assert "ShuffledHashJoin [struct(" in physical_plan(resolved(10**6))
+        assert "SortMergeJoin [struct(" in physical_plan(resolved(10**12))
+        assert [found for _, found in tuples(resolved(6))] == [0, 1, 2, 3, 4, None]
