@@ -6,11 +6,21 @@ import pytest
 from pyspark.sql import DataFrame
 
 from pitledger import Tables
+from pitledger.enrichment.enricher import Enricher
 from pitledger.operators.lookup import derive, fits_broadcast, lookup
 from pitledger.plans.incremental import advance
+from pitledger.plans.repair import sure_aliases
 from pitledger.sources.ranges import RangedTable
 from pitledger.sources.scratch import work_table
-from tests.support.tables import NO_BROADCAST, physical_plan, recorded_writes, settings, tuples
+from tests.support.small_mine import SMALL_MINE, movement
+from tests.support.tables import (
+    NO_BROADCAST,
+    physical_plan,
+    recorded_writes,
+    settings,
+    tuples,
+    write_tables,
+)
 
 TABLE = RangedTable("t", ("movement_id",))
 FEW_BYTES = {"spark.sql.autoBroadcastJoinThreshold": "16k"}
@@ -77,3 +87,28 @@ def test_rows_are_sorted_by_their_inputs_only_if_a_task_could_not_hash_these(spa
         assert "ShuffledHashJoin [struct(" in physical_plan(resolved(10**6))
         assert "SortMergeJoin [struct(" in physical_plan(resolved(10**12))
         assert [found for _, found in tuples(resolved(6))] == [0, 1, 2, 3, 4, None]
+
+
+@pytest.fixture(scope="module")
+def two_routes(tmp_path_factory) -> str:
+    """Many loads from one stockpile, half of them to a mistyped destination."""
+    loads = [movement(number, "SP1", "DUMQ1" if number % 2 else "OPF1") for number in range(200)]
+    return write_tables(tmp_path_factory.mktemp("two_routes"), SMALL_MINE | {"movements": loads})
+
+
+@pytest.fixture
+def routed(monkeypatch) -> list[int]:
+    """How many rows each call of `Enricher.route` is given."""
+    counts, route = [], Enricher.route
+
+    def record(enricher: Enricher, rows: DataFrame) -> DataFrame:
+        counts.append(rows.count())
+        return route(enricher, rows)
+
+    monkeypatch.setattr(Enricher, "route", record)
+    return counts
+
+
+def test_the_repair_resolves_each_spelling_once(spark, two_routes, routed):
+    aliases = sure_aliases(Enricher.from_folder(spark, two_routes))
+    assert tuples(aliases) == [("dumq1", "DUMP1", "typo")] and routed == [3]
