@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitledger import Tables
 from pitledger.enrichment.enricher import Enricher
@@ -112,3 +115,13 @@ def routed(monkeypatch) -> list[int]:
 def test_the_repair_resolves_each_spelling_once(spark, two_routes, routed):
     aliases = sure_aliases(Enricher.from_folder(spark, two_routes))
     assert tuples(aliases) == [("dumq1", "DUMP1", "typo")] and routed == [3]
+
+
+def test_a_sync_compares_rows_in_the_order_of_their_plain_keys(spark, wide):
+    rows = wide_rows(spark, 0, 9000, 1).union(wide_rows(spark, 9000, 11_000, 2))
+    with settings(spark, NO_BROADCAST), recorded_writes() as written, wide.publish("sync") as draft:
+        TABLE.sync(draft, rows, remove=F.col("movement_id") < 10)
+        plans = "".join(map(physical_plan, written.values()))
+    first_keys = re.findall(r"SortMergeJoin \[([\w(]+)", plans)
+    assert set(first_keys) == {"coalesce(movement_id"}
+    assert versions(wide.read("t")) == [(1, 8990), (2, 2000)]
