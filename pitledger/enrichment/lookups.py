@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from pitledger.config import Rules
 from pitledger.enrichment import equipment, locations, material, shifts, spotting, units, zones
-from pitledger.operators.lookup import lookup
+from pitledger.operators.lookup import bulk_lookup, lookup
 from pitledger.session import side_by_side
 from pitledger.sources.scratch import work_table
 from pitledger.sources.store import Draft, State
@@ -107,9 +107,10 @@ class Lookups:
         profiles = tables.units.selectExpr("unit_id", "type_code AS source_type")
         if category:
             categories = units.source_categories(tables.unit_attrs, tables.vocab, self._rules)
-            profiles = lookup(profiles, categories, "unit_id")
+            profiles = bulk_lookup(profiles, categories, "unit_id")
         if pit:
-            profiles = lookup(profiles, units.ancestors(tables.units).drop("bench_id"), "unit_id")
+            pits = units.ancestors(tables.units).drop("bench_id")
+            profiles = bulk_lookup(profiles, pits, "unit_id")
         return profiles
 
     @_preparable
@@ -118,7 +119,7 @@ class Lookups:
         profiles = self._destinations().selectExpr("unit_id", "type_code AS dest_type")
         if category:
             categories = units.dest_categories(tables.unit_attrs, tables.vocab, self._rules)
-            profiles = lookup(profiles, categories, "unit_id")
+            profiles = bulk_lookup(profiles, categories, "unit_id")
         if crusher:
             profiles = lookup(profiles, units.hopper_crushers(tables.units, self._rules), "unit_id")
         return profiles

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitledger.config import Rules
 from pitledger.enrichment.vocabulary import family_by_name, with_entry
 from pitledger.functions.text import matches
-from pitledger.operators.lookup import lookup, smallest_per_key
+from pitledger.operators.lookup import bulk_lookup, lookup, smallest_per_key
 
 
 def of_types(units: DataFrame, type_codes: tuple[int, ...]) -> DataFrame:
@@ -23,7 +23,7 @@ def ancestors(units: DataFrame) -> DataFrame:
     climbed = units.select("unit_id", F.col("parent_id").alias("bench_id"))
     for child, parent in (("bench_id", "pit_id"), ("pit_id", "operation_id")):
         parents = units.select("unit_id", F.col("parent_id").alias(parent))
-        climbed = lookup(climbed, parents, {"unit_id": child}, how="inner")
+        climbed = bulk_lookup(climbed, parents, {"unit_id": child}, how="inner")
     return climbed
 
 

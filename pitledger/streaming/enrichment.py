@@ -11,7 +11,7 @@ from pitledger.enrichment.enricher import Enricher
 from pitledger.enrichment.material import material_label
 from pitledger.enrichment.scope import select_flagged
 from pitledger.functions.measures import differs
-from pitledger.operators.lookup import lookup
+from pitledger.operators.lookup import bulk_lookup, lookup
 from pitledger.operators.updates import update_from
 from pitledger.plans.published import STAGING
 from pitledger.session import together
@@ -46,9 +46,12 @@ def _verdicts(batch: DataFrame, draft: Draft, enricher: Enricher) -> DataFrame:
 def _revised(draft: Draft, verdicts: DataFrame, enricher: Enricher) -> DataFrame:
     """The movements written earlier whose dumps have got a new verdict, relabelled."""
     label = material_label(F.col("spotted_as_waste"), enricher.rules)
-    labels = enricher.ore_waste_entry(verdicts.select("dump_id", label.alias("ore_waste")))
-    dumps = verdicts.select("dump_id")
-    nearby = STAGING.covering(draft, block_spans(DUMP_MEMBERS.read(draft, among=dumps)))
+    members = DUMP_MEMBERS.read(draft, among=verdicts.select("dump_id"))
+    # Most verdicts are on new dumps. Only the few on known ones go to the earlier movements.
+    members = work_table(bulk_lookup(members, verdicts, "dump_id", how="inner"))
+    labels = enricher.ore_waste_entry(members.select("dump_id", label.alias("ore_waste")))
+    dumps = members.select("dump_id").distinct()
+    nearby = STAGING.covering(draft, block_spans(members))
     earlier = lookup(nearby.dropna(subset="ore_waste"), dumps, "dump_id", how="left_semi")
     return update_from(earlier, labels, ["dump_id"])
 
@@ -68,7 +71,7 @@ def start_enrichment(
         if draft.has("movements"):
             revised = _revised(draft, verdicts.where("is_new"), enricher)
             restaged = select_flagged(batch).select("movement_id")
-            rows = rows.unionByName(revised.join(restaged, "movement_id", "left_anti"))
+            rows = rows.unionByName(bulk_lookup(revised, restaged, "movement_id", how="left_anti"))
         labelled = STAGING.upsert(draft, rows).dropna(subset="ore_waste")
         DUMP_MEMBERS.upsert(draft, labelled.select("dump_id", block_of("movement_id")).distinct())
 

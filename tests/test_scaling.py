@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pitledger import Tables
 from pitledger.enrichment.enricher import Enricher
+from pitledger.enrichment.units import ancestors
 from pitledger.operators.lookup import derive, fits_broadcast, lookup
 from pitledger.plans.incremental import advance
 from pitledger.plans.repair import sure_aliases
@@ -125,3 +126,12 @@ def test_a_sync_compares_rows_in_the_order_of_their_plain_keys(spark, wide):
     first_keys = re.findall(r"SortMergeJoin \[([\w(]+)", plans)
     assert set(first_keys) == {"coalesce(movement_id"}
     assert versions(wide.read("t")) == [(1, 8990), (2, 2000)]
+
+
+def test_a_large_unit_tree_is_not_broadcast_to_climb_it(spark):
+    links = ("movement_id AS unit_id", "movement_id div 10 AS parent_id")
+    units = wide_rows(spark, 0, 10_000, 1).selectExpr(*links)
+    with settings(spark, FEW_BYTES):
+        climbed = ancestors(units)
+        assert tuples(climbed)[-1] == (9999, 999, 99, 9)
+    assert "Broadcast" not in physical_plan(climbed)
