@@ -12,6 +12,7 @@ from pitledger import Tables
 from pitledger.enrichment.enricher import Enricher
 from pitledger.enrichment.units import ancestors
 from pitledger.operators.lookup import derive, fits_broadcast, lookup
+from pitledger.plans.audit import OUTCOMES, Audit
 from pitledger.plans.incremental import advance
 from pitledger.plans.repair import sure_aliases
 from pitledger.sources.ranges import RangedTable
@@ -135,3 +136,9 @@ def test_a_large_unit_tree_is_not_broadcast_to_climb_it(spark):
         climbed = ancestors(units)
         assert tuples(climbed)[-1] == (9999, 999, 99, 9)
     assert "Broadcast" not in physical_plan(climbed)
+
+
+def test_the_audit_does_not_copy_the_rows_that_it_watches(spark):
+    rows = work_table(spark.range(4).selectExpr("1 AS is_required", f"id AS {OUTCOMES[0]}"))
+    plan = physical_plan(Audit().watch(rows))
+    assert "CollectMetrics" in plan and "Project" not in plan
