@@ -17,6 +17,7 @@ from pitledger.plans.incremental import advance
 from pitledger.plans.repair import sure_aliases
 from pitledger.sources.ranges import RangedTable
 from pitledger.sources.scratch import work_table
+from pitledger.stewardship.quarantine import quarantine_reasons
 from tests.support.small_mine import SMALL_MINE, movement
 from tests.support.tables import (
     NO_BROADCAST,
@@ -142,3 +143,10 @@ def test_the_audit_does_not_copy_the_rows_that_it_watches(spark):
     rows = work_table(spark.range(4).selectExpr("1 AS is_required", f"id AS {OUTCOMES[0]}"))
     plan = physical_plan(Audit().watch(rows))
     assert "CollectMetrics" in plan and "Project" not in plan
+
+
+def test_quarantine_reasons_do_not_sort_the_movements_by_name(spark, small_mine):
+    with settings(spark, NO_BROADCAST):
+        found = tuples(reasons := quarantine_reasons(spark, small_mine))
+    assert "SortMergeJoin [struct(" not in physical_plan(reasons)
+    assert found == tuples(quarantine_reasons(spark, small_mine))
