@@ -14,6 +14,7 @@ from pitledger.enrichment.units import ancestors
 from pitledger.operators.lookup import derive, fits_broadcast, lookup
 from pitledger.plans.audit import OUTCOMES, Audit
 from pitledger.plans.incremental import advance
+from pitledger.plans.reconcile import reconcile_landing_to_ledger
 from pitledger.plans.repair import sure_aliases
 from pitledger.sources.ranges import RangedTable
 from pitledger.sources.scratch import work_table
@@ -150,3 +151,11 @@ def test_quarantine_reasons_do_not_sort_the_movements_by_name(spark, small_mine)
         found = tuples(reasons := quarantine_reasons(spark, small_mine))
     assert "SortMergeJoin [struct(" not in physical_plan(reasons)
     assert found == tuples(quarantine_reasons(spark, small_mine))
+
+
+@pytest.mark.parametrize("job", [reconcile_landing_to_ledger])
+def test_a_job_does_not_sort_the_movements_by_name(spark, small_mine, store, job):
+    with settings(spark, NO_BROADCAST), recorded_writes() as written:
+        assert job(spark, small_mine, store.root).count() > 0
+    (staging,) = (rows for path, rows in written.items() if "/data/movements/" in path)
+    assert "SortMergeJoin [struct(" not in physical_plan(staging)
