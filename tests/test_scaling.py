@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
@@ -13,10 +14,14 @@ from pitledger.enrichment.enricher import Enricher
 from pitledger.enrichment.units import ancestors
 from pitledger.operators.lookup import derive, fits_broadcast, lookup
 from pitledger.plans.audit import OUTCOMES, Audit
+from pitledger.plans.closing import close_period
 from pitledger.plans.incremental import advance
+from pitledger.plans.published import STAGING
 from pitledger.plans.reconcile import reconcile_landing_to_ledger
+from pitledger.plans.release import mark_released
 from pitledger.plans.repair import sure_aliases
 from pitledger.sources.ranges import RangedTable
+from pitledger.sources.schemas import SCHEMAS
 from pitledger.sources.scratch import work_table
 from pitledger.stewardship.quarantine import quarantine_reasons
 from tests.support.small_mine import SMALL_MINE, movement
@@ -159,3 +164,16 @@ def test_a_job_does_not_sort_the_movements_by_name(spark, small_mine, store, job
         assert job(spark, small_mine, store.root).count() > 0
     (staging,) = (rows for path, rows in written.items() if "/data/movements/" in path)
     assert "SortMergeJoin [struct(" not in physical_plan(staging)
+
+
+def test_closing_a_period_needs_no_join(spark, store):
+    booked = ("1 AS is_required", "int(id % 2) AS is_valid_mining", "DATE '2024-01-02' shift_date")
+    with store.publish("base") as draft:
+        staged = spark.range(100).selectExpr("id AS movement_id", *booked)
+        STAGING.replace(draft, staged.to(SCHEMAS["movements"]))
+        mark_released(draft)
+    with recorded_writes() as written:
+        close_period(store, date(2024, 2, 1))
+    assert all("Join" not in physical_plan(rows) for rows in written.values())
+    flags = store.read("movements").groupBy("is_valid_mining", "is_required").count()
+    assert tuples(flags) == [(0, 1, 50), (1, 0, 50)]
