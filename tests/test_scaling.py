@@ -13,6 +13,7 @@ from pitledger import Tables
 from pitledger.enrichment.enricher import Enricher
 from pitledger.enrichment.units import ancestors
 from pitledger.operators.lookup import derive, fits_broadcast, lookup
+from pitledger.plans.archive import archive_steps
 from pitledger.plans.audit import OUTCOMES, Audit
 from pitledger.plans.closing import close_period
 from pitledger.plans.incremental import advance
@@ -177,3 +178,21 @@ def test_closing_a_period_needs_no_join(spark, store):
     assert all("Join" not in physical_plan(rows) for rows in written.values())
     flags = store.read("movements").groupBy("is_valid_mining", "is_required").count()
     assert tuples(flags) == [(0, 1, 50), (1, 0, 50)]
+
+
+def test_archiving_does_not_shuffle_the_movements_that_stay(spark, store, capsys):
+    staged = spark.range(20_000).selectExpr(
+        "id AS movement_id",
+        "id div 2 AS dump_id",
+        "if(id <= 100, 0, 1) AS is_required",
+        "TIMESTAMP_NTZ '2020-01-01' AS recorded_at",
+    )
+    tables = Tables(lambda name: staged.to(SCHEMAS[name]))
+    with settings(spark, NO_BROADCAST), recorded_writes() as written, store.publish("a") as draft:
+        for step in archive_steps(tables).values():
+            step(draft)
+        (staging,) = (rows for path, rows in written.items() if "/data/movements/" in path)
+        assert staging.toArrow().num_rows == 19_900
+        staging.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([^)]*)", capsys.readouterr().out)
+    assert 0 < sum(map(float, shuffled)) < 1000 and store.read("archive").count() == 100
