@@ -114,7 +114,8 @@ def material_hops_to_plant(
 ) -> DataFrame:
     """For each location, the fewest hauls over driven routes that lead to a hopper or OPF."""
     enricher = Enricher.from_folder(spark, data_dir, rules)
-    routed = enricher.route(enricher.standing())
+    driven = enricher.standing().select("source_site", "source_name", "dest_name").distinct()
+    routed = enricher.route(work_table(driven))
     links = routed.selectExpr("source_unit_id AS node", "dest_unit_id AS next").dropna()
     links = work_table(links.distinct())
     plants = of_types(enricher.tables.units, rules.hopper_types + rules.opf_types)

@@ -21,6 +21,7 @@ from pitledger.plans.published import STAGING
 from pitledger.plans.reconcile import reconcile_landing_to_ledger
 from pitledger.plans.release import mark_released
 from pitledger.plans.repair import sure_aliases
+from pitledger.reports.flows import material_hops_to_plant
 from pitledger.sources.ranges import RangedTable
 from pitledger.sources.schemas import SCHEMAS
 from pitledger.sources.scratch import work_table
@@ -196,3 +197,8 @@ def test_archiving_does_not_shuffle_the_movements_that_stay(spark, store, capsys
         staging.explain("formatted")
     shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([^)]*)", capsys.readouterr().out)
     assert 0 < sum(map(float, shuffled)) < 1000 and store.read("archive").count() == 100
+
+
+def test_hops_resolve_each_route_once(spark, two_routes, routed):
+    hops = material_hops_to_plant(spark, two_routes)
+    assert tuples(hops) == [(40, 1, 70), (70, 0, 70)] and routed == [2]
