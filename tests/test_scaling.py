@@ -19,7 +19,7 @@ from pitledger.plans.closing import close_period
 from pitledger.plans.incremental import advance
 from pitledger.plans.published import STAGING
 from pitledger.plans.reconcile import reconcile_landing_to_ledger
-from pitledger.plans.release import mark_released
+from pitledger.plans.release import mark_released, release_valid_movements
 from pitledger.plans.repair import sure_aliases
 from pitledger.reports.flows import material_hops_to_plant
 from pitledger.sources.ranges import RangedTable
@@ -160,7 +160,7 @@ def test_quarantine_reasons_do_not_sort_the_movements_by_name(spark, small_mine)
     assert found == tuples(quarantine_reasons(spark, small_mine))
 
 
-@pytest.mark.parametrize("job", [reconcile_landing_to_ledger])
+@pytest.mark.parametrize("job", [reconcile_landing_to_ledger, release_valid_movements])
 def test_a_job_does_not_sort_the_movements_by_name(spark, small_mine, store, job):
     with settings(spark, NO_BROADCAST), recorded_writes() as written:
         assert job(spark, small_mine, store.root).count() > 0
