@@ -25,6 +25,7 @@ from pitledger.reports.flows import material_hops_to_plant
 from pitledger.sources.ranges import RangedTable
 from pitledger.sources.schemas import SCHEMAS
 from pitledger.sources.scratch import work_table
+from pitledger.stewardship.locations import unresolved_location_worklist
 from pitledger.stewardship.quarantine import quarantine_reasons
 from tests.support.small_mine import SMALL_MINE, movement
 from tests.support.tables import (
@@ -202,3 +203,8 @@ def test_archiving_does_not_shuffle_the_movements_that_stay(spark, store, capsys
 def test_hops_resolve_each_route_once(spark, two_routes, routed):
     hops = material_hops_to_plant(spark, two_routes)
     assert tuples(hops) == [(40, 1, 70), (70, 0, 70)] and routed == [2]
+
+
+def test_the_worklist_resolves_each_spelling_once(spark, two_routes, routed):
+    names = unresolved_location_worklist(spark, two_routes).select("side", "name_key", "loads")
+    assert tuples(names) == [("destination", "dumq1", 100)] and routed == [3]
