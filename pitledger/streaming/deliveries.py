@@ -19,7 +19,7 @@ from pitledger.enrichment.enricher import Enricher
 from pitledger.functions.measures import is_standing, sum_tonnes
 from pitledger.functions.text import fold
 from pitledger.functions.times import as_minutes, micros, micros_between
-from pitledger.operators.lookup import lookup
+from pitledger.operators.lookup import bulk_lookup, lookup
 from pitledger.plans.landing import DELIVERY_ORDER, delivery_verdict, is_accepted, latest_deliveries
 from pitledger.plans.published import REJECTED
 from pitledger.session import together
@@ -48,12 +48,13 @@ def _upsert_newer(
         written = table.upsert(draft, versions)
         return written, written.where(F.lit(False))
     versions = work_table(versions)
-    stored = table.read(draft, among=versions.select("movement_id"))
+    stored = work_table(table.read(draft, among=versions.select("movement_id")))
     age = F.struct(*DELIVERY_ORDER)
     ages = stored.select("movement_id", age.alias("stored_age"))
-    newer = lookup(versions, ages, "movement_id", how="left_anti", where=age <= F.col("stored_age"))
+    is_stale = age <= F.col("stored_age")
+    newer = bulk_lookup(versions, ages, "movement_id", how="left_anti", where=is_stale)
     written = table.upsert(draft, newer)
-    return written, lookup(stored, written, "movement_id", how="left_semi")
+    return written, bulk_lookup(stored, written, "movement_id", how="left_semi")
 
 
 def _new_totals(
@@ -177,7 +178,7 @@ def start_lateness(
         if draft.has(ARRIVALS.name):
             new = work_table(new)
             seen = ARRIVALS.read(draft, among=new.select("delivery_id"))
-            new = lookup(new, seen, "delivery_id", how="left_anti")
+            new = bulk_lookup(new, seen, "delivery_id", how="left_anti")
         changes = ARRIVALS.upsert(draft, new).select(
             *_LANDING_GROUP,
             *(F.when(holds, 1).otherwise(0).alias(name) for name, holds in counted.items()),

@@ -27,6 +27,7 @@ from pitledger.sources.schemas import SCHEMAS
 from pitledger.sources.scratch import work_table
 from pitledger.stewardship.locations import unresolved_location_worklist
 from pitledger.stewardship.quarantine import quarantine_reasons
+from pitledger.streaming.deliveries import _upsert_newer
 from tests.support.small_mine import SMALL_MINE, movement
 from tests.support.tables import (
     NO_BROADCAST,
@@ -208,3 +209,11 @@ def test_hops_resolve_each_route_once(spark, two_routes, routed):
 def test_the_worklist_resolves_each_spelling_once(spark, two_routes, routed):
     names = unresolved_location_worklist(spark, two_routes).select("side", "name_key", "loads")
     assert tuples(names) == [("destination", "dumq1", 100)] and routed == [3]
+
+
+def test_a_large_batch_finds_the_versions_it_ousts_without_a_broadcast(spark, wide):
+    batch = wide_rows(spark, 0, 3000, 0).union(wide_rows(spark, 4000, 14_000, 2))
+    with recorded_writes() as written, wide.publish("batch") as draft:
+        added, ousted = _upsert_newer(draft, TABLE, batch)
+        assert (versions(added), versions(ousted)) == ([(2, 10_000)], [(1, 6000)])
+        assert all("Broadcast" not in physical_plan(rows) for rows in [ousted, *written.values()])
