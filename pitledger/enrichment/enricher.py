@@ -72,7 +72,7 @@ class Enricher:
             self.lookups.source_names(),
             self.lookups.source_profiles(category=category, pit=pit),
         )
-        return split_method(with_source(self.spotted_name(rows), places, self.rules))
+        return split_method(with_source(rows, places, self.lookups.original_codes(), self.rules))
 
     def destination(
         self, rows: DataFrame, *, category: bool = False, crusher: bool = False

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitledger.config import Rules
+from pitledger.enrichment.spotting import is_at_spotting_site, with_spotted_name
 from pitledger.functions.text import before_marker, fold
 from pitledger.operators.lookup import (
     bulk_lookup,
@@ -40,15 +41,16 @@ class Places(NamedTuple):
 
 
 def _resolve(
-    rows: DataFrame, end: str, fallbacks: Mapping[str, Column], places: Places, rules: Rules
+    rows: DataFrame, end: str, places: Places, rules: Rules, codes: DataFrame | None = None
 ) -> DataFrame:
-    """Try the alias, the name itself and then each fallback name; the first unit found wins.
+    """Try the alias, the name itself and, given `codes`, the spotted name; the first unit wins.
 
     A marked name is an alias of its stem, so it resolves before any run has stored that alias.
     """
-    given = {"direct": F.col(f"{end}_name"), **fallbacks}
-    inputs = {f"_{kind}_name": text for kind, text in given.items()}
-    names = {kind: F.col(f"_{kind}_name") for kind in given}
+    inputs, fallbacks = {"_direct_name": F.col(f"{end}_name")}, {}
+    if codes is not None:
+        inputs["_at_site"], fallbacks["spotted"] = F.col("_at_site"), "spotted_name"
+    names = {"direct": "_direct_name", **fallbacks}
     names["stem"] = before_marker(names["direct"], rules.alias_marker)
     tiers = {
         "alias": F.least("_alias_id", "_stem_id"),
@@ -67,6 +69,8 @@ def _resolve(
         return skew_join(keys, table.hint("merge"), on, how="left")
 
     def find_unit(keys: DataFrame) -> DataFrame:
+        if codes is not None:
+            keys = with_spotted_name(keys, codes, rules, "_direct_name", F.col("_at_site"))
         keys = keys.withColumns({f"_{kind}_key": fold(text) for kind, text in names.items()})
         keys = join(keys, places.by_alias.toDF("_direct_key", "_alias_id"), "_direct_key")
         for kind in names:
@@ -74,17 +78,18 @@ def _resolve(
         return join(keys.withColumns(winner), places.profiles, {"unit_id": f"{end}_unit_id"})
 
     details = [column for column in places.profiles.columns if column != "unit_id"]
-    return derive(rows, inputs, find_unit, [*winner, *details], places)
+    return derive(rows, inputs, find_unit, [*fallbacks.values(), *winner, *details], places)
 
 
-def with_source(rows: DataFrame, places: Places, rules: Rules) -> DataFrame:
-    """Set `source_unit_id`, `source_tier` and the columns of that unit's profile.
+def with_source(rows: DataFrame, places: Places, codes: DataFrame, rules: Rules) -> DataFrame:
+    """Set `spotted_name`, `source_unit_id`, `source_tier` and the columns of that unit's profile.
 
-    The rows need a `spotted_name`, which is tried last.
+    The spotted name is tried last. Where names are resolved once per spelling, it is made once too.
     """
-    return _resolve(rows, "source", {"spotted": F.col("spotted_name")}, places, rules)
+    located = rows.withColumn("_at_site", is_at_spotting_site(rules).eqNullSafe(True))
+    return _resolve(located, "source", places, rules, codes).drop("_at_site")
 
 
 def with_destination(rows: DataFrame, places: Places, rules: Rules) -> DataFrame:
     """Set `dest_unit_id`, `dest_tier` and the columns of that unit's profile."""
-    return _resolve(rows, "dest", {}, places, rules)
+    return _resolve(rows, "dest", places, rules)

@@ -31,12 +31,22 @@ def original_codes(matrix: DataFrame, rules: Rules) -> DataFrame:
     return smallest_per_key(site_matrix(matrix, rules), "code_key", "original", "_original")
 
 
-def with_spotted_name(rows: DataFrame, codes: DataFrame, rules: Rules) -> DataFrame:
+def is_at_spotting_site(rules: Rules) -> Column:
+    return matches("source_site", rules.spotting_site)
+
+
+def with_spotted_name(
+    rows: DataFrame,
+    codes: DataFrame,
+    rules: Rules,
+    name: str = "source_name",
+    at_site: Column | None = None,
+) -> DataFrame:
     """Set `spotted_name`: the source name with its converted code put back, wherever it occurs."""
-    at_site = matches("source_site", rules.spotting_site)
-    coded = rows.withColumn("_code", F.when(at_site, material_code("source_name", rules)))
+    at_site = is_at_spotting_site(rules) if at_site is None else at_site
+    coded = rows.withColumn("_code", F.when(at_site, material_code(name, rules)))
     return (
         lookup(coded, codes, {"code_key": fold("_code")})
-        .withColumn("spotted_name", replace_ignoring_case("source_name", "_code", "_original"))
+        .withColumn("spotted_name", replace_ignoring_case(name, "_code", "_original"))
         .drop("_code", "_original")
     )

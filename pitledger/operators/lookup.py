@@ -136,7 +136,11 @@ def derive(
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if max(input_sizes(rows)) <= tasks * _MAX_HASHED_INPUT_BYTES:
         derived = derived.hint("shuffle_hash")
-    return skew_join(rows.drop(*outputs), derived, {"_inputs": packed}, how="left")
+    # As in a `skew_join`, a redundant key lets hot inputs be split. This one copies nothing.
+    first = next(iter(inputs))
+    derived = derived.withColumn("_blank", F.isnull(F.col("_inputs")[first]))
+    on = {"_inputs": packed, "_blank": F.isnull(inputs[first])}
+    return _join(rows.drop(*outputs), derived, on, "left", None, splittable=False)
 
 
 def split_method(rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitledger import Tables
+from pitledger.enrichment import spotting
 from pitledger.enrichment.enricher import Enricher
 from pitledger.enrichment.units import ancestors
 from pitledger.operators.lookup import derive, fits_broadcast, lookup
@@ -217,3 +218,33 @@ def test_a_large_batch_finds_the_versions_it_ousts_without_a_broadcast(spark, wi
         added, ousted = _upsert_newer(draft, TABLE, batch)
         assert (versions(added), versions(ousted)) == ([(2, 10_000)], [(1, 6000)])
         assert all("Broadcast" not in physical_plan(rows) for rows in [ousted, *written.values()])
+
+
+def test_quarantine_reasons_spot_each_spelling_once(spark, two_routes, monkeypatch):
+    counts = []
+
+    def record(rows: DataFrame, *args) -> DataFrame:
+        counts.append(rows.count())
+        return lookup(rows, *args)
+
+    monkeypatch.setattr(spotting, "lookup", record)
+    with settings(spark, NO_BROADCAST):
+        reasons = quarantine_reasons(spark, two_routes).groupBy("reasons").count()
+        assert tuples(reasons) == [("destination", 100), ("no_class", 100)] and counts == [1]
+
+
+def test_a_hot_input_is_split_without_a_second_copy_of_it(spark):
+    names = "string(if(id % 3 = 0, 0, id)) AS name"
+    hot = work_table(spark.range(0, 300_000, numPartitions=8).selectExpr("xxhash64(id) id", names))
+    table = spark.range(1000).selectExpr("string(id) AS _name", "id AS found")
+    tiny_partitions = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    }
+    with settings(spark, NO_BROADCAST | tiny_partitions):
+        inputs = {"_name": F.col("name")}
+        result = derive(hot, inputs, lambda keys: lookup(keys, table, "_name"), ["found"], [table])
+        assert result.toArrow().num_rows == 300_000
+    assert "skew=true" in physical_plan(result) and "array(struct(" not in physical_plan(result)
