@@ -13,6 +13,11 @@ def test_a_stray_id_does_not_widen_the_ranges(spark):
     assert spark.range(1_000_000).where(covered).count() == 10_002
 
 
+def test_narrow_gaps_do_not_cost_a_range_each(spark):
+    covered = in_ranges_of(spark.range(0, 100_001, 100).union(ids(spark, 150_000)))
+    assert spark.range(200_000).where(covered).count() == 100_002
+
+
 def test_scattered_and_extreme_ids_are_all_covered(spark):
     wanted = [-(2**63), -7, *range(0, 3**39, 3**34), 2**63 - 1]
     rows = ids(spark, *wanted, *(value + 1 for value in wanted[:-1]), None)

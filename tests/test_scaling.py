@@ -19,7 +19,7 @@ from pitledger.plans.audit import OUTCOMES, Audit
 from pitledger.plans.closing import close_period
 from pitledger.plans.incremental import advance
 from pitledger.plans.published import STAGING
-from pitledger.plans.reconcile import reconcile_landing_to_ledger
+from pitledger.plans.reconcile import ReconciliationError, reconcile, reconcile_landing_to_ledger
 from pitledger.plans.release import mark_released, release_valid_movements
 from pitledger.plans.repair import sure_aliases
 from pitledger.reports.flows import material_hops_to_plant
@@ -32,6 +32,7 @@ from pitledger.streaming.deliveries import _upsert_newer
 from tests.support.small_mine import SMALL_MINE, movement
 from tests.support.tables import (
     NO_BROADCAST,
+    frame,
     physical_plan,
     recorded_writes,
     settings,
@@ -248,3 +249,22 @@ def test_a_hot_input_is_split_without_a_second_copy_of_it(spark):
         result = derive(hot, inputs, lambda keys: lookup(keys, table, "_name"), ["found"], [table])
         assert result.toArrow().num_rows == 300_000
     assert "skew=true" in physical_plan(result) and "array(struct(" not in physical_plan(result)
+
+
+def test_reconciling_neither_sorts_nor_stores_the_accounts(spark, store):
+    site = "elt(int(pmod(id, 3)) + 1, 'North', 'NORTH ', NULL) AS source_site"
+    staged = spark.range(-150, 150).selectExpr("2 * id AS movement_id", site, "2 AS tonnes")
+    staged, lost = staged.to(SCHEMAS["movements"]), [None, -(2**63), -65, -1, 1, 63, 2**63 - 1]
+    missing = frame(spark, list(zip(lost)), "movement_id bigint").to(SCHEMAS["movements"])
+    deliveries = staged.limit(0).to(SCHEMAS["raw_movements"])
+    with store.publish("import") as draft:
+        draft.replace("movements", staged)
+        draft.replace("ledger", staged.limit(0))
+        draft.replace("rejected", deliveries)
+    with recorded_writes() as written, pytest.raises(ReconciliationError, match=": 7 missing"):
+        reconcile(store, deliveries, store.latest(), staged.union(missing))
+    assert tuples(store.read("discrepancies").select("movement_id")) == list(zip(lost))
+    totals = store.read("control_totals").select("site_key", "fate", "items", "tonnes")
+    assert tuples(totals) == [(None, "settled", 100, 200), ("north", "settled", 200, 400)]
+    assert all("staged_tonnes" not in rows.columns for rows in written.values())
+    assert all("SortAggregate" not in physical_plan(rows) for rows in written.values())
