@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pitledger import DEFAULT_RULES, Enricher, Tables
 from pitledger.enrichment import previews
 from pitledger.enrichment.aliases import grow_aliases
+from pitledger.enrichment.enricher import stored_name
 from pitledger.enrichment.zone_function import install_dig_zone
 from pitledger.plans.audit import with_outcome
-from pitledger.sources.schemas import CLASS_FLAGS, VALID_FLAGS
+from pitledger.sources.schemas import CLASS_FLAGS, VALID_FLAGS, WRITTEN_COLUMNS
 from tests.support.small_mine import SMALL_MINE, movement
 from tests.support.tables import NO_BROADCAST, by_key, physical_plan, settings, tuples, write_tables
 
@@ -173,3 +174,17 @@ def test_generated_methods_stay_small_enough_to_be_compiled(spark, enricher, cap
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         with_outcome(enricher.enrich(keep_stored=True)).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_stored_values_pass_through_the_lookups_as_one_column(enricher, monkeypatch):
+    given, recompute = [], Enricher.recompute
+
+    def record(self, flagged):
+        given.append(flagged)
+        return recompute(self, flagged)
+
+    monkeypatch.setattr(Enricher, "recompute", record)
+    stored = map(stored_name, WRITTEN_COLUMNS)
+    kept = enricher.enrich(keep_stored=True).select("movement_id", *stored)
+    assert tuples(kept) == tuples(enricher.tables.movements.select("movement_id", *WRITTEN_COLUMNS))
+    assert len(given[0].columns) < len(WRITTEN_COLUMNS)
